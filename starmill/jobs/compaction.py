@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from starmill.concurrency import concurrently
 from starmill.sources.table import Table
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+# To keep every core busy, a small table gets files down to this share of the target.
+MIN_FILE_SHARE = 1 / 8
 
 
 def compact(table: Table, cluster_by: Sequence[str], target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -36,8 +38,10 @@ def _range_count(table: Table, rows: DataFrame, target_file_bytes: int) -> int:
     """Enough ranges for the target size, but never so many that there would be more files than before."""
     old_files = rows.inputFiles()
     partitions = len({tuple(path.split("/")[-1 - len(table.spec.partition_by) : -1]) for path in old_files})
+    full_files = table.size_bytes() / target_file_bytes
+    wanted = max(full_files, min(full_files / MIN_FILE_SHARE, table.spark.sparkContext.defaultParallelism))
     # Each partition after the first can split one range in two files.
-    return max(1, min(math.ceil(table.size_bytes() / target_file_bytes), len(old_files) - partitions + 1))
+    return max(1, min(math.ceil(wanted), len(old_files) - partitions + 1))
 
 
 def _fingerprint(rows: DataFrame) -> Row:

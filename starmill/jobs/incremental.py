@@ -15,11 +15,11 @@ from starmill.concurrency import concurrently
 from starmill.functions.measures import total
 from starmill.operators.changes import diff_as_multisets, diff_by_key, winning_rows
 from starmill.operators.frames import union_all
-from starmill.operators.joins import join_null_safe
+from starmill.operators.joins import join_null_safe, narrow_to
 from starmill.plans import gold, silver
 from starmill.quality.profiles import count_by
 from starmill.sources.scratch import checkpointed
-from starmill.sources.table import TableSpec
+from starmill.sources.table import Table, TableSpec
 from starmill.tables import (
     DIM_CATEGORY,
     DIM_DATE,
@@ -47,9 +47,7 @@ def merge_clean(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     table = warehouse.table(REVIEWS_CLEAN)
     candidates = checkpointed(silver.clean_reviews(batch))
     winners = winning_rows(table.read(), candidates, silver.REVIEW_KEY, silver.CLEAN_ORDER)
-    changes = checkpointed(winners.drop("displaced"))
-    table.upsert(changes)
-    return changes
+    return _apply(table, winners)
 
 
 def upsert_enriched(warehouse: Warehouse, batch: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -64,15 +62,14 @@ def upsert_enriched(warehouse: Warehouse, batch: DataFrame, now: datetime | None
 
     # An edit can move an event to another product, which changes the statistics of the one that it left.
     touched = winners.select(F.explode(F.array("product_id", "displaced.product_id")).alias("product_id")).distinct()
-    kept = stored.join(winners, "event_id", "left_anti").withColumn("old_stats", F.struct(*silver.PRODUCT_STATS))
+    edited = checkpointed(winners.where("change = 'updated'").select("event_id"))
+    kept = stored.join(edited, "event_id", "left_anti").withColumn("old_stats", F.struct(*silver.PRODUCT_STATS))
     events = union_all([kept.drop(*silver.PRODUCT_STATS), winners.drop("displaced")])
     stats = checkpointed(silver.product_stats(events).join(touched, "product_id", "left_semi"))
 
     restated = F.col("total_reviews_product").isNotNull() & (F.struct(*silver.PRODUCT_STATS) != F.col("old_stats"))
     changed = silver.attach_product_stats(events, stats).where(F.col("change").isNotNull() | restated)
-    changes = checkpointed(changed.fillna({"change": "restated"}).select(*table.spec.columns, "change"))
-    table.upsert(changes)
-    return changes
+    return _apply(table, changed.fillna({"change": "restated"}))
 
 
 def refresh_dim_product(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
@@ -100,9 +97,9 @@ def backfill_facts(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     before, wanted = table.read(), gold.fact_reviews(warehouse.read(REVIEWS_CLEAN))
 
     review = ["user_id", "product_id", "event_datetime"]
-    touched = checkpointed(silver.valid_reviews(batch).select(*review).distinct())
+    touched = checkpointed(gold.timed_reviews(silver.valid_reviews(batch)).select(*review).distinct())
     # The review key follows from the other columns, so the comparison need not compute or move it.
-    old, new = (facts.drop("review_key").join(touched, review, "left_semi") for facts in (before, wanted))
+    old, new = (narrow_to(facts.drop("review_key"), touched, review) for facts in (before, wanted))
     surplus = F.col("surplus")
     restated = checkpointed(
         diff_as_multisets(old, new)
@@ -113,7 +110,7 @@ def backfill_facts(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
         )
     )
     # At most one row per calendar year for each of the fact's partition folders.
-    table.upsert(join_null_safe(wanted, F.broadcast(restated), slice_key, "left_semi"), deleted=restated)
+    table.upsert(join_null_safe(wanted, F.broadcast(restated), slice_key, "left_semi"), replaced=restated)
 
     sizes = [count_by(before, *slice_key, name="rows_before"), count_by(table.read(), *slice_key, name="rows_after")]
     measures = (total(name).alias(name) for name in ("rows_before", "rows_after", "rows_added", "rows_removed"))
@@ -127,6 +124,10 @@ def _refresh_dimension(warehouse: Warehouse, spec: TableSpec, member: str, batch
     # When `touched` is small enough to broadcast, Spark moves this join below the aggregation, so only the touched
     # members are aggregated. When it is not, aggregating first is what keeps a hot member out of the join.
     fresh = gold.BUILDERS[spec.name](warehouse.read(REVIEWS_CLEAN)).join(touched, member, "left_semi")
-    changes = checkpointed(diff_by_key(table.read().join(touched, member, "left_semi"), fresh, spec.key))
-    table.upsert(changes.where("change != 'deleted'"), deleted=changes.where("change = 'deleted'"))
+    return _apply(table, diff_by_key(table.read().join(touched, member, "left_semi"), fresh, spec.key))
+
+
+def _apply(table: Table, changes: DataFrame) -> DataFrame:
+    changes = checkpointed(changes.select(*table.spec.columns, "change"))
+    table.upsert(changes.where("change != 'deleted'"), replaced=changes.where("change != 'inserted'"))
     return changes

@@ -3,6 +3,8 @@
 Damping pulls the biases of rarely seen users and products towards zero (Koren, "Factor in the neighbors", 2010).
 """
 
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,14 +12,15 @@ from pyspark.sql import functions as F
 
 from starmill.concurrency import concurrently
 from starmill.operators.joins import HOT_KEY_ROWS, lookup_skewed
+from starmill.plans.silver import REVIEW_KEY
 from starmill.schemas import MAX_RATING, MIN_RATING
 from starmill.sources.scratch import checkpointed
 
 DAMPING = 5
 MIDDLE_RATING = (MIN_RATING + MAX_RATING) / 2
 
-_OTHER = {"product_id": "user_id", "user_id": "product_id"}
-_STEPS_PER_CHECKPOINT = 5
+_SIDES = ("product", "user")
+_STEPS_PER_CHECKPOINT = 4
 
 
 class Biases(NamedTuple):
@@ -29,30 +32,36 @@ class Biases(NamedTuple):
 
 
 def fit_biases(reviews: DataFrame, sweeps: int, damping: float = DAMPING) -> Biases:
-    """Start users at zero; in each sweep fit all products given the users, then all users given the products."""
-    ratings = checkpointed(reviews.select("user_id", "product_id", "rating"))
-    by_key = {key: _laid_out_by(ratings, key).persist() for key in _OTHER}
+    """Start users at zero; in each sweep fit all products given the users, then all users given the products.
+
+    Scans `reviews` three times, so pass a stored table.
+    """
+    spark = reviews.sparkSession
+    members = dict(zip(_SIDES, concurrently(spark, *(partial(_numbered, reviews, s) for s in _SIDES)), strict=True))
+    mean = members["product"].agg(F.sum("rating_sum") / F.sum("reviews")).first()[0] or MIDDLE_RATING
+    ratings = _centred_ratings(reviews, members, mean)
+
+    # Laid out once for each side's join, the ratings stay where they are and the sweeps shuffle only biases.
+    layouts = {side: ratings.repartition(side, f"{side}_shard") for side in _SIDES}
+    layouts = {side: rows.sortWithinPartitions(side, f"{side}_shard").persist() for side, rows in layouts.items()}
     try:
-        overall, *_ = concurrently(
-            ratings.sparkSession, ratings.agg(F.avg("rating")).first, *(frame.count for frame in by_key.values())
-        )
-        mean = overall[0] or MIDDLE_RATING
-        fitted = {"product_id": _fit(ratings.withColumn("bias", F.lit(0.0)), "product_id", mean, damping)}
-        steps = ["user_id", *["product_id", "user_id"] * (sweeps - 1)]
-        for done, key in enumerate(steps, start=1):
-            given = _OTHER[key]
-            fitted[key] = _fit(_with_bias(by_key[given], fitted[given], given), key, mean, damping)
+        fitted = {"product": _fit(ratings.withColumn("bias", F.lit(0.0)), "product", damping)}
+        steps = list(pairwise(_SIDES * sweeps))
+        for done, (given, side) in enumerate(steps, start=1):
+            shard = F.explode(F.sequence(F.lit(0), _shards("reviews") - 1)).alias(f"{given}_shard")
+            with_bias = layouts[given].join(fitted[given].select(given, "bias", shard), [given, f"{given}_shard"])
+            fitted[side] = _fit(with_bias, side, damping)
             if done % _STEPS_PER_CHECKPOINT == 0 or done >= len(steps) - 1:
-                fitted[key] = checkpointed(fitted[key])
+                fitted[side] = checkpointed(fitted[side])
     finally:
-        for frame in by_key.values():
-            frame.unpersist()
-    return Biases(mean, fitted["product_id"], fitted["user_id"])
+        for rows in layouts.values():
+            rows.unpersist()
+    return Biases(mean, *(members[side].join(fitted[side].drop("reviews"), side).drop(side) for side in _SIDES))
 
 
 def adjusted_ratings(clean: DataFrame, sweeps: int = 10) -> DataFrame:
     """Each product's plain mean beside its rating corrected for lenient or harsh users and for few reviews."""
-    model = fit_biases(clean, sweeps)
+    model = fit_biases(checkpointed(clean.select(*REVIEW_KEY, "rating")), sweeps)
     return model.products.select(
         "product_id",
         "reviews",
@@ -77,30 +86,29 @@ def predict_ratings(model: Biases, pairs: DataFrame) -> DataFrame:
     return scored.select(*pairs.columns, clipped.alias("predicted_rating"))
 
 
-def _fit(ratings: DataFrame, key: str, mean: float, damping: float) -> DataFrame:
-    """The best bias per `key` for ratings that carry the other side's `bias`."""
-    residual = F.col("rating").cast("double") - mean - F.col("bias")
-    return ratings.groupBy(key).agg(
-        F.count("*").alias("reviews"),
-        F.sum("rating").alias("rating_sum"),
-        (F.sum(residual) / (F.count("*") + damping)).alias("bias"),
-    )
+def _numbered(reviews: DataFrame, side: str) -> DataFrame:
+    """Each product or user with its totals and a number, which is much cheaper to sort and join on than its id."""
+    totals = reviews.groupBy(f"{side}_id").agg(F.count("*").alias("reviews"), F.sum("rating").alias("rating_sum"))
+    return checkpointed(totals.withColumn(side, F.monotonically_increasing_id()))
 
 
-def _laid_out_by(ratings: DataFrame, key: str) -> DataFrame:
-    """The ratings partitioned and sorted for `_with_bias`, so that the sweeps shuffle only the biases."""
-    sizes = ratings.groupBy(key).agg(F.count("*").alias("reviews"))
-    numbered = ratings.withColumn("row", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    sized = lookup_skewed(numbered, sizes, [key], weight=F.col("reviews"), spread_by=["row"])
-    sharded = sized.select(*ratings.columns, F.pmod("row", _shards()).alias("shard"))
-    return sharded.repartition(key, "shard").sortWithinPartitions(key, "shard")
+def _centred_ratings(reviews: DataFrame, members: dict[str, DataFrame], mean: float) -> DataFrame:
+    """Each rating less the mean, with the number and shard of its product and of its user."""
+    columns = [(F.col("rating").cast("double") - mean).alias("centred")]
+    for side, numbered in members.items():
+        size = f"{side}_reviews"
+        lookup = numbered.select(f"{side}_id", side, F.col("reviews").alias(size))
+        reviews = lookup_skewed(reviews, lookup, [f"{side}_id"], weight=F.col(size), spread_by=REVIEW_KEY)
+        columns += [side, F.pmod(F.hash(*REVIEW_KEY), _shards(size)).alias(f"{side}_shard")]
+    return checkpointed(reviews.select(*columns))
 
 
-def _with_bias(laid_out: DataFrame, fitted: DataFrame, key: str) -> DataFrame:
-    per_shard = fitted.select(key, "bias", F.explode(F.sequence(F.lit(0), _shards() - 1)).alias("shard"))
-    return laid_out.join(per_shard, [key, "shard"])
+def _fit(ratings: DataFrame, side: str, damping: float) -> DataFrame:
+    """The best bias per member of `side`, for ratings that carry the other side's `bias`."""
+    bias = F.sum(F.col("centred") - F.col("bias")) / (F.count("*") + damping)
+    return ratings.groupBy(side).agg(F.count("*").alias("reviews"), bias.alias("bias"))
 
 
-def _shards() -> Column:
-    """A key's ratings are split in this many shards: one, unless the key is hot."""
-    return F.ceil(F.col("reviews") / HOT_KEY_ROWS)
+def _shards(reviews: str) -> Column:
+    """A member's ratings are split in this many shards: one, unless the member is hot."""
+    return F.ceil(F.col(reviews) / HOT_KEY_ROWS).cast("int")

@@ -1,7 +1,9 @@
 """The chance that readers will find a review helpful, by logistic regression on what is known when it is posted."""
 
-from pyspark.ml.classification import LogisticRegression
+from collections import Counter
+
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +16,12 @@ _SURVIVOR_ORDER = ("helpful_vote", "rating", "verified_purchase", "text", "title
 def helpfulness_examples(valid: DataFrame) -> DataFrame:
     """Per review with a text and a plausible vote count: `helpful`, if it got any vote, and its `features`."""
     reviews = texted_reviews(valid.where("helpful_vote >= 0"), _SURVIVOR_ORDER)
-    length = F.log1p(F.length("text"))
+    length = _to_nearest(0.25, F.log1p(F.length("text")))
     features = (
         length,
         length * length,
-        F.log1p(F.length("title")),
-        F.col("rating"),
+        _to_nearest(1, F.log1p(F.length("title"))),
+        _to_nearest(0.5, F.col("rating")),
         F.col("rating") <= 2,
         F.col("rating") == 5,
         F.col("verified_purchase"),
@@ -30,10 +32,16 @@ def helpfulness_examples(valid: DataFrame) -> DataFrame:
 
 def fit_helpfulness(examples: DataFrame) -> Column:
     """Learn from examples, and return the probability as an expression over `features`; 0.5 without examples."""
-    seen = examples.agg(F.count("*").alias("reviews"), F.count_if("helpful").alias("helpful")).first()
-    if seen.helpful in (0, seen.reviews):
-        return F.lit((seen.helpful + 1) / (seen.reviews + 2))
-    labelled = examples.select(F.col("helpful").cast("double").alias("label"), array_to_vector("features").alias("x"))
-    model = LogisticRegression(featuresCol="x", regParam=1e-3, tol=1e-4, maxIter=30).fit(labelled)
+    # The features take a few thousand combinations at most. One pass counts them, and the solver iterates on that.
+    counted = checkpointed(examples.groupBy("features", "helpful").count())
+    seen = Counter(dict(counted.groupBy("helpful").agg(F.sum("count")).collect()))
+    if len(seen) < 2:
+        return F.lit((seen[True] + 1) / (seen.total() + 2))
+    labelled = counted.withColumns({"label": F.col("helpful").cast("double"), "features": array_to_vector("features")})
+    model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-3).fit(labelled)
     terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
+def _to_nearest(step: float, value: Column) -> Column:
+    return F.rint(value / step) * step

@@ -19,7 +19,7 @@ def review_rings(clean: DataFrame) -> DataFrame:
     """
     praise = clean.where((F.col("rating") == MAX_RATING) & ~F.col("verified_purchase"))
     links = praise.select(F.concat(F.lit(_USER), "user_id"), F.concat(F.lit(_PRODUCT), "product_id"))
-    nodes = connected_components(checkpointed(links.toDF("src", "dst")))
+    nodes = connected_components(checkpointed(links.toDF("src", "dst").distinct()))
 
     user_id = F.when(F.col("node").startswith(_USER), F.substr("node", F.lit(2)))
     members = nodes.select("component", user_id.alias("user_id"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import join_null_safe
+from starmill.operators.joins import join_null_safe, narrow_to
 
 
 def diff_by_key(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -22,8 +22,7 @@ def winning_rows(stored: DataFrame, candidates: DataFrame, key: Sequence[str], o
 
     `change` is inserted or updated, and `displaced` holds the `order_by` columns of the row that lost.
     """
-    # With few candidates this is a broadcast filter, so the stored table is scanned but not shuffled.
-    rivals = join_null_safe(stored, candidates.select(*key), key, "left_semi")
+    rivals = narrow_to(stored, candidates, key)
     paired = join_null_safe(candidates, _packed(rivals, key, order_by, "displaced"), key, "left")
     is_new = F.col("displaced").isNull()
     winners = paired.where(is_new | (F.struct(*order_by) > F.col("displaced")))

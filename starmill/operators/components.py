@@ -6,32 +6,40 @@ and the edges never grow (Bögeholz, Brand and Todor, "In-database connected com
 """
 
 import itertools
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup_skewed
 from starmill.sources.scratch import checkpointed
 
+# Once contraction has left no more edges than this, one task joins them up faster than further passes could start.
+REMAINDER_EDGES = 100_000
+
 _ENDS = ("src", "dst")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` of the undirected edges (`src`, `dst`) with its `component`, which is named after one member."""
+def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+    """Each `node` of the undirected edges (`src`, `dst`) with its `component`, which is named after one member.
+
+    Scans `edges` twice, so pass a stored table.
+    """
     merges = []
     for seed in itertools.count():
         merges.append(checkpointed(_merge_targets(edges, seed)))
         edges = checkpointed(_contract(edges, merges[-1]))
-        if edges.isEmpty():
+        if edges.count() <= remainder_edges:
             break
 
     # Following the merges backwards keeps the large first pass for last, so it is joined only once.
-    labels = merges.pop().select("node", "target")
+    labels = _join_up(edges)
     for merge in reversed(merges):
         merged_into = merge.groupBy("target").count().join(labels.toDF("target", "later"), "target", "left")
         followed = lookup_skewed(merge, merged_into, ["target"], weight=F.col("count"), spread_by=["node"])
-        labels = checkpointed(followed.select("node", F.coalesce("later", "target").alias("target")))
-    return labels.toDF("node", "component")
+        labels = checkpointed(followed.select("node", F.coalesce("later", "target").alias("component")))
+    return labels
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -46,3 +54,25 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
         edges = lookup_skewed(edges, targets, [end], weight=F.col(f"{end}_degree"), spread_by=_ENDS)
     between = edges.where("new_src != new_dst")
     return between.selectExpr("least(new_src, new_dst) AS src", "greatest(new_src, new_dst) AS dst").distinct()
+
+
+def _join_up(remainder: DataFrame) -> DataFrame:
+    """Each node of a small graph with the smallest node of its component, by union-find."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents, schema = {}, None
+
+        def root(node):
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = node = parents[parent]
+            return node
+
+        for batch in batches:
+            schema = batch.schema
+            for edge in batch.to_pylist():
+                smaller, larger = sorted(map(root, edge.values()))
+                parents[larger] = smaller
+        if parents:
+            yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=schema)
+
+    return remainder.coalesce(1).mapInArrow(label, remainder.schema)

@@ -46,6 +46,15 @@ def lookup_skewed(
     return joined.withColumn("_found", F.coalesce("_hot", "_cold")).select(*rows.columns, "_found.*")
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that have a key of `wanted`, and on a rare hash collision a few more. Null equals null.
+
+    Comparing 64-bit hashes keeps `wanted` small, so Spark can broadcast many more keys before it has to shuffle `rows`.
+    """
+    hashes = wanted.select(F.xxhash64(*keys).alias("_key_hash"))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+
+
 def orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """The child rows whose non-null key is not in the parent. Aggregate the child by its key first if it is skewed."""
     known = parent.select(F.col(parent_key).alias(key)).distinct()

@@ -3,7 +3,7 @@
 The dimensions are built from Silver, not from the fact, so they also count the reviews that have no time.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.labels import surrogate_key
@@ -20,15 +20,19 @@ def timed_reviews(clean: DataFrame) -> DataFrame:
     return require(clean, ["event_datetime"])
 
 
-def fact_reviews(clean: DataFrame) -> DataFrame:
-    """One fact per timed review, without a shuffle.
+def review_key() -> Column:
+    """A fact's content key.
 
-    `review_key` hashes the time in whole seconds, so equal ratings by one user of one product within a second
-    share a key. They all stay, and the uniqueness check reports them.
+    It hashes the time in whole seconds, so equal ratings by one user of one product within a second share a key.
+    They all stay, and the uniqueness check reports them.
     """
-    key = surrogate_key(F.col("user_id"), F.col("product_id"), utc_text("event_datetime"), F.col("rating"))
+    return surrogate_key(F.col("user_id"), F.col("product_id"), utc_text("event_datetime"), F.col("rating"))
+
+
+def fact_reviews(clean: DataFrame) -> DataFrame:
+    """One fact per timed review, without a shuffle."""
     keyed = timed_reviews(clean).withColumns(
-        {"review_key": key, "verified_purchase_flag": F.col("verified_purchase").cast("int")}
+        {"review_key": review_key(), "verified_purchase_flag": F.col("verified_purchase").cast("int")}
     )
     dated = add_calendar(keyed, utc_date("event_datetime"), ["date_key", "year", "month", "day", "day_of_week"])
     return dated.select(*FACT_REVIEWS.columns)

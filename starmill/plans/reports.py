@@ -108,12 +108,19 @@ def category_ratings(categories: DataFrame) -> DataFrame:
 
 # Operational dashboard
 
+# One pass counts the facts per user, per product and per rating. `mode` beside two distinct counts would carry a
+# map of ratings for every user through the shuffle.
 OPERATIONAL_KPIS_VIEW = f"""
-    SELECT count(DISTINCT user_id) AS users,
-           count(DISTINCT product_id) AS products,
-           round(avg(helpful_vote), {PLACES}) AS avg_helpful_votes,
-           mode(rating, true) AS top_rating
-    FROM {{fact_reviews}}
+    SELECT count(user_id) AS users,
+           count(product_id) AS products,
+           round(try_divide(sum(vote_sum) FILTER (WHERE by_rating), sum(votes) FILTER (WHERE by_rating)), {PLACES})
+               AS avg_helpful_votes,
+           max_by(rating, struct(reviews, -rating)) FILTER (WHERE by_rating) AS top_rating
+    FROM (
+        SELECT user_id, product_id, rating, grouping(rating) = 0 AS by_rating,
+               count(*) AS reviews, sum(helpful_vote) AS vote_sum, count(helpful_vote) AS votes
+        FROM {{fact_reviews}} GROUP BY GROUPING SETS (user_id, product_id, rating)
+    )
 """
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.measures import total
+from starmill.operators.cleaning import require
 from starmill.operators.frames import union_all
 from starmill.operators.joins import orphans
+from starmill.quality.profiles import count_by
 
 Severity = Literal["error", "warn"]
 
@@ -86,17 +88,17 @@ def _suspects(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Itera
     """The values that may offend: all for a uniqueness check, and only those that do for the others."""
     row_checks: dict[str, list[Column]] = {}
     for index, check in enumerate(checks):
-        table, column = tables[check.table_name], F.col(check.column_name)
-        suspect = [F.lit(index).alias("check_index"), column.cast("string").alias("failing_value")]
-        once = F.lit(1).cast("bigint").alias("row_count")
+        table, column = tables[check.table_name], check.column_name
+        suspect = (f"{index} AS check_index", f"string(`{column}`) AS failing_value")
         if check.check_name == "unique":
-            yield table.where(column.isNotNull()).select(*suspect, once)
+            yield require(table, [column]).selectExpr(*suspect, "1L AS row_count")
         elif check.check_name == "relationships":
             parent, parent_column = check.parent
-            counted = table.groupBy(column).agg(F.count("*").alias("row_count"))
-            yield orphans(counted, check.column_name, tables[parent], parent_column).select(*suspect, "row_count")
+            missing = orphans(count_by(table, column), column, tables[parent], parent_column)
+            yield missing.selectExpr(*suspect, "row_count")
         else:
-            row_checks.setdefault(check.table_name, []).append(F.when(_offends(check), F.struct(*suspect, once)))
+            offence = F.when(_offends(check), F.expr(f"struct({', '.join(suspect)}, 1L AS row_count)"))
+            row_checks.setdefault(check.table_name, []).append(offence)
 
     # The checks that a single row can decide share one scan per table, which passes on only offending rows.
     for name, offences in row_checks.items():
@@ -105,8 +107,9 @@ def _suspects(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Itera
 
 
 def _offends(check: Check) -> Column:
-    column = F.col(check.column_name)
-    return column.isNull() if check.check_name == "not_null" else column.isNotNull() & ~column.isin(*check.accepted)
+    if check.check_name == "not_null":
+        return F.expr(f"`{check.column_name}` IS NULL")
+    return ~F.col(check.column_name).isin(*check.accepted)
 
 
 def _described(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:

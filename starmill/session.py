@@ -11,6 +11,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # There are few categories, so a task can keep a file open for each instead of sorting its rows by category.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 

@@ -128,10 +128,11 @@ class Table:
         self._complete(write)
         return stored
 
-    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, batch: str = "") -> None:
-        """Replace the stored rows that share a key with `rows`, and remove those that share one with `deleted`.
+    def upsert(self, rows: DataFrame, replaced: DataFrame | None = None, batch: str = "") -> None:
+        """Add `rows` and remove the stored rows that have a key of `replaced`, by default those of `rows`.
 
-        Only the given rows and keys are written, so the cost does not depend on the size of the table.
+        Only the given rows and keys are written, so the cost does not depend on the size of the table. Leaving the
+        keys known to be new out of `replaced` keeps the list that every later read must check small.
         """
         key = self.spec.key
         if not key:
@@ -143,8 +144,8 @@ class Table:
                 self.replace(self.read())
             write, stored = self._write_rows(rows, "upsert" if live else "full", batch)
             if live:
-                keys = stored.select(*key) if deleted is None else stored.select(*key).union(deleted.select(*key))
-                keys.distinct().write.parquet(self._folder_of("keys", write))
+                keys = (stored if replaced is None else replaced).select(*key).distinct()
+                keys.write.parquet(self._folder_of("keys", write))
         self._complete(write)
 
     def add_columns(self, columns: Schema) -> None:
