@@ -15,39 +15,59 @@ from starmill.concurrency import concurrently
 from starmill.functions.measures import total
 from starmill.operators.changes import diff_as_multisets, diff_by_key, winning_rows
 from starmill.operators.frames import union_all
-from starmill.operators.joins import join_null_safe, narrow_to
+from starmill.operators.joins import broadcast_if_small, join_null_safe, narrow_to
 from starmill.plans import gold, silver
 from starmill.quality.profiles import count_by
 from starmill.sources.scratch import checkpointed
-from starmill.sources.table import Table, TableSpec
+from starmill.sources.table import TableSpec
 from starmill.tables import (
     DIM_CATEGORY,
     DIM_DATE,
     DIM_PRODUCT,
     DIM_USER,
     FACT_REVIEWS,
+    REFRESH_PROGRESS,
     REVIEWS_CLEAN,
     REVIEWS_ENRICHED,
+    REVIEWS_RAW,
 )
 from starmill.warehouse import Warehouse
 
 
+def refresh(warehouse: Warehouse, now: datetime | None = None) -> None:
+    """Apply the rows that Bronze has loaded since the last refresh or full rebuild."""
+    applied = warehouse.table(REFRESH_PROGRESS).read().agg(F.unix_micros(F.max("loaded_until"))).first()[0]
+    batch = warehouse.read(REVIEWS_RAW)
+    if applied is not None:
+        batch = batch.where(F.col("_bronze_load_ts") > F.timestamp_micros(F.lit(applied)))
+    if applied is None or not batch.isEmpty():
+        apply_batch(warehouse, batch, now)
+        record_applied(warehouse, batch)
+
+
+def record_applied(warehouse: Warehouse, bronze: DataFrame) -> None:
+    """Note that Silver and Gold now cover these Bronze rows, and all that were loaded before them."""
+    warehouse.table(REFRESH_PROGRESS).replace(bronze.agg(F.max("_bronze_load_ts").alias("loaded_until")))
+
+
 def apply_batch(warehouse: Warehouse, batch: DataFrame, now: datetime | None = None) -> None:
     """Bring both Silver tables and the whole star schema up to date."""
-    spark = warehouse.spark
-    concurrently(spark, partial(merge_clean, warehouse, batch), partial(upsert_enriched, warehouse, batch, now))
-    by_batch = (backfill_facts, extend_dim_date, refresh_dim_product, refresh_dim_user)
-    # Any batch touches nearly every category, and distinct counts do not add up, so that dimension is rebuilt.
-    categories = partial(warehouse.table(DIM_CATEGORY).replace, gold.dim_category(warehouse.read(REVIEWS_CLEAN)))
-    concurrently(spark, categories, *(partial(job, warehouse, batch) for job in by_batch))
+
+    def clean_branch() -> None:
+        merge_clean(warehouse, batch)
+        by_batch = (backfill_facts, extend_dim_date, refresh_dim_product, refresh_dim_user)
+        # Any batch touches nearly every category, and distinct counts do not add up, so that dimension is rebuilt.
+        categories = partial(warehouse.table(DIM_CATEGORY).replace, gold.dim_category(warehouse.read(REVIEWS_CLEAN)))
+        concurrently(warehouse.spark, categories, *(partial(job, warehouse, batch) for job in by_batch))
+
+    concurrently(warehouse.spark, clean_branch, partial(upsert_enriched, warehouse, batch, now))
 
 
 def merge_clean(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Merge the batch into `reviews_clean`. Returns the rows written, with `change`: inserted or updated."""
     table = warehouse.table(REVIEWS_CLEAN)
-    candidates = checkpointed(silver.clean_reviews(batch))
-    winners = winning_rows(table.read(), candidates, silver.REVIEW_KEY, silver.CLEAN_ORDER)
-    return _apply(table, winners)
+    winners = winning_rows(table.read(), silver.valid_reviews(batch), silver.REVIEW_KEY, silver.CLEAN_ORDER)
+    return table.upsert(silver.derive_clean_columns(winners))
 
 
 def upsert_enriched(warehouse: Warehouse, batch: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -57,19 +77,19 @@ def upsert_enriched(warehouse: Warehouse, batch: DataFrame, now: datetime | None
     """
     table = warehouse.table(REVIEWS_ENRICHED)
     stored = table.read()
-    candidates = checkpointed(silver.latest_events(batch, now))
-    winners = checkpointed(winning_rows(stored, candidates, ["event_id"], silver.EVENT_ORDER))
-
+    winners = winning_rows(stored, silver.event_versions(batch, now), ["event_id"], silver.EVENT_ORDER)
     # An edit can move an event to another product, which changes the statistics of the one that it left.
-    touched = winners.select(F.explode(F.array("product_id", "displaced.product_id")).alias("product_id")).distinct()
+    winners = checkpointed(winners.withColumn("left_product", F.col("displaced.product_id")).drop("displaced"))
+    touched = winners.select(F.explode(F.array("product_id", "left_product")).alias("product_id"))
+
     edited = checkpointed(winners.where("change = 'updated'").select("event_id"))
-    kept = stored.join(edited, "event_id", "left_anti").withColumn("old_stats", F.struct(*silver.PRODUCT_STATS))
-    events = union_all([kept.drop(*silver.PRODUCT_STATS), winners.drop("displaced")])
-    stats = checkpointed(silver.product_stats(events).join(touched, "product_id", "left_semi"))
+    kept = narrow_to(stored, touched, ["product_id"]).join(edited, "event_id", "left_anti")
+    kept = kept.withColumn("old_stats", F.struct(*silver.PRODUCT_STATS)).drop(*silver.PRODUCT_STATS)
+    events = union_all([kept, silver.derive_event_columns(winners)])
 
-    restated = F.col("total_reviews_product").isNotNull() & (F.struct(*silver.PRODUCT_STATS) != F.col("old_stats"))
-    changed = silver.attach_product_stats(events, stats).where(F.col("change").isNotNull() | restated)
-    return _apply(table, changed.fillna({"change": "restated"}))
+    current = silver.attach_product_stats(events, checkpointed(silver.product_stats(events)))
+    changed = current.where(F.col("change").isNotNull() | (F.struct(*silver.PRODUCT_STATS) != F.col("old_stats")))
+    return table.upsert(changed.fillna({"change": "restated"}))
 
 
 def refresh_dim_product(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
@@ -85,7 +105,8 @@ def refresh_dim_user(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 def extend_dim_date(warehouse: Warehouse, batch: DataFrame) -> None:
     """Add the batch's new days to `dim_date`. No review ever changes its time, so no day is ever removed."""
     table = warehouse.table(DIM_DATE)
-    table.upsert(gold.dim_date(silver.valid_reviews(batch)).join(table.read(), "date_key", "left_anti"))
+    new_days = gold.dim_date(silver.valid_reviews(batch)).join(table.read(), "date_key", "left_anti")
+    table.upsert(new_days.withColumn("change", F.lit("inserted")))
 
 
 def backfill_facts(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
@@ -96,8 +117,7 @@ def backfill_facts(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     table, slice_key = warehouse.table(FACT_REVIEWS), FACT_REVIEWS.key
     before, wanted = table.read(), gold.fact_reviews(warehouse.read(REVIEWS_CLEAN))
 
-    review = ["user_id", "product_id", "event_datetime"]
-    touched = checkpointed(gold.timed_reviews(silver.valid_reviews(batch)).select(*review).distinct())
+    review, touched = ["user_id", "product_id", "event_datetime"], silver.valid_reviews(batch)
     # The review key follows from the other columns, so the comparison need not compute or move it.
     old, new = (narrow_to(facts.drop("review_key"), touched, review) for facts in (before, wanted))
     surplus = F.col("surplus")
@@ -109,8 +129,7 @@ def backfill_facts(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
             total(F.when(surplus < 0, -surplus)).alias("rows_removed"),
         )
     )
-    # At most one row per calendar year for each of the fact's partition folders.
-    table.upsert(join_null_safe(wanted, F.broadcast(restated), slice_key, "left_semi"), replaced=restated)
+    table.upsert(join_null_safe(wanted, broadcast_if_small(restated), slice_key, "left_semi"), replaced=restated)
 
     sizes = [count_by(before, *slice_key, name="rows_before"), count_by(table.read(), *slice_key, name="rows_after")]
     measures = (total(name).alias(name) for name in ("rows_before", "rows_after", "rows_added", "rows_removed"))
@@ -119,15 +138,7 @@ def backfill_facts(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 
 
 def _refresh_dimension(warehouse: Warehouse, spec: TableSpec, member: str, batch: DataFrame) -> DataFrame:
-    table = warehouse.table(spec)
-    touched = checkpointed(silver.valid_reviews(batch).select(member).distinct())
-    # When `touched` is small enough to broadcast, Spark moves this join below the aggregation, so only the touched
-    # members are aggregated. When it is not, aggregating first is what keeps a hot member out of the join.
-    fresh = gold.BUILDERS[spec.name](warehouse.read(REVIEWS_CLEAN)).join(touched, member, "left_semi")
-    return _apply(table, diff_by_key(table.read().join(touched, member, "left_semi"), fresh, spec.key))
-
-
-def _apply(table: Table, changes: DataFrame) -> DataFrame:
-    changes = checkpointed(changes.select(*table.spec.columns, "change"))
-    table.upsert(changes.where("change != 'deleted'"), replaced=changes.where("change != 'inserted'"))
-    return changes
+    table, touched = warehouse.table(spec), silver.valid_reviews(batch)
+    # Both sides pass the same filter, so a member that it lets through by chance is found to be unchanged.
+    stored, reviews = (narrow_to(rows, touched, [member]) for rows in (table.read(), warehouse.read(REVIEWS_CLEAN)))
+    return table.upsert(diff_by_key(stored, gold.BUILDERS[spec.name](reviews), spec.key))

@@ -11,7 +11,7 @@ from starmill.concurrency import concurrently
 from starmill.plans import gold, silver
 from starmill.quality.profiles import count_by, retention
 from starmill.sources.table import TableSpec
-from starmill.tables import REVIEWS_CLEAN, REVIEWS_ENRICHED, STAR
+from starmill.tables import REVIEWS_CLEAN, REVIEWS_ENRICHED, SENTIMENT_COUNTS, STAR
 from starmill.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,9 +27,14 @@ def rebuild_enriched(warehouse: Warehouse, bronze: DataFrame, now: datetime | No
     return warehouse.table(REVIEWS_ENRICHED).replace(silver.enriched_reviews(bronze, now))
 
 
-def rebuild_star(warehouse: Warehouse, specs: Sequence[TableSpec] = STAR) -> dict[str, DataFrame]:
-    """Replace the star schema's tables, or some of them, all from one snapshot of Silver; return them by name."""
-    clean = warehouse.read(REVIEWS_CLEAN)
+def rebuild_star(
+    warehouse: Warehouse, specs: Sequence[TableSpec] = STAR, snapshot: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Replace the star schema's tables, or some of them, and return them by name.
+
+    All are built from one `snapshot` of the stored clean table, by default the current one.
+    """
+    clean = warehouse.read(REVIEWS_CLEAN) if snapshot is None else snapshot
 
     def rebuild(spec: TableSpec) -> tuple[str, DataFrame]:
         return spec.name, warehouse.table(spec).replace(gold.BUILDERS[spec.name](clean))
@@ -37,10 +42,10 @@ def rebuild_star(warehouse: Warehouse, specs: Sequence[TableSpec] = STAR) -> dic
     return dict(concurrently(warehouse.spark, *(partial(rebuild, spec) for spec in specs)))
 
 
-def log_cleaning(bronze: DataFrame, clean: DataFrame) -> None:
-    """Log the rows in, kept and removed, and the rows per category and sentiment. Pass the stored clean table."""
-    by_sentiment = count_by(clean, "category", "sentiment")
-    kept, counts = concurrently(clean.sparkSession, retention(bronze, clean).first, by_sentiment.collect)
+def report_cleaning(warehouse: Warehouse, bronze: DataFrame) -> None:
+    """Log the rows that cleaning read, kept and removed, and store those per category in `sentiment_counts`."""
+    clean = warehouse.read(REVIEWS_CLEAN)
+    counts = count_by(clean, "category", "sentiment", name="reviews")
+    store_counts = partial(warehouse.table(SENTIMENT_COUNTS).replace, counts)
+    kept, _ = concurrently(warehouse.spark, retention(bronze, clean).first, store_counts)
     log.info("Cleaning read %d rows, kept %d and removed %d (%s%% kept).", *kept)
-    for row in sorted(counts, key=str):
-        log.info("Category %s, %s: %d reviews.", *row)

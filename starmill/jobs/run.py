@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from starmill import tables
 from starmill.concurrency import concurrently
-from starmill.jobs import audits, layers, views
+from starmill.jobs import audits, incremental, layers, views
 from starmill.operators.frames import union_all
 from starmill.quality.reconcile import table_summary
 from starmill.streaming.consumer import land_topic
@@ -26,26 +26,50 @@ def run_stages(
     *,
     messages: DataFrame | None = None,
     landing_folders: Sequence[str] = (),
+    incrementally: bool = False,
     now: datetime | None = None,
 ) -> None:
     """Run the chosen stages in their natural order.
 
     Stages meet only in stored files and tables, so any of them can be run alone or again after a failure. `land`
-    needs a stream of `messages` and `views` a warehouse with a catalog; each is skipped without.
+    needs a stream of `messages` and `views` a warehouse with a catalog; each is skipped without. `incrementally`
+    applies only Bronze's new rows to Silver and Gold, which then go together.
     """
-    if unknown := set(stages) - set(STAGES):
+    chosen, modelling = set(stages), {"silver", "gold"}
+    if unknown := chosen - set(STAGES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}.")
-    if "land" in stages and messages is not None:
+    if incrementally and not modelling <= chosen:
+        raise ValueError("An incremental run needs both the silver and the gold stage.")
+
+    if "land" in chosen and messages is not None:
         log.info("Landing the topic.")
         land_topic(warehouse, messages)
-    if "bronze" in stages:
+    if "bronze" in chosen:
         log.info("Loading new files into Bronze.")
         load_bronze(warehouse, landing_folders)
+    if incrementally:
+        log.info("Applying Bronze's new rows to Silver and Gold.")
+        incremental.refresh(warehouse, now)
+        chosen -= modelling
+    _rebuild_and_check(warehouse, chosen, now)
+    if "views" in chosen and warehouse.catalog:
+        log.info("Published the views %s.", ", ".join(views.publish_views(warehouse)))
+
+
+def summary(warehouse: Warehouse) -> DataFrame:
+    """One row for each of the eight main tables: its rows, and the outcome of its stored checks."""
+    specs = (tables.REVIEWS_RAW, tables.REVIEWS_CLEAN, tables.REVIEWS_ENRICHED, *tables.STAR)
+    results = union_all(warehouse.read(suite.results) for suite in audits.SUITES.values())
+    return table_summary({(spec.layer, spec.name): warehouse.read(spec) for spec in specs}, results)
+
+
+def _rebuild_and_check(warehouse: Warehouse, stages: set[str], now: datetime | None) -> None:
+    bronze = warehouse.read(tables.REVIEWS_RAW) if "silver" in stages else None
 
     def clean_branch() -> None:
         if "silver" in stages:
-            bronze = warehouse.read(tables.REVIEWS_RAW)
-            layers.log_cleaning(bronze, layers.rebuild_clean(warehouse, bronze))
+            layers.rebuild_clean(warehouse, bronze)
+            layers.report_cleaning(warehouse, bronze)
         if "gold" in stages:
             layers.rebuild_star(warehouse)
         if "checks" in stages:
@@ -53,18 +77,11 @@ def run_stages(
 
     def enriched_branch() -> None:
         if "silver" in stages:
-            layers.rebuild_enriched(warehouse, warehouse.read(tables.REVIEWS_RAW), now)
+            layers.rebuild_enriched(warehouse, bronze, now)
         if "checks" in stages:
             audits.store_check_results(warehouse, "silver")
 
     # Gold reads only the clean table and the Silver checks only the enriched one, so neither waits for the other.
     concurrently(warehouse.spark, clean_branch, enriched_branch)
-    if "views" in stages and warehouse.catalog:
-        log.info("Published the views %s.", ", ".join(views.publish_views(warehouse)))
-
-
-def summary(warehouse: Warehouse) -> DataFrame:
-    """One row for each of the eight main tables: its rows, and the outcome of its stored checks."""
-    specs = (tables.REVIEWS_RAW, tables.REVIEWS_CLEAN, tables.REVIEWS_ENRICHED, *tables.STAR)
-    results = union_all(warehouse.read(suite.results) for suite in audits.SUITES.values())
-    return table_summary({(spec.layer, spec.name): warehouse.read(spec) for spec in specs}, results)
+    if {"silver", "gold"} <= stages:
+        incremental.record_applied(warehouse, bronze)

@@ -11,16 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.concurrency import concurrently
-from starmill.operators.joins import HOT_KEY_ROWS, lookup_skewed
+from starmill.operators.joins import lookup_skewed
 from starmill.plans.silver import REVIEW_KEY
 from starmill.schemas import MAX_RATING, MIN_RATING
 from starmill.sources.scratch import checkpointed
 
 DAMPING = 5
 MIDDLE_RATING = (MIN_RATING + MAX_RATING) / 2
+# A product or user with more ratings than this has them split in shards, which different tasks hold.
+RATINGS_PER_SHARD = 50_000
 
 _SIDES = ("product", "user")
-_STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_CHECKPOINT = 6
 
 
 class Biases(NamedTuple):
@@ -31,32 +33,46 @@ class Biases(NamedTuple):
     users: DataFrame
 
 
-def fit_biases(reviews: DataFrame, sweeps: int, damping: float = DAMPING) -> Biases:
+class _Members(NamedTuple):
+    """All products or all users, their mean rating, and whether any of them needs more than one shard."""
+
+    rows: DataFrame
+    mean: float | None
+    sharded: bool
+
+
+def fit_biases(
+    reviews: DataFrame, sweeps: int, damping: float = DAMPING, ratings_per_shard: int = RATINGS_PER_SHARD
+) -> Biases:
     """Start users at zero; in each sweep fit all products given the users, then all users given the products.
 
     Scans `reviews` three times, so pass a stored table.
     """
-    spark = reviews.sparkSession
-    members = dict(zip(_SIDES, concurrently(spark, *(partial(_numbered, reviews, s) for s in _SIDES)), strict=True))
-    mean = members["product"].agg(F.sum("rating_sum") / F.sum("reviews")).first()[0] or MIDDLE_RATING
-    ratings = _centred_ratings(reviews, members, mean)
+    numbering = (partial(_numbered, reviews, side, ratings_per_shard) for side in _SIDES)
+    members = dict(zip(_SIDES, concurrently(reviews.sparkSession, *numbering), strict=True))
+    mean = members["product"].mean or MIDDLE_RATING
+    ratings = _centred_ratings(reviews, members, mean, ratings_per_shard)
 
     # Laid out once for each side's join, the ratings stay where they are and the sweeps shuffle only biases.
-    layouts = {side: ratings.repartition(side, f"{side}_shard") for side in _SIDES}
-    layouts = {side: rows.sortWithinPartitions(side, f"{side}_shard").persist() for side, rows in layouts.items()}
+    # Without shards, the biases even leave their aggregation already partitioned for the next join.
+    keys = {side: [side, f"{side}_shard"] if members[side].sharded else [side] for side in _SIDES}
+    layouts = {side: ratings.repartition(*key).sortWithinPartitions(*key).persist() for side, key in keys.items()}
     try:
         fitted = {"product": _fit(ratings.withColumn("bias", F.lit(0.0)), "product", damping)}
         steps = list(pairwise(_SIDES * sweeps))
-        for done, (given, side) in enumerate(steps, start=1):
-            shard = F.explode(F.sequence(F.lit(0), _shards("reviews") - 1)).alias(f"{given}_shard")
-            with_bias = layouts[given].join(fitted[given].select(given, "bias", shard), [given, f"{given}_shard"])
-            fitted[side] = _fit(with_bias, side, damping)
-            if done % _STEPS_PER_CHECKPOINT == 0 or done >= len(steps) - 1:
+        for steps_left, (given, side) in zip(reversed(range(len(steps))), steps, strict=True):
+            biases = fitted[given]
+            if members[given].sharded:
+                last_shard = _shards("reviews", ratings_per_shard) - 1
+                biases = biases.withColumn(f"{given}_shard", F.explode(F.sequence(F.lit(0), last_shard)))
+            fitted[side] = _fit(layouts[given].hint("merge").join(biases, keys[given]), side, damping)
+            # The final product biases are stored. The users' last step runs only if their biases are asked for.
+            if steps_left % _STEPS_PER_CHECKPOINT == 1:
                 fitted[side] = checkpointed(fitted[side])
     finally:
         for rows in layouts.values():
             rows.unpersist()
-    return Biases(mean, *(members[side].join(fitted[side].drop("reviews"), side).drop(side) for side in _SIDES))
+    return Biases(mean, *(members[side].rows.join(fitted[side].drop("reviews"), side).drop(side) for side in _SIDES))
 
 
 def adjusted_ratings(clean: DataFrame, sweeps: int = 10) -> DataFrame:
@@ -86,20 +102,25 @@ def predict_ratings(model: Biases, pairs: DataFrame) -> DataFrame:
     return scored.select(*pairs.columns, clipped.alias("predicted_rating"))
 
 
-def _numbered(reviews: DataFrame, side: str) -> DataFrame:
+def _numbered(reviews: DataFrame, side: str, ratings_per_shard: int) -> _Members:
     """Each product or user with its totals and a number, which is much cheaper to sort and join on than its id."""
     totals = reviews.groupBy(f"{side}_id").agg(F.count("*").alias("reviews"), F.sum("rating").alias("rating_sum"))
-    return checkpointed(totals.withColumn(side, F.monotonically_increasing_id()))
+    rows = checkpointed(totals.withColumn(side, F.monotonically_increasing_id()))
+    mean, sharded = rows.agg(F.sum("rating_sum") / F.sum("reviews"), F.max("reviews") > ratings_per_shard).first()
+    return _Members(rows, mean, bool(sharded))
 
 
-def _centred_ratings(reviews: DataFrame, members: dict[str, DataFrame], mean: float) -> DataFrame:
-    """Each rating less the mean, with the number and shard of its product and of its user."""
+def _centred_ratings(
+    reviews: DataFrame, members: dict[str, _Members], mean: float, ratings_per_shard: int
+) -> DataFrame:
+    """Each rating less the mean, with the number of its product and of its user, and their shards if there are any."""
     columns = [(F.col("rating").cast("double") - mean).alias("centred")]
     for side, numbered in members.items():
         size = f"{side}_reviews"
-        lookup = numbered.select(f"{side}_id", side, F.col("reviews").alias(size))
+        lookup = numbered.rows.select(f"{side}_id", side, F.col("reviews").alias(size))
         reviews = lookup_skewed(reviews, lookup, [f"{side}_id"], weight=F.col(size), spread_by=REVIEW_KEY)
-        columns += [side, F.pmod(F.hash(*REVIEW_KEY), _shards(size)).alias(f"{side}_shard")]
+        shard = F.pmod(F.hash(*REVIEW_KEY), _shards(size, ratings_per_shard)).alias(f"{side}_shard")
+        columns += [side, shard] if numbered.sharded else [side]
     return checkpointed(reviews.select(*columns))
 
 
@@ -109,6 +130,5 @@ def _fit(ratings: DataFrame, side: str, damping: float) -> DataFrame:
     return ratings.groupBy(side).agg(F.count("*").alias("reviews"), bias.alias("bias"))
 
 
-def _shards(reviews: str) -> Column:
-    """A member's ratings are split in this many shards: one, unless the member is hot."""
-    return F.ceil(F.col(reviews) / HOT_KEY_ROWS).cast("int")
+def _shards(reviews: str, ratings_per_shard: int) -> Column:
+    return F.ceil(F.col(reviews) / ratings_per_shard).cast("int")

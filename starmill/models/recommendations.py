@@ -1,12 +1,14 @@
-"""Recommendations from what users review around the same time.
+"""Recommendations from association rules: users who review this product review that one at about the same time.
 
-The model is a sparse graph: two products are linked when a user reviewed them a few steps apart, and each product
-keeps its strongest links. Every product has a score for a user, the strength of its links to their products plus
-its share of all reviews, and the user gets exactly the best of those that they have not reviewed. The work is
-linear in the reviews: no step pairs all of a user's products or scores the whole catalogue per user.
+A rule holds when enough users reviewed its two products a few steps apart (support), and they are a large enough
+part of the first product's users (confidence). A user's score for a product is the confidence of all rules that lead
+there from their own products. Best-sellers also score their share of all reviews, which fills every list. The work
+is linear in the reviews: no step pairs all of a user's products or scores the whole catalogue per user.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.concurrency import concurrently
@@ -15,11 +17,11 @@ from starmill.operators.joins import HOT_KEY_ROWS, lookup_skewed
 from starmill.operators.ranking import top_per_group, with_position
 from starmill.sources.scratch import checkpointed
 
-LINK_STEPS = 4
-LINKS_PER_PRODUCT = 10
-# A link seen once is mostly chance, and so are the links of a product with few users.
-_DISCOUNT, _DAMPING = 0.75, 10
-_PAGE_SIZE = 8
+RULE_STEPS = 4
+MIN_SUPPORT, MIN_CONFIDENCE = 2, 0.05
+# Confidence is lowered where it rests on few users, as small counts are mostly chance.
+_DISCOUNT, _DAMPING = 0.75, 5
+_PAGE_SIZE = 4
 
 
 def recommend(reviews: DataFrame, k: int = 10) -> DataFrame:
@@ -27,60 +29,63 @@ def recommend(reviews: DataFrame, k: int = 10) -> DataFrame:
     history = checkpointed(reviews.groupBy("user_id", "product_id").agg(F.min("timestamp").alias("timestamp")))
     users = history.groupBy("user_id").agg(F.count("*").alias("products"))
     audiences = history.groupBy("product_id").agg(F.count("*").alias("users"))
-    links, ranked, size = concurrently(
+    pairs, ranked, size = concurrently(
         history.sparkSession,
-        lambda: checkpointed(_strongest_links(history, users)),
+        lambda: checkpointed(_frequent_pairs(history, users)),
         lambda: with_position(audiences, [F.desc("users"), "product_id"]),
         history.count,
     )
-    ranked = ranked.withColumn("share", F.col("users") / max(size, 1))
-
-    seen = history.select("user_id", "product_id", F.lit(True).alias("seen"))
-    candidates = union_all([_linked_products(history, links, ranked), _popular_products(users, ranked, k), seen])
+    candidates = [
+        _by_rules(history, pairs, ranked.drop("position")),
+        _best_sellers(users, ranked.withColumn("score", F.col("users") / max(size, 1)), k),
+        history.select("user_id", "product_id", F.lit(-math.inf).alias("score")),
+    ]
     # Rounding keeps the order of summation from deciding between equal scores.
-    score = (F.rint(F.coalesce(F.sum("strength"), F.lit(0.0)) * 1e9) / 1e9 + F.max("share")).alias("score")
-    scored = candidates.groupBy("user_id", "product_id").agg(score, F.max("seen").alias("seen"))
-    best = top_per_group(scored.where("seen IS NULL"), ["user_id"], [F.desc("score"), "product_id"], k)
+    score = (F.rint(F.sum("score") * 1e12) / 1e12).alias("score")
+    unreviewed = union_all(candidates).groupBy("user_id", "product_id").agg(score).where("score >= 0")
+    best = top_per_group(unreviewed, ["user_id"], [F.desc("score"), "product_id"], k)
     return best.select("user_id", "rank", "product_id", "score")
 
 
-def _strongest_links(history: DataFrame, users: DataFrame) -> DataFrame:
-    """`product_id`, `linked_id` and `strength` of the links that each product keeps."""
+def _frequent_pairs(history: DataFrame, users: DataFrame) -> DataFrame:
+    """The pairs of products `low` and `high` that have enough `support`."""
     sized = lookup_skewed(history, users, ["user_id"], weight=F.col("products"), spread_by=["product_id"])
-    # A very long history is dealt into strands, each in time order, so that no task has to sort all of it.
-    strands = sized.withColumn("strand", F.pmod(F.xxhash64("product_id"), F.ceil(F.col("products") / HOT_KEY_ROWS)))
+    strands = sized.withColumn("strand", F.pmod(F.xxhash64("product_id"), _strand_count()))
     in_order = Window.partitionBy("user_id", "strand").orderBy("timestamp", "product_id")
-    following = F.array(*(F.lead("product_id", step).over(in_order) for step in range(1, LINK_STEPS + 1)))
+    following = F.array(*(F.lead("product_id", step).over(in_order) for step in range(1, RULE_STEPS + 1)))
     steps = strands.select("product_id", following.alias("following"))
     steps = steps.select("product_id", F.explode("following").alias("next_id")).where("next_id IS NOT NULL")
-    both_ways = steps.selectExpr("stack(2, product_id, next_id, next_id, product_id) AS (product_id, linked_id)")
-
-    counted = both_ways.groupBy("product_id", "linked_id").count()
-    # A hash settles ties without favouring the same linked products everywhere.
-    order = [F.desc("count"), F.xxhash64("product_id", "linked_id")]
-    kept = top_per_group(counted, ["product_id"], order, LINKS_PER_PRODUCT)
-    strength = (F.col("count") - _DISCOUNT) / (F.sum("count").over(Window.partitionBy("product_id")) + _DAMPING)
-    return kept.select("product_id", "linked_id", strength.alias("strength"))
+    pairs = steps.selectExpr("least(product_id, next_id) AS low", "greatest(product_id, next_id) AS high")
+    return pairs.groupBy("low", "high").agg(F.count("*").alias("support")).where(F.col("support") >= MIN_SUPPORT)
 
 
-def _linked_products(history: DataFrame, links: DataFrame, ranked: DataFrame) -> DataFrame:
-    """A candidate for each link of each product that a user reviewed."""
-    targets = ranked.selectExpr("product_id AS linked_id", "share", "users")
-    links = lookup_skewed(links, targets, ["linked_id"], weight=F.col("users"), spread_by=["product_id"])
-    link = F.struct(F.col("linked_id").alias("product_id"), "strength", "share")
-    per_product = links.groupBy("product_id").agg(F.collect_list(link).alias("links"))
-    per_product = ranked.select("product_id", "users").join(per_product, "product_id", "left")
-    linked = lookup_skewed(history, per_product, ["product_id"], weight=F.col("users"), spread_by=["user_id"])
-    return linked.select("user_id", F.inline("links"))
+def _by_rules(history: DataFrame, pairs: DataFrame, audiences: DataFrame) -> DataFrame:
+    """A candidate for each rule of each product that a user reviewed."""
+    both_ways = pairs.selectExpr("stack(2, low, high, high, low) AS (product_id, leads_to)", "support")
+    sized = lookup_skewed(both_ways, audiences, ["product_id"], weight=F.col("users"), spread_by=["leads_to"])
+    confidence = (F.col("support") - _DISCOUNT) / (F.col("users") + _DAMPING)
+    rule = F.struct(F.col("leads_to").alias("product_id"), confidence.alias("score"))
+    rules = sized.where(confidence >= MIN_CONFIDENCE).select("product_id", rule.alias("rule"))
+    # Each user supports 2 * RULE_STEPS of a product's pairs at most, so it has under that / MIN_CONFIDENCE rules.
+    listed = [F.max("users").alias("users"), F.collect_list("rule").alias("rules")]
+    per_product = union_all([audiences, rules]).groupBy("product_id").agg(*listed)
+    applied = lookup_skewed(history, per_product, ["product_id"], weight=F.col("users"), spread_by=["user_id"])
+    return applied.select("user_id", F.inline("rules"))
 
 
-def _popular_products(users: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
-    """For a user with n products, the n + k most popular: they include the `k` best that need no link to win."""
+def _best_sellers(users: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
+    """For a user with n products, the pages of the ranking that hold its first n + k, so `k` of them are new."""
     pages = ranked.groupBy(F.floor(F.col("position") / _PAGE_SIZE).alias("page")).agg(
-        F.collect_list(F.struct("product_id", "share")).alias("entries")
+        F.collect_list(F.struct("product_id", "score")).alias("entries")
     )
-    last_page = F.floor((F.col("products") + k - 1) / _PAGE_SIZE)
-    wanted = users.select("user_id", F.explode(F.sequence(F.lit(0), last_page)).alias("page"))
+    strands = users.withColumn("strand", F.explode(F.sequence(F.lit(0), _strand_count() - 1)))
+    own_pages = F.sequence("strand", F.floor((F.col("products") + k - 1) / _PAGE_SIZE), _strand_count())
+    wanted = strands.repartition("user_id", "strand").select("user_id", F.explode(own_pages).alias("page"))
     # The earlier a page, the more users want it.
     filled = lookup_skewed(wanted, pages, ["page"], weight=1 / (F.col("page") + 1), spread_by=["user_id"], hot_from=0)
     return filled.select("user_id", F.inline("entries"))
+
+
+def _strand_count() -> Column:
+    """A very long history is dealt into this many strands, so that no task has to take all of it."""
+    return F.ceil(F.col("products") / HOT_KEY_ROWS)

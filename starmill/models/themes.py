@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmill.functions.measures import percentage, rounded_ratio
 from starmill.models.texts import words
 from starmill.operators.cleaning import require
+from starmill.operators.joins import broadcast_if_small
 from starmill.operators.ranking import top_per_group
 from starmill.sources.scratch import checkpointed
 
@@ -41,8 +42,7 @@ def complaint_themes(reviews: DataFrame, themes_per_category: int = 10, related:
     themes = checkpointed(themes.withColumnsRenamed({"term": "theme", "negative": "negative_reviews"}))
 
     mentions = documents.where("is_negative").select("*", F.explode("terms").alias("theme"))
-    # A fixed number of themes for each of the few categories.
-    mentions = mentions.join(F.broadcast(themes.select("category", "theme", "negative_reviews")), _THEME)
+    mentions = mentions.join(broadcast_if_small(themes.select("category", "theme", "negative_reviews")), _THEME)
     described = themes.join(_top_product(mentions), _THEME).join(_related(mentions, usage, related), _THEME, "left")
     other_rate = (F.col("other") + 0.5) / (F.col("all_other") + 1)
     return described.select(
@@ -62,7 +62,7 @@ def _term_usage(documents: DataFrame) -> DataFrame:
     sides = [F.count_if("is_negative").alias("negative"), F.count_if(~F.col("is_negative")).alias("other")]
     sizes = documents.groupBy("category").agg(*sides).toDF("category", "all_negative", "all_other")
     terms = documents.select("category", "is_negative", F.explode("terms").alias("term"))
-    return terms.groupBy("category", "term").agg(*sides).join(F.broadcast(sizes), "category")
+    return terms.groupBy("category", "term").agg(*sides).join(broadcast_if_small(checkpointed(sizes)), "category")
 
 
 def _top_product(mentions: DataFrame) -> DataFrame:

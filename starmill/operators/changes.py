@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.dedupe import greatest_per_key
 from starmill.operators.joins import join_null_safe, narrow_to
 
 
@@ -17,16 +18,19 @@ def diff_by_key(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Data
     return paired.where(~old.eqNullSafe(new)).select(*key, "_new.*", change.alias("change"))
 
 
-def winning_rows(stored: DataFrame, candidates: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The candidates, one per key, that are new or greater by `order_by` than the stored row, nulls lowest.
+def winning_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Per key, the greatest incoming row by `order_by`, if the key is new or that row beats the stored one.
 
-    `change` is inserted or updated, and `displaced` holds the `order_by` columns of the row that lost.
+    `change` is inserted or updated, and `displaced` holds the `order_by` columns of the row that lost. One shuffle
+    both removes the incoming repeats and meets the stored rows, few of which take part in it.
     """
-    rivals = narrow_to(stored, candidates, key)
-    paired = join_null_safe(candidates, _packed(rivals, key, order_by, "displaced"), key, "left")
-    is_new = F.col("displaced").isNull()
-    winners = paired.where(is_new | (F.struct(*order_by) > F.col("displaced")))
-    return winners.withColumn("change", F.when(is_new, "inserted").otherwise("updated"))
+    rivals = narrow_to(stored, incoming, key).select(*key, *order_by, F.lit(True).alias("_stored"))
+    contenders = incoming.select(*key, *order_by, F.lit(False).alias("_stored")).unionByName(rivals)
+    change = F.when(F.max("_stored"), "updated").otherwise("inserted").alias("change")
+    displaced = F.max(F.when(F.col("_stored"), F.struct(*order_by))).alias("displaced")
+    # A tie goes to the stored row, so repeating it changes nothing.
+    greatest = greatest_per_key(contenders, key, [*order_by, "_stored"], change, displaced)
+    return greatest.where("NOT _stored").drop("_stored")
 
 
 def diff_as_multisets(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -35,10 +39,5 @@ def diff_as_multisets(before: DataFrame, after: DataFrame) -> DataFrame:
     return signed.groupBy(*after.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
 
 
-def with_changes(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Label every row of a table with its key's `change`, or as unchanged."""
-    return join_null_safe(table, changes.select(*key, "change"), key, "left").fillna({"change": "unchanged"})
-
-
-def _packed(rows: DataFrame, key: Sequence[str], values: Sequence[Column | str], name: str) -> DataFrame:
+def _packed(rows: DataFrame, key: Sequence[str], values: Sequence[str], name: str) -> DataFrame:
     return rows.select(*key, F.struct(*values).alias(name))

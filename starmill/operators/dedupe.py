@@ -7,23 +7,24 @@ from pyspark.sql import functions as F
 
 
 def greatest_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], *, prunable: bool = False
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], *aggregates: Column, prunable: bool = False
 ) -> DataFrame:
     """One row of `keys` and `order_by` per key: the greatest by `order_by`, nulls lowest. Null keys are equal.
 
     This is an aggregation, so copies collapse before the shuffle and a key with many of them loads no one task.
+    Further `aggregates` over all of a key's rows come with the same shuffle.
 
     With `prunable`, each column is aggregated from only the columns that rank before it. Spark then neither reads
     nor shuffles the tie-breakers that a query does not use, at an extra cost to a query that uses them all.
     """
+    ranked = (order_by[: index + 1] if prunable else order_by for index in range(len(order_by)))
+    survivor = (_of_greatest(column, order) for column, order in zip(order_by, ranked, strict=True))
     # Aggregating a struct sorts the rows. A leading hash settles nearly every comparison in its first eight bytes.
-    groups = rows.groupBy(F.xxhash64(*keys), *keys)
-    if prunable:
-        columns = [_last_of_greatest(order_by[: index + 1]) for index in range(len(order_by))]
-        return groups.agg(*columns).select(*keys, *order_by)
-    return groups.agg(F.max(F.struct(*order_by)).alias("survivor")).select(*keys, "survivor.*")
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*survivor, *aggregates).drop("_hash")
 
 
-def _last_of_greatest(order_by: Sequence[str]) -> Column:
-    last = order_by[-1]
-    return (F.max(last) if len(order_by) == 1 else F.max(F.struct(*order_by))[last]).alias(last)
+def _of_greatest(column: str, order_by: Sequence[str]) -> Column:
+    """A column of the greatest row. Spark computes identical aggregates once, so columns with one order share it."""
+    if len(order_by) == 1:
+        return F.max(column).alias(column)
+    return F.expr(f"max(struct({', '.join(f'`{name}`' for name in order_by)})).`{column}` AS `{column}`")

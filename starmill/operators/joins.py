@@ -1,12 +1,26 @@
-"""Equi-joins in which null equals null, and lookups that stay balanced when a few keys hold most rows."""
+"""Joins that stay balanced when a few keys hold most rows, and that broadcast only what is known to be small."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.measures import total
+
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# A key filter has at most this many words of 64 bits. With 30 million keys in it, 3% of all others get through.
+FILTER_WORDS = 1 << 22
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure the rows, and mark them for broadcast if they fit. Pass a stored table.
+
+    Beyond `max_bytes` they are left to a shuffle join, whose skewed partitions Spark can split.
+    """
+    size = rows.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(rows) if size <= max_bytes else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,7 +42,7 @@ def lookup_skewed(
     spread_by: Sequence[str],
     hot_from: float = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Left-join a lookup of any size that has one row per key, without sending a hot key's rows to one task.
+    """Join a lookup of any size that has one row for each key of `rows`, without sending a hot key to one task.
 
     `weight`, evaluated on the lookup, tells how many of `rows` have that key. The heaviest keys from `hot_from`
     upwards, at most `MAX_HOT_KEYS`, are answered from a broadcast, and their rows are scattered by `spread_by`.
@@ -46,13 +60,18 @@ def lookup_skewed(
     return joined.withColumn("_found", F.coalesce("_hot", "_cold")).select(*rows.columns, "_found.*")
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that have a key of `wanted`, and on a rare hash collision a few more. Null equals null.
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """All rows that have a key of `wanted`, and all rows of a few other keys, without shuffling `rows`.
 
-    Comparing 64-bit hashes keeps `wanted` small, so Spark can broadcast many more keys before it has to shuffle `rows`.
+    The wanted keys are broadcast as a blocked Bloom filter (Putze, Sanders and Singler, 2007): each sets four bits
+    in one of `words` words. However many keys there are the filter is no larger; it only lets more others through.
     """
-    hashes = wanted.select(F.xxhash64(*keys).alias("_key_hash"))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = F.expr(f"pmod(shiftright(_hash, 24), {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {start}) & 63))" for start in range(0, 24, 6)))
+    key_filter = wanted.selectExpr(f"{key_hash} AS _hash").groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_set")) == 0)
+    return rows.withColumn("_hash", F.expr(key_hash)).join(F.broadcast(key_filter), is_set, "left_semi").drop("_hash")
 
 
 def orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:

@@ -10,7 +10,7 @@ from starmill.functions.labels import surrogate_key
 from starmill.functions.measures import rounded_mean, share
 from starmill.functions.times import utc_date, utc_text
 from starmill.operators.cleaning import CALENDAR_PARTS, add_calendar, require
-from starmill.operators.joins import lookup_skewed
+from starmill.operators.joins import broadcast_if_small, lookup_skewed
 from starmill.schemas import SENTIMENTS
 from starmill.tables import DIM_DATE, FACT_REVIEWS
 
@@ -98,7 +98,7 @@ BUILDERS = {
 def star_join(
     fact: DataFrame, dates: DataFrame, products: DataFrame, users: DataFrame, categories: DataFrame
 ) -> DataFrame:
-    """Every fact, exactly once, with the attributes of its four dimensions under prefixed names."""
+    """Every fact, exactly once, with the attributes of its four stored dimensions under prefixed names."""
     products = _prefixed(products, ["product_id", "category"], "product", ["reviews", "avg_rating"])
     users = _prefixed(users, ["user_id"], "user", ["reviews", "avg_rating", "pct_verified"])
     categories = _prefixed(categories, ["category"], "category", ["avg_rating", "pct_positive"])
@@ -108,9 +108,9 @@ def star_join(
         fact, products, ["product_id", "category"], weight=F.col("product_reviews"), spread_by=spread_by
     )
     wide = lookup_skewed(wide, users, ["user_id"], weight=F.col("user_reviews"), spread_by=spread_by)
-    # Neither grows with the reviews: there is one row per calendar day, and one per partition folder of the fact.
+    # The calendar bounds the dates, however many reviews there are. Categories are free text, so they are measured.
     wide = wide.join(F.broadcast(dates.select("date_key", "quarter", "is_weekend")), "date_key", "left")
-    return wide.join(F.broadcast(categories), "category", "left")
+    return wide.join(broadcast_if_small(categories), "category", "left")
 
 
 def _prefixed(dimension: DataFrame, keys: list[str], prefix: str, attributes: list[str]) -> DataFrame:

@@ -43,8 +43,7 @@ def valid_reviews(bronze: DataFrame) -> DataFrame:
 
     Enough, and one shuffle cheaper than `clean_reviews`, for asking which users reviewed which products and when.
     """
-    valid = trim_columns(_validated(bronze), ["category"])
-    return _with_sentiment(valid).withColumn("event_datetime", event_time(F.col("timestamp"), "seconds"))
+    return derive_clean_columns(trim_columns(_validated(bronze), ["category"]))
 
 
 def clean_reviews(bronze: DataFrame, *, prunable: bool = False) -> DataFrame:
@@ -53,8 +52,14 @@ def clean_reviews(bronze: DataFrame, *, prunable: bool = False) -> DataFrame:
     Pass `prunable` when only some columns will be used; see `greatest_per_key`.
     """
     survivors = greatest_per_key(valid_reviews(bronze), REVIEW_KEY, CLEAN_ORDER, prunable=prunable)
-    timed = survivors.withColumn("event_datetime", event_time(F.col("timestamp"), "seconds"))
-    return _with_sentiment(timed).select(*REVIEWS_CLEAN.columns)
+    return derive_clean_columns(survivors).select(*REVIEWS_CLEAN.columns)
+
+
+def derive_clean_columns(reviews: DataFrame) -> DataFrame:
+    """Add the clean table's columns that follow from others, and so need not be shuffled."""
+    return reviews.withColumns(
+        {"sentiment": sentiment(F.col("rating")), "event_datetime": event_time(F.col("timestamp"), "seconds")}
+    )
 
 
 def enriched_reviews(bronze: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -63,18 +68,27 @@ def enriched_reviews(bronze: DataFrame, now: datetime | None = None) -> DataFram
     return attach_product_stats(events, product_stats(events))
 
 
-def latest_events(bronze: DataFrame, now: datetime | None = None, *, prunable: bool = False) -> DataFrame:
-    """The enriched table without product statistics: each event's newest valid version, with calendar fields."""
+def event_versions(bronze: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Every valid version of every event in Silver's types, with defaults for the fields that it lacks."""
     defaults = {
         "event_type": DEFAULT_EVENT_TYPE,
         "data_source": DEFAULT_SOURCE,
         "ingestion_ts": f"{(now or datetime.now(UTC)).astimezone(UTC):%Y-%m-%d %H:%M:%S}",
     }
-    versions = fill_defaults(require(_validated(bronze), ["event_id"]), defaults)
-    latest = _with_sentiment(greatest_per_key(versions, ["event_id"], EVENT_ORDER, prunable=prunable))
-    dated = add_calendar(latest, utc_date("event_datetime"), ["year", "month", "day", "day_of_week"])
+    return fill_defaults(require(_validated(bronze), ["event_id"]), defaults)
+
+
+def latest_events(bronze: DataFrame, now: datetime | None = None, *, prunable: bool = False) -> DataFrame:
+    """The enriched table without product statistics: each event's newest valid version, with calendar fields."""
+    latest = greatest_per_key(event_versions(bronze, now), ["event_id"], EVENT_ORDER, prunable=prunable)
+    return derive_event_columns(latest).select(*(name for name in REVIEWS_ENRICHED.columns if name not in PRODUCT_STATS))
+
+
+def derive_event_columns(events: DataFrame) -> DataFrame:
+    """Add the enriched table's sentiment and calendar fields."""
+    dated = add_calendar(events, utc_date("event_datetime"), ["year", "month", "day", "day_of_week"])
     named = dated.withColumnsRenamed({"year": "review_year", "month": "review_month", "day": "review_day"})
-    return named.select(*(column for column in REVIEWS_ENRICHED.columns if column not in PRODUCT_STATS))
+    return named.withColumn("sentiment", sentiment(F.col("rating")))
 
 
 def product_stats(reviews: DataFrame) -> DataFrame:
@@ -92,7 +106,3 @@ def attach_product_stats(events: DataFrame, stats: DataFrame) -> DataFrame:
 def _validated(bronze: DataFrame) -> DataFrame:
     valid = keep_between(require(bronze, ["user_id", "product_id"]), "rating", MIN_RATING, MAX_RATING)
     return cast_columns(valid, {"rating": "float", "helpful_vote": "int"})
-
-
-def _with_sentiment(reviews: DataFrame) -> DataFrame:
-    return reviews.withColumn("sentiment", sentiment(F.col("rating")))

@@ -1,18 +1,17 @@
 """Declared data checks, evaluated together: a suite of any length takes one plan and one large shuffle."""
 
 import json
+import operator
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.measures import total
-from starmill.operators.cleaning import require
 from starmill.operators.frames import union_all
-from starmill.operators.joins import orphans
-from starmill.quality.profiles import count_by
 
 Severity = Literal["error", "warn"]
 
@@ -78,32 +77,53 @@ def failing_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
 
 def _offences(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """`check_index`, `failing_value` and `row_count` of every value that offends against a check."""
-    suspects = union_all(_suspects(tables, checks))
-    counted = suspects.groupBy("check_index", "failing_value").agg(F.sum("row_count").alias("row_count"))
-    uniqueness = [index for index, check in enumerate(checks) if check.check_name == "unique"]
-    return counted.where((F.col("row_count") > 1) | ~F.col("check_index").isin(uniqueness))
+
+    def is_a(check_name: str) -> Column:
+        return F.col("check_index").isin([i for i, check in enumerate(checks) if check.check_name == check_name])
+
+    tallied = (
+        union_all(_suspects(tables, checks))
+        .groupBy("check_index", "failing_value")
+        .agg(F.count("*").alias("row_count"), F.max("in_parent").alias("in_parent"))
+    )
+    has_value = F.col("failing_value").isNotNull()
+    offends = (
+        F.when(is_a("unique"), has_value & (F.col("row_count") > 1))
+        .when(is_a("relationships"), has_value & ~F.col("in_parent"))
+        .otherwise(True)
+    )
+    return tallied.where(offends).drop("in_parent")
 
 
 def _suspects(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Iterator[DataFrame]:
-    """The values that may offend: all for a uniqueness check, and only those that do for the others."""
-    row_checks: dict[str, list[Column]] = {}
+    """The values to tally: all of a key column and of its parent, but only those that offend for the other checks."""
+
+    def values(rows: DataFrame, index: int | str, column: str, in_parent: bool = False) -> DataFrame:
+        value = f"string(`{column}`) AS failing_value"
+        return rows.selectExpr(f"{index} AS check_index", value, f"{in_parent} AS in_parent")
+
+    row_checks: dict[str, dict[int, Check]] = {}
     for index, check in enumerate(checks):
-        table, column = tables[check.table_name], check.column_name
-        suspect = (f"{index} AS check_index", f"string(`{column}`) AS failing_value")
-        if check.check_name == "unique":
-            yield require(table, [column]).selectExpr(*suspect, "1L AS row_count")
-        elif check.check_name == "relationships":
+        if check.check_name in ("not_null", "accepted_values"):
+            row_checks.setdefault(check.table_name, {})[index] = check
+            continue
+        yield values(tables[check.table_name], index, check.column_name)
+        if check.parent:
             parent, parent_column = check.parent
-            missing = orphans(count_by(table, column), column, tables[parent], parent_column)
-            yield missing.selectExpr(*suspect, "row_count")
-        else:
-            offence = F.when(_offends(check), F.expr(f"struct({', '.join(suspect)}, 1L AS row_count)"))
-            row_checks.setdefault(check.table_name, []).append(offence)
-
-    # The checks that a single row can decide share one scan per table, which passes on only offending rows.
-    for name, offences in row_checks.items():
-        offending = tables[name].where(F.coalesce(*offences).isNotNull())
-        yield offending.select(F.inline(F.array(*offences))).where("check_index IS NOT NULL")
+            yield values(tables[parent], index, parent_column, in_parent=True)
+
+    # The checks that a single row can decide share one scan per table. Its filter reaches the files, so those whose
+    # statistics rule out an offence are not read.
+    for name, own_checks in row_checks.items():
+        offends = {index: _offends(check) for index, check in own_checks.items()}
+        verdicts = [
+            cell
+            for index, check in own_checks.items()
+            for cell in (F.when(offends[index], index), F.expr(f"string(`{check.column_name}`)"))
+        ]
+        offending = tables[name].where(reduce(operator.or_, offends.values()))
+        stacked = offending.select(F.stack(F.lit(len(own_checks)), *verdicts).alias("failed", "value"))
+        yield values(stacked.where("failed IS NOT NULL"), "failed", "value")
 
 
 def _offends(check: Check) -> Column:

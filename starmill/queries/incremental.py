@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.concurrency import concurrently
 from starmill.jobs import incremental
 from starmill.jobs.layers import rebuild_clean, rebuild_enriched, rebuild_star
-from starmill.operators.changes import with_changes
 from starmill.queries import layers_sql as sql
 from starmill.queries.layers import RUN_TIME, bronze_of
 from starmill.sources.table import TableSpec
@@ -38,7 +39,8 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after merging the batch, each row labelled inserted, updated or unchanged."""
     warehouse, (history, batch) = Warehouse.scratch(spark), _history_and_batch(spark, data_dir)
     rebuild_clean(warehouse, history)
-    return _labelled(warehouse, REVIEWS_CLEAN, incremental.merge_clean(warehouse, batch))
+    incremental.merge_clean(warehouse, batch)
+    return warehouse.table(REVIEWS_CLEAN).read(with_change=True)
 
 
 SILVER_INCREMENTAL_MERGE_SQL = _with_change_sql(sql.clean(_HISTORY), sql.CLEAN, REVIEWS_CLEAN)
@@ -48,7 +50,8 @@ def enriched_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     """The enriched table after upserting the batch, each row labelled inserted, updated, restated or unchanged."""
     warehouse, (history, batch) = Warehouse.scratch(spark), _history_and_batch(spark, data_dir)
     rebuild_enriched(warehouse, history, RUN_TIME)
-    return _labelled(warehouse, REVIEWS_ENRICHED, incremental.upsert_enriched(warehouse, batch, RUN_TIME))
+    incremental.upsert_enriched(warehouse, batch, RUN_TIME)
+    return warehouse.table(REVIEWS_ENRICHED).read(with_change=True)
 
 
 ENRICHED_INCREMENTAL_UPSERT_SQL = _with_change_sql(
@@ -102,9 +105,8 @@ def _history_and_batch(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 def _behind_silver(spark: SparkSession, data_dir: str, spec: TableSpec) -> tuple[Warehouse, DataFrame]:
     """A warehouse whose Gold table `spec` covers the history while Silver already has the batch, and that batch."""
     warehouse, (history, batch) = Warehouse.scratch(spark), _history_and_batch(spark, data_dir)
-    rebuild_clean(warehouse, history)
-    rebuild_star(warehouse, [spec])
-    incremental.merge_clean(warehouse, batch)
+    build_gold = partial(rebuild_star, warehouse, [spec], rebuild_clean(warehouse, history))
+    concurrently(spark, build_gold, partial(incremental.merge_clean, warehouse, batch))
     return warehouse, batch
 
 
@@ -112,8 +114,5 @@ def _refreshed_dimension(
     spark: SparkSession, data_dir: str, spec: TableSpec, refresh: Callable[[Warehouse, DataFrame], DataFrame]
 ) -> DataFrame:
     warehouse, batch = _behind_silver(spark, data_dir, spec)
-    return _labelled(warehouse, spec, refresh(warehouse, batch))
-
-
-def _labelled(warehouse: Warehouse, spec: TableSpec, changes: DataFrame) -> DataFrame:
-    return with_changes(warehouse.read(spec), changes, spec.key)
+    refresh(warehouse, batch)
+    return warehouse.table(spec).read(with_change=True)

@@ -2,9 +2,21 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Settings that only take effect as Spark starts.
+STARTUP_SETTINGS = {
+    # Jobs run unattended and open no web page unless they are asked to.
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column expression costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A whole run generates far more than the default hundred classes, and uses many of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream runs in a session of its own, which would otherwise compile all of its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# Settings that apply only where the cluster has none of its own.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even when that costs the next operator a shuffle.
@@ -17,9 +29,8 @@ SQL_DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. `settings` and whatever the cluster configures take precedence over the defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    spark = SparkSession.builder.appName("starmill").config(conf=conf).getOrCreate()
+    """Start or join a session. The given `settings` take precedence over all others."""
+    spark = SparkSession.builder.appName("starmill").config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for name, value in SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

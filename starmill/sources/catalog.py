@@ -5,7 +5,7 @@ import zlib
 from pyspark.sql import SparkSession
 
 from starmill.schemas import Schema, ddl
-from starmill.sources.table import Table, TableSpec, Write
+from starmill.sources.table import CHANGE_COLUMN, Table, TableSpec, Write
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -17,10 +17,10 @@ class Catalog:
         self.spark = spark
         self.prefix = prefix
 
-    def create_namespaces(self) -> None:
-        """Create the namespaces that are missing."""
+    def create_namespaces(self, root: str) -> None:
+        """Create the namespaces that are missing, located in the layers' folders under `root`."""
         for layer in LAYERS:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{layer}")
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{layer} {_location(f'{root}/{layer}')}")
 
     def name(self, layer: str, name: str) -> str:
         """The name by which SQL finds a table or view of a layer."""
@@ -39,20 +39,19 @@ class Catalog:
         spec, columns, writes = table.spec, table.columns(), table.live_writes()
         if not writes:
             return
-        rows = self._external(spec, f"{table.folder}/rows", columns, spec.partition_by, writes)
-        keys = None
+        rows = self._external(spec, f"{table.folder}/rows", {**columns, **CHANGE_COLUMN}, spec.partition_by, writes)
         if upserts := [write for write in writes if write.kind == "upsert"]:
             keys = self._external(spec, f"{table.folder}/keys", {key: columns[key] for key in spec.key}, (), upserts)
-        self.publish_view(spec.layer, spec.name, table.current_rows_sql(rows, keys))
+            rows = f"({table.current_rows_sql(rows, keys)})"
+        self.publish_view(spec.layer, spec.name, f"SELECT {', '.join(f'`{name}`' for name in columns)} FROM {rows}")
 
     def _external(
         self, spec: TableSpec, folder: str, columns: Schema, partition_by: tuple[str, ...], writes: list[Write]
     ) -> str:
         """Register a folder of writes as an external table, and return a subquery for the given ones."""
-        location = folder.replace("\\", "\\\\").replace("'", "\\'")
         definition = (
             f"({ddl(columns)}, _write string) USING parquet "
-            f"PARTITIONED BY ({', '.join(('_write', *partition_by))}) LOCATION '{location}'"
+            f"PARTITIONED BY ({', '.join(('_write', *partition_by))}) {_location(folder)}"
         )
         # Naming it after its definition means that a moved or widened table never meets a stale entry.
         name = self.name(spec.layer, f"{spec.name}_files_{zlib.crc32(definition.encode()):08x}")
@@ -60,3 +59,8 @@ class Catalog:
         self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         live = ", ".join(f"'{write.name}'" for write in writes)
         return f"(SELECT * FROM {name} WHERE _write IN ({live}))"
+
+
+def _location(folder: str) -> str:
+    escaped = folder.replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill.schemas import Schema, ddl
 from starmill.sources import files
@@ -24,6 +25,9 @@ from starmill.sources import files
 # Reads slow down with every upsert, so a table is rewritten in full after this many.
 MAX_UPSERTS = 100
 
+# Upserted rows are stored with what they did to their key: inserted, deleted, or any word for an update.
+CHANGE_COLUMN = {"change": "string"}
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -56,7 +60,7 @@ class Write(NamedTuple):
 class Table:
     """A stored table. `on_change` is called after every write, for example to update a catalog.
 
-    `append` and `upsert` take the name of a stream `batch` and do nothing if the table already has it, which makes
+    `append` and `upsert` take the name of a stream `batch` and write nothing if the table already has it, which makes
     a batch that Spark replays after a failure count once.
     """
 
@@ -93,27 +97,30 @@ class Table:
         start = max((index for index, write in enumerate(writes) if write.kind == "full"), default=0)
         return writes[start:]
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned DataFrame."""
+    def read(self, *, with_change: bool = False) -> DataFrame:
+        """The rows as they are now. Later writes do not change the returned DataFrame.
+
+        `with_change` adds `change`: what the latest upsert did to the row, or unchanged.
+        """
         writes, columns = self.live_writes(), self.columns()
-        rows = self._scan("rows", writes, columns)
-        upserts = [write for write in writes if write.kind == "upsert"]
-        if not upserts:
-            return rows.drop("_write")
-        keys = self._scan("keys", upserts, {column: columns[column] for column in self.spec.key})
-        return self.spark.sql(self.current_rows_sql("{rows}", "{keys}"), rows=rows, keys=keys)
-
-    def current_rows_sql(self, rows: str, keys: str | None) -> str:
+        rows, change = self._scan("rows", writes, {**columns, **CHANGE_COLUMN}), F.lit("unchanged")
+        if upserts := [write for write in writes if write.kind == "upsert"]:
+            keys = self._scan("keys", upserts, {column: columns[column] for column in self.spec.key})
+            rows = self.spark.sql(self.current_rows_sql("{rows}", "{keys}"), rows=rows, keys=keys)
+            change = F.when(F.col("_write") == upserts[-1].name, F.col("change")).otherwise(change)
+        return rows.withColumn("change", change).drop("_write") if with_change else rows.drop("change", "_write")
+
+    def current_rows_sql(self, rows: str, keys: str) -> str:
         """SQL for the stored `rows` that no later write lists among its `keys`."""
-        query = f"SELECT {', '.join(f'r.`{column}`' for column in self.columns())} FROM {rows} AS r"
-        if keys is None:
-            return query
         same_key = " AND ".join(f"r.`{column}` <=> k.`{column}`" for column in self.spec.key)
-        return f"{query} LEFT ANTI JOIN {keys} AS k ON {same_key} AND r._write < k._write"
+        return (
+            f"SELECT r.* FROM {rows} AS r LEFT ANTI JOIN {keys} AS k ON {same_key} AND r._write < k._write "
+            "WHERE NOT r.change <=> 'deleted'"
+        )
 
     def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Replace all rows, and return them as stored. If `verify` raises on them, the table stays as it was."""
-        write, stored = self._write_rows(rows, "full")
+        write, stored = self._write_rows(rows, self.columns(), "full")
         if verify:
             verify(stored)
         self._complete(write)
@@ -121,32 +128,32 @@ class Table:
 
     def append(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Add rows, and return them as stored."""
-        if write := self._write_of(batch):
-            stored = self._scan("rows", [write], self.columns()).drop("_write")
-        else:
-            write, stored = self._write_rows(rows, "append", batch)
+        write, stored = self._write_rows(rows, self.columns(), "append", batch)
         self._complete(write)
         return stored
 
-    def upsert(self, rows: DataFrame, replaced: DataFrame | None = None, batch: str = "") -> None:
-        """Add `rows` and remove the stored rows that have a key of `replaced`, by default those of `rows`.
+    def upsert(self, rows: DataFrame, batch: str = "", *, replaced: DataFrame | None = None) -> DataFrame:
+        """Put `rows` in the place of those with their keys, or with the keys of `replaced`; return them as stored.
 
-        Only the given rows and keys are written, so the cost does not depend on the size of the table. Leaving the
-        keys known to be new out of `replaced` keeps the list that every later read must check small.
+        Only these rows and keys are written, so the cost does not depend on the size of the table. `rows` may have
+        a column `change`. A deleted row only removes its key. An inserted one vouches that its key is new, which
+        keeps it off the list that every later read must check.
         """
-        key = self.spec.key
-        if not key:
+        if not self.spec.key:
             raise ValueError(f"Table {self.spec.name} has no key to upsert by.")
-        write = self._write_of(batch)
-        if not write:
-            live = self.live_writes()
-            if sum(earlier.kind == "upsert" for earlier in live) >= MAX_UPSERTS:
-                self.replace(self.read())
-            write, stored = self._write_rows(rows, "upsert" if live else "full", batch)
-            if live:
-                keys = (stored if replaced is None else replaced).select(*key).distinct()
-                keys.write.parquet(self._folder_of("keys", write))
+        if "change" not in rows.columns:
+            rows = rows.withColumn("change", F.lit("updated"))
+        live = self.live_writes()
+        if not live:
+            rows = rows.where("change != 'deleted'")
+        elif sum(earlier.kind == "upsert" for earlier in live) >= MAX_UPSERTS:
+            self.replace(self.read())
+        write, stored = self._write_rows(rows, {**self.columns(), **CHANGE_COLUMN}, "upsert" if live else "full", batch)
+        if live and not self.has_batch(batch):
+            keys = stored.where("change != 'inserted'") if replaced is None else replaced
+            keys.select(*self.spec.key).distinct().write.parquet(self._folder_of("keys", write))
         self._complete(write)
+        return stored
 
     def add_columns(self, columns: Schema) -> None:
         """Add columns without touching a stored file: they are null in the rows written so far."""
@@ -174,12 +181,13 @@ class Table:
         nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in (columns or self.columns()).items())
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
-    def _write_rows(self, rows: DataFrame, kind: str, batch: str = "") -> tuple[Write, DataFrame]:
-        attempts = files.glob(self.spark, f"{self.folder}/rows/_write=*")
-        write = Write(max((Write.from_path(path).number for path in attempts), default=0) + 1, kind, batch)
-        columns = self.columns()
-        typed = rows.selectExpr(*(f"CAST(`{name}` AS {sql_type})" for name, sql_type in columns.items()))
-        typed.write.partitionBy(*self.spec.partition_by).parquet(self._folder_of("rows", write))
+    def _write_rows(self, rows: DataFrame, columns: Schema, kind: str, batch: str = "") -> tuple[Write, DataFrame]:
+        write = self._write_of(batch)
+        if not write:
+            attempts = files.glob(self.spark, f"{self.folder}/rows/_write=*")
+            write = Write(max((Write.from_path(path).number for path in attempts), default=0) + 1, kind, batch)
+            typed = rows.selectExpr(*(f"CAST(`{name}` AS {sql_type})" for name, sql_type in columns.items()))
+            typed.write.partitionBy(*self.spec.partition_by).parquet(self._folder_of("rows", write))
         return write, self._scan("rows", [write], columns).drop("_write")
 
     def _complete(self, write: Write) -> None:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from starmill.functions.labels import sentiment
 from starmill.functions.measures import rounded_ratio, total
 from starmill.operators.cleaning import keep_between, require, trim_columns
-from starmill.operators.joins import join_null_safe
+from starmill.operators.frames import union_all
+from starmill.operators.joins import narrow_to
 from starmill.operators.ranking import top_per_group
 from starmill.plans.reports import TOP_PRODUCTS, current_titles
 from starmill.schemas import EVENT, MAX_RATING, MIN_RATING, SENTIMENTS
@@ -41,30 +42,38 @@ def valid_events(messages: DataFrame) -> DataFrame:
     return keep_between(require(decode_messages(messages, _USED_FIELDS), _IDS), "rating", MIN_RATING, MAX_RATING)
 
 
+def running_totals(stream: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+    """A streaming aggregation whose rows have a `change`: inserted in the batch that first brings a key, else updated.
+
+    It goes by `current_timestamp`, which is the same for a whole batch, also when that batch is replayed.
+    """
+    change = F.when(F.min("batch_time") == F.max("batch_time"), "inserted").otherwise("updated").alias("change")
+    return stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(*aggregates, change)
+
+
 def first_arrivals(stream: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Each distinct key of a stream, in the batch in which it first arrives.
 
     Unlike `dropDuplicates`, an aggregation merges copies before the shuffle, so a flood of resends of one event
-    does not go to a single task. `current_timestamp` is the same for a whole batch, also when it is replayed.
+    does not go to a single task.
     """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*keys).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return seen.where("is_new").drop("is_new")
+    return running_totals(stream, keys).where("change = 'inserted'").drop("change")
 
 
 def keep_latest_events(warehouse: Warehouse, messages: DataFrame, until: Event | None = None) -> None:
     """Keep `latest_events`: each event's newest valid version, the later message on a tie, and its deliveries."""
-    version = F.struct("timestamp", *POSITION, "user_id", "product_id", "rating")
-    latest = valid_events(messages).groupBy("event_id").agg(F.max(version).alias("newest"), F.count("*").alias("n"))
-    rows = latest.selectExpr("event_id", "newest.*", "n AS deliveries")
-    upsert_stream(rows, warehouse.table(LATEST_EVENTS), until)
+    newest = F.max(F.struct("timestamp", *POSITION, "user_id", "product_id", "rating")).alias("newest")
+    latest = running_totals(valid_events(messages), ["event_id"], newest, F.count("*").alias("deliveries"))
+    upsert_stream(latest.select("*", "newest.*"), warehouse.table(LATEST_EVENTS), until)
 
 
 def keep_throughput(
     warehouse: Warehouse, messages: DataFrame, until: Event | None = None, window_seconds: int = 30
 ) -> None:
     """Keep `live_throughput`: messages and bytes per partition and window of message time, decodable or not."""
-    windows = messages.groupBy(*PARTITION, F.window("msg_time", f"{window_seconds} seconds")).agg(
+    windows = running_totals(
+        messages,
+        [*PARTITION, F.window("msg_time", f"{window_seconds} seconds")],
         F.count("*").alias("messages"),
         total(F.octet_length("msg_value")).alias("payload_bytes"),
         (F.count("*") / window_seconds).alias("messages_per_second"),
@@ -121,38 +130,43 @@ def keep_rating_shift(
 
     A product appears once it has `min_ratings` distinct pairs of event and rating.
     """
-    totals = warehouse.table(LIVE_PRODUCT_TOTALS)
+    totals, shifts = warehouse.table(LIVE_PRODUCT_TOTALS), warehouse.table(LIVE_RATING_SHIFT)
     stored = checkpointed(
         clean.groupBy("product_id").agg(F.count("*").alias("reviews"), F.avg("rating").alias("stored_avg_rating"))
     )
 
-    def write_batch(new_ratings: DataFrame, batch: str) -> None:
-        sums = [F.count("*").alias("live_ratings"), F.sum("rating").alias("rating_sum")]
-        _add_to(totals, new_ratings.groupBy("product_id").agg(*sums), batch)
-        compared = totals.read().where(F.col("live_ratings") >= min_ratings).join(stored, "product_id", "left")
+    def compared(live_totals: DataFrame) -> DataFrame:
+        rated = live_totals.where(F.col("live_ratings") >= min_ratings).drop("change")
         live_mean = F.col("rating_sum") / F.col("live_ratings")
         derived = {
             "live_avg_rating": live_mean,
             "stored_reviews": F.coalesce("reviews", F.lit(0)),
             "shift": live_mean - F.col("stored_avg_rating"),
         }
-        warehouse.table(LIVE_RATING_SHIFT).replace(compared.withColumns(derived))
+        return rated.join(narrow_to(stored, rated, ["product_id"]), "product_id", "left").withColumns(derived)
+
+    def write_batch(new_ratings: DataFrame, batch: str) -> None:
+        sums = [F.count("*").alias("live_ratings"), F.sum("rating").alias("rating_sum")]
+        shifts.upsert(compared(_add_to(totals, new_ratings.groupBy("product_id").agg(*sums), batch)), batch)
 
+    if totals.exists():
+        # The warehouse may have moved on since the last run, also for products that get no new rating.
+        shifts.replace(compared(totals.read()))
     feed_table(first_arrivals(valid_events(messages), ["product_id", "event_id", "rating"]), totals, write_batch, until)
 
 
-def _add_to(table: Table, increments: DataFrame, batch: str) -> None:
-    """Add one batch's sums to the table's, writing only the keys that it touches."""
+def _add_to(table: Table, increments: DataFrame, batch: str) -> DataFrame:
+    """Add one batch's sums to the table's, and return the new totals of the keys that it touches."""
     if not table.exists():
-        table.upsert(increments, batch=batch)
-        return
+        return table.upsert(increments, batch)
     key = table.spec.key
-    increments = increments.persist()
+    sums = [F.sum(column).alias(column) for column in increments.columns if column not in key]
+    change = F.when(F.count("*") == 1, "inserted").otherwise("updated").alias("change")
+    # The increments are used twice, and the stream's state must be updated only once.
+    increments = increments.withColumn("in_batch", F.lit(True)).persist()
     try:
-        # Once Spark knows that the batch is small, it filters the table with it instead of shuffling the table.
-        increments.count()
-        touched = join_null_safe(table.read(), increments.select(*key), key, "left_semi")
-        sums = (F.sum(column).alias(column) for column in increments.columns if column not in key)
-        table.upsert(touched.unionByName(increments).groupBy(*key).agg(*sums), batch=batch)
+        both = union_all([increments, narrow_to(table.read(), increments, key)])
+        added = both.groupBy(*key).agg(*sums, change, F.max("in_batch").alias("in_batch"))
+        return table.upsert(added.where("in_batch"), batch)
     finally:
         increments.unpersist()

@@ -39,7 +39,7 @@ def append_stream(stream: DataFrame, table: Table, until: Event | None = None) -
 
 def upsert_stream(stream: DataFrame, table: Table, until: Event | None = None) -> None:
     """Keep a table equal to the result of a streaming aggregation by the table's key."""
-    feed_table(stream, table, lambda rows, batch: table.upsert(rows, batch=batch), until)
+    feed_table(stream, table, table.upsert, until)
 
 
 def append_monitored(

@@ -73,6 +73,12 @@ REVIEWS_ENRICHED = TableSpec(
 
 REVIEWS_REJECTED = TableSpec("silver", "reviews_rejected", {**REVIEW, "file_name": "string", "reason": "string"})
 
+SENTIMENT_COUNTS = TableSpec(
+    "silver", "sentiment_counts", {"category": "string", "sentiment": "string", "reviews": "bigint"}
+)
+
+REFRESH_PROGRESS = TableSpec("silver", "refresh_progress", {"loaded_until": "timestamp"})
+
 SILVER_CHECK_RESULTS = TableSpec("silver", "silver_check_results", _CHECK_RESULT_COLUMNS)
 SILVER_CHECK_FAILURES = TableSpec("silver", "silver_check_failures", _CHECK_FAILURE_COLUMNS)
 

@@ -22,7 +22,7 @@ class Warehouse:
         self.root = files.qualified(spark, root)
         self.catalog = catalog
         if catalog:
-            catalog.create_namespaces()
+            catalog.create_namespaces(self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession, *, with_catalog: bool = False) -> "Warehouse":
