@@ -1,6 +1,8 @@
 """Strict handling of texts that should each hold one JSON object."""
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +11,13 @@ from starmill.schemas import Schema, ddl
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_starmill_end_of_text"
+_CORRUPT = "_starmill_corrupt_text"
+_SPACING = " \t\r\n"
+
+_IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
+_NAME_OR_STRING = rf'("{_IN_QUOTES}"\s*+:)|("){_IN_QUOTES}(")'
+# The type of a value by its first character, once strings have been emptied. All others are numbers.
+_TYPE_BY_START = {"": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
 def parse_enclosed(text: Column, fields: Schema) -> Column:
@@ -28,20 +37,28 @@ def enclosed_object(parsed: Column) -> Column:
 
 def is_object(text: Column) -> Column:
     """True if the text is exactly one JSON object; never null."""
-    return F.coalesce(text.rlike(r"^\s*\{") & F.get(parse_enclosed(text, {}), 1)[_END], F.lit(False))
+    opens_object = F.ltrim(text, F.lit(_SPACING)).startswith("{")
+    return F.coalesce(opens_object & F.get(parse_enclosed(text, {}), 1)[_END], F.lit(False))
+
 
+def has_mistyped(text: Column, fields: Schema) -> Column:
+    """True if reading a JSON object with these fields would lose a value because it has another type."""
+    options = {**STRICT, "columnNameOfCorruptRecord": _CORRUPT}
+    return F.from_json(text, ddl({**fields, _CORRUPT: "string"}), options)[_CORRUPT].isNotNull()
 
-def members(text: Column) -> Column:
-    """The top-level members of a JSON object, as an array of `key` and variant `value`."""
-    return F.map_entries(F.from_json(text, "map<string, variant>", STRICT))
 
+def member_types(text: Column) -> Column:
+    """An object's top-level members as `key` and `value`, which is string, number, boolean, array, object or null."""
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, array, object or null."""
-    type_names = {"STRI": "string", "BOOL": "boolean", "ARRA": "array", "OBJE": "object", "VOID": "null"}
-    by_prefix = F.create_map(*(F.lit(item) for pair in type_names.items() for item in pair))
-    prefix = F.coalesce(F.substring(F.schema_of_variant(value), 1, 4), F.lit("VOID"))
-    return F.coalesce(F.try_element_at(by_prefix, prefix), F.lit("number"))
+    def type_name(key: Column, value: Column) -> Column:
+        name = F.when(value.isNull(), "null")
+        for start, json_type in _TYPE_BY_START.items():
+            name = name.when(F.substring(value, 1, 1) == start, json_type)
+        return name.otherwise("number")
+
+    # Read as text, the string "4" and the number 4 would look alike.
+    without_strings = F.regexp_replace(text, _NAME_OR_STRING, "$1$2$3")
+    return F.map_entries(F.transform_values(_members(without_strings), type_name))
 
 
 def with_members(text: Column, added: Mapping[str, Column]) -> Column:
@@ -49,25 +66,30 @@ def with_members(text: Column, added: Mapping[str, Column]) -> Column:
 
     The text must be a valid object. Unless it mentions one of the names, its members are kept byte for byte.
     """
-    # In valid JSON these characters can only be spacing between tokens.
-    one_line = F.trim(F.regexp_replace(text, r"[\t\r\n]", " "))
-    verbatim = F.regexp_extract(one_line, r"(?s)^\{ *(.*)\}", 1)
-    mentions_added = F.lit(False)
-    for name in added:
-        mentions_added |= text.contains(name)
+    # In valid JSON a line break can only be spacing between tokens.
+    one_line = F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    verbatim = F.regexp_extract(one_line, r"(?s)\{\s*+(.*)\}", 1)
+    mentions_added = reduce(operator.or_, (text.contains(name) for name in added))
     kept = F.when(mentions_added, _members_except(text, list(added))).otherwise(verbatim)
     appended = F.substr(F.to_json(F.struct(*(value.alias(name) for name, value in added.items()))), F.lit(2))
     return F.concat(F.lit("{"), F.concat_ws(",", F.array_remove(F.array(kept, appended), "")))
 
 
+def _members(text: Column) -> Column:
+    """An object's members in order, strings unquoted and all other values as JSON text."""
+    return F.from_json(text, "map<string, string>", STRICT)
+
+
 def _members_except(text: Column, names: list[str]) -> Column:
     """The members of an object other than `names`, as comma-separated JSON text."""
 
-    def member_text(member: Column, plain: Column) -> Column:
-        # Only strings are printed from the variant, which would turn the number 2.0 into the integer 2.
-        value = F.when(json_type(member.value) == "string", F.to_json(member.value)).otherwise(plain)
-        pair = F.concat(F.to_json(member.key.cast("variant")), F.lit(":"), F.coalesce(value, F.lit("null")))
+    def member_text(member: Column, typed: Column) -> Column:
+        value = F.when(typed.value == "string", _quoted(member.value)).otherwise(member.value)
+        pair = F.concat(_quoted(member.key), F.lit(":"), F.coalesce(value, F.lit("null")))
         return F.when(~member.key.isin(names), pair)
 
-    plain_values = F.map_values(F.from_json(text, "map<string, string>", STRICT))
-    return F.array_join(F.zip_with(members(text), plain_values, member_text), ",")
+    return F.array_join(F.zip_with(F.map_entries(_members(text)), member_types(text), member_text), ",")
+
+
+def _quoted(text: Column) -> Column:
+    return F.to_json(text.cast("variant"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 MAX_EPOCH_MILLIS = 253_402_300_799_999
 SECONDS_PER_DAY = 86_400
 SUNDAY, SATURDAY = 1, 7
+ZONED_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 
 
 def event_time(epoch_millis: Column, precision: Literal["millis", "seconds"]) -> Column:
@@ -20,6 +21,11 @@ def event_time(epoch_millis: Column, precision: Literal["millis", "seconds"]) ->
     return F.when(epoch_millis.between(0, MAX_EPOCH_MILLIS), F.timestamp_millis(kept))
 
 
+def zoned_time(text: Column) -> Column:
+    """An ISO 8601 text that states its zone as a timestamp; null for any other text."""
+    return F.when(text.rlike(ZONED_TIME), text.try_cast("timestamp"))
+
+
 def utc_date(time: Column | str) -> Column:
     """The UTC day of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))

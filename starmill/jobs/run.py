@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -59,22 +60,31 @@ def run_stages(
 def summary(warehouse: Warehouse) -> DataFrame:
     """One row for each of the eight main tables: its rows, and the outcome of its stored checks."""
     specs = (tables.REVIEWS_RAW, tables.REVIEWS_CLEAN, tables.REVIEWS_ENRICHED, *tables.STAR)
-    results = union_all(warehouse.read(suite.results) for suite in audits.SUITES.values())
-    return table_summary({(spec.layer, spec.name): warehouse.read(spec) for spec in specs}, results)
+    return table_summary({(spec.layer, spec.name): warehouse.read(spec) for spec in specs}, _check_results(warehouse))
+
+
+def failed_checks(warehouse: Warehouse) -> DataFrame:
+    """The stored results of the checks that failed. Warnings are not among them."""
+    return _check_results(warehouse).where("status = 'fail'")
+
+
+def _check_results(warehouse: Warehouse) -> DataFrame:
+    return union_all(warehouse.read(suite.results) for suite in audits.SUITES.values())
 
 
 def _rebuild_and_check(warehouse: Warehouse, stages: set[str], now: datetime | None) -> None:
     bronze = warehouse.read(tables.REVIEWS_RAW) if "silver" in stages else None
 
-    def clean_branch() -> None:
-        if "silver" in stages:
-            layers.rebuild_clean(warehouse, bronze)
-            layers.report_cleaning(warehouse, bronze)
+    def gold_branch() -> None:
         if "gold" in stages:
             layers.rebuild_star(warehouse)
         if "checks" in stages:
             audits.store_check_results(warehouse, "gold")
 
+    def clean_branch() -> None:
+        layers.rebuild_clean(warehouse, bronze)
+        concurrently(warehouse.spark, gold_branch, partial(layers.report_cleaning, warehouse, bronze))
+
     def enriched_branch() -> None:
         if "silver" in stages:
             layers.rebuild_enriched(warehouse, bronze, now)
@@ -82,6 +92,6 @@ def _rebuild_and_check(warehouse: Warehouse, stages: set[str], now: datetime | N
             audits.store_check_results(warehouse, "silver")
 
     # Gold reads only the clean table and the Silver checks only the enriched one, so neither waits for the other.
-    concurrently(warehouse.spark, clean_branch, enriched_branch)
+    concurrently(warehouse.spark, clean_branch if "silver" in stages else gold_branch, enriched_branch)
     if {"silver", "gold"} <= stages:
         incremental.record_applied(warehouse, bronze)

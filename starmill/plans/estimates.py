@@ -73,10 +73,12 @@ def heavy_keys(rows: DataFrame, keys: Mapping[str, str], share: float = 0.005) -
     """
     # A frequent-items sketch is off by at most 3.5 / tracked of the rows.
     tracked, reported = round(16 / share), round(2 / share)
-    partial = rows.groupBy(_merge_group()).agg(
+    sketches = [
         F.count("*").alias("n"),
         *(F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias(kind) for kind, column in keys.items()),
-    )
+    ]
+    # Combining fails without any sketch, so there is always an empty one.
+    partial = union_all([rows.groupBy(_merge_group()).agg(*sketches), rows.limit(0).agg(*sketches)])
     tops = (
         F.struct(
             F.lit(kind).alias("key_kind"),
@@ -94,7 +96,8 @@ def _sketches(rows: DataFrame, groups: Sequence[str], ids: Mapping[str, str]) ->
     """Per group, a HyperLogLog sketch of each id column under the name that maps to it."""
     # Ids are hashed first because the sketch ignores an empty string, which is an id like any other.
     sketches = (F.hll_sketch_agg(F.xxhash64(column), LOG_REGISTERS).alias(name) for name, column in ids.items())
-    return rows.groupBy(*groups).agg(*sketches)
+    partial = rows.groupBy(*groups, _merge_group()).agg(*sketches)
+    return partial.groupBy(*groups).agg(*(F.hll_union_agg(name).alias(name) for name in ids))
 
 
 def _merge_group() -> Column:

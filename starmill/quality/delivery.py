@@ -1,13 +1,18 @@
-"""Audits of the way from the topic to Bronze: what was lost, repeated or is still to come."""
+"""Audits of the way from the topic to Bronze: what was lost, repeated, slow or is still to come."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.measures import total
+from starmill.functions.measures import rounded_mean, total
+from starmill.functions.times import utc_date, zoned_time
 from starmill.operators.cleaning import require
+from starmill.operators.frames import union_all
 from starmill.operators.gaps import find_gaps
+from starmill.operators.joins import broadcast_if_small
 from starmill.sources.topic import LANDING_GROUP, PARTITION, POSITION, PROVENANCE_OF, with_commit
 
+LATENCY_TARGETS = {"within_minute": 60, "within_hour": 3_600, "within_day": 86_400}
+
 
 def delivery_audit(
     messages: DataFrame, landed: DataFrame, commits: DataFrame, group: str = LANDING_GROUP
@@ -36,6 +41,36 @@ def offset_gaps(landed: DataFrame) -> DataFrame:
     return gaps.withColumn("missing", F.try_subtract(F.col("last_missing") + 1, "first_missing"))
 
 
+def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """For every commit of every group: the retained messages still ahead of it, and the time of the oldest.
+
+    Messages are counted, because offsets have gaps and their difference would overstate the lag.
+    """
+    ahead = messages.join(broadcast_if_small(commits), list(PARTITION)).where("msg_offset >= next_offset")
+    return (
+        union_all([commits, ahead.select(*commits.columns, "msg_time")])
+        .groupBy("group_id", *PARTITION, "next_offset")
+        .agg(F.count("msg_time").alias("pending"), F.min("msg_time").alias("oldest_pending"))
+    )
+
+
+def landing_latency(landed: DataFrame) -> DataFrame:
+    """Per UTC landing day, how long events took from being sent to landing, against the `LATENCY_TARGETS`.
+
+    An event is `unmeasured` if its send time is missing, is no time with a zone, or lies after its landing.
+    """
+    seconds = F.unix_seconds("landed_at") - F.unix_seconds(zoned_time(F.col("ingestion_ts")))
+    events = require(landed, ["_kafka_topic"]).select(utc_date("landed_at").alias("landed_date"), seconds.alias("delay"))
+    delay = F.when(F.col("delay") >= 0, F.col("delay"))
+    return events.groupBy("landed_date").agg(
+        F.count("*").alias("events"),
+        F.count_if(delay.isNull()).alias("unmeasured"),
+        *(F.count_if(delay <= limit).alias(name) for name, limit in LATENCY_TARGETS.items()),
+        rounded_mean(delay).alias("avg_seconds"),
+        F.max(delay).alias("max_seconds"),
+    )
+
+
 def _positions(landed: DataFrame) -> DataFrame:
     positions = landed.select(*(F.col(field).alias(column) for column, field in PROVENANCE_OF.items()))
     return require(positions, POSITION)

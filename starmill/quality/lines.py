@@ -1,29 +1,27 @@
 """Audits of landed lines before they are loaded: what is broken, and what the fixed schema would lose."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions import json_text
-from starmill.operators.cleaning import parse_objects
 from starmill.schemas import REVIEW, Schema
 from starmill.sources.landing import is_blank
 
 LINE_CLASSES = ("blank", "malformed", "mistyped", "sound")
 BAD_CLASSES = ("malformed", "mistyped")
 
-# For each field type, the variant types that a JSON value may have. A string field takes any value.
-_FITTING_TYPES = {"bigint": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE", "boolean": "BOOLEAN"}
-
 
 def classify_lines(lines: DataFrame, fields: Schema = REVIEW) -> DataFrame:
     """Add `class`, the first of `LINE_CLASSES` that applies. Absent, null and unknown fields leave a line sound."""
-    typed = {name: sql_type for name, sql_type in fields.items() if sql_type != "string"}
-    parsed = parse_objects(lines, F.col("line"), dict.fromkeys(typed, "variant"))
-    record = F.col("record")
-    line_class = F.when(is_blank(F.col("line")), "blank").when(record.isNull(), "malformed")
-    for name, sql_type in typed.items():
-        line_class = line_class.when(_mistyped(record[name], sql_type), "mistyped")
-    return parsed.withColumn("class", line_class.otherwise("sound")).drop("record")
+    # A string field takes any value, so only the others need to be read.
+    line, typed = F.col("line"), {name: sql_type for name, sql_type in fields.items() if sql_type != "string"}
+    line_class = (
+        F.when(is_blank(line), "blank")
+        .when(~json_text.is_object(line), "malformed")
+        .when(json_text.has_mistyped(line, typed), "mistyped")
+        .otherwise("sound")
+    )
+    return lines.withColumn("class", line_class)
 
 
 def class_counts(classified: DataFrame) -> DataFrame:
@@ -35,25 +33,17 @@ def class_counts(classified: DataFrame) -> DataFrame:
 def field_drift(lines: DataFrame, fields: Schema = REVIEW) -> DataFrame:
     """Each top-level field and JSON type in the lines: how often, in how many files, since when, and if it is known."""
     line = F.col("line")
-    shape = F.transform(
-        json_text.members(line),
-        lambda member: F.struct(member.key.alias("field"), json_text.json_type(member.value).alias("json_type")),
-    )
     first_landed = F.min("landed_at").alias("landed_at")
     # Lines come in few shapes, so counting the shapes first leaves little to expand into fields.
     shapes = (
         lines.where(json_text.is_object(line))
-        .groupBy("file_name", shape.alias("shape"))
+        .groupBy("file_name", json_text.member_types(line).alias("shape"))
         .agg(F.count("*").alias("lines"), first_landed)
     )
     return (
-        shapes.select("*", F.inline(F.array_distinct("shape")))
+        shapes.select("*", F.inline(F.array_distinct("shape")).alias("field", "json_type"))
         .groupBy("field", "json_type")
         .agg(F.sum("lines").alias("lines"), F.count_distinct("file_name").alias("files"), first_landed)
         .withColumnRenamed("landed_at", "first_landed_at")
         .withColumn("in_schema", F.col("field").isin(*fields))
     )
-
-
-def _mistyped(value: Column, sql_type: str) -> Column:
-    return ~F.schema_of_variant(value).rlike(f"^(VOID|{_FITTING_TYPES[sql_type]})")

@@ -52,6 +52,20 @@ def orphan_products(clean: DataFrame, titles: DataFrame) -> DataFrame:
     return orphans(reviewed, "product_id", titles, "product_id")
 
 
+def category_conflicts(products: DataFrame) -> DataFrame:
+    """The products that `dim_product` lists more than once, for which a join on the id alone multiplies rows.
+
+    `main_category` has the most reviews, the greatest on a tie; `stray_reviews` are under the other `categories`.
+    """
+    listed = products.groupBy("product_id").agg(
+        F.count("*").alias("categories"),
+        F.max(F.struct("reviews", "category"))["category"].alias("main_category"),
+        F.sum("reviews").alias("reviews"),
+        (F.sum("reviews") - F.max("reviews")).alias("stray_reviews"),
+    )
+    return listed.where("categories > 1")
+
+
 def star_totals(star: Mapping[str, DataFrame]) -> DataFrame:
     """Per table of the star schema: its rows, the reviews that it accounts for, and the facts that it lacks."""
     fact = star[FACT_REVIEWS.name]

@@ -1,7 +1,6 @@
 """From the topic to the landing folder, and from there to Bronze."""
 
 import logging
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +11,10 @@ from starmill.quality.profiles import count_by
 from starmill.quality.reconcile import load_report
 from starmill.quality.suites import EVENT_EXPECTATIONS
 from starmill.queries import layers_sql as sql
+from starmill.queries.layers import SECOND_DELIVERY, deliveries_of
 from starmill.schemas import EVENT, MESSAGE, NARROW_EVENT, PROVENANCE, REVIEW
 from starmill.sources.inputs import INPUTS, read_input, stream_input
 from starmill.sources.landing import inventory, read_landing, restore_files
-from starmill.sources.scratch import checkpointed
 from starmill.sources.table import TableSpec
 from starmill.sources.topic import PROVENANCE_OF, decode_messages, encode_messages
 from starmill.streaming.consumer import land_from_commits, land_topic
@@ -26,9 +25,6 @@ from starmill.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Where a query loads the backlog in two deliveries, files that first landed from this time on make up the second.
-SECOND_DELIVERY = datetime(2024, 3, 31, tzinfo=UTC)
-
 _LOAD_AUDIT_COLUMNS = ("file_name", "_bronze_load_ts")
 _DELIVERIES = f"""(
     SELECT file_name, min(landed_at) < TIMESTAMPTZ '{SECOND_DELIVERY}' AS is_first FROM landing_lines GROUP BY ALL
@@ -115,7 +111,7 @@ BRONZE_INGEST_MONITORED_SQL = f"""
 def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the Bronze load after a first delivery, after none and after a second; report what each run added."""
     warehouse = Warehouse.scratch(spark)
-    first, second = _deliveries(spark, data_dir)
+    first, second = deliveries_of(spark, data_dir)
     reports, rows_before = [], warehouse.table(REVIEWS_RAW).read()
     for run_no, delivery in enumerate((first, None, second), start=1):
         if delivery is not None:
@@ -140,7 +136,7 @@ BRONZE_INGEST_RESTART_SQL = f"""
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one delivery, add the column `locale`, load the next; return Bronze's rows per category and locale."""
     warehouse = Warehouse.scratch(spark)
-    first, second = _deliveries(spark, data_dir)
+    first, second = deliveries_of(spark, data_dir)
     restore_files(first, warehouse.file_landing)
     load_bronze(warehouse)
     warehouse.table(REVIEWS_RAW).add_columns({"locale": "string"})
@@ -180,10 +176,3 @@ def _warehouse_with_backlog(spark: SparkSession, data_dir: str, *, with_catalog:
     warehouse = Warehouse.scratch(spark, with_catalog=with_catalog)
     restore_files(read_input(spark, data_dir, "landing_lines"), warehouse.file_landing)
     return warehouse
-
-
-def _deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The archived lines, split by when their file first landed."""
-    lines = read_input(spark, data_dir, "landing_lines")
-    early = checkpointed(lines.where(F.col("landed_at") < F.lit(SECOND_DELIVERY)).select("file_name").distinct())
-    return lines.join(early, "file_name", "left_semi"), lines.join(early, "file_name", "left_anti")

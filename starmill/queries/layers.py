@@ -3,16 +3,29 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill.jobs.layers import rebuild_clean
+from starmill.operators.joins import broadcast_if_small
 from starmill.plans.bronze import to_bronze
 from starmill.plans.gold import fact_reviews
 from starmill.plans.silver import clean_reviews, valid_reviews
 from starmill.sources.inputs import read_input
+from starmill.sources.scratch import checkpointed
 from starmill.warehouse import Warehouse
 
 # Queries run as of this time, so that their results can be reproduced.
 RUN_TIME = datetime(2024, 4, 2, tzinfo=UTC)
+# Where a query loads the backlog in two deliveries, files that first landed from this time on make up the second.
+SECOND_DELIVERY = datetime(2024, 3, 31, tzinfo=UTC)
+
+
+def deliveries_of(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The backlog's lines, split by when their file first landed."""
+    lines = read_input(spark, data_dir, "landing_lines")
+    early = checkpointed(lines.where(F.col("landed_at") < F.lit(SECOND_DELIVERY)).select("file_name").distinct())
+    early = broadcast_if_small(early)
+    return lines.join(early, "file_name", "left_semi"), lines.join(early, "file_name", "left_anti")
 
 
 def bronze_of(spark: SparkSession, data_dir: str) -> DataFrame:

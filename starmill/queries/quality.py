@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.concurrency import concurrently
+from starmill.functions.times import ZONED_TIME
 from starmill.jobs.audits import quarantine_lines, store_check_failures, store_check_results
 from starmill.jobs.layers import rebuild_enriched, rebuild_star
 from starmill.plans import gold, reports, silver
@@ -28,7 +29,9 @@ def landing_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_lines(Warehouse.scratch(spark), read_input(spark, data_dir, "landing_lines"))
 
 
-_ANY_MISTYPED = " OR ".join(f"""(json_type(object, '$.{name}') <> 'NULL' AND "{name}" IS NULL)""" for name in _TYPED_FIELDS)
+_ANY_MISTYPED = " OR ".join(
+    f"""(json_type(object, '$.{name}') <> 'NULL' AND "{name}" IS NULL)""" for name in _TYPED_FIELDS
+)
 
 LANDING_LINE_AUDIT_SQL = rf"""
     SELECT file_name, count(*) AS lines, {sql.count_if("class = 1")} AS blank, {sql.count_if("class = 2")} AS malformed,
@@ -104,6 +107,39 @@ OFFSET_GAPS_SQL = """
 """
 
 
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many retained messages each consumer group has still to read in each partition, and since when."""
+    return delivery.consumer_lag(*(read_input(spark, data_dir, name) for name in ("topic_messages", "consumer_offsets")))
+
+
+CONSUMER_LAG_SQL = f"""
+    SELECT c.*, count(msg_offset) AS pending, {sql.utc("min(msg_time)")} AS oldest_pending
+    FROM consumer_offsets AS c LEFT JOIN topic_messages AS m
+    ON c.topic = m.topic AND c.msg_partition = m.msg_partition AND msg_offset >= next_offset
+    GROUP BY ALL
+"""
+
+
+def landing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many events landed within a minute, an hour and a day of being sent, and the mean and worst delay."""
+    return delivery.landing_latency(read_input(spark, data_dir, "landed_reviews"))
+
+
+LANDING_LATENCY_SQL = f"""
+    SELECT landed_date, count(*) AS events, count(*) - count(delay) AS unmeasured,
+           {sql.count_if("delay <= 60")} AS within_minute, {sql.count_if("delay <= 3600")} AS within_hour,
+           {sql.count_if("delay <= 86400")} AS within_day, {sql.rounded("sum(delay)", "count(delay)")} AS avg_seconds,
+           max(delay) AS max_seconds
+    FROM (
+        SELECT {sql.utc("landed_at")}::DATE AS landed_date,
+               if(regexp_matches(ingestion_ts, '{ZONED_TIME}'), TRY_CAST(ingestion_ts AS TIMESTAMPTZ), NULL) AS sent,
+               date_diff('second', sent, landed_at) AS elapsed, CASE WHEN elapsed >= 0 THEN elapsed END AS delay
+        FROM landed_reviews WHERE _kafka_topic IS NOT NULL
+    )
+    GROUP BY landed_date
+"""
+
+
 def bronze_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze's rows per category, beside its total."""
     return counts_with_total(bronze_of(spark, data_dir), "category")
@@ -159,6 +195,20 @@ ORPHAN_PRODUCTS_SQL = f"""
 """
 
 
+def product_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products reviewed under several categories, with their main one and the reviews that stray from it."""
+    return reconcile.category_conflicts(gold.dim_product(clean_of(spark, data_dir)))
+
+
+PRODUCT_CATEGORY_CONFLICTS_SQL = f"""
+    SELECT product_id, count(*) AS categories,
+           first(category ORDER BY {sql.greatest_first("n", "category")}) AS main_category,
+           sum(n)::BIGINT AS reviews, (sum(n) - max(n))::BIGINT AS stray_reviews
+    FROM (SELECT product_id, category, count(*) AS n FROM {sql.CLEAN} GROUP BY ALL)
+    GROUP BY product_id HAVING count(*) > 1
+"""
+
+
 def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the 25 checks on the stored enriched table; store and return each one's failures and status."""
     warehouse, bronze = Warehouse.scratch(spark), bronze_of(spark, data_dir)
@@ -171,6 +221,18 @@ SILVER_CHECKS_SQL = f"""
 """
 
 
+def silver_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the values behind failing Silver checks, such as half stars and unknown event types."""
+    warehouse, bronze = Warehouse.scratch(spark), bronze_of(spark, data_dir)
+    rebuild_enriched(warehouse, bronze, RUN_TIME)
+    return store_check_failures(warehouse, "silver", reviews_raw=bronze)
+
+
+SILVER_CHECK_FAILURES_SQL = f"""
+    {sql.warehouse(sql.BRONZE)} SELECT * FROM {FAILING_VALUES} WHERE table_name = 'reviews_enriched'
+"""
+
+
 def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the 30 checks on the stored star schema; store and return each one's failures and status."""
     warehouse = warehouse_with_clean(spark, data_dir)

@@ -8,7 +8,7 @@ from starmill.jobs.views import view_row_counts
 from starmill.queries import layers_sql as sql
 from starmill.queries import quality, reports
 from starmill.queries.checks_sql import RESULTS
-from starmill.queries.layers import RUN_TIME, bronze_of
+from starmill.queries.layers import RUN_TIME, bronze_of, deliveries_of
 from starmill.schemas import REVIEW
 from starmill.sources.inputs import read_input, stream_input
 from starmill.sources.landing import restore_files
@@ -42,6 +42,19 @@ WAREHOUSE_END_TO_END_SQL = f"""
 """
 
 
+def warehouse_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from a first delivery, then apply the rest and the topic incrementally; report rows and checks."""
+    warehouse, (first, second) = Warehouse.scratch(spark), deliveries_of(spark, data_dir)
+    restore_files(first, warehouse.file_landing)
+    run_stages(warehouse, ["bronze", "silver", "gold"], now=RUN_TIME)
+    restore_files(second, warehouse.file_landing)
+    run_stages(warehouse, messages=stream_input(spark, data_dir, "topic_messages"), incrementally=True, now=RUN_TIME)
+    return summary(warehouse)
+
+
+WAREHOUSE_INCREMENTAL_RUN_SQL = WAREHOUSE_END_TO_END_SQL
+
+
 def report_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse from the landed reviews and publish the fourteen dashboard views; count each one's rows."""
     warehouse = Warehouse.scratch(spark, with_catalog=True)

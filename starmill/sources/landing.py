@@ -4,12 +4,13 @@ A landed file is either a plain file or, when a distributed job delivered it, a
 Both go by their own name, which matters because bulk exports carry their category nowhere else.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.operators.cleaning import parse_objects
 from starmill.schemas import Schema
 from starmill.sources.inputs import FILES_PER_BATCH, file_stream_options
+from starmill.sources.scratch import checkpointed
 
 EVENTS_PER_FILE = 10_000
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -17,7 +18,7 @@ _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 def is_blank(line: Column) -> Column:
     """True for a line that is empty or has only spaces and tabs."""
-    return line.rlike(r"\A[ \t]*\z")
+    return F.ltrim(line, F.lit(" \t")) == ""
 
 
 def read_landing(spark: SparkSession, folder: str, fields: Schema) -> DataFrame:
@@ -33,6 +34,20 @@ def stream_landing(
     return _records(reader.text(folder), fields)
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed line unparsed, for audits: `file_name`, `line_no` from 1, `line` and `landed_at`."""
+    text = spark.read.options(**_READ_OPTIONS).text(folder)
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
+    # Ids are consecutive within the split that one task reads, so only the splits of a file need to be put in order.
+    line_id = F.monotonically_increasing_id().alias("id")
+    lines = checkpointed(text.select(_file_name().alias("file_name"), split, line_id, "value", landed_at))
+    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("size"), F.max("id").alias("last_id"))
+    last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = splits.select("split", (last_line_no - F.col("last_id")).alias("shift"))
+    return lines.join(shifts, "split").selectExpr("file_name", "id + shift AS line_no", "value AS line", "landed_at")
+
+
 def write_landing(lines: DataFrame, folder: str, events_per_file: int = EVENTS_PER_FILE) -> None:
     """Add the `line` column to a landing folder, as files of bounded size."""
     lines.select("line").write.mode("append").option("maxRecordsPerFile", events_per_file).text(folder)

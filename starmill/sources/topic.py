@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmill.functions import json_text
 from starmill.functions.labels import empty_as_null
 from starmill.operators.cleaning import parse_objects
+from starmill.operators.joins import broadcast_if_small
 from starmill.schemas import EVENT, MESSAGE, Schema
 
 REVIEW_TOPIC = "product-reviews"
@@ -57,9 +58,8 @@ def with_landing_line(messages: DataFrame) -> DataFrame:
 
 def with_commit(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Add `next_offset`: the group's commit for the message's partition, null if it has none."""
-    own = commits.where(F.col("group_id") == group).groupBy(*PARTITION).agg(F.max("next_offset").alias("next_offset"))
-    # One row per topic partition, however many messages there are.
-    return messages.join(F.broadcast(own), list(PARTITION), "left")
+    own = commits.where(F.col("group_id") == group).select(*PARTITION, "next_offset")
+    return messages.join(broadcast_if_small(own), list(PARTITION), "left")
 
 
 def read_kafka(

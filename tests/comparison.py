@@ -1,7 +1,10 @@
-"""Comparing DataFrames with each other and with DuckDB's answer to a query."""
+"""Comparing DataFrames with each other, with plain Python and with DuckDB's answer to a query."""
 
+import io
 import math
 from collections import Counter
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -20,6 +23,11 @@ def duckdb_table(query: str, data_dir: str) -> pa.Table:
     return pa.table(connection.sql(query))
 
 
+def duckdb_rows(query: str, data_dir: str) -> list[tuple]:
+    """The rows of `duckdb_table`."""
+    return list(zip(*(column.to_pylist() for column in duckdb_table(query, data_dir).columns), strict=True))
+
+
 def assert_matches_sql(result: DataFrame, query: str, data_dir: str) -> None:
     """The same columns, types and rows, in any order. Doubles may differ by the order of summation."""
     actual, expected = _plain(result.toArrow()), _plain(duckdb_table(query, data_dir))
@@ -35,6 +43,22 @@ def rows(frame: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
 
 
+def plan(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def components(edges: Iterable[tuple]) -> set[frozenset]:
+    """The connected components of a small graph, by merging sets."""
+    found: set[frozenset] = set()
+    for edge in edges:
+        touched = {component for component in found if not component.isdisjoint(edge)}
+        found = found - touched | {frozenset(edge).union(*touched)}
+    return found
+
+
 def _plain(table: pa.Table) -> pa.Table:
     """Without time zones and null constraints, on which the two engines differ."""
     types = (pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type for field in table.schema)
