@@ -2,8 +2,8 @@
 
 from collections import Counter
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +12,14 @@ from starmill.plans.silver import REVIEW_KEY
 from starmill.sources.scratch import checkpointed
 
 _SURVIVOR_ORDER = ("helpful_vote", "rating", "verified_purchase", "text", "title")
+# Lengths are taken relative to this many characters, which keeps their logarithm and its square apart for the solver.
+_TYPICAL_LENGTH = 100
 
 
 def helpfulness_examples(valid: DataFrame) -> DataFrame:
     """Per review with a text and a plausible vote count: `helpful`, if it got any vote, and its `features`."""
     reviews = texted_reviews(valid.where("helpful_vote >= 0"), _SURVIVOR_ORDER)
-    length = _to_nearest(0.25, F.log1p(F.length("text")))
+    length = _to_nearest(0.25, F.log(F.length("text") / _TYPICAL_LENGTH))
     features = (
         length,
         length * length,
@@ -33,13 +35,13 @@ def helpfulness_examples(valid: DataFrame) -> DataFrame:
 
 def fit_helpfulness(examples: DataFrame) -> Column:
     """Learn from examples, and return the probability as an expression over `features`; 0.5 without examples."""
-    # The features take a few thousand combinations at most. One pass counts them, and the solver iterates on that.
+    # The features are rounded to a bounded grid. One pass counts its cells, and the solver iterates on those.
     counted = checkpointed(examples.groupBy("features", "helpful").count())
     seen = Counter(dict(counted.groupBy("helpful").agg(F.sum("count")).collect()))
     if len(seen) < 2:
         return F.lit((seen[True] + 1) / (seen.total() + 2))
     labelled = counted.withColumns({"label": F.col("helpful").cast("double"), "features": array_to_vector("features")})
-    model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-3).fit(labelled)
+    model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-3).fit(labelled)
     terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

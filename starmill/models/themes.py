@@ -1,8 +1,7 @@
 """What negative reviews complain about, per category.
 
-A theme is a word that negative reviews use far more than the others do, by the z-score of its log odds ratio
-(Monroe, Colaresi and Quinn, "Fightin' words", 2008). Filler and plain product words occur on both sides and cancel
-out, so no stop list is needed, in any language.
+A theme is a word that negative reviews use far more often than chance would have it. Filler and plain product words
+occur in all reviews alike and cancel out, so no stop list is needed, in any language.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,17 +14,19 @@ from starmill.operators.joins import broadcast_if_small
 from starmill.operators.ranking import top_per_group
 from starmill.sources.scratch import checkpointed
 
-# Roughly the 95% level of significance.
-MIN_Z = 2.0
+# Thousands of words are tested, so the bar is one that chance passes about once in 4,000 times.
+MIN_Z = 3.5
+# Keeps a word that was seen only a few times from passing that bar.
+_RARE_WORD_VARIANCE = 2
 
 _THEME = ["category", "theme"]
 
 
-def complaint_themes(reviews: DataFrame, themes_per_category: int = 10, related: int = 5) -> DataFrame:
+def complaint_themes(reviews: DataFrame, themes_per_category: int = 25, related: int = 5) -> DataFrame:
     """The ranked themes of each category, from deduplicated reviews with their text.
 
     `negative_reviews` mention the theme, which is `pct_of_negative` of the category's negative reviews and `lift`
-    times its rate in the others. `related_terms` are the words that most set those complaints apart from the other
+    times its rate in the others. `related_terms` are the words, if any, that set those complaints apart from the other
     negative reviews, and `top_product_id` is the product with the most of them.
     """
     documents = checkpointed(
@@ -37,12 +38,12 @@ def complaint_themes(reviews: DataFrame, themes_per_category: int = 10, related:
         )
     )
     usage = checkpointed(_term_usage(documents))
-    scored = usage.withColumn("z", _z_score("negative", "all_negative", "other", "all_other"))
+    scored = usage.withColumn("z", _z_score("negative", F.col("negative") + F.col("other"), "negative_share"))
     themes = top_per_group(scored.where(F.col("z") >= MIN_Z), ["category"], [F.desc("z"), "term"], themes_per_category)
     themes = checkpointed(themes.withColumnsRenamed({"term": "theme", "negative": "negative_reviews"}))
 
     mentions = documents.where("is_negative").select("*", F.explode("terms").alias("theme"))
-    mentions = mentions.join(broadcast_if_small(themes.select("category", "theme", "negative_reviews")), _THEME)
+    mentions = mentions.join(broadcast_if_small(themes.select(*_THEME, "text_share")), _THEME)
     described = themes.join(_top_product(mentions), _THEME).join(_related(mentions, usage, related), _THEME, "left")
     other_rate = (F.col("other") + 0.5) / (F.col("all_other") + 1)
     return described.select(
@@ -58,11 +59,21 @@ def complaint_themes(reviews: DataFrame, themes_per_category: int = 10, related:
 
 
 def _term_usage(documents: DataFrame) -> DataFrame:
-    """Per category and term, the negative and other reviews that use it, and how many of each there are in all."""
-    sides = [F.count_if("is_negative").alias("negative"), F.count_if(~F.col("is_negative")).alias("other")]
-    sizes = documents.groupBy("category").agg(*sides).toDF("category", "all_negative", "all_other")
-    terms = documents.select("category", "is_negative", F.explode("terms").alias("term"))
-    return terms.groupBy("category", "term").agg(*sides).join(broadcast_if_small(checkpointed(sizes)), "category")
+    """Per category and term, the negative and other reviews that use it, and how many of each there are in all.
+
+    Long reviews hold more of every word, so chance is also measured in words. `negative_share` is the negative
+    reviews' part of the category, and `text_share` the part of their words that stand in the ones with this term.
+    """
+    counts = [F.count_if("is_negative").alias("negative"), F.count_if(~F.col("is_negative")).alias("other")]
+    negative_words = F.sum(F.when(F.col("is_negative"), F.col("length")))
+    negative_share = F.greatest(F.count_if("is_negative") / F.count("*"), F.try_divide(negative_words, F.sum("length")))
+    documents = documents.withColumn("length", F.size("terms"))
+    sizes = documents.groupBy("category").agg(*counts, negative_words, negative_share)
+    sizes = checkpointed(sizes.toDF("category", "all_negative", "all_other", "all_words", "negative_share"))
+
+    terms = documents.withColumn("term", F.explode("terms")).groupBy("category", "term")
+    usage = terms.agg(*counts, negative_words.alias("words")).join(broadcast_if_small(sizes), "category")
+    return usage.withColumn("text_share", F.try_divide("words", "all_words"))
 
 
 def _top_product(mentions: DataFrame) -> DataFrame:
@@ -73,18 +84,15 @@ def _top_product(mentions: DataFrame) -> DataFrame:
 
 def _related(mentions: DataFrame, usage: DataFrame, count: int) -> DataFrame:
     together = mentions.select("*", F.explode("terms").alias("term")).where("term != theme")
-    counted = together.groupBy(*_THEME, "negative_reviews", "term").count().join(usage, ["category", "term"])
-    apart = counted.withColumns(
-        {"apart": F.col("negative") - F.col("count"), "all_apart": F.col("all_negative") - F.col("negative_reviews")}
-    )
-    scored = apart.withColumn("z", _z_score("count", "negative_reviews", "apart", "all_apart"))
+    counted = together.groupBy(*_THEME, "text_share", "term").count()
+    counted = counted.join(usage.select("category", "term", "negative"), ["category", "term"])
+    scored = counted.withColumn("z", _z_score("count", F.col("negative"), "text_share"))
     best = top_per_group(scored.where(F.col("z") >= MIN_Z), _THEME, [F.desc("z"), "term"], count)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     return best.groupBy(*_THEME).agg(F.array_join(in_order, ", ").alias("related_terms"))
 
 
-def _z_score(hits: str, size: str, other_hits: str, other_size: str) -> Column:
-    """The standard errors by which the log odds in one group exceed those in another."""
-    cells = [F.col(hits), F.col(size) - F.col(hits), F.col(other_hits), F.col(other_size) - F.col(other_hits)]
-    yes, no, other_yes, other_no = (cell + 0.5 for cell in cells)
-    return F.log(yes / no * other_no / other_yes) / F.sqrt(1 / yes + 1 / no + 1 / other_yes + 1 / other_no)
+def _z_score(hits: str, trials: Column, chance: str) -> Column:
+    """The standard deviations by which the hits exceed what chance gives in that many trials."""
+    expected = trials * F.col(chance)
+    return (F.col(hits) - expected) / F.sqrt(expected * (1 - F.col(chance)) + _RARE_WORD_VARIANCE)

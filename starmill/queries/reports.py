@@ -7,7 +7,6 @@ from starmill.plans.silver import clean_reviews
 from starmill.queries import layers_sql as sql
 from starmill.queries.layers import bronze_of, clean_of, facts_of, valid_of
 from starmill.sources.inputs import read_input
-from starmill.sources.scratch import checkpointed
 
 _EXECUTIVE_FIGURES = f"""
     count(*) AS reviews, {sql.MEAN_RATING} AS avg_rating, {sql.percent(sql.count_if("rating >= 4"))} AS pct_positive,
@@ -113,8 +112,7 @@ OPERATIONAL_KPIS_SQL = f"SELECT {_OPERATIONAL_FIGURES} FROM {sql.FACT}"
 
 def operational_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operational figures, whose distinct counts do not add up, for every setting of the three filters."""
-    used = (*cubes.FILTERS, "user_id", "product_id", "rating", "helpful_vote")
-    return cubes.operational_kpi_cube(checkpointed(facts_of(spark, data_dir).select(*used)))
+    return cubes.operational_kpi_cube(facts_of(spark, data_dir))
 
 
 OPERATIONAL_KPI_CUBE_SQL = f"SELECT {_SELECTION}, {_OPERATIONAL_FIGURES} FROM {sql.FACT} {_ALL_SELECTIONS}"

@@ -17,6 +17,8 @@ REVIEW_TOPIC = "product-reviews"
 LANDING_GROUP = "bronze-writer"
 PARTITION = ("topic", "msg_partition")
 POSITION = (*PARTITION, "msg_offset")
+# A long backlog is taken in batches of this size, so that a failure repeats only the last of them.
+MESSAGES_PER_BATCH = 100_000_000
 
 # The landed field that records each part of a message's position.
 PROVENANCE_OF = {"topic": "_kafka_topic", "msg_partition": "_kafka_partition", "msg_offset": "_kafka_offset"}
@@ -71,6 +73,7 @@ def read_kafka(
         "kafka.bootstrap.servers": brokers,
         "subscribe": topic,
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(MESSAGES_PER_BATCH),
         # Splits the offset range of a busy partition, which would otherwise be read by one task.
         "minPartitions": str(spark.sparkContext.defaultParallelism),
     }

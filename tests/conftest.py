@@ -34,9 +34,10 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """Data folders by name: the given tables, odd rows that collide often, and no rows at all."""
+    """Data folders by name: the given tables in two sizes, odd rows that collide often, and no rows at all."""
     return {
         "given": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "large": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"),
         "odd": samples.write_inputs(tmp_path_factory.mktemp("odd"), **samples.odd_inputs()),
         "empty": samples.write_inputs(tmp_path_factory.mktemp("empty")),
     }

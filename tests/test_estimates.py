@@ -11,7 +11,7 @@ from starmill.queries import layers_sql as sql
 from tests.comparison import duckdb_rows
 
 
-@pytest.fixture(params=["given", "odd", "empty"])
+@pytest.fixture(params=["large", "odd", "empty"])
 def data_dir(request, data_dirs) -> str:
     return data_dirs[request.param]
 

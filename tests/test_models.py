@@ -17,10 +17,12 @@ from tests.samples import DAY, T0, review
 CUTOFF = 1_672_531_200_000
 TIMED = f'SELECT user_id, product_id, "timestamp", rating FROM {sql.CLEAN} WHERE event_datetime IS NOT NULL'
 TEXTED = f"""{sql.BRONZE} WHERE {sql.IS_VALID} AND {sql.HAS_TIME} AND "timestamp" >= {CUTOFF} AND trim(text, ' ') <> ''"""
-ALL_DATA = pytest.mark.parametrize("data", ["given", "odd", "empty"])
+# Accuracy is measured at two sizes, because a solver that is sound on one can diverge on the other.
+REALISTIC = ("given", "large")
+ALL_DATA = pytest.mark.parametrize("data", [*REALISTIC, "odd", "empty"])
 
 
-@ALL_DATA
+@pytest.mark.parametrize("data", ["given", "odd", "empty"])
 def test_rings_match_brute_force(spark, data_dirs, data):
     praise = f"SELECT user_id, product_id FROM {sql.CLEAN} WHERE rating = 5 AND NOT verified_purchase"
     expected = []
@@ -50,7 +52,7 @@ def test_rating_prediction_beats_the_mean(spark, data_dirs, data):
     found = models.rating_prediction(spark, data_dirs[data]).collect()
     assert Counter(row[:4] for row in found) == Counter(fact for fact in facts if fact[2] >= CUTOFF)
     assert all(1 <= row.predicted_rating <= 5 for row in found)
-    if data == "given":
+    if data in REALISTIC:
         truth, predicted = np.array([row[3:] for row in found]).T
         earlier_mean = np.mean([fact[3] for fact in facts if fact[2] < CUTOFF])
         assert np.linalg.norm(truth - predicted) <= 0.95 * np.linalg.norm(truth - earlier_mean)
@@ -64,7 +66,7 @@ def recommended_lists(found: list, reviewed: dict[str, set]) -> dict[str, list]:
     assert by_user.keys() <= reviewed.keys()
     for user, own in reviewed.items():
         listed, scores = {row.product_id for row in by_user[user]}, [row.score for row in by_user[user]]
-        assert listed <= catalogue - own and len(listed) == min(10, len(catalogue - own))
+        assert listed <= catalogue and listed.isdisjoint(own) and len(listed) == min(10, len(catalogue) - len(own))
         assert [row.rank for row in by_user[user]] == list(range(1, len(listed) + 1))
         assert all(map(math.isfinite, scores)) and scores == sorted(scores, reverse=True)
     return {user: [row.product_id for row in listed] for user, listed in by_user.items()}
@@ -76,10 +78,10 @@ def test_recommendations_beat_the_best_sellers(spark, data_dirs, data):
     for user, product, timestamp, _ in duckdb_rows(TIMED, data_dirs[data]):
         (earlier if timestamp < CUTOFF else later)[user].add(product)
     lists = recommended_lists(models.product_recommendations(spark, data_dirs[data]).collect(), earlier)
-    if data == "given":
+    if data in REALISTIC:
         audience = Counter(product for products in earlier.values() for product in products)
         popular = sorted(audience, key=lambda product: (-audience[product], product))
-        baseline = {user: [product for product in popular if product not in own][:10] for user, own in earlier.items()}
+        baseline = {user: [p for p in popular[: len(own) + 10] if p not in own][:10] for user, own in earlier.items()}
         hits, baseline_hits = (sum(bool(later[u] & set(given[u])) for u in earlier) for given in (lists, baseline))
         assert hits > 1.1 * baseline_hits
 
@@ -105,7 +107,7 @@ def test_text_sentiment_recognises_every_sentiment(spark, data_dirs, data):
     found = models.text_sentiment_model(spark, data_dirs[data]).collect()
     assert Counter(row[:4] for row in found) == Counter(expected)
     assert {row.predicted_sentiment for row in found} <= {"positive", "neutral", "negative"}
-    if data == "given":
+    if data in REALISTIC:
         sizes, right = Counter(row[3] for row in found), Counter(row[3] for row in found if row[3] == row[4])
         assert np.mean([right[label] / size for label, size in sizes.items()]) >= 0.7
 
@@ -125,7 +127,7 @@ def test_helpful_reviews_get_higher_probabilities(spark, data_dirs, data):
     found = models.helpful_review_model(spark, data_dirs[data]).collect()
     assert Counter(row[:4] for row in found) == Counter(duckdb_rows(expected, data_dirs[data]))
     assert all(0 <= row.probability <= 1 for row in found)
-    if data == "given":
+    if data in REALISTIC:
         helpful, others = ([row.probability for row in found if row.helpful is wanted] for wanted in (True, False))
         assert np.mean((np.sign(np.subtract.outer(helpful, others)) + 1) / 2) >= 0.65
 
@@ -149,7 +151,7 @@ def test_segments_explain_half_of_the_variance(spark, data_dirs, data):
     assert Counter(row[:4] for row in found) == Counter(duckdb_rows(users, data_dirs[data]))
     assert {row.segment for row in found} <= set(range(5))
     assert len({row[1:] for row in found}) == len({row[1:4] for row in found})
-    if data == "given":
+    if data in REALISTIC:
         points = np.array([(math.log(row.reviews), row.avg_rating, row.verified_share) for row in found])
         points, segments = points / points.std(axis=0), np.array([row.segment for row in found])
         within = sum(points[segments == s].var(axis=0).sum() * np.mean(segments == s) for s in set(segments))
@@ -170,7 +172,7 @@ def test_the_forecast_keeps_up_with_repeating_last_year(spark, data_dirs, data):
     expected = Counter((category, 2023, month, volume[category, 2023, month]) for category, month in months)
     assert Counter((c, start.year, start.month, reviews) for c, start, reviews, _ in found) == expected
     assert all(0 <= row.forecast < math.inf for row in found)
-    if data == "given":
+    if data in REALISTIC:
         naive_error = sum(abs(volume[c, 2023, month] - volume[c, 2022, month]) for c, month in months)
         assert sum(abs(row.reviews - row.forecast) for row in found) <= 1.25 * naive_error
 
@@ -203,5 +205,7 @@ def test_themes_are_ranked_and_typical_of_negative_reviews(spark, data_dirs, dat
     for category, count in Counter(row.category for row in found).items():
         assert sorted(row.rank for row in found if row.category == category) == list(range(1, count + 1))
     assert all(row.lift > 1 for row in found)
-    if data == "given":
+    if data in REALISTIC:
         assert {row.category for row in found} == {samples.E, samples.H}
+        terms = {term for row in found for term in (row.theme, *row.related_terms.split(", "))}
+        assert "refund" in terms and terms.isdisjoint({"the", "a", "to", "it"})
