@@ -30,6 +30,7 @@ from starmill.tables import (
     REVIEWS_CLEAN,
     REVIEWS_ENRICHED,
     REVIEWS_RAW,
+    STAR,
 )
 from starmill.warehouse import Warehouse
 
@@ -55,12 +56,14 @@ def apply_batch(warehouse: Warehouse, batch: DataFrame, now: datetime | None = N
 
     def clean_branch() -> None:
         merge_clean(warehouse, batch)
+        warehouse.table(REVIEWS_CLEAN).settle()
         by_batch = (backfill_facts, extend_dim_date, refresh_dim_product, refresh_dim_user)
         # Any batch touches nearly every category, and distinct counts do not add up, so that dimension is rebuilt.
         categories = partial(warehouse.table(DIM_CATEGORY).replace, gold.dim_category(warehouse.read(REVIEWS_CLEAN)))
         concurrently(warehouse.spark, categories, *(partial(job, warehouse, batch) for job in by_batch))
 
     concurrently(warehouse.spark, clean_branch, partial(upsert_enriched, warehouse, batch, now))
+    concurrently(warehouse.spark, *(warehouse.table(spec).settle for spec in (REVIEWS_ENRICHED, *STAR)))
 
 
 def merge_clean(warehouse: Warehouse, batch: DataFrame) -> DataFrame:

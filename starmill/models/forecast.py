@@ -13,7 +13,7 @@ GROWTH_DAMPING, MAX_GROWTH = 0.5, 0.1
 
 
 def volume_forecast(fact: DataFrame, year: int) -> DataFrame:
-    """Twelve rows per category seen before `year`: each month's true `reviews` and its `forecast` from earlier years."""
+    """Twelve rows per category seen before `year`: a month's true `reviews` and its `forecast` from earlier years."""
     monthly = require(fact, ["category"]).where(F.col("year") <= year).groupBy("category", "year", "month").count()
     age, count = year - F.col("year"), F.col("count")
     # Every monthly count is offered to all twelve months, so those without reviews get their row too.

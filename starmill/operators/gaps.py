@@ -37,5 +37,6 @@ def _runs(rows: DataFrame, groups: Sequence[str], number: str) -> DataFrame:
         mask = F.col("bits").bitwiseAND(F.bitwise_not(neighbours))
         return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(mask, bit) == 1)
 
-    runs = F.arrays_zip(edges(F.shiftleft("bits", 1)).alias("low"), edges(F.shiftrightunsigned("bits", 1)).alias("high"))
+    lows, highs = edges(F.shiftleft("bits", 1)), edges(F.shiftrightunsigned("bits", 1))
+    runs = F.arrays_zip(lows.alias("low"), highs.alias("high"))
     return words.select(*groups, "base", F.inline(runs)).selectExpr(*groups, "base + low AS low", "base + high AS high")

@@ -66,12 +66,12 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: in
     The wanted keys are broadcast as a blocked Bloom filter (Putze, Sanders and Singler, 2007): each sets four bits
     in one of `words` words. However many keys there are the filter is no larger; it only lets more others through.
     """
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    hashed_rows, hashed_wanted = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, wanted))
     word = F.expr(f"pmod(shiftright(_hash, 24), {words})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {start}) & 63))" for start in range(0, 24, 6)))
-    key_filter = wanted.selectExpr(f"{key_hash} AS _hash").groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set"))
+    key_filter = hashed_wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set"))
     is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_set")) == 0)
-    return rows.withColumn("_hash", F.expr(key_hash)).join(F.broadcast(key_filter), is_set, "left_semi").drop("_hash")
+    return hashed_rows.join(F.broadcast(key_filter), is_set, "left_semi").drop("_hash")
 
 
 def orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:

@@ -12,7 +12,8 @@ from starmill.functions.times import utc_date, utc_text
 from starmill.operators.cleaning import CALENDAR_PARTS, add_calendar, require
 from starmill.operators.joins import broadcast_if_small, lookup_skewed
 from starmill.schemas import SENTIMENTS
-from starmill.tables import DIM_DATE, FACT_REVIEWS
+from starmill.sources.table import TableSpec
+from starmill.tables import DIM_CATEGORY, DIM_DATE, DIM_PRODUCT, DIM_USER, FACT_REVIEWS
 
 
 def timed_reviews(clean: DataFrame) -> DataFrame:
@@ -94,24 +95,31 @@ BUILDERS = {
     "dim_category": dim_category,
 }
 
+# What `star_join` takes from each dimension.
+STAR_ATTRIBUTES = {
+    "dim_date": ("quarter", "is_weekend"),
+    "dim_product": ("reviews", "avg_rating"),
+    "dim_user": ("reviews", "avg_rating", "pct_verified"),
+    "dim_category": ("avg_rating", "pct_positive"),
+}
+
 
 def star_join(
     fact: DataFrame, dates: DataFrame, products: DataFrame, users: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """Every fact, exactly once, with the attributes of its four stored dimensions under prefixed names."""
-    products = _prefixed(products, ["product_id", "category"], "product", ["reviews", "avg_rating"])
-    users = _prefixed(users, ["user_id"], "user", ["reviews", "avg_rating", "pct_verified"])
-    categories = _prefixed(categories, ["category"], "category", ["avg_rating", "pct_positive"])
+    dates = _attributes(dates, DIM_DATE, "")
+    products = _attributes(products, DIM_PRODUCT, "product_")
+    users = _attributes(users, DIM_USER, "user_")
+    categories = _attributes(categories, DIM_CATEGORY, "category_")
     spread_by = ["user_id", "product_id", "event_datetime"]
 
-    wide = lookup_skewed(
-        fact, products, ["product_id", "category"], weight=F.col("product_reviews"), spread_by=spread_by
-    )
-    wide = lookup_skewed(wide, users, ["user_id"], weight=F.col("user_reviews"), spread_by=spread_by)
+    wide = lookup_skewed(fact, products, DIM_PRODUCT.key, weight=F.col("product_reviews"), spread_by=spread_by)
+    wide = lookup_skewed(wide, users, DIM_USER.key, weight=F.col("user_reviews"), spread_by=spread_by)
     # The calendar bounds the dates, however many reviews there are. Categories are free text, so they are measured.
-    wide = wide.join(F.broadcast(dates.select("date_key", "quarter", "is_weekend")), "date_key", "left")
+    wide = wide.join(F.broadcast(dates), "date_key", "left")
     return wide.join(broadcast_if_small(categories), "category", "left")
 
 
-def _prefixed(dimension: DataFrame, keys: list[str], prefix: str, attributes: list[str]) -> DataFrame:
-    return dimension.select(*keys, *(F.col(attribute).alias(f"{prefix}_{attribute}") for attribute in attributes))
+def _attributes(dimension: DataFrame, spec: TableSpec, prefix: str) -> DataFrame:
+    return dimension.select(*spec.key, *(F.col(name).alias(prefix + name) for name in STAR_ATTRIBUTES[spec.name]))

@@ -129,25 +129,27 @@ def operational_kpis(fact: DataFrame) -> DataFrame:
     return _run(OPERATIONAL_KPIS_VIEW, fact_reviews=fact)
 
 
-_CURRENT_TITLES = """
-    SELECT product_id, max(struct(updated_at, title)).title AS title
-    FROM {product_titles} WHERE title IS NOT NULL GROUP BY product_id
-"""
+def _current_titles_view(titles: str) -> str:
+    return f"""
+        SELECT product_id, max(struct(updated_at, title)).title AS title
+        FROM {titles} WHERE title IS NOT NULL GROUP BY product_id
+    """
 
 
 def current_titles(titles: DataFrame) -> DataFrame:
     """Each product's most recently set non-null title, the greatest on a tie."""
-    return _run(_CURRENT_TITLES, product_titles=titles)
+    return _run(_current_titles_view("{product_titles}"), product_titles=titles)
 
 
 def _top_products_view(k: int) -> str:
+    their_titles = "(SELECT /*+ BROADCAST(leaders) */ * FROM {product_titles} SEMI JOIN leaders USING (product_id))"
     return f"""
         WITH leaders AS (
             SELECT product_id, count(*) AS reviews FROM {{fact_reviews}}
             GROUP BY product_id ORDER BY reviews DESC, product_id LIMIT {k:d}
         )
         SELECT row_number() OVER (ORDER BY reviews DESC, product_id) AS rank, product_id, title, reviews
-        FROM leaders LEFT JOIN ({_CURRENT_TITLES}) USING (product_id)
+        FROM leaders LEFT JOIN ({_current_titles_view(their_titles)}) USING (product_id)
     """
 
 

@@ -81,7 +81,8 @@ def event_versions(bronze: DataFrame, now: datetime | None = None) -> DataFrame:
 def latest_events(bronze: DataFrame, now: datetime | None = None, *, prunable: bool = False) -> DataFrame:
     """The enriched table without product statistics: each event's newest valid version, with calendar fields."""
     latest = greatest_per_key(event_versions(bronze, now), ["event_id"], EVENT_ORDER, prunable=prunable)
-    return derive_event_columns(latest).select(*(name for name in REVIEWS_ENRICHED.columns if name not in PRODUCT_STATS))
+    columns = (name for name in REVIEWS_ENRICHED.columns if name not in PRODUCT_STATS)
+    return derive_event_columns(latest).select(*columns)
 
 
 def derive_event_columns(events: DataFrame) -> DataFrame:

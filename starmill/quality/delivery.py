@@ -60,9 +60,9 @@ def landing_latency(landed: DataFrame) -> DataFrame:
     An event is `unmeasured` if its send time is missing, is no time with a zone, or lies after its landing.
     """
     seconds = F.unix_seconds("landed_at") - F.unix_seconds(zoned_time(F.col("ingestion_ts")))
-    events = require(landed, ["_kafka_topic"]).select(utc_date("landed_at").alias("landed_date"), seconds.alias("delay"))
+    events = require(landed, ["_kafka_topic"]).withColumn("delay", seconds)
     delay = F.when(F.col("delay") >= 0, F.col("delay"))
-    return events.groupBy("landed_date").agg(
+    return events.groupBy(utc_date("landed_at").alias("landed_date")).agg(
         F.count("*").alias("events"),
         F.count_if(delay.isNull()).alias("unmeasured"),
         *(F.count_if(delay <= limit).alias(name) for name, limit in LATENCY_TARGETS.items()),

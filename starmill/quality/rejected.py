@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.dedupe import greatest_per_key
+from starmill.operators.joins import lookup_skewed, narrow_to
 from starmill.plans.silver import CLEAN_ORDER, INVALID_REASON_SQL, REVIEW_KEY, valid_reviews
 from starmill.sources.scratch import checkpointed
 
@@ -19,9 +20,11 @@ def _duplicates(valid: DataFrame) -> DataFrame:
     # Few keys repeat, and finding them by hash moves eight bytes per row instead of the review text. A collision
     # only adds a contender, as the survivors are then chosen by the real key.
     hashed = valid.withColumn("_key_hash", F.xxhash64(*REVIEW_KEY))
-    repeated = checkpointed(hashed.groupBy("_key_hash").count().where("count > 1").select("_key_hash"))
-    # Identical copies need an id to be told apart, and it is stored so that both uses see the same one.
-    contenders = hashed.join(repeated, "_key_hash", "left_semi").withColumn("_row", F.monotonically_increasing_id())
-    contenders = checkpointed(contenders)
+    repeated = checkpointed(hashed.groupBy("_key_hash").agg(F.count("*").alias("_copies")).where("_copies > 1"))
+    # A flood of identical copies differs in nothing but the task that read it, so that is what scatters it.
+    suspects = narrow_to(hashed, repeated, ["_key_hash"]).withColumn("_task", F.spark_partition_id())
+    counted = lookup_skewed(suspects, repeated, ["_key_hash"], weight=F.col("_copies"), spread_by=["_task"])
+    # The copies need an id to be told apart, and it is stored so that both uses see the same one.
+    contenders = checkpointed(counted.where("_copies > 1").withColumn("_row", F.monotonically_increasing_id()))
     survivors = greatest_per_key(valid_reviews(contenders), REVIEW_KEY, [*CLEAN_ORDER, "_row"])
     return contenders.join(survivors.select("_row"), "_row", "left_anti").select(*valid.columns)

@@ -46,7 +46,9 @@ STREAM_CATEGORY_KPIS_SQL = f"""
     SELECT category, count(*) AS events, {sql.count_if("rating >= 4")} AS positive,
            {sql.count_if("rating = 3")} AS neutral, {sql.count_if("rating < 4 AND rating <> 3")} AS negative,
            {sql.MEAN_RATING} AS avg_rating
-    FROM (SELECT DISTINCT event_id, "timestamp", rating, nullif(trim(category, ' '), '') AS category FROM {_VALID_EVENTS})
+    FROM (
+        SELECT DISTINCT event_id, "timestamp", rating, nullif(trim(category, ' '), '') AS category FROM {_VALID_EVENTS}
+    )
     GROUP BY category
 """
 

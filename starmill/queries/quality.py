@@ -109,7 +109,8 @@ OFFSET_GAPS_SQL = """
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many retained messages each consumer group has still to read in each partition, and since when."""
-    return delivery.consumer_lag(*(read_input(spark, data_dir, name) for name in ("topic_messages", "consumer_offsets")))
+    names = ("topic_messages", "consumer_offsets")
+    return delivery.consumer_lag(*(read_input(spark, data_dir, name) for name in names))
 
 
 CONSUMER_LAG_SQL = f"""
@@ -121,7 +122,7 @@ CONSUMER_LAG_SQL = f"""
 
 
 def landing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how many events landed within a minute, an hour and a day of being sent, and the mean and worst delay."""
+    """Per day, the events that landed within a minute, an hour and a day of being sent, and their delays."""
     return delivery.landing_latency(read_input(spark, data_dir, "landed_reviews"))
 
 

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from starmill.schemas import Schema, ddl
 from starmill.sources import files
 
-# Reads slow down with every upsert, so a table is rewritten in full after this many.
+# A read skips replaced rows by a broadcast of their keys. Beyond either limit, a table is due to be rewritten.
 MAX_UPSERTS = 100
+MAX_KEY_BYTES = 64 * 1024 * 1024
 
 # Upserted rows are stored with what they did to their key: inserted, deleted, or any word for an update.
 CHANGE_COLUMN = {"change": "string"}
@@ -113,8 +114,9 @@ class Table:
     def current_rows_sql(self, rows: str, keys: str) -> str:
         """SQL for the stored `rows` that no later write lists among its `keys`."""
         same_key = " AND ".join(f"r.`{column}` <=> k.`{column}`" for column in self.spec.key)
+        hint = "/*+ BROADCAST(k) */" if self._key_bytes() <= MAX_KEY_BYTES else ""
         return (
-            f"SELECT r.* FROM {rows} AS r LEFT ANTI JOIN {keys} AS k ON {same_key} AND r._write < k._write "
+            f"SELECT {hint} r.* FROM {rows} AS r LEFT ANTI JOIN {keys} AS k ON {same_key} AND r._write < k._write "
             "WHERE NOT r.change <=> 'deleted'"
         )
 
@@ -143,18 +145,20 @@ class Table:
             raise ValueError(f"Table {self.spec.name} has no key to upsert by.")
         if "change" not in rows.columns:
             rows = rows.withColumn("change", F.lit("updated"))
-        live = self.live_writes()
-        if not live:
-            rows = rows.where("change != 'deleted'")
-        elif sum(earlier.kind == "upsert" for earlier in live) >= MAX_UPSERTS:
-            self.replace(self.read())
-        write, stored = self._write_rows(rows, {**self.columns(), **CHANGE_COLUMN}, "upsert" if live else "full", batch)
-        if live and not self.has_batch(batch):
+        self.settle()
+        kind, rows = ("upsert", rows) if self.exists() else ("full", rows.where("change != 'deleted'"))
+        write, stored = self._write_rows(rows, {**self.columns(), **CHANGE_COLUMN}, kind, batch)
+        if kind == "upsert" and not self.has_batch(batch):
             keys = stored.where("change != 'inserted'") if replaced is None else replaced
             keys.select(*self.spec.key).distinct().write.parquet(self._folder_of("keys", write))
         self._complete(write)
         return stored
 
+    def settle(self) -> None:
+        """Rewrite the table in full if upserts have piled up so far that they slow down every read."""
+        if len(self._live_upserts()) >= MAX_UPSERTS or self._key_bytes() > MAX_KEY_BYTES:
+            self.replace(self.read())
+
     def add_columns(self, columns: Schema) -> None:
         """Add columns without touching a stored file: they are null in the rows written so far."""
         known = self.columns()
@@ -205,6 +209,12 @@ class Table:
     def _complete_writes(self) -> list[Write]:
         return [Write.from_path(path) for path in files.glob(self.spark, f"{self.folder}/complete/_write=*")]
 
+    def _live_upserts(self) -> list[Write]:
+        return [write for write in self.live_writes() if write.kind == "upsert"]
+
+    def _key_bytes(self) -> int:
+        return sum(files.size_bytes(self.spark, self._folder_of("keys", write)) for write in self._live_upserts())
+
     def _write_of(self, batch: str) -> Write | None:
         return next((write for write in self._complete_writes() if write.batch == batch), None) if batch else None
 

@@ -119,7 +119,7 @@ def keep_product_windows(
 def trending_products(windows: DataFrame, titles: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """The `k` products with the most events in each window of `live_product_windows`, with their titles."""
     leaders = top_per_group(windows, ["window_start"], [F.desc("events"), "product_id"], k)
-    titled = leaders.join(current_titles(titles), "product_id", "left")
+    titled = leaders.join(current_titles(narrow_to(titles, leaders, ["product_id"])), "product_id", "left")
     return titled.select("window_start", "rank", "product_id", "title", "events")
 
 

@@ -53,7 +53,8 @@ def test_a_run_publishes_every_view(spark, built):
 
 def test_sql_works_in_a_catalog_that_did_not_see_the_run(built, shown):
     statement = "SELECT * FROM other_gold.layer_counts ORDER BY layer"
-    assert shown("sql", built.root, statement, "--prefix", "other_") == [["bronze", "3"], ["gold", "2"], ["silver", "2"]]
+    counts = shown("sql", built.root, statement, "--prefix", "other_")
+    assert counts == [["bronze", "3"], ["gold", "2"], ["silver", "2"]]
 
 
 def test_report_takes_the_dashboard_filters(built, shown):

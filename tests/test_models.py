@@ -16,7 +16,9 @@ from tests.samples import DAY, T0, review
 
 CUTOFF = 1_672_531_200_000
 TIMED = f'SELECT user_id, product_id, "timestamp", rating FROM {sql.CLEAN} WHERE event_datetime IS NOT NULL'
-TEXTED = f"""{sql.BRONZE} WHERE {sql.IS_VALID} AND {sql.HAS_TIME} AND "timestamp" >= {CUTOFF} AND trim(text, ' ') <> ''"""
+TEXTED = f"""
+    {sql.BRONZE} WHERE {sql.IS_VALID} AND {sql.HAS_TIME} AND "timestamp" >= {CUTOFF} AND trim(text, ' ') <> ''
+"""
 # Accuracy is measured at two sizes, because a solver that is sound on one can diverge on the other.
 REALISTIC = ("given", "large")
 ALL_DATA = pytest.mark.parametrize("data", [*REALISTIC, "odd", "empty"])
@@ -95,8 +97,9 @@ def test_a_user_who_reviewed_nearly_everything_gets_the_rest(spark, monkeypatch)
 
 
 def test_words_cover_any_script_and_skip_markup(spark):
-    texts = spark.createDataFrame([("Très BON<br />x2&amp;y", "Отлично 壊れ😀"), (None, "a < b, so-so")], ["title", "text"])
-    expected = [["très", "bon", "x2", "y", "отлично", "壊", "れ", "😀"], ["a", "b", "so", "so"]]
+    written = [("Très BON<br />x2&amp;y", "Отлично 壊れ😀"), (None, "a < b, so-so"), ("(A)", "b,\nso-so.")]
+    texts = spark.createDataFrame(written, ["title", "text"])
+    expected = [["très", "bon", "x2", "y", "отлично", "壊", "れ", "😀"], *[["a", "b", "so", "so"]] * 2]
     assert [row[0] for row in texts.select(words("title", "text")).collect()] == expected
 
 
