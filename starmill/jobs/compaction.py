@@ -19,6 +19,8 @@ def compact(table: Table, cluster_by: Sequence[str], target_file_bytes: int = TA
 
     Readers keep seeing the old files until the new ones are complete and proven to hold the same rows.
     """
+    if not table.exists():
+        raise LookupError(f"There is no table to compact in {table.folder}.")
     rows = table.read()
     order = [*table.spec.partition_by, *cluster_by]
     # Last comes each row's place in its old file, which lets a hot value, even in identical rows, span many files.

@@ -22,7 +22,8 @@ def user_segments(clean: DataFrame, segments: int = 5) -> DataFrame:
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
     point = _standardized(users, [F.log("reviews"), F.col("avg_rating"), F.col("verified_share")])
-    k_means = KMeans(k=segments, seed=SEED, tol=0.01, maxIter=20)
+    # The default solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=SEED, tol=0.01, maxIter=20, solver="row")
     model = k_means.fit(users.select(array_to_vector(F.array(*point)).alias("features")))
     distances = F.array(
         *(

@@ -10,7 +10,10 @@ from starmill.sources.scratch import checkpointed
 
 
 def rejected_rows(bronze: DataFrame) -> DataFrame:
-    """Every Bronze row that is not in the clean table, with its `reason`: a failed rule, or being a duplicate."""
+    """Every Bronze row that is not in the clean table, with its `reason`: a failed rule, or being a duplicate.
+
+    Scans `bronze` three times and numbers its rows as they are read, so pass a stored table.
+    """
     judged = bronze.withColumn("reason", F.expr(INVALID_REASON_SQL))
     duplicates = _duplicates(judged.where("reason IS NULL")).withColumn("reason", F.lit("duplicate"))
     return judged.where("reason IS NOT NULL").unionByName(duplicates)
@@ -21,10 +24,9 @@ def _duplicates(valid: DataFrame) -> DataFrame:
     # only adds a contender, as the survivors are then chosen by the real key.
     hashed = valid.withColumn("_key_hash", F.xxhash64(*REVIEW_KEY))
     repeated = checkpointed(hashed.groupBy("_key_hash").agg(F.count("*").alias("_copies")).where("_copies > 1"))
-    # A flood of identical copies differs in nothing but the task that read it, so that is what scatters it.
-    suspects = narrow_to(hashed, repeated, ["_key_hash"]).withColumn("_task", F.spark_partition_id())
-    counted = lookup_skewed(suspects, repeated, ["_key_hash"], weight=F.col("_copies"), spread_by=["_task"])
-    # The copies need an id to be told apart, and it is stored so that both uses see the same one.
-    contenders = checkpointed(counted.where("_copies > 1").withColumn("_row", F.monotonically_increasing_id()))
+    # Identical copies need an id to be scattered and told apart. It is stored, so that both later uses see the same.
+    suspects = narrow_to(hashed, repeated, ["_key_hash"]).withColumn("_row", F.monotonically_increasing_id())
+    counted = lookup_skewed(suspects, repeated, ["_key_hash"], weight=F.col("_copies"), spread_by=["_row"])
+    contenders = checkpointed(counted.where("_copies > 1"))
     survivors = greatest_per_key(valid_reviews(contenders), REVIEW_KEY, [*CLEAN_ORDER, "_row"])
     return contenders.join(survivors.select("_row"), "_row", "left_anti").select(*valid.columns)

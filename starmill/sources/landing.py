@@ -2,6 +2,8 @@
 
 A landed file is either a plain file or, when a distributed job delivered it, a folder `file_name=<name>` of parts.
 Both go by their own name, which matters because bulk exports carry their category nowhere else.
+
+Spark skips a file as an unfinished upload while its name starts with `_` or `.`, or ends in `._COPYING_`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window

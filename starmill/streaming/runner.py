@@ -1,11 +1,11 @@
 """Starting and stopping streaming queries."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Event, Lock
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 FLUSH_INTERVAL = "30 seconds"
 
@@ -35,30 +35,39 @@ def run_stream(
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if until is not None:
-        with _state_defaults(spark):
-            query = writer.trigger(processingTime=every).start()
-        try:
-            while not until.is_set() and not query.awaitTermination(1):
-                pass
-        finally:
-            query.stop()
-    with _state_defaults(spark):
-        query = writer.trigger(availableNow=True).start()
-    try:
+        with _running(spark, writer.trigger(processingTime=every)) as query:
+            _wait_for(query, until.is_set)
+            # Stopping interrupts a batch, so the one under way may finish first.
+            last_batch = _last_batch(query)
+            _wait_for(query, lambda: not query.status["isTriggerActive"] or _last_batch(query) != last_batch)
+    with _running(spark, writer.trigger(availableNow=True)) as query:
         query.awaitTermination()
-    finally:
-        query.stop()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need to hold only for that moment."""
+def _running(spark: SparkSession, writer: DataStreamWriter) -> Iterator[StreamingQuery]:
+    # A query copies the session's settings as it starts, so the defaults need to hold only for that moment.
     with _SETTINGS_LOCK:
         unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
         for name in unset:
             spark.conf.set(name, _STATE_DEFAULTS[name])
         try:
-            yield
+            query = writer.start()
         finally:
             for name in unset:
                 spark.conf.unset(name)
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
+def _wait_for(query: StreamingQuery, condition: Callable[[], bool]) -> None:
+    """Return when the condition holds or the query has ended, and raise if it has failed."""
+    while not condition() and not query.awaitTermination(1):
+        pass
+
+
+def _last_batch(query: StreamingQuery) -> int | None:
+    progress = query.lastProgress
+    return progress["batchId"] if progress else None

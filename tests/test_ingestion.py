@@ -16,6 +16,7 @@ from starmill.sources import landing, topic
 from starmill.sources.inputs import stream_input
 from starmill.streaming.consumer import land_from_commits, land_topic
 from starmill.streaming.loader import load_bronze, load_bronze_monitored
+from starmill.streaming.runner import run_stream
 from tests import samples
 from tests.comparison import rows
 from tests.faults import MOMENTS, crash
@@ -81,6 +82,21 @@ def test_a_following_consumer_flushes_on_time_and_at_shutdown(spark, warehouse,
     assert landed_offsets(warehouse, warehouse.topic_landing) == [0, 1]
 
 
+def test_stopping_lets_the_batch_under_way_finish(spark, tmp_path):
+    stop, batches = Event(), []
+
+    def slow_batch(messages, batch_id: int) -> None:
+        batches.append(batch_id)
+        stop.set()
+        time.sleep(3)
+        messages.count()
+
+    samples.add_input(tmp_path, "topic_messages", [message(0, line())])
+    writer = stream_input(spark, str(tmp_path), "topic_messages").writeStream.foreachBatch(slow_batch)
+    run_stream(spark, writer, str(tmp_path / "progress"), stop, "1 hour")
+    assert batches == [0]
+
+
 def test_bronze_ignores_what_a_failed_landing_task_left_behind(spark, warehouse, tmp_path):
     load_bronze(warehouse)
     samples.add_input(tmp_path, "topic_messages", [message(0, line("landed"))])

@@ -161,9 +161,11 @@ def test_segments_explain_half_of_the_variance(spark, data_dirs, data):
         assert within <= 0.5 * points.var(axis=0).sum()
 
 
-def test_identical_users_make_one_segment(spark, tmp_path):
-    data_dir = samples.write_inputs(tmp_path, landed_reviews=[review(user_id=user) for user in "abc"])
-    assert rows(models.reviewer_segments(spark, data_dir), "segment") == {(0,): 3}
+@pytest.mark.parametrize("expected", [{5.0: 0}, {1.0: 0, 5.0: 1}])
+def test_there_are_no_more_segments_than_kinds_of_user(spark, tmp_path, expected):
+    reviews = [review(user_id=f"{name}{rating}", rating=rating) for name in "abc" for rating in expected]
+    found = models.reviewer_segments(spark, samples.write_inputs(tmp_path, landed_reviews=reviews))
+    assert rows(found, "avg_rating", "segment") == dict.fromkeys(expected.items(), 3)
 
 
 @ALL_DATA
