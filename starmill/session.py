@@ -31,7 +31,17 @@ SQL_DEFAULTS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The given `settings` take precedence over all others."""
     spark = SparkSession.builder.appName("starmill").config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
+    for name, value in (SQL_DEFAULTS | _single_machine_defaults(spark)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def _single_machine_defaults(spark: SparkSession) -> dict[str, str]:
+    if not spark.sparkContext.master.startswith("local"):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # At the usual 4 MB, the tiny files of rare categories would fill most tasks and leave a few with all rows.
+        "spark.sql.files.openCostInBytes": "128k",
+    }
