@@ -19,7 +19,7 @@ from starmill.sources.scratch import checkpointed
 DAMPING = 5
 MIDDLE_RATING = (MIN_RATING + MAX_RATING) / 2
 # A product or user with more ratings than this has them split in shards, which different tasks hold.
-RATINGS_PER_SHARD = 50_000
+RATINGS_PER_SHARD = 20_000
 
 _SIDES = ("product", "user")
 _STEPS_PER_CHECKPOINT = 6

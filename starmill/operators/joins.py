@@ -66,6 +66,8 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: in
     The wanted keys are broadcast as a blocked Bloom filter (Putze, Sanders and Singler, 2007): each sets four bits
     in one of `words` words. However many keys there are the filter is no larger; it only lets more others through.
     """
+    # Equal values of different types would hash differently.
+    wanted = wanted.select(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     hashed_rows, hashed_wanted = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, wanted))
     word = F.expr(f"pmod(shiftright(_hash, 24), {words})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {start}) & 63))" for start in range(0, 24, 6)))

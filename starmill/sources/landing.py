@@ -65,7 +65,7 @@ def restore_files(lines: DataFrame, folder: str) -> None:
 
 
 def inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name` and `size_bytes` of each landed file, from the listing alone: no file is opened."""
+    """`file_name` and `size_bytes` of each landed file that is not empty, from the listing alone."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     parts = listing.select(_file_name().alias("file_name"), "length")
     return parts.groupBy("file_name").agg(F.sum("length").alias("size_bytes"))

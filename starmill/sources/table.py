@@ -24,7 +24,7 @@ from starmill.sources import files
 
 # A read skips replaced rows by a broadcast of their keys. Beyond either limit, a table is due to be rewritten.
 MAX_UPSERTS = 100
-MAX_KEY_BYTES = 64 * 1024 * 1024
+MAX_KEY_BYTES = 32 * 1024 * 1024
 
 # Upserted rows are stored with what they did to their key: inserted, deleted, or any word for an update.
 CHANGE_COLUMN = {"change": "string"}
@@ -161,6 +161,8 @@ class Table:
 
     def add_columns(self, columns: Schema) -> None:
         """Add columns without touching a stored file: they are null in the rows written so far."""
+        if reserved := columns.keys() & {"_write", *CHANGE_COLUMN}:
+            raise ValueError(f"The column names {sorted(reserved)} are reserved.")
         known = self.columns()
         added = self.empty(columns)
         for name, sql_type in added.dtypes:

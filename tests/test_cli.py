@@ -69,6 +69,19 @@ def test_validate_and_audit_fill_the_quarantines(built, shown):
     assert rows(built.read(tables.REVIEWS_REJECTED), "file_name", "reason") == {(f"{H}.jsonl", "null_user"): 1}
 
 
+def test_inventory_and_monitor_see_the_landed_files(built, shown):
+    size = (samples.local_path(built.file_landing) / f"{H}.jsonl").stat().st_size
+    assert shown("inventory", built.file_landing) == [[f"{H}.jsonl", str(size)]]
+    assert ["event_id_not_null", "1", "2"] in shown("monitor", built.root)
+
+
+def test_a_widened_bronze_loads_the_new_field(spark, warehouse, shown):
+    land(warehouse.file_landing, "a.jsonl", line(images=["a.png"]))
+    shown("widen", warehouse.root, "images", "array<string>", "--prefix", "wide_")
+    shown("run", warehouse.root, "--stages", "bronze", "--prefix", "wide_")
+    assert spark.table("wide_bronze.reviews_raw").first().images == ["a.png"]
+
+
 def test_consume_then_compact(warehouse, data_dir, shown):
     shown("consume", warehouse.root, "latest_events", "--topic-copy", data_dir, "--prefix", "live_")
     shown("compact", warehouse.root, "--table", "latest_events", "--prefix", "live_")

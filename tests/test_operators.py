@@ -61,7 +61,7 @@ def test_lookup_skewed_is_exact_with_more_hot_keys_than_it_broadcasts(spark, mon
 @pytest.mark.parametrize(("words", "most_keys"), [(joins.FILTER_WORDS, 105), (4, 1000)])
 def test_narrow_to_keeps_whole_keys_and_never_loses_a_wanted_one(spark, words, most_keys):
     table = spark.range(3000).selectExpr("nullif(id % 1000, 0) AS k")
-    wanted = spark.range(100).selectExpr("nullif(id, 0) AS k")
+    wanted = spark.range(100).selectExpr("int(nullif(id, 0)) AS k")
     kept = rows(joins.narrow_to(table, wanted, ["k"], words))
     assert kept.keys() >= rows(wanted).keys()
     assert set(kept.values()) == {3}
