@@ -1,9 +1,12 @@
-"""Stopping a job in the middle of a write, as a crash would."""
+"""Failures to plant in a running job: a crash in the middle of a write, and the loss of what executors hold."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Event
 
 import pytest
+from pyspark.sql import SparkSession
 
 from starmill.sources import files
 from starmill.sources.table import TableSpec
@@ -26,3 +29,31 @@ def crash(moment: str, spec: TableSpec) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="planted crash"):
         patch.setattr(files, "make_folder", failing)
         yield
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output and cached blocks, as it does when their executor is gone."""
+    context = spark._jsc.sc()
+    blocks = context.env().blockManager()
+    context.env().mapOutputTracker().removeOutputsOnExecutor(blocks.blockManagerId().executorId())
+    for rdd_id in list(spark._jsc.getPersistentRDDs()):
+        blocks.master().removeRdd(rdd_id, False)
+
+
+@contextmanager
+def losing_executor_data(spark: SparkSession, every_seconds: float, times: int = 3) -> Iterator[None]:
+    """Lose that data a few times while the job inside runs. Spark gives up on a stage that fails four times."""
+    done = Event()
+
+    def keep_losing() -> None:
+        for _ in range(times):
+            if not done.wait(every_seconds):
+                lose_executor_data(spark)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(keep_losing)
+        try:
+            yield
+        finally:
+            done.set()
+        losses.result()
