@@ -73,12 +73,10 @@ def heavy_keys(rows: DataFrame, keys: Mapping[str, str], share: float = 0.005) -
     """
     # A frequent-items sketch is off by at most 3.5 / tracked of the rows.
     tracked, reported = round(16 / share), round(2 / share)
-    sketches = [
+    partial = rows.groupBy(_merge_group()).agg(
         F.count("*").alias("n"),
         *(F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias(kind) for kind, column in keys.items()),
-    ]
-    # Combining fails without any sketch, so there is always an empty one.
-    partial = union_all([rows.groupBy(_merge_group()).agg(*sketches), rows.limit(0).agg(*sketches)])
+    )
     tops = (
         F.struct(
             F.lit(kind).alias("key_kind"),
@@ -86,7 +84,8 @@ def heavy_keys(rows: DataFrame, keys: Mapping[str, str], share: float = 0.005) -
         )
         for kind in keys
     )
-    merged = partial.agg(F.sum("n").alias("n"), F.array(*tops).alias("kinds"))
+    # Without a group, Spark would also combine in partitions that have no sketch, and fail there.
+    merged = partial.groupBy(F.lit("all")).agg(F.sum("n").alias("n"), F.array(*tops).alias("kinds"))
     counted = merged.select("n", F.inline("kinds")).select("n", "key_kind", F.inline("top"))
     heavy = counted.where(F.col("item").isNotNull() & (F.col("count") > F.col("n") * share * 0.75))
     return heavy.selectExpr("key_kind", "item AS key_value", "count AS estimated_rows")

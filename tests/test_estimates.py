@@ -64,6 +64,11 @@ def test_heavy_keys(spark, data_dir):
         assert abs(rows - exact[key]) <= 0.0025 * len(raw) <= exact[key]
 
 
+def test_heavy_keys_cope_with_empty_shuffle_partitions(spark, large_tables):
+    one_task = spark.range(0, 10, numPartitions=1).selectExpr("string(id % 2) AS key")
+    assert sorted(heavy_keys(one_task, {"user": "key"}).collect()) == [("user", "0", 5), ("user", "1", 5)]
+
+
 def test_a_heavy_key_is_found_among_many_more_keys_than_the_sketch_tracks(spark):
     key = F.when(F.col("id") % 190 == 0, "heavy").when(F.col("id") % 3 > 0, F.col("id").cast("string"))
     found = heavy_keys(spark.range(300_000).select(key.alias("key")), {"user": "key"}).collect()
