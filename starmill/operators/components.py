@@ -1,78 +1,53 @@
 """Connected components by repeated contraction.
 
-In each pass every node merges into the first of its neighbours and itself, in an order that is drawn anew. That
-removes a constant share of the nodes in expectation, so even a long chain takes only logarithmically many passes,
-and the edges never grow (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+In each pass every node merges into the first of its neighbours and itself, until no edge is left. Passes take turns
+in what comes first: the smallest id, which collapses a star or a clique at once, or an order that is drawn anew. The
+latter removes a constant share of the nodes in expectation, so even a long chain takes only logarithmically many
+passes, and the edges never grow (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+Every join is between stored tables, so Spark splits the partition of a node with very many edges.
 """
 
-import itertools
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import lookup_skewed
-from starmill.sources.scratch import checkpointed
-
-# Once contraction has left no more edges than this, one task joins them up faster than further passes could start.
-REMAINDER_EDGES = 100_000
+from starmill.sources.scratch import checkpointed, workspace
 
 _ENDS = ("src", "dst")
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the undirected edges (`src`, `dst`) with its `component`, which is named after one member.
 
     Scans `edges` twice, so pass a stored table.
     """
-    merges = []
-    for seed in itertools.count():
-        merges.append(checkpointed(_merge_targets(edges, seed)))
-        edges = checkpointed(_contract(edges, merges[-1]))
-        if edges.count() <= remainder_edges:
-            break
-
-    # Following the merges backwards keeps the large first pass for last, so it is joined only once.
-    labels = _join_up(edges)
-    for merge in reversed(merges):
-        merged_into = merge.groupBy("target").count().join(labels.toDF("target", "later"), "target", "left")
-        followed = lookup_skewed(merge, merged_into, ["target"], weight=F.col("count"), spread_by=["node"])
-        labels = checkpointed(followed.select("node", F.coalesce("later", "target").alias("component")))
-    return labels
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    first = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("id")) for end in _ENDS))
+    with workspace(edges.sparkSession) as store:
+        merges = []
+        while not merges or not edges.isEmpty():
+            merges.append(store(_merge_targets(edges, len(merges))))
+            edges = store(_contract(edges, merges[-1]))
+
+        # Following the merges backwards keeps the large first pass for last, so it is joined only once.
+        labels = merges.pop().select("node", F.col("target").alias("component"))
+        while merges:
+            labels = _follow(merges.pop(), labels)
+            labels = store(labels) if merges else labels
+        return checkpointed(labels)
+
+
+def _merge_targets(edges: DataFrame, turn: int) -> DataFrame:
+    draws = {end: F.xxhash64(end, F.lit(turn)) if turn % 2 else F.lit(0) for end in _ENDS}
+    first = F.least(*(F.struct(draw.alias("draw"), F.col(end).alias("id")) for end, draw in draws.items()))
     ends = edges.select(F.explode(F.array(*_ENDS)).alias("node"), first.alias("first"))
-    return ends.groupBy("node").agg(F.min("first")["id"].alias("target"), F.count("*").alias("degree"))
+    return ends.groupBy("node").agg(F.min("first")["id"].alias("target"))
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in _ENDS:
-        targets = merge.select("node", "target", "degree").toDF(end, f"new_{end}", f"{end}_degree")
-        edges = lookup_skewed(edges, targets, [end], weight=F.col(f"{end}_degree"), spread_by=_ENDS)
+        edges = edges.join(merge.toDF(end, f"new_{end}"), end)
     between = edges.where("new_src != new_dst")
     return between.selectExpr("least(new_src, new_dst) AS src", "greatest(new_src, new_dst) AS dst").distinct()
 
 
-def _join_up(remainder: DataFrame) -> DataFrame:
-    """Each node of a small graph with the smallest node of its component, by union-find."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents, schema = {}, None
-
-        def root(node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = node = parents[parent]
-            return node
-
-        for batch in batches:
-            schema = batch.schema
-            for edge in batch.to_pylist():
-                smaller, larger = sorted(map(root, edge.values()))
-                parents[larger] = smaller
-        if parents:
-            yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=schema)
-
-    return remainder.coalesce(1).mapInArrow(label, remainder.schema)
+def _follow(merge: DataFrame, later_labels: DataFrame) -> DataFrame:
+    followed = merge.join(later_labels.toDF("target", "later"), "target", "left")
+    return followed.select("node", F.coalesce("later", "target").alias("component"))

@@ -1,6 +1,8 @@
 """File-system metadata, through Hadoop so that any scheme Spark can read works: local, HDFS or an object store."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,11 +33,23 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new name under `parent`. That folder alone is removed when the application exits."""
-    folder = f"{parent.rstrip('/')}/starmill-{uuid.uuid4().hex}"
+    folder = qualified(spark, f"{parent.rstrip('/')}/starmill-{uuid.uuid4().hex}")
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Like `make_temporary_folder`, but the new folder is removed as soon as the block ends."""
+    folder = make_temporary_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:

@@ -3,6 +3,8 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,8 @@ from starmill.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location under the cluster's shared folder. It lasts until the application exits."""
@@ -22,10 +26,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     This cuts the lineage like `DataFrame.checkpoint`, but later reads prune columns, and joins are planned from the
     true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "checkpoint")
+    return _stored(rows, scratch_folder(rows.sparkSession, "checkpoint"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like `checkpointed` for the steps of one job. What it stored is removed as the block ends."""
+    with files.temporary_folder(spark, _own_folder(spark, _shared_folder(spark))) as folder:
+        yield lambda rows: _stored(rows, f"{folder}/step-{uuid.uuid4().hex[:12]}")
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -125,10 +125,9 @@ def test_with_position_numbers_across_partitions(spark, large_tables):
     assert rows(numbered) == Counter((n, 499 - n) for n in range(500))
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 1000])
-def test_connected_components_of_a_chain_a_star_and_loose_ends(spark, remainder_edges):
-    edges = [*pairwise(range(60)), *((100, leaf) for leaf in range(101, 140)), (200, 200), (300, 301), (301, 300)]
-    labelled = connected_components(spark.createDataFrame(edges, "src bigint, dst bigint"), remainder_edges).collect()
+def test_connected_components_of_a_long_chain_a_star_and_loose_ends(spark):
+    edges = [*pairwise(range(-2000, 0)), *((1, leaf) for leaf in range(2, 40)), (200, 200), (300, 301), (301, 300)]
+    labelled = connected_components(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()
     assert sorted(row.node for row in labelled) == sorted({node for edge in edges for node in edge})
     assert components(map(tuple, labelled)) == components(edges)
     assert len({row.component for row in labelled}) == 4
