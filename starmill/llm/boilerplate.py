@@ -8,7 +8,7 @@ a third of all pages nor a line that stands on all of them lands in one task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.columns import row_key, unused_name
+from starmill.llm.columns import row_key, unwrap, wrap
 from starmill.operators.joins import broadcast_if_small, lookup_skewed
 from starmill.sources.scratch import checkpointed
 
@@ -42,19 +42,16 @@ def drop_boilerplate_lines(
     """
     host = (F.col(host) if isinstance(host, str) else host).cast("string")
     lines = F.split(F.col(text).cast("string"), "\n")
-    page = row_key(id_column, F.xxhash64(host), text).alias("page")
-    split = pages.select(page, host.alias("host"), lines.alias("lines"))
+    page = row_key(id_column, F.xxhash64(host), text)
+    split = pages.select(page.alias("page"), host.alias("host"), lines.alias("lines"))
 
     boilerplate = broadcast_if_small(checkpointed(_frequent_lines(split, max_page_share, min_pages)))
     placed = split.select("page", F.posexplode(_line_keys()).alias("position", "line"))
     found = placed.join(boilerplate, "line", "left_semi")
     dropped = checkpointed(found.groupBy("page").agg(F.collect_set("position").alias("dropped")))
 
-    joined = pages.select(page, F.struct("*").alias("own")).join(broadcast_if_small(dropped), "page", "left")
-    working = unused_name(pages)
-    unpacked = joined.select("own.*", F.coalesce("dropped", F.array()).alias(working))
-    prepared = unpacked.withColumn(working, F.struct(lines.alias("lines"), F.col(working).alias("dropped")))
-    return prepared.withColumns(_cleaned(text, F.col(working)["lines"], F.col(working)["dropped"])).drop(working)
+    joined = wrap(pages, page=page).join(broadcast_if_small(dropped), "page", "left")
+    return _without_dropped(joined, text)
 
 
 def _line_keys() -> Column:
@@ -72,11 +69,14 @@ def _frequent_lines(split: DataFrame, max_page_share: float, min_pages: int) ->
     return shares.where(F.col("pages") / F.col("host_pages") > max_page_share).select("line")
 
 
-def _cleaned(text: str, lines: Column, dropped: Column) -> dict[str, Column]:
-    staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), dropped)
-    rebuilt = F.array_join(F.transform(staying, lambda position: F.get(lines, position)), "\n")
-    return {
-        text: F.when(F.array_size(dropped) > 0, rebuilt).otherwise(F.col(text)),
-        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
-        "n_lines_dropped": F.array_size(dropped).cast("long"),
-    }
+def _without_dropped(wrapped: DataFrame, text: str) -> DataFrame:
+    whole = F.col("own")[text].cast("string")
+    split = wrapped.withColumns({"lines": F.split(whole, "\n"), "dropped": F.coalesce("dropped", F.array())})
+    staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "dropped")
+    rebuilt = F.array_join(F.transform(staying, lambda position: F.get("lines", position)), "\n")
+    return unwrap(
+        split,
+        **{text: F.when(F.array_size("dropped") > 0, rebuilt).otherwise(whole)},
+        n_lines=F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
+        n_lines_dropped=F.array_size("dropped").cast("long"),
+    )

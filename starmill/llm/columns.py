@@ -12,6 +12,18 @@ def unused_name(rows: DataFrame) -> str:
     return next(name for number in itertools.count() if (name := f"_working_{number}") not in taken)
 
 
+def wrap(rows: DataFrame, /, **working: Column) -> DataFrame:
+    """The working columns, with the rows' own columns out of the way in a struct named `own`."""
+    return rows.select(*(column.alias(name) for name, column in working.items()), F.struct("*").alias("own"))
+
+
+def unwrap(rows: DataFrame, /, **added: Column) -> DataFrame:
+    """The columns that `wrap` put away, and the added ones, which take the place of any with their names."""
+    own = {name: F.col("own")[name] for name in rows.schema["own"].dataType.names}
+    columns = {name.lower(): column.alias(name) for name, column in [*own.items(), *added.items()]}
+    return rows.select(*columns.values())
+
+
 def row_key(id_column: str, *content: str | Column) -> Column:
     """A join key that is never null, and that tells rows with equal or null ids apart by their content."""
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(*content).alias("content"))

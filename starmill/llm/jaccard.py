@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm import arrays, shingles
 from starmill.llm.batches import Columns, annotate, map_batches, sum_over_texts, whole_groups
-from starmill.llm.columns import row_key
+from starmill.llm.columns import row_key, unwrap, wrap
 from starmill.operators.components import connected_components
 from starmill.operators.joins import broadcast_if_small
 from starmill.sources.scratch import Store, checkpointed, workspace
@@ -96,11 +96,11 @@ def drop_near_duplicates(
     counted = linked.groupBy("row").agg(F.bool_or(stays).alias("stays"), F.count("*").alias("repeats"))
     surplus = broadcast_if_small(checkpointed(counted.where("NOT stays OR repeats > 1").select("row", "stays")))
 
-    keyed = documents.select(row_key(id_column, text).alias("row"), F.struct("*").alias("own"))
+    keyed = wrap(documents, row=row_key(id_column, text))
     repeated = keyed.join(surplus.where("stays"), "row", "left_semi")
     number = F.row_number().over(Window.partitionBy("row").orderBy(F.xxhash64(F.to_json("own"))))
     once = repeated.withColumn("number", number).where("number = 1").drop("number")
-    return keyed.join(surplus, "row", "left_anti").unionByName(once).select("own.*")
+    return unwrap(keyed.join(surplus, "row", "left_anti").unionByName(once))
 
 
 def _grouped_rows(documents: DataFrame, rule: Similarity, block_sets: int, id_column: str, text: str) -> DataFrame:

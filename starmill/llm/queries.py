@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.llm.boilerplate import drop_boilerplate_lines
+from starmill.llm.decontamination import find_leaks
 from starmill.llm.jaccard import Similarity, jaccard_groups
+from starmill.llm.language import fit_languages
+from starmill.llm.main_text import fit_block_classifier
 from starmill.llm.packing import pack_mixture
 from starmill.llm.repetition import measure_repetition
 from starmill.llm.sharding import SlotMaps, assign_shards, line_size
 from starmill.llm.tokens import Vocabulary
+from starmill.llm.toxicity import fit_toxicity
 from starmill.sources.scratch import checkpointed, scratch_folder
 
 TABLES = {
@@ -37,12 +41,34 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from the labels of those that are not held out."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out()))
+    return model.score(documents).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains a benchmark item, and the evidence for the best match."""
+    searched = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    best = (F.get("leaks", 0)[name].alias(name) for name in ("item_id", "lcs_ratio", "cosine", "answer_found"))
+    return searched.select("doc_id", "contaminated", F.array_size("leaks").alias("n_items"), *best)
+
+
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that more than 1% of its source's documents contain."""
     cleaned = drop_boilerplate_lines(read_table(spark, data_dir, "documents"), "source")
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_lines_dropped")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's main language and number of language spans, learned from those that are not held out."""
+    documents = read_table(spark, data_dir, "documents")
+    identified = fit_languages(documents.where(~held_out())).identify(documents)
+    spans = F.array_size("lang_spans").alias("n_spans")
+    return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", spans)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in windows of 2,048 tokens that all mix the sources as the corpus does."""
     documents = read_table(spark, data_dir, "documents")
@@ -51,6 +77,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset", "source")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article, without its menus, adverts, comments and markup."""
+    pages = read_table(spark, data_dir, "pages")
+    return fit_block_classifier(pages).extract(pages).drop("html")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group and number of links, where a link is 90% of shared three-word shingles."""
     return jaccard_groups(read_table(spark, data_dir, "documents"), Similarity(words=3, percent=90))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm import arrays
 from starmill.llm.batches import Columns, annotate
+from starmill.llm.columns import unwrap, wrap
 from starmill.llm.text import Characters, Hasher, Spans
 
 SYMBOLS = "#*$%&|<>"
@@ -67,8 +68,7 @@ def drop_repetitive(
     documents: DataFrame, rules: RepetitionRules = RepetitionRules(), *, text: str = "text"
 ) -> DataFrame:
     """The documents that `measure_repetition` keeps, with their own columns untouched."""
-    packed = documents.select(F.col(text).alias("text"), F.struct("*").alias("document"))
-    return measure_repetition(packed, rules).where("kept").select("document.*")
+    return unwrap(measure_repetition(wrap(documents, text=F.col(text)), rules).where("kept"))
 
 
 def suffix_array(symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

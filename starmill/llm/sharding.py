@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.columns import unused_name
+from starmill.llm.columns import unwrap, wrap
 from starmill.sources import files
 
 VIRTUAL_SLOTS = 4096
@@ -111,18 +111,17 @@ def assign_shards(records: DataFrame, slot_map: SlotMap, *, key: str = "doc_id")
     one; rows with equal keys are ordered by their content. Texts of any length, or null, are carried along unread.
     The added columns replace any of the same names, and no rows give no rows.
     """
-    slot = virtual_slot(key, len(slot_map.shard_of)).alias("virtual_slot")
-    counts = records.groupBy(slot).count().join(F.broadcast(slot_map.to_frame(records.sparkSession)), "virtual_slot")
+    slot = virtual_slot(key, len(slot_map.shard_of))
+    slotted = wrap(records, virtual_slot=slot, key=F.col(key))
+    shards = F.broadcast(slot_map.to_frame(records.sparkSession))
+    counts = slotted.groupBy("virtual_slot").count().join(shards, "virtual_slot")
     through_slot = F.sum("count").over(Window.partitionBy("shard").orderBy("virtual_slot"))
     starts = counts.select("virtual_slot", "shard", (through_slot - F.col("count")).alias("start"))
 
-    slotted = records.select(slot, F.col(key).alias("key"), F.struct("*").alias("own"))
     in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("key", F.xxhash64(F.to_json("own"))))
     placed = slotted.withColumn("number", in_slot).join(F.broadcast(starts), "virtual_slot")
-    place = F.struct("virtual_slot", "shard", (F.col("start") + F.col("number") - 1).alias("position"))
-    working = unused_name(records)
-    added = {name: F.col(working)[name] for name in ("virtual_slot", "shard", "position")}
-    return placed.select("own.*", place.alias(working)).withColumns(added).drop(working)
+    position = F.col("start") + F.col("number") - 1
+    return unwrap(placed, virtual_slot=F.col("virtual_slot"), shard=F.col("shard"), position=position)
 
 
 def write_shards(records: DataFrame, slot_map: SlotMap, folder: str, *, key: str = "doc_id") -> None:

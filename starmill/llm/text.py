@@ -49,14 +49,16 @@ class Spans(NamedTuple):
         return arrays.reduce_lists(values, self.bounds)
 
 
-class Characters:
-    """Texts laid end to end, with a line feed before and after each. Text `i` begins at `bounds[i]`.
+def decoded(texts: pa.Array) -> list[str]:
+    """Python strings. A null text is empty, and bytes that are not UTF-8 become replacement characters."""
+    return [(raw or b"").decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()]
+
 
-    A null text is empty, and bytes that are not UTF-8 become replacement characters.
-    """
+class Characters:
+    """Texts laid end to end, with a line feed before and after each. Text `i` begins at `bounds[i]`."""
 
     def __init__(self, texts: pa.Array):
-        strings = [(raw or b"").decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()]
+        strings = decoded(texts)
         self.joined = "\n".join(["", *strings, ""])
         self.codes = np.frombuffer(self.joined.encode("utf-32-le"), "<u4").astype(np.int64)
         self.bounds = 1 + arrays.bounds_of(np.array([len(string) + 1 for string in strings], np.int64))
@@ -93,9 +95,9 @@ class Characters:
         """Whatever stands between ASCII white space, punctuation included."""
         return self.runs(~self.are(BLANK))
 
-    def terms(self, kinds: int = LETTER | MARK | DIGIT) -> Spans:
-        """Words without punctuation. In a script without spaces, every character is one."""
-        inside, alone = self.are(kinds), self.are(UNSPACED)
+    def terms(self, inside: np.ndarray | None = None) -> Spans:
+        """Words of letters and digits, or of the given characters. In a script without spaces, each of them is one."""
+        inside, alone = self.are(LETTER | MARK | DIGIT) if inside is None else inside, self.are(UNSPACED)
         if not alone.any():
             return self.runs(inside)
         apart = ~inside[1:] | ~inside[:-1] | alone[1:] | alone[:-1]
