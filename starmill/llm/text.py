@@ -24,7 +24,7 @@ _UNSPACED_RANGES = (
 )
 
 _HASH_BASE = 0x9E3779B97F4A7C15
-_CACHED_POWERS = 1 << 20
+_CACHED_POWERS = 1 << 19
 
 
 class Spans(NamedTuple):
@@ -70,9 +70,13 @@ class Characters:
 
     def among(self, ascii_characters: str) -> np.ndarray:
         """Whether each character is one of the given ones."""
-        wanted = np.zeros(129, bool)
+        wanted = np.zeros(256, bool)
         wanted[list(ascii_characters.encode("ascii"))] = True
-        return wanted.take(self.codes, mode="clip")
+        return np.frombuffer(self._clipped_to_bytes.translate(wanted.tobytes()), bool)
+
+    @functools.cached_property
+    def _clipped_to_bytes(self) -> bytes:
+        return np.minimum(self.codes, 255).astype(np.uint8).tobytes()
 
     def lowered(self) -> np.ndarray:
         """The code points in lower case."""

@@ -2,6 +2,8 @@
 
 import functools
 import os
+import re
+import string
 from pathlib import Path
 
 import numpy as np
@@ -9,14 +11,14 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from starmill.llm import arrays
-from starmill.llm.text import SPACE, Characters, Hasher, Spans
+from starmill.llm.text import LETTER, MARK, SPACE, Characters, Hasher, Spans
 
-_MEMORY_BITS = 22
+_MEMORY_BITS = 21
 _MEMORY_IDS = 1 << 23
 # New words are tokenized many at a time, with this between them, as one call costs more than a word.
 _SEPARATOR = " ~"
 _WORDS_PER_CALL = 256
-_PROBES = ("It's one of the  New York\n\n  Times' 1,000 (été)  words. \n\tEnd ", " in the\nend", "~ a")
+_PROBE = "It's one of the  New York\n\n  Times' 1,000 (été) \xa0words. \n\tEnd in the\nend end End~ a.b!?\r\nx "
 
 
 class Vocabulary:
@@ -44,11 +46,17 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._separator = self._tokenize([_SEPARATOR])[0]
-        self._keys = np.zeros(1 << _MEMORY_BITS, np.uint64)
-        self._starts, self._lengths = np.zeros((2, 1 << _MEMORY_BITS), np.int32)
+        special = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._special = re.compile("|".join(map(re.escape, special)) or r"\A(?!)")
+        self._folds = all(map(np.array_equal, self._tokenize(["\nTHE"]), self._tokenize([" the"])))
+        # A slot holds a word's hash, and where its ids start and how many they are, in the halves of one number.
+        self._slots = np.zeros((1 << _MEMORY_BITS, 2), np.int64)
         self._ids, self._used = np.zeros(_MEMORY_IDS, np.uint32), 0
-        probes = Characters(pa.array(_PROBES))
-        agree = all(map(np.array_equal, self._by_word(probes), self._by_text(probes)))
+
+        probe = Characters(pa.array([_PROBE]))
+        words = _spaced_words(probe, self._in_special_token(probe))
+        whole, apart = self._by_text(probe)[0], self._tokenize(_strings(probe, words.start, words.end))[0]
+        agree = np.array_equal(whole, apart) and np.array_equal(whole, self._by_word(probe)[0])
         self.encode = self._by_word if agree else self._by_text
 
     def _by_text(self, characters: Characters) -> tuple[np.ndarray, np.ndarray]:
@@ -57,22 +65,29 @@ class _Encoder:
 
     def _by_word(self, characters: Characters) -> tuple[np.ndarray, np.ndarray]:
         if self._used >= _MEMORY_IDS:
-            self._keys[:], self._used = 0, 0
-        words = _spaced_words(characters)
-        keys = Hasher(characters.codes)(words.start, words.end) | 1
-        slots = arrays.buckets(keys, _MEMORY_BITS)
-        starts, lengths = self._starts.take(slots), self._lengths.take(slots)
-
-        unknown = np.flatnonzero(self._keys.take(slots) != keys)
+            self._slots[:], self._used = 0, 0
+        verbatim = self._in_special_token(characters)
+        words = _spaced_words(characters, verbatim)
+        hashes = Hasher(_folded(characters, verbatim) if self._folds else characters.codes)(words.start, words.end) | 1
+        keys, slots = hashes.view(np.int64), arrays.buckets(hashes, _MEMORY_BITS)
+        held, places = self._slots.take(slots, axis=0).T
+
+        unknown = np.flatnonzero(held != keys)
         spaced = np.isin(characters.codes[words.start[unknown]], list(b" \n"))
         for wanted, tokenize in ((unknown[spaced], self._tokenize_together), (unknown[~spaced], self._tokenize)):
             _, first, which = np.unique(keys[wanted], return_index=True, return_inverse=True)
             ids, counts = tokenize(_strings(characters, words.start[wanted[first]], words.end[wanted[first]]))
-            starts[wanted], lengths[wanted] = (self._keep(ids) + arrays.bounds_of(counts))[which], counts[which]
+            places[wanted] = ((self._keep(ids) + arrays.bounds_of(counts)[:-1]) << 32 | counts)[which]
         new = unknown[np.unique(slots[unknown], return_index=True)[1]]
-        for memory, values in ((self._keys, keys), (self._starts, starts), (self._lengths, lengths)):
-            memory[slots[new]] = values[new]
-        return self._ids.take(arrays.ranges(starts, lengths)), arrays.bounds_of(words.total(lengths))
+        self._slots[slots[new]] = np.column_stack([keys[new], places[new]])
+        lengths = places & 0xFFFFFFFF
+        return self._ids.take(arrays.ranges(places >> 32, lengths)), arrays.bounds_of(words.total(lengths))
+
+    def _in_special_token(self, characters: Characters) -> np.ndarray:
+        inside = np.zeros(len(characters.codes), bool)
+        for match in self._special.finditer(characters.joined):
+            inside[match.start() : match.end()] = True
+        return inside
 
     def _keep(self, ids: np.ndarray) -> int:
         start, self._used = self._used, self._used + len(ids)
@@ -102,16 +117,25 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
-def _spaced_words(characters: Characters) -> Spans:
-    """Each text cut, without loss, before every space or line feed that a word follows."""
+def _spaced_words(characters: Characters, verbatim: np.ndarray) -> Spans:
+    """Each text cut, without loss, before the space or line feed that a word follows and the punctuation after it."""
     between_texts = np.zeros(len(characters.codes), bool)
     between_texts[characters.bounds - 1] = True
-    cut = between_texts | np.roll(between_texts, 1)
-    cut[:-1] |= characters.among(" \n")[:-1] & ~characters.are(SPACE)[1:]
-    cuts = np.flatnonzero(cut)
+    cut = characters.among(" \n") & ~np.roll(characters.are(SPACE), -1)
+    # Tokenizers may go by an older Unicode, but agree on the letters of these first blocks.
+    cut |= characters.among(string.punctuation) & np.roll(characters.are(LETTER) & (characters.codes < 0x500), 1)
+    cuts = np.flatnonzero(cut & ~verbatim | between_texts | np.roll(between_texts, 1))
     inside = ~between_texts[cuts[:-1]]
     return characters.spans(cuts[:-1][inside], cuts[1:][inside])
 
 
+def _folded(characters: Characters, verbatim: np.ndarray) -> np.ndarray:
+    """With line feeds as spaces and A to Z in lower case, unless an accent follows, which may compose differently."""
+    capitals = characters.among(string.ascii_uppercase) & ~np.roll(characters.are(MARK), -1) & ~verbatim
+    codes = characters.codes | capitals.view(np.uint8) << 5
+    codes[codes == ord("\n")] = ord(" ")
+    return codes
+
+
 def _strings(characters: Characters, starts: np.ndarray, ends: np.ndarray) -> list[str]:
     return [characters.joined[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
