@@ -9,13 +9,14 @@ sorted arrays. Tiling whole bands would take time quadratic in the corpus, so ti
    The sets of each such shingle are tiled with their bitmaps alone. Surviving pairs connect into neighbourhoods.
 3. Each neighbourhood is tiled with its full arrays, which are thus made and shuffled for likely duplicates only.
 
-No step can lose a link. A tile returns a spanning forest and counts, never its pairs, and a large group of near copies
-is spread over as many tiles as it takes.
+No step can lose a link. A tile returns a spanning forest and counts, never its pairs. A very large group of near
+copies is first compared with a few of its members, and those that this connects are not compared with each other,
+unless every link is to be counted.
 """
 
 import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +38,8 @@ BLOCK_SHINGLES = 1 << 20
 
 # Band `b` has the sizes above `2 ** (b - 1)` up to `2 ** b`. The lowest has all smaller ones too.
 _LOWEST_BAND = 6
+# A group of more blocks than this is a crowd, which is first compared with about so many of its members.
+_CROWD_BLOCKS, _SCOUTS = 4, 16
 _COMPARED_BYTES = 1 << 21
 _SUMMARY = "size int, fingerprint binary, prefix array<long>, bands array<struct<band: int, bitmap: binary>>"
 
@@ -61,25 +64,28 @@ def jaccard_groups(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
     *,
+    count_links: bool = True,
     block_sets: int = BLOCK_SETS,
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """For every row its id, `n_shingles`, `component_id` and `n_links`.
+    """For every row its id, `n_shingles`, `component_id` and, with `count_links`, `n_links`.
 
-    `component_id` is the smallest id that links lead to, and `n_links` counts the other rows linked directly, copies
-    included. Words stand between ASCII white space, and only A to Z are lower-cased. A text of fewer words than a
-    shingle is one shingle. Shingles compare by 64-bit hashes. A pair exactly at the threshold links.
+    `component_id` is the smallest id that links lead to. `n_links` counts the other rows linked directly, copies
+    included, which takes a comparison for every link between different sets.
+
+    Words stand between ASCII white space, and only A to Z are lower-cased. A text of fewer words than a shingle is
+    one shingle. Shingles compare by 64-bit hashes. A pair exactly at the threshold links.
 
     A null or blank text has no shingles and links with nothing. Texts of any length are compared whole. A repeated
     row is a copy and stays repeated. A null id links like any other, but names a component only if all of its ids
     are null. Other columns are ignored, and no rows give no rows. `block_sets` changes the plan, never the result.
     """
-    return _grouped_rows(documents, similarity, block_sets, id_column, text).select(
+    return _grouped_rows(documents, similarity, count_links, block_sets, id_column, text).select(
         F.col("row.id").alias(id_column),
         F.col("size").cast("long").alias("n_shingles"),
         F.col("leader.id").alias("component_id"),
-        "n_links",
+        *["n_links"] * count_links,
     )
 
 
@@ -91,7 +97,7 @@ def drop_near_duplicates(
     The smallest id stays, and a null id only if there is no other. Among rows with one id, a hash of their content
     decides. Rows without a word are in no group, so all of them stay.
     """
-    linked = _grouped_rows(documents, similarity, BLOCK_SETS, id_column, text).where("n_links > 0")
+    linked = _grouped_rows(documents, similarity, False, BLOCK_SETS, id_column, text).where("n_links > 0")
     stays = F.col("row") == F.col("leader")
     counted = linked.groupBy("row").agg(F.bool_or(stays).alias("stays"), F.count("*").alias("repeats"))
     surplus = broadcast_if_small(checkpointed(counted.where("NOT stays OR repeats > 1").select("row", "stays")))
@@ -103,8 +109,10 @@ def drop_near_duplicates(
     return unwrap(keyed.join(surplus, "row", "left_anti").unionByName(once))
 
 
-def _grouped_rows(documents: DataFrame, rule: Similarity, block_sets: int, id_column: str, text: str) -> DataFrame:
-    """Every `row` with its set's `size`, the `leader` of its component and `n_links`."""
+def _grouped_rows(
+    documents: DataFrame, rule: Similarity, count_links: bool, block_sets: int, id_column: str, text: str
+) -> DataFrame:
+    """Every `row` with its set's `size`, the `leader` of its component, and the links found for it as `n_links`."""
     texts = documents.select(F.col(text).cast("string").alias("text"), row_key(id_column, text).alias("row"))
     count = functools.partial(shingles.count_shingles, rule.words)
     rarity = shingles.rarity_order(sum_over_texts(texts.select("text"), count, 1 << shingles.COUNTER_BITS))
@@ -113,9 +121,15 @@ def _grouped_rows(documents: DataFrame, rule: Similarity, block_sets: int, id_co
         summarise = functools.partial(_summarise, rule, rarity)
         summaries = store(annotate(texts, F.col("text"), summarise, _SUMMARY).drop("text"))
         nodes = store(_distinct_sets(summaries))
-        neighbourhoods = _components(_bounded_links(nodes, rule, block_sets, store), store)
-        members = store(nodes.select("node", "size", "copies", "fingerprint", "first").join(neighbourhoods, "node"))
-        links = store(_exact_links(members, texts, rule, rarity, block_sets, store))
+
+        bitmaps = nodes.select("node", "size", "copies", F.inline("bands"))
+        by_bitmap = _Tiling(rule, block_sets, 64 * BLOCK_SHINGLES, functools.partial(_with_bitmaps, bitmaps), store)
+        neighbourhoods = _components(by_bitmap.connect(_sharing_rare_shingles(nodes, store)), store)
+        members = store(nodes.drop("prefix", "bands").join(neighbourhoods.toDF("node", "key"), "node"))
+
+        sets = _full_sets(texts.join(broadcast_if_small(members.select("first.row")), "row", "left_semi"), rule, rarity)
+        exactly = _Tiling(rule, block_sets, BLOCK_SHINGLES, lambda tiles: tiles.join(sets, "fingerprint"), store)
+        links = store(exactly.compare(members) if count_links else exactly.connect(members))
         return checkpointed(_label_rows(summaries, nodes, links, store))
 
 
@@ -151,50 +165,79 @@ def _distinct_sets(summaries: DataFrame) -> DataFrame:
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
-def _bounded_links(nodes: DataFrame, rule: Similarity, block_sets: int, store: Store) -> DataFrame:
-    """A forest over the pairs that share a rare shingle and that neither sizes nor bitmaps can rule out."""
+def _sharing_rare_shingles(nodes: DataFrame, store: Store) -> DataFrame:
+    """Each node under every shingle of its prefix that is also in another's, as `key`."""
     entries = nodes.select("node", "size", F.explode("prefix").alias("key"))
     shared = store(entries.groupBy("key").count().where("count > 1").select("key"))
-    tiles = _tiles(store(entries.join(shared, "key", "left_semi")), rule, block_sets, 64 * BLOCK_SHINGLES, store)
+    return store(entries.join(shared, "key", "left_semi"))
+
+
+def _with_bitmaps(bitmaps: DataFrame, tiles: DataFrame) -> DataFrame:
     # Near copies meet under many shingles. Tiles with the same sets are compared once.
     seats = tiles.groupBy("band", "tile").agg(F.sort_array(F.collect_list(F.struct("node", "side"))).alias("seats"))
     distinct = seats.drop("tile").distinct().select("band", F.xxhash64("seats").alias("tile"), "seats")
-    bitmaps = nodes.select("node", "size", "copies", F.inline("bands"))
-    return _compare(distinct.select("band", "tile", F.inline("seats")).join(bitmaps, ["node", "band"]), rule)
+    return distinct.select("band", "tile", F.inline("seats")).join(bitmaps, ["node", "band"])
 
 
-def _exact_links(
-    members: DataFrame, texts: DataFrame, rule: Similarity, rarity: np.ndarray, block_sets: int, store: Store
-) -> DataFrame:
-    """A forest over the links within each neighbourhood, with their counts."""
-
-    def full_sets(texts: pa.Array) -> Columns:
-        sets = shingles.shingle_sets(texts, rule.words, rarity)
+def _full_sets(texts: DataFrame, rule: Similarity, rarity: np.ndarray) -> DataFrame:
+    def describe(some: pa.Array) -> Columns:
+        sets = shingles.shingle_sets(some, rule.words, rarity)
         return {"fingerprint": sets.fingerprints(), "shingles": arrays.to_binary(*sets)}
 
-    wanted = texts.join(broadcast_if_small(members.select("first.row")), "row", "left_semi")
-    sets = annotate(wanted, F.col("text"), full_sets, "fingerprint binary, shingles binary")
-    tiles = _tiles(members.withColumnRenamed("component", "key"), rule, block_sets, BLOCK_SHINGLES, store)
-    seated = tiles.join(sets.select("fingerprint", "shingles").dropDuplicates(["fingerprint"]), "fingerprint")
-    return _compare(seated.select("band", "tile", "node", "side", "size", "copies", "shingles"), rule)
-
+    described = annotate(texts, F.col("text"), describe, "fingerprint binary, shingles binary")
+    return described.select("fingerprint", "shingles").dropDuplicates(["fingerprint"])
 
-def _tiles(members: DataFrame, rule: Similarity, block_sets: int, block_shingles: int, store: Store) -> DataFrame:
-    """Seat the members so that any two with one `key` and fitting sizes face each other in exactly one tile.
 
-    The members of a key and band are dealt into blocks, and a tile is one block (`side` 0) or two (sides -1 and 1).
-    """
-    bands = F.sequence(_band_column("size"), _band_column(f"size * 100L div {rule.percent}"))
-    banded = members.withColumn("band", F.explode(bands))
-    cells = banded.groupBy("key", "band").agg(F.count("*").alias("sets"), F.max("size").alias("largest"))
-    capacity = F.least(F.lit(block_sets), F.ceil(block_shingles / F.pow(2, "band")))
-    needed = cells.where((F.col("sets") > 1) & (_band_column("largest") == F.col("band")))
-    sized = store(needed.select("key", "band", F.ceil(F.col("sets") / capacity).alias("blocks")))
-
-    faced = banded.join(sized, ["key", "band"]).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
-    tile = F.xxhash64("key", F.least(own, other), F.greatest(own, other))
-    return faced.withColumns({"tile": tile, "side": F.signum(own - other).cast("int")})
+@dataclass(frozen=True)
+class _Tiling:
+    """Compares the nodes that have the same `key`, in tiles to which `fill` adds their bitmaps or their arrays."""
+
+    rule: Similarity
+    block_sets: int
+    block_shingles: int
+    fill: Callable[[DataFrame], DataFrame]
+    store: Store
+
+    def compare(self, members: DataFrame, passive: Column | None = None) -> DataFrame:
+        """Forests over all links, except those between two `passive` members."""
+        marked = members.withColumn("passive", F.lit(False) if passive is None else passive)
+        return _compare(self.fill(self._tiles(marked)), self.rule)
+
+    def connect(self, members: DataFrame) -> DataFrame:
+        """Forests with the same components as those of `compare`, but not with all of their links counted."""
+        crowds = self.store(members.groupBy("key").count().where(F.col("count") > _CROWD_BLOCKS * self.block_sets))
+        if crowds.isEmpty():
+            return self.compare(members)
+        crowded = self.store(members.join(crowds, "key"))
+        scouted = self.store(self.compare(crowded, F.pmod(F.xxhash64("key", "node"), "count") >= _SCOUTS))
+        labelled = self.store(crowded.select("key", "node").join(_components(scouted, self.store), "node"))
+        sizes = labelled.groupBy("key", "component").count()
+        largest = self.store(sizes.groupBy("key").agg(F.max_by("component", "count").alias("component")))
+        settled = self.store(members.join(labelled.join(largest, ["key", "component"]), ["key", "node"], "left"))
+        return scouted.union(self.compare(settled, F.col("component").isNotNull()))
+
+    def _tiles(self, members: DataFrame) -> DataFrame:
+        """Seat the members so that two with one key and fitting sizes, not both passive, face each other once.
+
+        The members of a key and band are dealt into blocks, the active ones into the first. A tile is one block
+        (`side` 0) or two (sides -1 and 1).
+        """
+        bands = F.sequence(_band_column("size"), _band_column(f"size * 100L div {self.rule.percent}"))
+        banded, passive = members.withColumn("band", F.explode(bands)), F.col("passive")
+        capacity = F.least(F.lit(self.block_sets), F.ceil(self.block_shingles / F.pow(2, "band")))
+        cells = banded.groupBy("key", "band").agg(
+            F.ceil(F.count_if(~passive) / capacity).alias("active_blocks"),
+            F.ceil(F.count_if(passive) / capacity).alias("passive_blocks"),
+            ((F.count("*") > 1) & F.bool_or(_band_column("size") == F.col("band"))).alias("has_pair"),
+        )
+        placed = banded.join(self.store(cells.where("has_pair AND active_blocks > 0")), ["key", "band"])
+
+        draw, active_blocks = F.xxhash64("node"), F.col("active_blocks")
+        own = F.when(passive, active_blocks + F.pmod(draw, "passive_blocks")).otherwise(F.pmod(draw, active_blocks))
+        faced = active_blocks + F.when(passive, 0).otherwise(F.col("passive_blocks"))
+        seated = placed.withColumn("other", F.explode(F.sequence(F.lit(0), faced - 1)))
+        tile = F.xxhash64("key", F.least(own, "other"), F.greatest(own, "other"))
+        return seated.withColumns({"tile": tile, "side": F.signum(own - F.col("other")).cast("int")})
 
 
 def _compare(seated: DataFrame, rule: Similarity) -> DataFrame:
@@ -211,7 +254,8 @@ def _compare(seated: DataFrame, rule: Similarity) -> DataFrame:
                     some = rows[bounds[tiles.start] : bounds[tiles.stop]]
                     yield _forest(some, _linked_pairs(some, band.as_py(), rule))
 
-    ordered = seated.repartition("band", "tile").sortWithinPartitions("band", "tile", "size")
+    needed = seated.select("band", "tile", "node", "side", "size", "copies", payload)
+    ordered = needed.repartition("band", "tile").sortWithinPartitions("band", "tile", "size")
     return map_batches(ordered, compare, "node long, root long, links long")
 
 
