@@ -32,6 +32,7 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset({"article"})
 _MAIN_WORDS = frozenset({"content", "entry", "main", "post", "story"})
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -72,8 +73,8 @@ class Block(NamedTuple):
 def parse_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, with character references decoded and white space collapsed."""
     parser = _BlockParser()
-    # Outside XML a marked section is a comment, whereas the standard parser rejects those that it does not know.
-    parser.feed(html.replace("<![", "<!-["))
+    # The standard parser raises on marked sections that it does not know, which are comments, and on endless numbers.
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!-[")))
     parser.close()
     parser.end_block()
     _settle_regions(parser.elements)

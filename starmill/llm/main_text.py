@@ -166,6 +166,7 @@ def _features(blocks: Sequence[Block]) -> Iterator[tuple[float, ...]]:
             if block.element.tag == "h1":
                 headlined.add(container)
     most = max([1, *prose.values()])
+    headlined = headlined or {container for container, chars in prose.items() if chars == most}
     for block, container in zip(blocks, containers, strict=True):
         length = min(math.log(len(block.text), 400), 1)
         ends_sentence = block.text[-1] in ".!?…。\"”»"

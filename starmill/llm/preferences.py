@@ -23,7 +23,6 @@ SEGMENT_TURNS = 1024
 
 _SIDES = ("chosen", "rejected")
 _PARTS = ("prompt", *_SIDES)
-_LAST_TURN = (1 << 63) - 1
 
 
 @dataclass(frozen=True)
@@ -60,7 +59,7 @@ def format_preferences(
     gathered in one task. Texts are never cut.
 
     Equal conversations are all prompt, and a missing side is empty; neither is usable. A null role or text is empty,
-    null ids are one conversation, and null turn numbers come last. A repeated row counts once, and different rows
+    null ids are one conversation, and a null turn number is -1. A repeated row counts once, and different rows
     with one number are ordered by role and text. Other columns are ignored, and no rows give no rows.
     """
     sides = zip(_SIDES, (chosen, rejected), strict=True)
@@ -86,7 +85,7 @@ def format_preferences(
 
 
 def _turns(rows: DataFrame, side: str, id_column: str, segment_turns: int) -> DataFrame:
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn")
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn")
     filled = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     turns = rows.select(F.col(id_column).alias("id"), F.lit(side).alias("side"), turn, *filled)
     return turns.withColumn("segment", F.expr(f"turn div {segment_turns}"))

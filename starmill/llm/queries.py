@@ -1,8 +1,10 @@
 """Each operator applied, with its production settings, to a whole table of a data folder.
 
-The folder holds `<name>.parquet` for each of the `TABLES`.
+The folder holds `<name>.parquet` for each of the `TABLES`. The `_SQL` constants state results in DuckDB SQL.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ PACKING_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SHARDS = 16
 
+_WORD_SQL = r"'[^\x20\x09-\x0D]+'"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the `TABLES`."""
@@ -61,6 +65,23 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_lines_dropped")
 
 
+DOCUMENTS_WITHOUT_BOILERPLATE_SQL = """
+    WITH lines AS (
+        SELECT doc_id, source, pages, unnest(parts) AS line, generate_subscripts(parts, 1) AS place,
+               trim(line, ' ' || chr(9) || chr(13)) AS bare
+        FROM (SELECT *, count(*) OVER (PARTITION BY source) AS pages, split(text, chr(10)) AS parts FROM documents)
+    ), judged AS (
+        SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, bare) AS holders,
+               bare <> '' AND holders >= 3 AND 100 * holders > pages AS dropped
+        FROM lines
+    )
+    SELECT doc_id, documents.source,
+           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (WHERE NOT dropped), any_value(text)[:0]) AS text,
+           count(line) AS n_lines, count(line) FILTER (WHERE dropped) AS n_lines_dropped
+    FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id, documents.source
+"""
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's main language and number of language spans, learned from those that are not held out."""
     documents = read_table(spark, data_dir, "documents")
@@ -88,12 +109,54 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_groups(read_table(spark, data_dir, "documents"), Similarity(words=3, percent=90))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+    WITH RECURSIVE worded AS (
+        SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), {_WORD_SQL}) AS w
+        FROM documents
+    ), shingles AS (
+        SELECT DISTINCT doc_id, unnest([array_to_string(w[i : i + 2], ' ') FOR i IN range(1, greatest(len(w) - 1, 2))])
+            AS shingle
+        FROM worded WHERE len(w) > 0
+    ), sized AS (
+        SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+    ), links AS (
+        SELECT a.doc_id, b.doc_id AS other FROM sized AS a JOIN sized AS b USING (shingle) WHERE a.doc_id <> b.doc_id
+        GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))
+    ), reached AS (
+        FROM links UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id
+    )
+    SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = d.doc_id) AS n_shingles,
+           least(doc_id, (SELECT min(other) FROM reached WHERE doc_id = d.doc_id)) AS component_id,
+           (SELECT count(*) FROM links WHERE doc_id = d.doc_id) AS n_links
+    FROM documents AS d
+"""
+
+
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's length and repetition, and whether it meets the quality rules."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return measure_repetition(documents).drop("text", "repeat_spans")
 
 
+BASE_REPETITION_MEASURES_SQL = f"""
+    WITH worded AS (
+        SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, {_WORD_SQL}) AS w,
+               [line FOR line IN split(whole, chr(10)) IF regexp_matches(line, {_WORD_SQL})] AS lines
+        FROM documents
+    ), repeated AS (
+        SELECT doc_id, unnest([place, place + 1, place + 2]) AS word
+        FROM (SELECT doc_id, unnest(range(1, len(w) - 1)) AS place,
+                     unnest([w[i : i + 2] FOR i IN range(1, len(w) - 1)]) AS three FROM worded)
+        QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1
+    )
+    SELECT doc_id, len(w) AS n_words, coalesce(list_sum([length(word) FOR word IN w]), 0)::BIGINT AS word_chars,
+           len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+           coalesce(covered, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+    FROM worded LEFT JOIN (SELECT doc_id, count(DISTINCT word) AS covered FROM repeated GROUP BY ALL) USING (doc_id)
+"""
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place (`slot`) in one of 16 shards of near equal bytes."""
     sized = read_table(spark, data_dir, "documents").select(

@@ -150,10 +150,11 @@ def _balance(weights: Mapping[int, int], earlier: Sequence[int], shards: int, to
 
     held = [sorted(slots) for slots in held]
     loads = [sum(weight for weight, _ in slots) for slots in held]
-    while (gap := max(loads) - min(loads)) > tolerance * sum(loads) / shards:
+    mean = sum(loads) / shards
+    while (gap := max(loads) - min(loads)) > tolerance * mean:
         fullest, emptiest = loads.index(max(loads)), loads.index(min(loads))
-        # The heaviest slot below half the gap, or else the lightest of all.
-        choice = max(bisect_left(held[fullest], (gap / 2, 0)) - 1, 0)
+        # The heaviest slot that takes neither shard past the mean, or else the lightest of all.
+        choice = max(bisect_left(held[fullest], (min(max(loads) - mean, mean - min(loads)), 0)) - 1, 0)
         if held[fullest][choice][0] >= gap:
             break
         insort(held[emptiest], moved := held[fullest].pop(choice))
