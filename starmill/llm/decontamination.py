@@ -36,15 +36,15 @@ class LeakRules:
 
     A document leaks an item if it has `min_lcs` of the words of one of its passages in order, or
     `min_lcs_with_answer` of them and the answer. An item without an answer has its last `closing_words` as one. An
-    item of fewer than `min_item_words` is no evidence of anything, and is ignored. `min_cosine` and the `rank` of the
-    latent space decide which pairs of passages are checked.
+    item of fewer than `min_item_words` is no evidence of anything, and is ignored. Two passages are checked if their
+    cosine in a space of `rank` dimensions reaches `min_cosine` times the lowest that a verbatim copy could have.
     """
 
     min_lcs: float = 0.75
     min_lcs_with_answer: float = 0.5
     closing_words: int = 5
     min_item_words: int = 6
-    min_cosine: float = 0.3
+    min_cosine: float = 1 / 3
     rank: int = 128
 
 
@@ -130,8 +130,10 @@ class _ItemIndex:
         latent = rows.times(self._basis)
         # Scaled so that a passage has a cosine of 1 with itself, whatever share of it the truncated space has lost.
         self._queries = np.ascontiguousarray(latent.T / np.maximum((latent * latent).sum(axis=1), 1e-12))
-        # An item shorter than a passage can fill only part of one.
-        self._min_cosines = self._rules.min_cosine * np.sqrt(items.length / PASSAGE_WORDS, dtype=np.float32)
+        # The lowest cosine of a verbatim copy, whose passage may be filled up with the rarest of other words.
+        norms, others = self._tf_idf.weigh(items)[1], np.maximum(PASSAGE_WORDS - items.length, _STRIDE // 2)
+        verbatim = norms / np.sqrt(norms**2 + others * self._tf_idf.idf.max() ** 2)
+        self._min_cosines = (self._rules.min_cosine * verbatim).astype(np.float32)
 
     def search(self, texts: pa.Array) -> Columns:
         """The leaks of each text."""

@@ -101,11 +101,16 @@ class TfIdf:
         column_of[terms] = np.arange(len(terms))
         return cls(idf, column_of, len(terms))
 
-    def matrix(self, passages: Passages) -> Sparse:
-        """A row per passage, scaled so that its length would be 1 if no term were left out."""
+    def weigh(self, passages: Passages) -> tuple[Sparse, np.ndarray]:
+        """The weights of all terms of each passage, and the length of that vector."""
         bounds, terms, counts = passages.term_counts()
         weights = (1 + np.log(counts.astype(np.float32))) * self.idf.take(terms)
-        weights /= np.repeat(np.sqrt(arrays.reduce_lists(weights * weights, bounds)), np.diff(bounds))
+        return Sparse(bounds, terms, weights), np.sqrt(arrays.reduce_lists(weights * weights, bounds))
+
+    def matrix(self, passages: Passages) -> Sparse:
+        """A row per passage, scaled so that its length would be 1 if no term were left out."""
+        (bounds, terms, weights), norms = self.weigh(passages)
+        weights /= np.repeat(norms, np.diff(bounds))
         columns = self.column_of.take(terms)
         kept = np.flatnonzero(columns >= 0)
         return Sparse(np.searchsorted(kept, bounds), columns[kept], weights[kept])

@@ -64,7 +64,9 @@ def test_verbatim_and_reworded_items_are_found_and_clean_texts_are_left(spark):
 def test_the_cosine_search_loses_nothing_against_checking_every_pair(spark):
     prose = Prose(4)
     items = [prose.text(prose.random.randrange(10, 50)) for _ in range(40)]
-    texts = [f"{prose.text(70)} {prose.edited(item, len(item.split()) // 4)} {prose.text(30)}" for item in items]
+    # With every fourth word replaced, each passage is right at the limit.
+    reworded = (" ".join(prose.text(1) if n % 4 == 3 else w for n, w in enumerate(item.split())) for item in items)
+    texts = [f"{prose.text(70)} {item} {prose.text(30)}" for item in reworded]
     searched, every_pair = (
         leaked_items(find_leaks(documents(spark, texts), benchmark(spark, items), LeakRules(min_cosine=cosine)))
         for cosine in (LeakRules.min_cosine, -100)
