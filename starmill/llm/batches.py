@@ -21,6 +21,8 @@ Columns = Mapping[str, Any]
 # The arrays made from this much text still fit in a processor's cache.
 CHUNK_BYTES = 1 << 18
 _SUM_PIECES = 1024
+# Spark's own limit of 64 MB costs each task several times that outside the heap, and gains nothing over chunks.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 
 def chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
@@ -110,6 +112,9 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
+    """Make the session ready for these functions, unless it has settings of its own, and parse the schema."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     if context.master.startswith("local"):
         # Workers on this machine can then import the library from a checkout that is not installed.

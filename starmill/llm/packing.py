@@ -117,8 +117,8 @@ def pack_mixture(
     tokenized = checkpointed(annotate(own, F.col("text"), encode, "doc_tokens long, ids binary").drop("text"))
 
     queue, sizes, shares = _queues(tokenized, proportions or {}, max_queues)
-    queued = _with_positions(tokenized.withColumn("queue", queue), sizes)
-    cut = functools.partial(_cut, Schedule(sizes, shares * window, window, packet), stored_type)
+    queued, stretch_starts = _in_stretches(tokenized.withColumn("queue", queue), sizes)
+    cut = functools.partial(_cut, Schedule(sizes, shares * window, window, packet), stretch_starts, stored_type)
     pieces = "source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
     return map_batches(queued, cut, f"doc_id {own.dtypes[0][1]}, {pieces}")
 
@@ -174,33 +174,41 @@ def _queues(
     return number_among(list(sizes)), np.array([size for size, _ in queues], np.int64), shares / shares.sum()
 
 
-def _with_positions(tokenized: DataFrame, sizes: np.ndarray) -> DataFrame:
-    """Add `position`, the tokens before a document in its queue. A large queue is summed in many short stretches."""
-    stretches = _STRETCHES_PER_PARTITION * int(tokenized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_queue = F.lit(np.ceil(stretches * (sizes / sizes.sum())).tolist()).cast("array<double>")
-    split = tokenized.withColumn("stretch", F.floor((F.col("draw") / 2.0**64 + 0.5) * F.get(per_queue, "queue")))
+def _in_stretches(tokenized: DataFrame, sizes: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Each document's `stretch` of its queue and the tokens `before` it there; and where each stretch starts.
 
-    def before(tokens: str, window: Window) -> Column:
-        return F.sum(tokens).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(tokens)
-
-    sums = split.groupBy("queue", "stretch").agg(F.sum("doc_tokens").alias("tokens"))
-    starts = sums.withColumn("first", before("tokens", Window.partitionBy("queue").orderBy("stretch")))
-    within = before("doc_tokens", Window.partitionBy("queue", "stretch").orderBy("draw", "doc_id"))
-    placed = split.join(F.broadcast(starts), ["queue", "stretch"])
-    return placed.select("doc_id", "source", "queue", (F.col("first") + within).alias("position"), "ids")
-
-
-def _cut(schedule: Schedule, stored_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    The stretches are ranges of the random order, a few for each shuffle partition, so a large queue has many.
+    """
+    wanted = _STRETCHES_PER_PARTITION * int(tokenized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = np.ceil(wanted * (sizes / sizes.sum())).astype(np.int64)
+    first, count = (F.get(F.lit([*values.tolist(), 0]), "queue") for values in (arrays.bounds_of(counts), counts))
+    split = tokenized.withColumn("stretch", first + F.floor(F.shiftrightunsigned("draw", 24) / 2.0**40 * count))
+
+    sums, tokens = split.groupBy("stretch").sum("doc_tokens").toArrow(), np.zeros(counts.sum(), np.int64)
+    tokens[sums[0].to_numpy()] = sums[1].to_numpy()
+    starts = np.cumsum(tokens) - tokens - np.repeat(np.cumsum(sizes) - sizes, counts)
+    so_far = Window.partitionBy("stretch").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    before = (F.sum("doc_tokens").over(so_far) - F.col("doc_tokens")).alias("before")
+    return split.select("doc_id", "source", "queue", "stretch", before, "ids"), starts
+
+
+def _cut(
+    schedule: Schedule, stretch_starts: np.ndarray, stored_type: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     for batch in batches:
         for chunk in chunks(batch["ids"], _CUT_BYTES):
             queues = batch["queue"][chunk].to_numpy()
             for queue in np.unique(queues):
-                yield _pieces(schedule, queue, batch[chunk].filter(queues == queue), stored_type)
+                documents = batch[chunk].filter(queues == queue)
+                positions = stretch_starts[documents["stretch"].to_numpy()] + documents["before"].to_numpy()
+                yield _pieces(schedule, queue, documents, positions, stored_type)
 
 
-def _pieces(schedule: Schedule, queue: int, documents: pa.RecordBatch, stored_type: np.dtype) -> Columns:
+def _pieces(
+    schedule: Schedule, queue: int, documents: pa.RecordBatch, positions: np.ndarray, stored_type: np.dtype
+) -> Columns:
     ids, bounds = arrays.from_binary(documents["ids"], stored_type)
-    positions, lengths = documents["position"].to_numpy(), np.diff(bounds)
+    lengths = np.diff(bounds)
     windows, run_positions, run_offsets = schedule.runs(queue, positions, lengths)
 
     first_runs = np.searchsorted(run_positions, positions, "right") - 1

@@ -80,7 +80,7 @@ class Characters:
 
     def lowered(self) -> np.ndarray:
         """The code points in lower case."""
-        return _lower_case().take(self.codes)
+        return self.codes + _steps_to_lower_case().take(self.codes, mode="clip")
 
     def count(self, chosen: np.ndarray) -> np.ndarray:
         """Per text, how many of its characters are chosen."""
@@ -148,8 +148,8 @@ def _kinds() -> np.ndarray:
 
 
 @functools.cache
-def _lower_case() -> np.ndarray:
-    lower = np.arange(sys.maxunicode + 1)
+def _steps_to_lower_case() -> np.ndarray:
     upper = np.flatnonzero(_kinds() & UPPER)
-    lower[upper] = [ord(chr(code).lower()[0]) for code in upper]
-    return lower
+    steps = np.zeros(upper[-1] + 2, np.int32)
+    steps[upper] = [ord(chr(code).lower()[0]) - code for code in upper]
+    return steps

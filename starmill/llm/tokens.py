@@ -14,7 +14,7 @@ from starmill.llm import arrays
 from starmill.llm.text import LETTER, MARK, SPACE, Characters, Hasher, Spans
 
 _MEMORY_BITS = 21
-_MEMORY_IDS = 1 << 23
+_MEMORY_IDS = 1 << 22
 # New words are tokenized many at a time, with this between them, as one call costs more than a word.
 _SEPARATOR = " ~"
 _WORDS_PER_CALL = 256
