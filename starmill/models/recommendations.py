@@ -31,7 +31,7 @@ def recommend(reviews: DataFrame, k: int = 10) -> DataFrame:
     audiences = history.groupBy("product_id").agg(F.count("*").alias("users"))
     pairs, ranked, size = concurrently(
         history.sparkSession,
-        lambda: checkpointed(_frequent_pairs(history, users)),
+        lambda: checkpointed(neighbour_pairs(history).where(F.col("support") >= MIN_SUPPORT)),
         lambda: with_position(audiences, [F.desc("users"), "product_id"]),
         history.count,
     )
@@ -47,16 +47,21 @@ def recommend(reviews: DataFrame, k: int = 10) -> DataFrame:
     return best.select("user_id", "rank", "product_id", "score")
 
 
-def _frequent_pairs(history: DataFrame, users: DataFrame) -> DataFrame:
-    """The pairs of products `low` and `high` that have enough `support`."""
-    sized = lookup_skewed(history, users, ["user_id"], weight=F.col("products"), spread_by=["product_id"])
-    strands = sized.withColumn("strand", F.pmod(F.xxhash64("product_id"), _strand_count()))
-    in_order = Window.partitionBy("user_id", "strand").orderBy("timestamp", "product_id")
-    following = F.array(*(F.lead("product_id", step).over(in_order) for step in range(1, RULE_STEPS + 1)))
-    steps = strands.select("product_id", following.alias("following"))
-    steps = steps.select("product_id", F.explode("following").alias("next_id")).where("next_id IS NOT NULL")
-    pairs = steps.selectExpr("least(product_id, next_id) AS low", "greatest(product_id, next_id) AS high")
-    return pairs.groupBy("low", "high").agg(F.count("*").alias("support")).where(F.col("support") >= MIN_SUPPORT)
+def neighbour_pairs(history: DataFrame, block_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The products `low` and `high` that `support` users reviewed at most `RULE_STEPS` apart.
+
+    All histories are laid end to end in time order and cut into blocks, each of which also sees the first rows after
+    it. A long history therefore spans many tasks, and the pairs are the same for any `block_rows`.
+    """
+    placed = with_position(history, ["user_id", "timestamp", "product_id"])
+    own_block, first_block = (F.expr(f"greatest(position - {lead}, 0) div {block_rows}") for lead in (0, RULE_STEPS))
+    blocks = placed.withColumn("block", F.explode(F.sequence(first_block, own_block)))
+    in_order = Window.partitionBy("block").orderBy("position")
+    following = (F.lead(F.struct("user_id", "product_id"), step).over(in_order) for step in range(1, RULE_STEPS + 1))
+    steps = blocks.withColumn("following", F.array(*following)).where(F.col("block") == own_block)
+    steps = steps.withColumn("next", F.explode("following")).where("next.user_id = user_id")
+    low, high = (end("product_id", "next.product_id") for end in (F.least, F.greatest))
+    return steps.groupBy(low.alias("low"), high.alias("high")).agg(F.count("*").alias("support"))
 
 
 def _by_rules(history: DataFrame, pairs: DataFrame, audiences: DataFrame) -> DataFrame:
@@ -87,5 +92,5 @@ def _best_sellers(users: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
 
 
 def _strand_count() -> Column:
-    """A very long history is dealt into this many strands, so that no task has to take all of it."""
+    """The pages of a very long history are dealt into this many strands, so that no task has to take them all."""
     return F.ceil(F.col("products") / HOT_KEY_ROWS)

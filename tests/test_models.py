@@ -88,6 +88,20 @@ def test_recommendations_beat_the_best_sellers(spark, data_dirs, data):
         assert hits > 1.1 * baseline_hits
 
 
+@pytest.mark.parametrize("block_rows", [3, 50, 10_000])
+def test_neighbouring_products_do_not_depend_on_the_block_size(spark, block_rows):
+    histories = {user: [f"p{(n * 37) % 101}" for n in range(size)] for user, size in dict(a=2, b=101, c=1, d=9).items()}
+    expected = Counter(
+        tuple(sorted((product, other)))
+        for products in histories.values()
+        for at, product in enumerate(products)
+        for other in products[at + 1 :][: recommendations.RULE_STEPS]
+    )
+    timed = [(user, product, at) for user, products in histories.items() for at, product in enumerate(products)]
+    history = spark.createDataFrame(timed, ["user_id", "product_id", "timestamp"])
+    assert {row[:2]: row.support for row in recommendations.neighbour_pairs(history, block_rows).collect()} == expected
+
+
 def test_a_user_who_reviewed_nearly_everything_gets_the_rest(spark, monkeypatch):
     monkeypatch.setattr(recommendations, "HOT_KEY_ROWS", 25)
     reviewed = {"hot": {f"p{n:03}" for n in range(100)}, "other": {"x", "y", "z"}}
