@@ -11,15 +11,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starmill.sources.inputs import INPUTS
-
 
 def duckdb_table(query: str, data_dir: str) -> pa.Table:
-    """Run SQL over the inputs of a data folder."""
+    """Run SQL over the tables of a data folder."""
     connection = duckdb.connect()
-    for name in INPUTS:
-        path = Path(data_dir, f"{name}.parquet")
-        connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return pa.table(connection.sql(query))
 
 
@@ -50,6 +47,13 @@ def plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a plan without shuffles, and return how many rows its scans read."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))
+
+
 def components(edges: Iterable[tuple]) -> set[frozenset]:
     """The connected components of a small graph, by merging sets."""
     found: set[frozenset] = set()

@@ -11,6 +11,15 @@ from starmill.warehouse import Warehouse
 from tests import samples
 
 
+class DataFolders(dict):
+    """Finds the given tables under `TEST_DATA_DIR`, and skips only the tests that ask for them if it is not set."""
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR is not set")
+        return os.path.join(os.environ["TEST_DATA_DIR"], {"given": "sf0.01", "large": "sf0.1"}[name])
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
@@ -35,12 +44,10 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Data folders by name: the given tables in two sizes, odd rows that collide often, and no rows at all."""
-    return {
-        "given": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "large": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"),
-        "odd": samples.write_inputs(tmp_path_factory.mktemp("odd"), **samples.odd_inputs()),
-        "empty": samples.write_inputs(tmp_path_factory.mktemp("empty")),
-    }
+    return DataFolders(
+        odd=samples.write_inputs(tmp_path_factory.mktemp("odd"), **samples.odd_inputs()),
+        empty=samples.write_inputs(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture

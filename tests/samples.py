@@ -128,7 +128,7 @@ _ODD_VALUES = {
     "user_id": [*_IDS, *(f"u{n}" for n in range(8))],
     "product_id": [*_IDS, None, None, *["hot"] * 8, *(f"p{n}" for n in range(6))],
     "asin": [None, None, "p1", "only-asin"],
-    "parent_asin": [None, "family"],
+    "parent_asin": [None, "", "family", "Family", "p2"],
     "event_type": [None, "review", "review", "view", "Review", ""],
     "rating": [None, -1.0, 0.0, 0.5, 1.0, 1.5, 2.0, 3.0, 3.0, 3.5, 4.0, 4.0, 4.25, 5.0, 5.0, 5.0, 5.0, 5.5],
     "category": [None, None, None, "", "  ", E, E, E, H, H, f" {E} ", "electronics", "Electrónica", "a/b=c%20", "007"],
