@@ -16,6 +16,7 @@ _SPACING = " \t\r\n"
 
 _IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
 _NAME_OR_STRING = rf'("{_IN_QUOTES}"\s*+:)|("){_IN_QUOTES}(")'
+_TOKEN = rf'"{_IN_QUOTES}"|[^"\[\]{{}},]++|[\[\]{{}},]'
 # The type of a value by its first character, once strings have been emptied. All others are numbers.
 _TYPE_BY_START = {"": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
@@ -64,13 +65,13 @@ def member_types(text: Column) -> Column:
 def with_members(text: Column, added: Mapping[str, Column]) -> Column:
     """A JSON object on one line, with `added` appended in place of any members of the same names.
 
-    The text must be a valid object. Unless it mentions one of the names, its members are kept byte for byte.
+    The text must be a valid object. Its other members are kept byte for byte.
     """
     # In valid JSON a line break can only be spacing between tokens.
     one_line = F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     verbatim = F.regexp_extract(one_line, r"(?s)\{\s*+(.*)\}", 1)
     mentions_added = reduce(operator.or_, (text.contains(name) for name in added))
-    kept = F.when(mentions_added, _members_except(text, list(added))).otherwise(verbatim)
+    kept = F.when(mentions_added, _members_except(verbatim, list(added))).otherwise(verbatim)
     appended = F.substr(F.to_json(F.struct(*(value.alias(name) for name, value in added.items()))), F.lit(2))
     return F.concat(F.lit("{"), F.concat_ws(",", F.array_remove(F.array(kept, appended), "")))
 
@@ -80,16 +81,17 @@ def _members(text: Column) -> Column:
     return F.from_json(text, "map<string, string>", STRICT)
 
 
-def _members_except(text: Column, names: list[str]) -> Column:
-    """The members of an object other than `names`, as comma-separated JSON text."""
+def _members_except(members: Column, names: list[str]) -> Column:
+    """Comma-separated members on one line, without those that have one of the `names`."""
 
-    def member_text(member: Column, typed: Column) -> Column:
-        value = F.when(typed.value == "string", _quoted(member.value)).otherwise(member.value)
-        pair = F.concat(_quoted(member.key), F.lit(":"), F.coalesce(value, F.lit("null")))
-        return F.when(~member.key.isin(names), pair)
+    def onto_lines(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        text = F.concat(state["text"], F.when((token == ",") & (depth == 0), "\n").otherwise(token))
+        return F.struct(depth.alias("depth"), text.alias("text"))
 
-    return F.array_join(F.zip_with(F.map_entries(_members(text)), member_types(text), member_text), ",")
+    def is_kept(member: Column) -> Column:
+        return ~F.get(F.json_object_keys(F.concat(F.lit("{"), member, F.lit("}"))), 0).isin(names)
 
-
-def _quoted(text: Column) -> Column:
-    return F.to_json(text.cast("variant"))
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    lines = F.aggregate(F.regexp_extract_all(members, F.lit(_TOKEN), 0), start, onto_lines)["text"]
+    return F.array_join(F.filter(F.split(lines, "\n"), is_kept), ",")

@@ -3,8 +3,17 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class Summary(NamedTuple):
+    """How much a folder holds."""
+
+    size_bytes: int
+    files: int
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -19,10 +28,25 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def size_bytes(spark: SparkSession, folder: str) -> int:
-    """The total size of the files under a folder."""
+def summary(spark: SparkSession, folder: str) -> Summary:
+    """The total size and number of the files under a folder, without fetching their names."""
     file_system, path = _resolve(spark, folder)
-    return file_system.getContentSummary(path).getLength()
+    content = file_system.getContentSummary(path)
+    return Summary(content.getLength(), content.getFileCount())
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The `path` of each file that Spark has listed for a scan. Unlike the scan itself, this includes empty files."""
+    # The list goes back to Spark as it is, without passing through Python.
+    paths = F.lit(scan._jdf.inputFiles())
+    return scan.sparkSession.range(1, numPartitions=1).select(F.explode(paths).alias("path"))
+
+
+def hand_over(spark: SparkSession, file: str, folder: str) -> None:
+    """Move a finished file into a folder, where it appears whole or not at all."""
+    file_system, path = _resolve(spark, file)
+    if not file_system.rename(path, _resolve(spark, f"{folder}/{path.getName()}")[1]):
+        raise OSError(f"Could not move {file} to {folder}.")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -9,8 +9,11 @@ Spark skips a file as an unfinished upload while its name starts with `_` or `.`
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmill.functions.measures import total
 from starmill.operators.cleaning import parse_objects
+from starmill.operators.frames import union_all
 from starmill.schemas import Schema
+from starmill.sources import files
 from starmill.sources.inputs import FILES_PER_BATCH, file_stream_options
 from starmill.sources.scratch import checkpointed
 
@@ -60,15 +63,18 @@ def restore_files(lines: DataFrame, folder: str) -> None:
 
     A large file is written by several tasks, as consecutive parts.
     """
-    in_order = lines.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
-    in_order.select("file_name", "line").write.mode("append").partitionBy("file_name").text(folder)
+    # No name can contain a slash. Ending in one, none is empty or looks like an unfinished upload.
+    named = lines.select(F.concat("file_name", F.lit("/")).alias("file_name"), "line_no", "line")
+    in_order = named.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+    in_order.drop("line_no").write.mode("append").partitionBy("file_name").text(folder)
 
 
 def inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name` and `size_bytes` of each landed file that is not empty, from the listing alone."""
+    """`file_name` and `size_bytes` of each landed file, from the listing alone."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    parts = listing.select(_file_name().alias("file_name"), "length")
-    return parts.groupBy("file_name").agg(F.sum("length").alias("size_bytes"))
+    # The scan passes over empty files.
+    parts = union_all([listing.selectExpr("_metadata.file_path AS path", "length"), files.listed_paths(listing)])
+    return parts.groupBy(_file_name("path").alias("file_name")).agg(total("length").alias("size_bytes"))
 
 
 def _records(lines: DataFrame, fields: Schema) -> DataFrame:
@@ -78,13 +84,12 @@ def _records(lines: DataFrame, fields: Schema) -> DataFrame:
     return parsed.selectExpr(*(f"record.`{field}`" for field in fields), "file_name")
 
 
-def _file_name() -> Column:
-    path = F.col("_metadata.file_path")
+def _file_name(path: str = "_metadata.file_path") -> Column:
     folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     # A path is URL-encoded, and the name in a folder of parts was escaped once before that.
     name_of_folder = _unescaped(F.substring_index(folder, "=", -1))
     name = F.when(folder.startswith("file_name="), name_of_folder).otherwise(F.substring_index(path, "/", -1))
-    return _unescaped(name)
+    return F.rtrim(_unescaped(name), F.lit("/"))
 
 
 def _unescaped(text: Column) -> Column:
