@@ -10,14 +10,13 @@ from starmill.concurrency import concurrently
 from starmill.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-# To keep every core busy, a small table gets files down to this share of the target.
-MIN_FILE_SHARE = 1 / 8
 
 
 def compact(table: Table, cluster_by: Sequence[str], target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite a table in files near the target size, sorted by `cluster_by` within each partition; return it.
 
-    Readers keep seeing the old files until the new ones are complete and proven to hold the same rows.
+    This also folds in all upserts and replaced slices, which nothing else does. Readers keep seeing the old files
+    until the new ones are complete and proven to hold the same rows.
     """
     if not table.exists():
         raise LookupError(f"There is no table to compact in {table.folder}.")
@@ -33,17 +32,15 @@ def compact(table: Table, cluster_by: Sequence[str], target_file_bytes: int = TA
         if found != expected:
             raise RuntimeError(f"Compacting {table.spec.name} changed its rows: expected {expected}, found {found}.")
 
-    return table.replace(ranges.sortWithinPartitions(*order).drop("_place"), verify)
+    return table.rewrite(ranges.sortWithinPartitions(*order).drop("_place"), verify)
 
 
 def _range_count(table: Table, rows: DataFrame, target_file_bytes: int) -> int:
     """Enough ranges for the target size, but never so many that there would be more files than before."""
-    old_files = rows.inputFiles()
-    partitions = len({tuple(path.split("/")[-1 - len(table.spec.partition_by) : -1]) for path in old_files})
-    full_files = table.size_bytes() / target_file_bytes
-    wanted = max(full_files, min(full_files / MIN_FILE_SHARE, table.spark.sparkContext.defaultParallelism))
+    stored, partition_by = table.summary(), table.spec.partition_by
+    partitions = rows.select(*partition_by).distinct().count() if partition_by else 1
     # Each partition after the first can split one range in two files.
-    return max(1, min(math.ceil(wanted), len(old_files) - partitions + 1))
+    return max(1, min(math.ceil(stored.size_bytes / target_file_bytes), stored.files - partitions + 1))
 
 
 def _fingerprint(rows: DataFrame) -> Row:

@@ -2,7 +2,8 @@
 
 Each job leaves the table that a full rebuild would, writes only what differs, and does so in a single commit. The
 Gold jobs run after `merge_clean`. They recompute what the batch touches from Silver rather than adding to stored
-means, so nothing drifts, and a batch that is repeated or resumed after a stop does no harm.
+means, so nothing drifts, and a batch that is repeated or resumed after a stop does no harm. No job here rewrites
+a table: folding the changes back into one set of files is left to compaction.
 """
 
 from datetime import datetime
@@ -15,7 +16,7 @@ from starmill.concurrency import concurrently
 from starmill.functions.measures import total
 from starmill.operators.changes import diff_as_multisets, diff_by_key, winning_rows
 from starmill.operators.frames import union_all
-from starmill.operators.joins import broadcast_if_small, join_null_safe, narrow_to
+from starmill.operators.joins import narrow_to
 from starmill.plans import gold, silver
 from starmill.quality.profiles import count_by
 from starmill.sources.scratch import checkpointed
@@ -25,30 +26,29 @@ from starmill.tables import (
     DIM_DATE,
     DIM_PRODUCT,
     DIM_USER,
+    ENRICHED_EVENTS,
     FACT_REVIEWS,
+    PRODUCT_STATS,
     REFRESH_PROGRESS,
     REVIEWS_CLEAN,
-    REVIEWS_ENRICHED,
     REVIEWS_RAW,
-    STAR,
 )
 from starmill.warehouse import Warehouse
 
 
 def refresh(warehouse: Warehouse, now: datetime | None = None) -> None:
-    """Apply the rows that Bronze has loaded since the last refresh or full rebuild."""
-    applied = warehouse.table(REFRESH_PROGRESS).read().agg(F.unix_micros(F.max("loaded_until"))).first()[0]
-    batch = warehouse.read(REVIEWS_RAW)
-    if applied is not None:
-        batch = batch.where(F.col("_bronze_load_ts") > F.timestamp_micros(F.lit(applied)))
-    if applied is None or not batch.isEmpty():
+    """Apply the writes to Bronze since the last refresh or full rebuild. They are told by number, not by any clock."""
+    bronze = warehouse.table(REVIEWS_RAW)
+    progress, version = warehouse.table(REFRESH_PROGRESS).read().first(), bronze.version()
+    batch = bronze.appended_since(progress.bronze_version) if progress else warehouse.read(REVIEWS_RAW)
+    if batch is not None:
         apply_batch(warehouse, batch, now)
-        record_applied(warehouse, batch)
+        record_applied(warehouse, version)
 
 
-def record_applied(warehouse: Warehouse, bronze: DataFrame) -> None:
-    """Note that Silver and Gold now cover these Bronze rows, and all that were loaded before them."""
-    warehouse.table(REFRESH_PROGRESS).replace(bronze.agg(F.max("_bronze_load_ts").alias("loaded_until")))
+def record_applied(warehouse: Warehouse, bronze_version: int) -> None:
+    """Note that Silver and Gold now cover Bronze up to this version."""
+    warehouse.table(REFRESH_PROGRESS).replace(warehouse.spark.sql(f"SELECT {bronze_version:d} AS bronze_version"))
 
 
 def apply_batch(warehouse: Warehouse, batch: DataFrame, now: datetime | None = None) -> None:
@@ -56,14 +56,12 @@ def apply_batch(warehouse: Warehouse, batch: DataFrame, now: datetime | None = N
 
     def clean_branch() -> None:
         merge_clean(warehouse, batch)
-        warehouse.table(REVIEWS_CLEAN).settle()
         by_batch = (backfill_facts, extend_dim_date, refresh_dim_product, refresh_dim_user)
         # Any batch touches nearly every category, and distinct counts do not add up, so that dimension is rebuilt.
         categories = partial(warehouse.table(DIM_CATEGORY).replace, gold.dim_category(warehouse.read(REVIEWS_CLEAN)))
         concurrently(warehouse.spark, categories, *(partial(job, warehouse, batch) for job in by_batch))
 
     concurrently(warehouse.spark, clean_branch, partial(upsert_enriched, warehouse, batch, now))
-    concurrently(warehouse.spark, *(warehouse.table(spec).settle for spec in (REVIEWS_ENRICHED, *STAR)))
 
 
 def merge_clean(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
@@ -74,25 +72,31 @@ def merge_clean(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 
 
 def upsert_enriched(warehouse: Warehouse, batch: DataFrame, now: datetime | None = None) -> DataFrame:
-    """Upsert the batch's events into `reviews_enriched`, and restate the statistics of the products concerned.
+    """Upsert the batch's events into `reviews_enriched`, and one row of statistics for each product concerned.
 
-    Returns the rows written, with `change`: inserted, updated, or restated if only the statistics differ.
+    Returns the events written, with `change`: inserted or updated.
     """
-    table = warehouse.table(REVIEWS_ENRICHED)
-    stored = table.read()
+    events, stats = warehouse.table(ENRICHED_EVENTS), warehouse.table(PRODUCT_STATS)
+    stored = events.read()
     winners = winning_rows(stored, silver.event_versions(batch, now), ["event_id"], silver.EVENT_ORDER)
     # An edit can move an event to another product, which changes the statistics of the one that it left.
     winners = checkpointed(winners.withColumn("left_product", F.col("displaced.product_id")).drop("displaced"))
     touched = winners.select(F.explode(F.array("product_id", "left_product")).alias("product_id"))
 
     edited = checkpointed(winners.where("change = 'updated'").select("event_id"))
-    kept = narrow_to(stored, touched, ["product_id"]).join(edited, "event_id", "left_anti")
-    kept = kept.withColumn("old_stats", F.struct(*silver.PRODUCT_STATS)).drop(*silver.PRODUCT_STATS)
-    events = union_all([kept, silver.derive_event_columns(winners)])
+    kept, old_stats = (narrow_to(rows, touched, ["product_id"]) for rows in (stored, stats.read()))
+    new_stats = silver.product_stats(union_all([kept.join(edited, "event_id", "left_anti"), winners]))
+    # The events come last: until they are stored, a repeated batch finds the same winners and mends the statistics.
+    stats.upsert(diff_by_key(old_stats, new_stats, PRODUCT_STATS.key))
+    return events.upsert(silver.derive_event_columns(winners))
 
-    current = silver.attach_product_stats(events, checkpointed(silver.product_stats(events)))
-    changed = current.where(F.col("change").isNotNull() | (F.struct(*silver.PRODUCT_STATS) != F.col("old_stats")))
-    return table.upsert(changed.fillna({"change": "restated"}))
+
+def enriched_with_change(warehouse: Warehouse) -> DataFrame:
+    """`reviews_enriched` with the last upsert's `change`, which is restated where only the statistics differ."""
+    events, stats = (warehouse.table(spec).read(with_change=True) for spec in (ENRICHED_EVENTS, PRODUCT_STATS))
+    both = silver.attach_product_stats(events.withColumnRenamed("change", "own_change"), stats)
+    restated = (F.col("own_change") == "unchanged") & (F.col("change") != "unchanged")
+    return both.withColumn("change", F.when(restated, "restated").otherwise(F.col("own_change"))).drop("own_change")
 
 
 def refresh_dim_product(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
@@ -117,12 +121,14 @@ def backfill_facts(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 
     Returns, per slice, its rows before and after, the rows added and removed, and whether it was restated.
     """
-    table, slice_key = warehouse.table(FACT_REVIEWS), FACT_REVIEWS.key
+    table, slice_key = warehouse.table(FACT_REVIEWS), FACT_REVIEWS.partition_by
     before, wanted = table.read(), gold.fact_reviews(warehouse.read(REVIEWS_CLEAN))
 
     review, touched = ["user_id", "product_id", "event_datetime"], silver.valid_reviews(batch)
+    # The calendar bounds the years. No review ever changes its time, so the stored slices of others are not read.
+    in_years = F.col("year").isin([year for (year,) in gold.fact_reviews(touched).select("year").distinct().collect()])
     # The review key follows from the other columns, so the comparison need not compute or move it.
-    old, new = (narrow_to(facts.drop("review_key"), touched, review) for facts in (before, wanted))
+    old, new = (narrow_to(facts.where(in_years).drop("review_key"), touched, review) for facts in (before, wanted))
     surplus = F.col("surplus")
     restated = checkpointed(
         diff_as_multisets(old, new)
@@ -132,7 +138,7 @@ def backfill_facts(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
             total(F.when(surplus < 0, -surplus)).alias("rows_removed"),
         )
     )
-    table.upsert(join_null_safe(wanted, broadcast_if_small(restated), slice_key, "left_semi"), replaced=restated)
+    table.replace_slices(wanted, restated)
 
     sizes = [count_by(before, *slice_key, name="rows_before"), count_by(table.read(), *slice_key, name="rows_after")]
     measures = (total(name).alias(name) for name in ("rows_before", "rows_after", "rows_added", "rows_removed"))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from starmill.concurrency import concurrently
 from starmill.plans import gold, silver
 from starmill.quality.profiles import count_by, retention
-from starmill.sources.table import TableSpec
-from starmill.tables import REVIEWS_CLEAN, REVIEWS_ENRICHED, SENTIMENT_COUNTS, STAR
+from starmill.sources.table import Release, TableSpec
+from starmill.tables import ENRICHED_EVENTS, PRODUCT_STATS, REVIEWS_CLEAN, REVIEWS_ENRICHED, SENTIMENT_COUNTS, STAR
 from starmill.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,23 +23,36 @@ def rebuild_clean(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
 
 
 def rebuild_enriched(warehouse: Warehouse, bronze: DataFrame, now: datetime | None = None) -> DataFrame:
-    """Replace `reviews_enriched`, and return it as stored."""
-    return warehouse.table(REVIEWS_ENRICHED).replace(silver.enriched_reviews(bronze, now))
+    """Replace both parts of `reviews_enriched` in one step, and return it as stored."""
+    release = Release()
+    events = release.stage(warehouse.table(ENRICHED_EVENTS), silver.latest_events(bronze, now))
+    release.stage(warehouse.table(PRODUCT_STATS), silver.product_stats(events))
+    release.publish()
+    return warehouse.read(REVIEWS_ENRICHED)
 
 
 def rebuild_star(
     warehouse: Warehouse, specs: Sequence[TableSpec] = STAR, snapshot: DataFrame | None = None
 ) -> dict[str, DataFrame]:
-    """Replace the star schema's tables, or some of them, and return them by name.
+    """Replace the star schema's tables, or some of them, in one step, and return them by name.
 
     All are built from one `snapshot` of the stored clean table, by default the current one.
     """
-    clean = warehouse.read(REVIEWS_CLEAN) if snapshot is None else snapshot
+    release = Release()
+    star = stage_star(warehouse, release, warehouse.read(REVIEWS_CLEAN) if snapshot is None else snapshot, specs)
+    release.publish()
+    return star
 
-    def rebuild(spec: TableSpec) -> tuple[str, DataFrame]:
-        return spec.name, warehouse.table(spec).replace(gold.BUILDERS[spec.name](clean))
 
-    return dict(concurrently(warehouse.spark, *(partial(rebuild, spec) for spec in specs)))
+def stage_star(
+    warehouse: Warehouse, release: Release, clean: DataFrame, specs: Sequence[TableSpec] = STAR
+) -> dict[str, DataFrame]:
+    """Build the star schema's tables from clean reviews for a release, and return them by name."""
+
+    def stage(spec: TableSpec) -> tuple[str, DataFrame]:
+        return spec.name, release.stage(warehouse.table(spec), gold.BUILDERS[spec.name](clean))
+
+    return dict(concurrently(warehouse.spark, *(partial(stage, spec) for spec in specs)))
 
 
 def report_cleaning(warehouse: Warehouse, bronze: DataFrame) -> None:

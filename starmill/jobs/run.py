@@ -16,7 +16,7 @@ from starmill.streaming.consumer import land_topic
 from starmill.streaming.loader import load_bronze
 from starmill.warehouse import Warehouse
 
-STAGES = ("land", "bronze", "silver", "gold", "checks", "views")
+STAGES = ("land", "bronze", "silver", "gold", "checks", "views", "selections")
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +33,8 @@ def run_stages(
     """Run the chosen stages in their natural order.
 
     Stages meet only in stored files and tables, so any of them can be run alone or again after a failure. `land`
-    needs a stream of `messages` and `views` a warehouse with a catalog; each is skipped without. `incrementally`
-    applies only Bronze's new rows to Silver and Gold, which then go together.
+    needs a stream of `messages` and the last two a warehouse with a catalog; each is skipped without.
+    `incrementally` applies only Bronze's new rows to Silver and Gold, which then go together.
     """
     chosen, modelling = set(stages), {"silver", "gold"}
     if unknown := chosen - set(STAGES):
@@ -55,6 +55,9 @@ def run_stages(
     _rebuild_and_check(warehouse, chosen, now)
     if "views" in chosen and warehouse.catalog:
         log.info("Published the views %s.", ", ".join(views.publish_views(warehouse)))
+    if "selections" in chosen and warehouse.catalog:
+        log.info("Storing the dashboards' figures for every selection.")
+        views.publish_selections(warehouse)
 
 
 def summary(warehouse: Warehouse) -> DataFrame:
@@ -73,6 +76,7 @@ def _check_results(warehouse: Warehouse) -> DataFrame:
 
 
 def _rebuild_and_check(warehouse: Warehouse, stages: set[str], now: datetime | None) -> None:
+    bronze_version = warehouse.table(tables.REVIEWS_RAW).version()
     bronze = warehouse.read(tables.REVIEWS_RAW) if "silver" in stages else None
 
     def gold_branch() -> None:
@@ -94,4 +98,4 @@ def _rebuild_and_check(warehouse: Warehouse, stages: set[str], now: datetime | N
     # Gold reads only the clean table and the Silver checks only the enriched one, so neither waits for the other.
     concurrently(warehouse.spark, clean_branch if "silver" in stages else gold_branch, enriched_branch)
     if {"silver", "gold"} <= stages:
-        incremental.record_applied(warehouse, bronze)
+        incremental.record_applied(warehouse, bronze_version)

@@ -16,10 +16,9 @@ from starmill.operators.cleaning import add_calendar, cast_columns, fill_default
 from starmill.operators.dedupe import greatest_per_key
 from starmill.operators.joins import lookup_skewed
 from starmill.schemas import DEFAULT_EVENT_TYPE, DEFAULT_SOURCE, MAX_RATING, MIN_RATING
-from starmill.tables import REVIEWS_CLEAN, REVIEWS_ENRICHED
+from starmill.tables import ENRICHED_EVENTS, REVIEWS_CLEAN
 
 REVIEW_KEY = REVIEWS_CLEAN.key
-PRODUCT_STATS = ("avg_product_rating", "total_reviews_product")
 
 # Among repeats the greatest row survives. Both orders cover every output column, so there is never a tie to break.
 _DETAILS = ("category", "verified_purchase", "helpful_vote", "event_type", "data_source", "ingestion_ts")
@@ -81,8 +80,7 @@ def event_versions(bronze: DataFrame, now: datetime | None = None) -> DataFrame:
 def latest_events(bronze: DataFrame, now: datetime | None = None, *, prunable: bool = False) -> DataFrame:
     """The enriched table without product statistics: each event's newest valid version, with calendar fields."""
     latest = greatest_per_key(event_versions(bronze, now), ["event_id"], EVENT_ORDER, prunable=prunable)
-    columns = (name for name in REVIEWS_ENRICHED.columns if name not in PRODUCT_STATS)
-    return derive_event_columns(latest).select(*columns)
+    return derive_event_columns(latest).select(*ENRICHED_EVENTS.columns)
 
 
 def derive_event_columns(events: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from starmill.operators.cleaning import require
 from starmill.operators.frames import union_all
 from starmill.operators.gaps import find_gaps
 from starmill.operators.joins import broadcast_if_small
+from starmill.sources.scratch import checkpointed
 from starmill.sources.topic import LANDING_GROUP, PARTITION, POSITION, PROVENANCE_OF, with_commit
 
 LATENCY_TARGETS = {"within_minute": 60, "within_hour": 3_600, "within_day": 86_400}
@@ -42,11 +43,14 @@ def offset_gaps(landed: DataFrame) -> DataFrame:
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """For every commit of every group: the retained messages still ahead of it, and the time of the oldest.
+    """Per group and partition of the topics that it reads: the retained messages still ahead, and the oldest's time.
 
-    Messages are counted, because offsets have gaps and their difference would overstate the lag.
+    Where the group has no commit, all of them are. Messages are counted, because offsets have gaps and their
+    difference would overstate the lag.
     """
-    ahead = messages.join(broadcast_if_small(commits), list(PARTITION)).where("msg_offset >= next_offset")
+    subscriptions = broadcast_if_small(commits.select("group_id", "topic").distinct())
+    placed = messages.join(subscriptions, "topic").join(broadcast_if_small(commits), ["group_id", *PARTITION], "left")
+    ahead = placed.where("next_offset IS NULL OR msg_offset >= next_offset")
     return (
         union_all([commits, ahead.select(*commits.columns, "msg_time")])
         .groupBy("group_id", *PARTITION, "next_offset")
@@ -54,6 +58,28 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def consumer_progress(
+    messages: DataFrame, landed: DataFrame, commits: DataFrame, group: str = LANDING_GROUP
+) -> DataFrame:
+    """Per topic partition: the group's commit, the lines landed, the messages passed over without one, and the lag."""
+    both = union_all([messages.select(*POSITION), _positions(landed).withColumn("line", F.lit(1))])
+    traced = with_commit(both.groupBy(*POSITION).agg(F.count("line").alias("lines")), commits, group)
+    committed = F.coalesce(F.col("msg_offset") < F.col("next_offset"), F.lit(False))
+    return traced.groupBy(*PARTITION, "next_offset").agg(
+        F.sum("lines").alias("landed"),
+        F.count_if(committed & (F.col("lines") == 0)).alias("skipped"),
+        F.count_if(~committed).alias("lag"),
+    )
+
+
+def lost_messages(messages: DataFrame, landed: DataFrame, commits: DataFrame, group: str = LANDING_GROUP) -> DataFrame:
+    """The retained messages that the group has committed past, though no landed record has their position."""
+    committed = with_commit(messages.select(*POSITION), commits, group).where("msg_offset < next_offset")
+    # Positions are compared first, so that only the payloads of lost messages are ever moved.
+    lost = checkpointed(committed.select(*POSITION).join(_positions(landed).distinct(), list(POSITION), "left_anti"))
+    return messages.join(broadcast_if_small(lost), list(POSITION), "left_semi")
+
+
 def landing_latency(landed: DataFrame) -> DataFrame:
     """Per UTC landing day, how long events took from being sent to landing, against the `LATENCY_TARGETS`.
 

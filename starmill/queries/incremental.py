@@ -12,7 +12,7 @@ from starmill.jobs import incremental
 from starmill.jobs.layers import rebuild_clean, rebuild_enriched, rebuild_star
 from starmill.queries import layers_sql as sql
 from starmill.queries.layers import RUN_TIME, bronze_of
-from starmill.sources.table import TableSpec
+from starmill.sources.table import TableSpec, ViewSpec
 from starmill.tables import DIM_PRODUCT, DIM_USER, FACT_REVIEWS, REVIEWS_CLEAN, REVIEWS_ENRICHED
 from starmill.warehouse import Warehouse
 
@@ -22,7 +22,7 @@ BATCH_START = datetime(2024, 3, 22, tzinfo=UTC)
 _HISTORY = f"(SELECT * FROM {sql.BRONZE} WHERE landed_at < TIMESTAMPTZ '{BATCH_START}')"
 
 
-def _with_change_sql(before: str, after: str, spec: TableSpec, restatable: tuple[str, ...] = ()) -> str:
+def _with_change_sql(before: str, after: str, spec: TableSpec | ViewSpec, restatable: tuple[str, ...] = ()) -> str:
     def same(columns) -> str:
         return " AND ".join(f'a."{column}" IS NOT DISTINCT FROM b."{column}"' for column in columns)
 
@@ -51,7 +51,7 @@ def enriched_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse, (history, batch) = Warehouse.scratch(spark), _history_and_batch(spark, data_dir)
     rebuild_enriched(warehouse, history, RUN_TIME)
     incremental.upsert_enriched(warehouse, batch, RUN_TIME)
-    return warehouse.table(REVIEWS_ENRICHED).read(with_change=True)
+    return incremental.enriched_with_change(warehouse)
 
 
 ENRICHED_INCREMENTAL_UPSERT_SQL = _with_change_sql(

@@ -1,22 +1,28 @@
 """From the topic to the landing folder, and from there to Bronze."""
 
 import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.concurrency import concurrently
+from starmill.jobs.repair import replay_lost_messages
 from starmill.operators.cleaning import resolve_id
 from starmill.operators.frames import union_all
+from starmill.operators.joins import broadcast_if_small
+from starmill.quality.delivery import consumer_progress
 from starmill.quality.profiles import count_by
 from starmill.quality.reconcile import load_report
 from starmill.quality.suites import EVENT_EXPECTATIONS
 from starmill.queries import layers_sql as sql
-from starmill.queries.layers import SECOND_DELIVERY, deliveries_of
+from starmill.queries.layers import SECOND_DELIVERY, bronze_of, deliveries_of
 from starmill.schemas import EVENT, MESSAGE, NARROW_EVENT, PROVENANCE, REVIEW
 from starmill.sources.inputs import INPUTS, read_input, stream_input
 from starmill.sources.landing import inventory, read_landing, restore_files
+from starmill.sources.scratch import checkpointed, scratch_folder
 from starmill.sources.table import TableSpec
-from starmill.sources.topic import PROVENANCE_OF, decode_messages, encode_messages
+from starmill.sources.topic import PARTITION, PROVENANCE_OF, decode_messages, encode_messages
 from starmill.streaming.consumer import land_from_commits, land_topic
 from starmill.streaming.loader import load_bronze, load_bronze_monitored
 from starmill.streaming.sinks import append_monitored, expectation_totals
@@ -25,6 +31,9 @@ from starmill.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Where a query runs the consumer twice, each partition first ends before its first message from this time on.
+CONSUMER_STOP = datetime(2024, 3, 30, tzinfo=UTC)
+
 _LOAD_AUDIT_COLUMNS = ("file_name", "_bronze_load_ts")
 _DELIVERIES = f"""(
     SELECT file_name, min(landed_at) < TIMESTAMPTZ '{SECOND_DELIVERY}' AS is_first FROM landing_lines GROUP BY ALL
@@ -75,6 +84,62 @@ TOPIC_RESUME_FROM_COMMITS_SQL = f"""
 """
 
 
+def stream_consumer_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the committing consumer before and after the topic's last days arrive; audit its commits after each run."""
+    warehouse, messages = Warehouse.scratch(spark), read_input(spark, data_dir, "topic_messages")
+    ends = messages.where(F.col("msg_time") >= F.lit(CONSUMER_STOP)).groupBy(*PARTITION).agg(F.min("msg_offset"))
+    ended = messages.join(broadcast_if_small(checkpointed(ends.toDF(*PARTITION, "end"))), list(PARTITION), "left")
+    is_late = F.coalesce(F.col("msg_offset") >= F.col("end"), F.lit(False))
+
+    arrived, reports = scratch_folder(spark, "topic"), []
+    for run_no, arrives in enumerate((~is_late, is_late), start=1):
+        ended.where(arrives).drop("end").write.mode("append").parquet(f"{arrived}/topic_messages.parquet")
+        land_topic(warehouse, stream_input(spark, arrived, "topic_messages"))
+        landed = read_landing(spark, warehouse.topic_landing, PROVENANCE)
+        progress = consumer_progress(messages, landed, warehouse.table(CONSUMER_OFFSETS).read())
+        reports.append(progress.select(F.lit(run_no).alias("run_no"), "*"))
+    return union_all(reports)
+
+
+STREAM_CONSUMER_COMMITS_SQL = f"""
+    SELECT run_no::INT AS run_no, topic, msg_partition, max(msg_offset) FILTER (WHERE there) + 1 AS next_offset,
+           {sql.count_if("there AND object IS NOT NULL")} AS landed,
+           {sql.count_if("there AND object IS NULL")} AS skipped, {sql.count_if("NOT there")} AS lag
+    FROM (
+        SELECT *, run_no = 2 OR max(msg_time) OVER so_far < TIMESTAMPTZ '{CONSUMER_STOP}' AS there
+        FROM (SELECT *, unnest([1, 2]) AS run_no FROM {sql.MESSAGES})
+        WINDOW so_far AS (PARTITION BY run_no, topic, msg_partition ORDER BY msg_offset)
+    )
+    GROUP BY ALL
+"""
+
+
+def lost_message_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover from the topic the messages that were committed but never reached Bronze; return the rows appended."""
+    warehouse = Warehouse.scratch(spark)
+    concurrently(
+        spark,
+        lambda: warehouse.table(REVIEWS_RAW).append(bronze_of(spark, data_dir)),
+        lambda: warehouse.table(CONSUMER_OFFSETS).replace(read_input(spark, data_dir, "consumer_offsets")),
+    )
+    recovered = replay_lost_messages(warehouse, read_input(spark, data_dir, "topic_messages"))
+    return recovered.select(*PROVENANCE_OF.values(), *EVENT, "event_datetime")
+
+
+_LOST = f"""(
+    SELECT topic, msg_partition, msg_offset, {sql.json_fields({**EVENT, "asin": "string"})}, '' AS file_name
+    FROM {sql.MESSAGES} JOIN {sql.COMMITS} USING (topic, msg_partition)
+    ANTI JOIN landed_reviews ON topic = _kafka_topic AND msg_partition = _kafka_partition AND msg_offset = _kafka_offset
+    WHERE msg_offset < next_offset AND object IS NOT NULL
+)"""
+
+LOST_MESSAGE_REPLAY_SQL = f"""
+    SELECT topic AS _kafka_topic, msg_partition AS _kafka_partition, msg_offset AS _kafka_offset,
+           * EXCLUDE (topic, msg_partition, msg_offset, asin, file_name, _source)
+    FROM {sql.bronze(_LOST)}
+"""
+
+
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files waiting in the landing folder, with their sizes in bytes."""
     return inventory(spark, _warehouse_with_backlog(spark, data_dir).file_landing)

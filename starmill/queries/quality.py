@@ -114,9 +114,13 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONSUMER_LAG_SQL = f"""
+    WITH followed AS (
+        SELECT DISTINCT group_id, topic, msg_partition
+        FROM (SELECT group_id, topic FROM consumer_offsets) JOIN topic_messages USING (topic)
+    ), positions AS (SELECT * FROM consumer_offsets FULL JOIN followed USING (group_id, topic, msg_partition))
     SELECT c.*, count(msg_offset) AS pending, {sql.utc("min(msg_time)")} AS oldest_pending
-    FROM consumer_offsets AS c LEFT JOIN topic_messages AS m
-    ON c.topic = m.topic AND c.msg_partition = m.msg_partition AND msg_offset >= next_offset
+    FROM positions AS c LEFT JOIN topic_messages AS m
+    ON c.topic = m.topic AND c.msg_partition = m.msg_partition AND coalesce(msg_offset >= next_offset, true)
     GROUP BY ALL
 """
 
@@ -259,8 +263,9 @@ GOLD_CHECK_FAILURES_SQL = f"""
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count from Bronze through Silver to Gold."""
     # Two layers are counted from the clean reviews, which are deduplicated once for both.
-    clean = checkpointed(clean_of(spark, data_dir).select("event_datetime"))
-    return reports.layer_counts(bronze_of(spark, data_dir), clean, gold.timed_reviews(clean))
+    counted = clean_of(spark, data_dir).selectExpr("count(*) AS reviews", "count(event_datetime) AS facts")
+    modelled = counted.selectExpr("stack(2, 'silver', reviews, 'gold', facts)")
+    return bronze_of(spark, data_dir).selectExpr("'bronze' AS layer", "count(*) AS row_count").union(modelled)
 
 
 LAYER_COUNTS_SQL = f"""

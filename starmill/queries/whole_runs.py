@@ -1,18 +1,33 @@
 """Runs that build a complete warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill.concurrency import concurrently
+from starmill.jobs.gate import HOLD_REASONS, publish_checked_star
+from starmill.jobs.layers import rebuild_star
 from starmill.jobs.run import run_stages, summary
-from starmill.jobs.views import view_row_counts
+from starmill.jobs.views import publish_selections, view_row_counts
+from starmill.operators.frames import union_all
+from starmill.plans.silver import clean_reviews
 from starmill.queries import layers_sql as sql
 from starmill.queries import quality, reports
 from starmill.queries.checks_sql import RESULTS
-from starmill.queries.layers import RUN_TIME, bronze_of, deliveries_of
+from starmill.queries.layers import RUN_TIME, bronze_of, deliveries_of, warehouse_with_clean
 from starmill.schemas import REVIEW
 from starmill.sources.inputs import read_input, stream_input
 from starmill.sources.landing import restore_files
-from starmill.tables import PRODUCT_TITLES, REVIEWS_CLEAN, REVIEWS_ENRICHED, REVIEWS_RAW, STAR
+from starmill.tables import (
+    DASHBOARD_FIGURES,
+    FACT_REVIEWS,
+    GOLD_CHECK_RESULTS,
+    HELD_REVIEWS,
+    PRODUCT_TITLES,
+    REVIEWS_CLEAN,
+    REVIEWS_ENRICHED,
+    REVIEWS_RAW,
+    STAR,
+)
 from starmill.warehouse import Warehouse
 
 
@@ -88,3 +103,87 @@ REPORT_VIEWS_PUBLISH_SQL = " UNION ALL ".join(
     f"SELECT '{view}' AS view_name, '{dashboard}' AS dashboard, count(*) AS row_count FROM ({query})"
     for view, dashboard, query in _VIEWS
 )
+
+
+def dashboard_filters_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dashboards' figures for every setting of their filters, and read all of them back by their SQL name."""
+    warehouse = Warehouse.scratch(spark, with_catalog=True)
+    concurrently(
+        spark,
+        lambda: rebuild_star(warehouse, [FACT_REVIEWS], clean_reviews(bronze_of(spark, data_dir))),
+        lambda: warehouse.table(PRODUCT_TITLES).replace(read_input(spark, data_dir, "product_titles")),
+    )
+    publish_selections(warehouse)
+    return spark.sql(f"SELECT * FROM {warehouse.catalog.name(DASHBOARD_FIGURES.layer, DASHBOARD_FIGURES.name)}")
+
+
+def _items_sql(report: str, cube: str, figures: str) -> str:
+    doubles = ", ".join(f"{name}::DOUBLE AS {name}" for name in figures.split(", "))
+    return f"""
+        SELECT all_categories, category, year, sentiment, '{report}' AS report, item, value,
+               NULL::INT AS rank, NULL::VARCHAR AS title
+        FROM (SELECT * REPLACE ({doubles}) FROM ({cube})) UNPIVOT INCLUDE NULLS (value FOR item IN ({figures}))
+    """
+
+
+def _counts_sql(report: str, member: str) -> str:
+    return f"""(
+        SELECT grouping(category) = 1 AS all_categories, category, year, sentiment, '{report}' AS report,
+               {member}::VARCHAR AS item, count(*)::DOUBLE AS value
+        FROM {sql.FACT} GROUP BY {member}, CUBE (category, year, sentiment)
+    )"""
+
+
+DASHBOARD_FILTERS_PUBLISH_SQL = f"""
+    {_items_sql("executive_kpis", reports.EXECUTIVE_KPI_CUBE_SQL, "reviews, avg_rating, pct_positive, pct_verified")}
+    UNION ALL
+    {_items_sql("operational_kpis", reports.OPERATIONAL_KPI_CUBE_SQL, "users, products, avg_helpful_votes, top_rating")}
+    UNION ALL
+    SELECT *, NULL, NULL FROM {_counts_sql("rating_histogram", "rating")}
+    UNION ALL
+    SELECT counted.*,
+           (row_number() OVER (PARTITION BY all_categories, category, year, sentiment ORDER BY value DESC, item))::INT
+               AS rank,
+           title
+    FROM {_counts_sql("top_products", "product_id")} AS counted LEFT JOIN {sql.TITLES} ON item = product_id
+    QUALIFY rank <= 10
+"""
+
+
+def gold_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold back the reviews that break a Gold check and publish the rest; count each table's and reason's rows."""
+    warehouse = warehouse_with_clean(spark, data_dir, with_catalog=True)
+    publish_checked_star(warehouse)
+    sizes = (warehouse.read(spec).selectExpr(f"'{spec.name}' AS name", "count(*) AS row_count") for spec in STAR)
+    results = warehouse.read(GOLD_CHECK_RESULTS).groupBy(F.col("table_name").alias("name"))
+    published = union_all(sizes).join(results.agg(F.count_if(F.col("status") == "pass").alias("checks_passed")), "name")
+    counts = (F.count_if(F.col("reason") == reason).alias(reason) for reason in HOLD_REASONS)
+    held = warehouse.read(HELD_REVIEWS).agg(*counts).unpivot([], list(HOLD_REASONS), "name", "row_count")
+    return union_all([published.selectExpr("'published' AS kind", "*"), held.selectExpr("'held' AS kind", "*")])
+
+
+_JUDGED = f"""(
+    SELECT *, coalesce(own_fault, CASE WHEN count(review_key) OVER (PARTITION BY review_key) > 1
+                                       THEN 'key_collision' END) AS reason
+    FROM (
+        SELECT *, CASE WHEN category IS NULL THEN 'null_category'
+                       WHEN category NOT IN ('Electronics', 'Home_and_Kitchen') THEN 'unknown_category'
+                       WHEN event_datetime IS NOT NULL AND rating <> floor(rating) THEN 'fractional_rating'
+                  END AS own_fault,
+               CASE WHEN own_fault IS NULL THEN user_id || '|' || product_id || '|' || event_datetime || '|' || rating
+               END AS review_key
+        FROM {sql.CLEAN}
+    )
+)"""
+
+GOLD_GATED_PUBLISH_SQL = f"""
+    WITH judged AS {_JUDGED}, good AS (FROM judged WHERE reason IS NULL)
+    SELECT 'published' AS kind, 'fact_reviews' AS name, count(*) AS row_count, 11::BIGINT AS checks_passed
+    FROM {sql.fact("good")}
+    UNION ALL SELECT 'published', 'dim_date', count(*), 6 FROM {sql.dim_date("good")}
+    UNION ALL SELECT 'published', 'dim_product', count(*), 5 FROM {sql.dim_product("good")}
+    UNION ALL SELECT 'published', 'dim_user', count(*), 4 FROM {sql.dim_user("good")}
+    UNION ALL SELECT 'published', 'dim_category', count(*), 4 FROM {sql.dim_category("good")}
+    UNION ALL SELECT 'held', name, count(reason), NULL
+    FROM unnest({list(HOLD_REASONS)}) AS listed(name) LEFT JOIN judged ON name = reason GROUP BY name
+"""

@@ -1,11 +1,13 @@
 """Names for the stored tables and the report views, so that SQL and dashboards can query them."""
 
 import zlib
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 from starmill.schemas import Schema, ddl
-from starmill.sources.table import CHANGE_COLUMN, Table, TableSpec, Write
+from starmill.sources import partitions
+from starmill.sources.table import Table, Write
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -16,11 +18,13 @@ class Catalog:
     def __init__(self, spark: SparkSession, prefix: str = ""):
         self.spark = spark
         self.prefix = prefix
+        self._last_registered: dict[str, int] = {}
 
     def create_namespaces(self, root: str) -> None:
         """Create the namespaces that are missing, located in the layers' folders under `root`."""
         for layer in LAYERS:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{layer} {_location(f'{root}/{layer}')}")
+            location = _literal(f"{root}/{layer}")
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
 
     def name(self, layer: str, name: str) -> str:
         """The name by which SQL finds a table or view of a layer."""
@@ -36,31 +40,43 @@ class Catalog:
         The name is a view of the live writes in an external table, so readers switch over in one step and nothing
         is ever dropped.
         """
-        spec, columns, writes = table.spec, table.columns(), table.live_writes()
+        spec, columns, writes = table.spec, table.file_columns(), table.live_writes()
         if not writes:
             return
-        rows = self._external(spec, f"{table.folder}/rows", {**columns, **CHANGE_COLUMN}, spec.partition_by, writes)
+        rows, keys = self._external(table, "rows", columns, writes), ""
         if upserts := [write for write in writes if write.kind == "upsert"]:
-            keys = self._external(spec, f"{table.folder}/keys", {key: columns[key] for key in spec.key}, (), upserts)
-            rows = f"({table.current_rows_sql(rows, keys)})"
-        self.publish_view(spec.layer, spec.name, f"SELECT {', '.join(f'`{name}`' for name in columns)} FROM {rows}")
-
-    def _external(
-        self, spec: TableSpec, folder: str, columns: Schema, partition_by: tuple[str, ...], writes: list[Write]
-    ) -> str:
-        """Register a folder of writes as an external table, and return a subquery for the given ones."""
+            keys = self._external(table, "keys", {key: columns[key] for key in spec.key}, upserts)
+        names = ", ".join(f"`{name}`" for name in table.columns())
+        self.publish_view(spec.layer, spec.name, f"SELECT {names} FROM ({table.current_rows_sql(writes, rows, keys)})")
+
+    def _external(self, table: Table, part: str, columns: Schema, writes: list[Write]) -> str:
+        """Add those of the writes that are new to an external table, and return a subquery for all of them."""
+        partition_by = ("_write", *(table.spec.partition_by if part == "rows" else ()))
         definition = (
             f"({ddl(columns)}, _write string) USING parquet "
-            f"PARTITIONED BY ({', '.join(('_write', *partition_by))}) {_location(folder)}"
+            f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION {_literal(f'{table.folder}/{part}')}"
         )
         # Naming it after its definition means that a moved or widened table never meets a stale entry.
-        name = self.name(spec.layer, f"{spec.name}_files_{zlib.crc32(definition.encode()):08x}")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
-        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        live = ", ".join(f"'{write.name}'" for write in writes)
-        return f"(SELECT * FROM {name} WHERE _write IN ({live}))"
+        name = self.name(table.spec.layer, f"{table.spec.name}_files_{zlib.crc32(definition.encode()):08x}")
+        if name not in self._last_registered:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+        new = (write for write in writes if write.number > self._last_registered.get(name, 0))
+        added = [
+            _partition(partitions.values_of(folder, len(partition_by)))
+            for write in new
+            for folder in (table.partition_folders(write) if part == "rows" else [table.folder_of(part, write)])
+        ]
+        if added:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+        self._last_registered[name] = writes[-1].number
+        return f"(SELECT * FROM {name} WHERE _write >= '{writes[0].name}' AND _write <= '{writes[-1].name}')"
+
+
+def _partition(values: Mapping[str, str | None]) -> str:
+    return f"PARTITION ({', '.join(f'{name} = {_literal(value)}' for name, value in values.items())})"
 
 
-def _location(folder: str) -> str:
-    escaped = folder.replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{escaped}'"
+def _literal(text: str | None) -> str:
+    # A dollar sign could begin one of Spark's variables, so it is written as its code.
+    escapes = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\044"})
+    return "NULL" if text is None else f"'{text.translate(escapes)}'"

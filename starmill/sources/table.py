@@ -1,34 +1,40 @@
 """Tables as folders of plain Parquet that are only ever added to.
 
-Every write goes to a new numbered folder and counts once it is marked as complete. A failed write is therefore
-invisible, and a reader keeps the rows that it started with while the table moves on::
+Every write goes to a new folder and counts once it is marked as complete. A failed write is therefore invisible, and
+a reader keeps the rows that it started with while the table moves on. The kinds of write are::
 
-    rows/_write=00000004-full/category=Electronics/part-...parquet    all rows; earlier writes are superseded
-    rows/_write=00000005-append/...                                   more rows
-    rows/_write=00000006-upsert/...                                   rows that take the place of
-    keys/_write=00000006-upsert/...                                   the earlier rows with these keys
-    complete/_write=00000006-upsert                                   an empty marker, made last
+    full, rewrite   all rows, new ones or the same in other files; earlier writes are superseded
+    append          more rows
+    slices          whole partitions, which are read from this write alone from then on
+    upsert          changed rows, with the keys of the earlier rows that they replace
 
-A table has one writer at a time.
+Markers are looked up by number or by name, so the cost of a write does not grow with the table's history. A table has
+one writer at a time.
 """
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import join_null_safe
 from starmill.schemas import Schema, ddl
-from starmill.sources import files
+from starmill.sources import files, partitions
 
-# A read skips replaced rows by a broadcast of their keys. Beyond either limit, a table is due to be rewritten.
-MAX_UPSERTS = 100
-MAX_KEY_BYTES = 32 * 1024 * 1024
+# A read skips replaced rows by their keys. It broadcasts them up to this size on disk, and shuffles beyond it.
+MAX_BROADCAST_KEY_BYTES = 8 * 1024 * 1024
 
 # Upserted rows are stored with what they did to their key: inserted, deleted, or any word for an update.
 CHANGE_COLUMN = {"change": "string"}
 
+# A full write that counts only together with those of other tables.
+_JOINT = "joint"
+_WHOLE_TABLE = ("full", "rewrite", _JOINT)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -41,21 +47,33 @@ class TableSpec:
     key: tuple[str, ...] = ()
 
 
+@dataclass(frozen=True)
+class ViewSpec:
+    """A table that is put together as it is read, by a `query` with a placeholder for each of its stored `parts`."""
+
+    layer: str
+    name: str
+    columns: Schema
+    query: str
+    parts: tuple[TableSpec, ...]
+    key: tuple[str, ...] = ()
+
+
 class Write(NamedTuple):
-    """One write to a table. `batch` names the stream batch that it came from, if any."""
+    """One write to a table. Complete writes are numbered without gaps; `attempt` tells failed ones apart from them."""
 
     number: int
     kind: str
-    batch: str = ""
+    attempt: str
 
     @classmethod
     def from_path(cls, path: str) -> "Write":
-        number, *rest = path.rpartition("/_write=")[2].partition("/")[0].split("-", 2)
-        return cls(int(number), *rest)
+        number, kind, attempt = path.rpartition("/_write=")[2].partition("/")[0].split("-")
+        return cls(int(number), kind, attempt)
 
     @property
     def name(self) -> str:
-        return f"{self.number:08d}-{self.kind}-{self.batch}".removesuffix("-")
+        return f"{self.number:08d}-{self.kind}-{self.attempt}"
 
 
 class Table:
@@ -72,10 +90,23 @@ class Table:
         self.folder = folder
         self.spec = spec
         self._on_change = on_change or (lambda table: None)
+        # A write never changes, so whatever is found out about one is kept.
+        self._complete_writes: dict[int, Write] = {}
+        self._listing = cache(lambda pattern: files.glob(spark, pattern))
+        self._summary = cache(lambda location: files.summary(spark, location))
+
+    def version(self) -> int:
+        """The number of the last complete write, found by doubling and bisection; 0 if there is none."""
+        found, step = max(self._complete_writes, default=0), 1
+        while self._write_numbered(found + step):
+            found, step = found + step, 2 * step
+        while step := step // 2:
+            found += step if self._write_numbered(found + step) else 0
+        return found
 
     def exists(self) -> bool:
         """Whether anything was ever written, even an empty result."""
-        return bool(self._complete_writes())
+        return self._write_numbered(1) is not None
 
     def has_batch(self, batch: str) -> bool:
         """Whether a stream batch of this name was written completely."""
@@ -92,76 +123,117 @@ class Table:
         """The declared columns followed by the added ones."""
         return {**self.spec.columns, **self.added_columns()}
 
+    def file_columns(self) -> Schema:
+        """The columns of the stored files and their folders."""
+        return {**self.columns(), **CHANGE_COLUMN, **partitions.spare_columns(self.spec)}
+
     def live_writes(self) -> list[Write]:
-        """The writes that make up the table now: the last full one and all after it."""
-        writes = self._complete_writes()
-        start = max((index for index, write in enumerate(writes) if write.kind == "full"), default=0)
-        return writes[start:]
+        """The writes that make up the table now: the last one of all rows, and those after it."""
+        writes = []
+        for number in range(self.version(), 0, -1):
+            writes.append(self._write_numbered(number))
+            if writes[-1].kind in _WHOLE_TABLE:
+                break
+        return writes[::-1]
+
+    def partition_folders(self, write: Write) -> list[str]:
+        """The folders that hold a write's files."""
+        return self._listing(self.folder_of("rows", write) + "".join(f"/{name}=*" for name in self.spec.partition_by))
+
+    def folder_of(self, part: str, write: Write) -> str:
+        """Where a write keeps its `rows` or its `keys`."""
+        return f"{self.folder}/{part}/_write={write.name}"
 
     def read(self, *, with_change: bool = False) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame.
 
-        `with_change` adds `change`: what the latest upsert did to the row, or unchanged.
+        `with_change` adds `change`: what the latest upsert or replacement of slices did to the row, or unchanged.
         """
-        writes, columns = self.live_writes(), self.columns()
-        rows, change = self._scan("rows", writes, {**columns, **CHANGE_COLUMN}), F.lit("unchanged")
-        if upserts := [write for write in writes if write.kind == "upsert"]:
-            keys = self._scan("keys", upserts, {column: columns[column] for column in self.spec.key})
-            rows = self.spark.sql(self.current_rows_sql("{rows}", "{keys}"), rows=rows, keys=keys)
-            change = F.when(F.col("_write") == upserts[-1].name, F.col("change")).otherwise(change)
+        writes = self.live_writes()
+        latest = max((write.name for write in writes if write.kind in ("upsert", "slices")), default="")
+        change = F.when(F.col("_write") == latest, F.col("change")).otherwise("unchanged")
+        rows = self._current_rows(writes)
         return rows.withColumn("change", change).drop("_write") if with_change else rows.drop("change", "_write")
 
-    def current_rows_sql(self, rows: str, keys: str) -> str:
-        """SQL for the stored `rows` that no later write lists among its `keys`."""
+    def appended_since(self, version: int) -> DataFrame | None:
+        """At least the rows appended after that version, or None if there are none.
+
+        If some of them have since been compacted together with the earlier ones, this is the whole table.
+        """
+        later = (self._write_numbered(number) for number in range(version + 1, self.version() + 1))
+        first_new = next((write for write in later if write.kind != "rewrite"), None)
+        writes = first_new and [write for write in self.live_writes() if write >= first_new]
+        return writes and self._current_rows(writes).drop("change", "_write")
+
+    def current_rows_sql(self, writes: Sequence[Write], rows: str, keys: str) -> str:
+        """SQL for those of the writes' stored `rows` that no later one replaces, by its slices or by its `keys`."""
+        newest = {name: write.name for write in writes if write.kind == "slices" for name in self._slices_of(write)}
+        if newest:
+            # A condition on partition columns alone, so superseded files are not even listed for the scan.
+            pairs = ", ".join(f"'{name}', '{write}'" for name, write in newest.items())
+            since = f"try_element_at(map({pairs}), {partitions.name_sql(self.spec)})"
+            rows = f"(SELECT * FROM {rows} WHERE _write >= coalesce({since}, ''))"
+        rows = self._whole_values_sql(writes, rows)
+        if not (upserts := [write for write in writes if write.kind == "upsert"]):
+            return rows
         same_key = " AND ".join(f"r.`{column}` <=> k.`{column}`" for column in self.spec.key)
-        hint = "/*+ BROADCAST(k) */" if self._key_bytes() <= MAX_KEY_BYTES else ""
+        key_bytes = sum(self._summary(self.folder_of("keys", write)).size_bytes for write in upserts)
+        hint = "/*+ BROADCAST(k) */" if key_bytes <= MAX_BROADCAST_KEY_BYTES else ""
         return (
-            f"SELECT {hint} r.* FROM {rows} AS r LEFT ANTI JOIN {keys} AS k ON {same_key} AND r._write < k._write "
+            f"SELECT {hint} r.* FROM ({rows}) AS r LEFT ANTI JOIN {keys} AS k ON {same_key} AND r._write < k._write "
             "WHERE NOT r.change <=> 'deleted'"
         )
 
-    def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> DataFrame:
-        """Replace all rows, and return them as stored. If `verify` raises on them, the table stays as it was."""
-        write, stored = self._write_rows(rows, self.columns(), "full")
-        if verify:
-            verify(stored)
-        self._complete(write)
-        return stored
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Replace all rows, and return them as stored."""
+        return self._store(rows, self._next_write("full"))
+
+    def rewrite(self, rows: DataFrame, verify: Callable[[DataFrame], None]) -> DataFrame:
+        """Store the table's own rows anew, and return them. If `verify` raises on them, the table stays as it was."""
+        return self._store(rows, self._next_write("rewrite"), before_completing=verify)
 
-    def append(self, rows: DataFrame, batch: str = "") -> DataFrame:
+    def append(self, rows: DataFrame, batch: str = "", **writer_options: object) -> DataFrame:
         """Add rows, and return them as stored."""
-        write, stored = self._write_rows(rows, self.columns(), "append", batch)
-        self._complete(write)
-        return stored
+        return self._store(rows, self._next_write("append"), batch, **writer_options)
 
-    def upsert(self, rows: DataFrame, batch: str = "", *, replaced: DataFrame | None = None) -> DataFrame:
-        """Put `rows` in the place of those with their keys, or with the keys of `replaced`; return them as stored.
+    def upsert(self, rows: DataFrame, batch: str = "") -> DataFrame:
+        """Put `rows` in the place of those with their keys, and return them as stored.
 
         Only these rows and keys are written, so the cost does not depend on the size of the table. `rows` may have
         a column `change`. A deleted row only removes its key. An inserted one vouches that its key is new, which
-        keeps it off the list that every later read must check.
+        keeps it off the list that every later read must check until the table is compacted.
         """
         if not self.spec.key:
             raise ValueError(f"Table {self.spec.name} has no key to upsert by.")
         if "change" not in rows.columns:
             rows = rows.withColumn("change", F.lit("updated"))
-        self.settle()
-        kind, rows = ("upsert", rows) if self.exists() else ("full", rows.where("change != 'deleted'"))
-        write, stored = self._write_rows(rows, {**self.columns(), **CHANGE_COLUMN}, kind, batch)
-        if kind == "upsert" and not self.has_batch(batch):
-            keys = stored.where("change != 'inserted'") if replaced is None else replaced
-            keys.select(*self.spec.key).distinct().write.parquet(self._folder_of("keys", write))
-        self._complete(write)
-        return stored
-
-    def settle(self) -> None:
-        """Rewrite the table in full if upserts have piled up so far that they slow down every read."""
-        if len(self._live_upserts()) >= MAX_UPSERTS or self._key_bytes() > MAX_KEY_BYTES:
-            self.replace(self.read())
+        if not self.exists():
+            return self._store(rows.where("change != 'deleted'"), self._next_write("full"), batch, with_change=True)
+        write = self._next_write("upsert")
+
+        def store_keys(stored: DataFrame) -> None:
+            replaced = stored.where("change != 'inserted'").select(*self.spec.key).distinct()
+            replaced.write.parquet(self.folder_of("keys", write))
+
+        return self._store(rows, write, batch, with_change=True, before_completing=store_keys)
+
+    def replace_slices(self, rows: DataFrame, slices: DataFrame) -> None:
+        """Replace the partitions that `slices` names by what `rows` has in them, even if that is nothing."""
+        folder_values = slices.selectExpr(*partitions.folder_values_sql(self.spec)).distinct()
+        # There are no more of these than the table has folders.
+        names = [name for (name,) in folder_values.selectExpr(partitions.name_sql(self.spec)).collect()]
+        if not names and self.exists():
+            return
+        write, aliases = self._next_write("slices"), [f"_folder_{name}" for name in self.spec.partition_by]
+        for name in names:
+            files.make_folder(self.spark, f"{self.folder_of('slices', write)}/{name}")
+        located = rows.selectExpr("*", *partitions.folder_values_sql(self.spec, "_folder_"), "'updated' AS change")
+        chosen = join_null_safe(located, F.broadcast(folder_values.toDF(*aliases)), aliases, "left_semi")
+        self._store(chosen, write, with_change=True)
 
     def add_columns(self, columns: Schema) -> None:
         """Add columns without touching a stored file: they are null in the rows written so far."""
-        if reserved := columns.keys() & {"_write", *CHANGE_COLUMN}:
+        if reserved := columns.keys() & {"_write", *CHANGE_COLUMN, *partitions.spare_columns(self.spec)}:
             raise ValueError(f"The column names {sorted(reserved)} are reserved.")
         known = self.columns()
         added = self.empty(columns)
@@ -172,14 +244,17 @@ class Table:
             added.drop(*known).write.mode("append").parquet(f"{self.folder}/added_columns")
         self._on_change(self)
 
-    def size_bytes(self) -> int:
-        """The size of the live writes' files."""
-        return sum(files.size_bytes(self.spark, self._folder_of("rows", write)) for write in self.live_writes())
+    def summary(self) -> files.Summary:
+        """The size and number of the live writes' data files."""
+        folders = [self._summary(folder) for write in self.live_writes() for folder in self.partition_folders(write)]
+        # Spark leaves a marker beside the files of a table without partitions.
+        markers = 0 if self.spec.partition_by else len(folders)
+        return files.Summary(sum(size for size, _ in folders), sum(count for _, count in folders) - markers)
 
     def superseded_folders(self) -> list[str]:
         """The folders of writes older than the live ones. They can be deleted once their last reader is done."""
         first_live = min((write.number for write in self.live_writes()), default=0)
-        folders = files.glob(self.spark, f"{self.folder}/{{rows,keys}}/_write=*")
+        folders = files.glob(self.spark, f"{self.folder}/{{rows,keys,slices}}/_write=*")
         return [folder for folder in folders if Write.from_path(folder).number < first_live]
 
     def empty(self, columns: Schema | None = None) -> DataFrame:
@@ -187,38 +262,92 @@ class Table:
         nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in (columns or self.columns()).items())
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
-    def _write_rows(self, rows: DataFrame, columns: Schema, kind: str, batch: str = "") -> tuple[Write, DataFrame]:
-        write = self._write_of(batch)
-        if not write:
-            attempts = files.glob(self.spark, f"{self.folder}/rows/_write=*")
-            write = Write(max((Write.from_path(path).number for path in attempts), default=0) + 1, kind, batch)
+    def _store(
+        self,
+        rows: DataFrame,
+        write: Write,
+        batch: str = "",
+        *,
+        with_change: bool = False,
+        before_completing: Callable[[DataFrame], None] = lambda stored: None,
+        **writer_options: object,
+    ) -> DataFrame:
+        columns, earlier = {**self.columns(), **(CHANGE_COLUMN if with_change else {})}, self._write_of(batch)
+        if not earlier:
             typed = rows.selectExpr(*(f"CAST(`{name}` AS {sql_type})" for name, sql_type in columns.items()))
-            typed.write.partitionBy(*self.spec.partition_by).parquet(self._folder_of("rows", write))
-        return write, self._scan("rows", [write], columns).drop("_write")
+            writer = partitions.laid_out(typed, self.spec).write.options(**writer_options)
+            writer.partitionBy(*self.spec.partition_by).parquet(self.folder_of("rows", write))
+        own = [earlier or write]
+        scan = self._scan("rows", own, self.file_columns())
+        stored = self.spark.sql(self._whole_values_sql(own, "{rows}"), rows=scan)
+        stored = stored.drop("_write") if with_change else stored.drop("change", "_write")
+        if not earlier:
+            before_completing(stored)
+            if batch:
+                files.make_folder(self.spark, self.folder_of(f"batches/{batch}", write))
+            files.make_folder(self.spark, self.folder_of(f"complete/{write.number}", write))
+        if write.kind != _JOINT:
+            self._on_change(self)
+        return stored
 
-    def _complete(self, write: Write) -> None:
-        files.make_folder(self.spark, self._folder_of("complete", write))
-        self._on_change(self)
+    def _current_rows(self, writes: Sequence[Write]) -> DataFrame:
+        columns, upserts = self.file_columns(), [write for write in writes if write.kind == "upsert"]
+        parts = {"rows": self._scan("rows", writes, columns)}
+        if upserts:
+            parts["keys"] = self._scan("keys", upserts, {column: columns[column] for column in self.spec.key})
+        return self.spark.sql(self.current_rows_sql(writes, "{rows}", "{keys}"), **parts)
+
+    def _whole_values_sql(self, writes: Sequence[Write], rows: str) -> str:
+        folders = (folder for write in writes for folder in self.partition_folders(write))
+        return partitions.whole_values_sql(self.spec, rows, [*self.columns(), *CHANGE_COLUMN, "_write"], folders)
 
-    def _scan(self, part: str, writes: list[Write], columns: Schema) -> DataFrame:
+    def _scan(self, part: str, writes: Sequence[Write], columns: Schema) -> DataFrame:
         columns = {**columns, "_write": "string"}
         if not writes:
             return self.empty(columns)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.folder}/{part}")
-        rows = reader.parquet(*(self._folder_of(part, write) for write in writes))
-        return rows.selectExpr(*(f"`{column}`" for column in columns))
+        return reader.parquet(*(self.folder_of(part, write) for write in writes))
 
-    def _complete_writes(self) -> list[Write]:
-        return [Write.from_path(path) for path in files.glob(self.spark, f"{self.folder}/complete/_write=*")]
+    def _slices_of(self, write: Write) -> list[str]:
+        return [path.rpartition("/")[2] for path in self._listing(f"{self.folder_of('slices', write)}/*")]
 
-    def _live_upserts(self) -> list[Write]:
-        return [write for write in self.live_writes() if write.kind == "upsert"]
+    def _next_write(self, kind: str, attempt: str = "") -> Write:
+        return Write(self.version() + 1, kind, attempt or uuid.uuid4().hex[:8])
 
-    def _key_bytes(self) -> int:
-        return sum(files.size_bytes(self.spark, self._folder_of("keys", write)) for write in self._live_upserts())
+    def _write_numbered(self, number: int) -> Write | None:
+        if number not in self._complete_writes:
+            for write in self._marked(f"complete/{number}"):
+                if write.kind != _JOINT or files.exists(self.spark, _joint_marker(self, write.attempt)):
+                    self._complete_writes[number] = write
+        return self._complete_writes.get(number)
 
     def _write_of(self, batch: str) -> Write | None:
-        return next((write for write in self._complete_writes() if write.batch == batch), None) if batch else None
+        attempts = self._marked(f"batches/{batch}") if batch else []
+        return next((write for write in attempts if write == self._write_numbered(write.number)), None)
 
-    def _folder_of(self, part: str, write: Write) -> str:
-        return f"{self.folder}/{part}/_write={write.name}"
+    def _marked(self, part: str) -> list[Write]:
+        return [Write.from_path(path) for path in files.glob(self.spark, f"{self.folder}/{part}/_write=*")]
+
+
+class Release:
+    """New rows for several tables of one layer, which readers get to see all at once or not at all."""
+
+    def __init__(self):
+        self._attempt = uuid.uuid4().hex
+        self._tables: list[Table] = []
+
+    def stage(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Store the rows that are to replace a table's, and return them. Until `publish`, the table is unchanged."""
+        self._tables.append(table)
+        return table._store(rows, table._next_write(_JOINT, self._attempt))
+
+    def publish(self) -> None:
+        """Switch all staged tables over, by one marker."""
+        (marker,) = {_joint_marker(table, self._attempt) for table in self._tables}
+        files.make_folder(self._tables[0].spark, marker)
+        for table in self._tables:
+            table._on_change(table)
+
+
+def _joint_marker(table: Table, attempt: str) -> str:
+    return f"{table.folder.rpartition('/')[0]}/releases/{attempt}"

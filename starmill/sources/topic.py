@@ -35,11 +35,16 @@ _PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.compression.type": "gzip"}
 
 
 def encode_messages(events: DataFrame, topic: str = REVIEW_TOPIC, key: str = "product_id") -> DataFrame:
-    """One message per row: the event fields as UTF-8 JSON. An empty key becomes null, which goes to any partition."""
+    """One message per row: the event fields as UTF-8 JSON. An empty key becomes null, which goes to any partition.
+
+    An infinite rating is sent as a number too large for a double. JSON has no NaN, so that is sent as a string.
+    """
+    # Inside a string the quotes would be escaped, so only the member itself can match.
+    value = F.regexp_replace(F.to_json(F.struct(*EVENT)), '"rating":"(-?)Infinity"', r'"rating":$1\1e999')
     return events.select(
         F.lit(topic).alias("topic"),
         empty_as_null(F.col(key)).cast("binary").alias("msg_key"),
-        F.to_json(F.struct(*EVENT)).cast("binary").alias("msg_value"),
+        value.cast("binary").alias("msg_value"),
     )
 
 
@@ -64,6 +69,21 @@ def with_commit(messages: DataFrame, commits: DataFrame, group: str) -> DataFram
     return messages.join(broadcast_if_small(own), list(PARTITION), "left")
 
 
+def from_commits(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    """The messages from the group's commits on, and all of a partition without one.
+
+    The commits, one per partition, become a plain condition, by which the scan skips what lies before them.
+    """
+    conditions = [
+        (F.col("topic") != topic) | (F.col("msg_partition") != partition) | (F.col("msg_offset") >= offset)
+        for topic, partition, offset in commits.where(F.col("group_id") == group)[[*PARTITION, "next_offset"]].collect()
+    ]
+    # Pairing them up keeps the expression shallow, however many partitions there are.
+    while len(conditions) > 1:
+        conditions = [*conditions[2:], conditions[0] & conditions[1]]
+    return messages.where(conditions[0]) if conditions else messages
+
+
 def read_kafka(
     spark: SparkSession, brokers: str, topic: str = REVIEW_TOPIC, *, streaming: bool, **options: str
 ) -> DataFrame:

@@ -1,13 +1,16 @@
 """Consuming the topic into JSON Lines files. A message that holds no JSON object is consumed but not landed."""
 
+import uuid
 from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.frames import union_all
+from starmill.sources import files
 from starmill.sources.landing import EVENTS_PER_FILE, write_landing
 from starmill.sources.scratch import checkpointed
-from starmill.sources.topic import LANDING_GROUP, PARTITION, POSITION, with_commit, with_landing_line
+from starmill.sources.topic import LANDING_GROUP, PARTITION, POSITION, from_commits, with_commit, with_landing_line
 from starmill.streaming.runner import FLUSH_INTERVAL, run_stream
 from starmill.tables import CONSUMER_OFFSETS
 from starmill.warehouse import Warehouse
@@ -19,15 +22,37 @@ def land_topic(
     until: Event | None = None,
     every: str = FLUSH_INTERVAL,
     events_per_file: int = EVENTS_PER_FILE,
+    group: str = LANDING_GROUP,
 ) -> None:
     """Land a stream of messages in the warehouse's `topic_landing`, each exactly once across stops and restarts.
 
-    Spark's file sink logs the files of finished batches and its readers go by that log, so they never see what a
-    failed task left behind. See `run_stream` for `until` and `every`.
+    A flush writes its files beside that folder and hands them over only when all are complete, so nobody sees what a
+    failed task left behind, and a repeated flush merely hands over the rest. Then the group's offsets are committed
+    to `consumer_offsets`. See `run_stream` for `until` and `every`.
     """
-    lines = with_landing_line(messages).select("line").where("line IS NOT NULL")
-    writer = lines.writeStream.format("text").options(path=warehouse.topic_landing, maxRecordsPerFile=events_per_file)
-    run_stream(warehouse.spark, writer, f"{warehouse.topic_landing}_progress", until, every)
+    spark, landing = warehouse.spark, warehouse.topic_landing
+
+    def flush(batch: DataFrame, batch_id: int) -> None:
+        staging = f"{landing}_staging/{batch_id}"
+        if not files.glob(spark, f"{staging}/*/complete"):
+            attempt = f"{staging}/{uuid.uuid4().hex[:8]}"
+            write_landing(with_landing_line(batch).where("line IS NOT NULL"), attempt, events_per_file)
+            files.make_folder(spark, f"{attempt}/complete")
+        (marker,) = files.glob(spark, f"{staging}/*/complete")
+        for file in files.glob(spark, f"{marker.removesuffix('/complete')}/part-*"):
+            files.hand_over(spark, file, landing)
+        commit(warehouse, batch, group)
+
+    files.make_folder(spark, landing)
+    run_stream(spark, messages.writeStream.foreachBatch(flush), f"{landing}_progress", until, every)
+
+
+def commit(warehouse: Warehouse, consumed: DataFrame, group: str = LANDING_GROUP) -> None:
+    """Move a group's commits past the consumed messages. No commit moves back, and other groups' stay as they are."""
+    commits = warehouse.table(CONSUMER_OFFSETS)
+    reached = consumed.selectExpr(*PARTITION, "msg_offset + 1 AS next_offset").withColumn("group_id", F.lit(group))
+    merged = union_all([reached, commits.read()]).groupBy("group_id", *PARTITION)
+    commits.replace(merged.agg(F.max("next_offset").alias("next_offset")))
 
 
 def land_from_commits(warehouse: Warehouse, messages: DataFrame, group: str = LANDING_GROUP) -> DataFrame:
@@ -38,18 +63,15 @@ def land_from_commits(warehouse: Warehouse, messages: DataFrame, group: str = LA
     first offset due, the messages consumed and landed, and the new commit.
     """
     commits = warehouse.table(CONSUMER_OFFSETS)
-    due = F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
-    backlog = with_commit(messages, commits.read(), group).withColumn("msg_value", F.when(due, F.col("msg_value")))
-    # The topic is read once, so the commits cannot pass a message that arrived after the files were written.
-    consumed = checkpointed(with_landing_line(backlog).select(*POSITION, "next_offset", "line"))
+    # The backlog is read once, so the commits cannot pass a message that arrived after the files were written.
+    consumed = checkpointed(with_landing_line(from_commits(messages, commits.read(), group)).select(*POSITION, "line"))
     write_landing(consumed.where("line IS NOT NULL"), warehouse.file_landing)
+    commit(warehouse, consumed, group)
 
-    due_offset = F.when(due, F.col("msg_offset"))
-    progress = consumed.groupBy(*PARTITION).agg(
-        F.min(due_offset).alias("first_offset"),
-        F.count(due_offset).alias("consumed"),
+    idle_too = union_all([consumed, messages.select(*PARTITION)])
+    progress = idle_too.groupBy(*PARTITION).agg(
+        F.min("msg_offset").alias("first_offset"),
+        F.count("msg_offset").alias("consumed"),
         F.count("line").alias("landed"),
-        F.coalesce(F.max(due_offset) + 1, F.max("next_offset")).alias("next_offset"),
     )
-    commits.upsert(progress.withColumn("group_id", F.lit(group)))
-    return progress
+    return with_commit(progress, commits.read(), group)

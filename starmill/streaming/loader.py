@@ -1,11 +1,11 @@
-"""Loading landed files into Bronze. Each file is loaded once, as long as the list of folders stays the same."""
+"""Loading landed files into Bronze. Each file is loaded once, and folders can be added or left out between runs."""
 
+import hashlib
 from collections.abc import Sequence
 from threading import Event
 
 from pyspark.sql import DataFrame
 
-from starmill.operators.frames import union_all
 from starmill.plans.bronze import to_bronze, to_bronze_monitored
 from starmill.quality.suites import EVENT_EXPECTATIONS
 from starmill.schemas import NARROW_EVENT, REVIEW, Schema
@@ -29,8 +29,9 @@ def load_bronze(
     A column given to the table with `Table.add_columns` is read from the JSON field of that name from then on.
     """
     table = warehouse.table(REVIEWS_RAW)
-    landed = _landed_stream(warehouse, more_folders, {**REVIEW, **table.added_columns()}, files_per_batch)
-    append_stream(to_bronze(landed), table, until)
+    fields = {**REVIEW, **table.added_columns()}
+    landed = _landed_streams(warehouse, more_folders, fields, files_per_batch, following=until is not None)
+    append_stream({name: to_bronze(stream) for name, stream in landed.items()}, table, until)
     if not table.exists():
         table.replace(table.empty())
 
@@ -50,17 +51,20 @@ def load_bronze_monitored(
     table, counts = warehouse.table(REVIEWS_MONITORED), warehouse.table(EXPECTATION_COUNTS)
     if full_reset:
         reset(table)
-    landed = _landed_stream(warehouse, more_folders, NARROW_EVENT, files_per_batch)
-    append_monitored(to_bronze_monitored(landed), table, EVENT_EXPECTATIONS, counts, until)
+    landed = _landed_streams(warehouse, more_folders, NARROW_EVENT, files_per_batch, following=until is not None)
+    streams = {name: to_bronze_monitored(stream) for name, stream in landed.items()}
+    append_monitored(streams, table, EVENT_EXPECTATIONS, counts, until)
     return expectation_totals(table, EVENT_EXPECTATIONS, counts)
 
 
-def _landed_stream(
-    warehouse: Warehouse, more_folders: Sequence[str], fields: Schema, files_per_batch: int
-) -> DataFrame:
-    # The topic's folder is a source of its own, because only then does Spark go by the consumer's log of files.
-    own_folders = [warehouse.file_landing, warehouse.topic_landing]
-    for folder in own_folders:
-        files.make_folder(warehouse.spark, folder)
-    folders = [*own_folders, *more_folders]
-    return union_all(stream_landing(warehouse.spark, folder, fields, files_per_batch) for folder in folders)
+def _landed_streams(
+    warehouse: Warehouse, more_folders: Sequence[str], fields: Schema, files_per_batch: int, following: bool
+) -> dict[str, DataFrame]:
+    """A stream for each folder. The warehouse's own keep their names if it is moved, and others go by their paths."""
+    spark, own = warehouse.spark, {"files": warehouse.file_landing, "topic": warehouse.topic_landing}
+    for folder in own.values() if following else ():
+        files.make_folder(spark, folder)
+    folders = {folder: name for name, folder in own.items() if files.exists(spark, folder)}
+    for folder in (files.qualified(spark, folder) for folder in more_folders):
+        folders.setdefault(folder, hashlib.sha256(folder.encode()).hexdigest()[:16])
+    return {name: stream_landing(spark, folder, fields, files_per_batch) for folder, name in folders.items()}

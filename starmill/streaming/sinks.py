@@ -1,40 +1,55 @@
 """Writing streams to stored tables so that every row counts once, however often a stream is stopped or fails."""
 
 from collections.abc import Callable, Mapping
-from threading import Event
+from functools import partial
+from threading import Event, Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.concurrency import concurrently
 from starmill.quality.profiles import expect
 from starmill.sources import files
 from starmill.sources.table import Table
 from starmill.streaming.runner import run_stream
 
+# One stream, or several by name. Each has progress of its own, so that more can join later.
+Streams = DataFrame | Mapping[str, DataFrame]
+
 
 def feed_table(
-    stream: DataFrame, table: Table, write_batch: Callable[[DataFrame, str], object], until: Event | None = None
+    streams: Streams, table: Table, write_batch: Callable[[DataFrame, str], object], until: Event | None = None
 ) -> None:
-    """Run a stream whose progress is stored with `table`, calling `write_batch` with each batch and its name.
+    """Run streams whose progress is stored with `table`, calling `write_batch` with each batch and its name in turn.
 
     After a failure the last batch comes again under the same name. An aggregating stream yields the rows that changed.
+    A failing stream sets `until`, which stops the others.
     """
-    series = _current_series(table)
+    series, one_writer = _current_series(table), Lock()
+
+    def on_batch(source: str, rows: DataFrame, batch_id: int) -> None:
+        batch = f"{series}.{source}.{batch_id}"
+        with one_writer:
+            if table.has_batch(batch):
+                # The table will skip the rows, but a stream saves its state only by producing them.
+                rows.write.format("noop").mode("append").save()
+            write_batch(rows, batch)
 
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
-        batch = f"{series}.{batch_id}"
-        if table.has_batch(batch):
-            # The table will skip the rows, but a stream saves its state only by producing them.
-            rows.write.format("noop").mode("append").save()
-        write_batch(rows, batch)
+    def run(source: str, stream: DataFrame) -> None:
+        writer = stream.writeStream.outputMode("update").foreachBatch(partial(on_batch, source))
+        try:
+            run_stream(table.spark, writer, f"{_progress_folder(table, series)}/{source}", until)
+        finally:
+            if until:
+                until.set()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
-    run_stream(table.spark, writer, _progress_folder(table, series), until)
+    named = streams if isinstance(streams, Mapping) else {"stream": streams}
+    concurrently(table.spark, *(partial(run, source, stream) for source, stream in named.items()))
 
 
-def append_stream(stream: DataFrame, table: Table, until: Event | None = None) -> None:
-    """Append every row of a stream to a table."""
-    feed_table(stream, table, table.append, until)
+def append_stream(streams: Streams, table: Table, until: Event | None = None) -> None:
+    """Append every row of the streams to a table."""
+    feed_table(streams, table, table.append, until)
 
 
 def upsert_stream(stream: DataFrame, table: Table, until: Event | None = None) -> None:
@@ -43,7 +58,7 @@ def upsert_stream(stream: DataFrame, table: Table, until: Event | None = None) -
 
 
 def append_monitored(
-    stream: DataFrame, table: Table, expectations: Mapping[str, str], counts: Table, until: Event | None = None
+    streams: Streams, table: Table, expectations: Mapping[str, str], counts: Table, until: Event | None = None
 ) -> None:
     """Append every row, failing ones too, and record in `counts` how each batch did against the expectations."""
 
@@ -53,7 +68,7 @@ def append_monitored(
         labels = {"table_name": F.lit(table.spec.name), "batch": F.lit(batch)}
         counts.append(outcomes.withColumns(labels), f"{table.spec.name}.{batch}")
 
-    feed_table(stream, table, write_batch, until)
+    feed_table(streams, table, write_batch, until)
 
 
 def expectation_totals(table: Table, expectations: Mapping[str, str], counts: Table) -> DataFrame:

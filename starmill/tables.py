@@ -1,7 +1,7 @@
 """Every table that a warehouse stores: its layer, name, columns, partitioning and key."""
 
 from starmill.schemas import COMMIT, NARROW_EVENT, REVIEW, TITLE
-from starmill.sources.table import TableSpec
+from starmill.sources.table import TableSpec, ViewSpec
 
 _BY_CATEGORY = ("category",)
 _LOAD_COLUMNS = {
@@ -42,7 +42,7 @@ QUARANTINED_LINES = TableSpec(
     "bronze", "quarantined_lines", {"file_name": "string", "line_no": "bigint", "line": "string", "class": "string"}
 )
 
-CONSUMER_OFFSETS = TableSpec("bronze", "consumer_offsets", COMMIT, key=("group_id", "topic", "msg_partition"))
+CONSUMER_OFFSETS = TableSpec("bronze", "consumer_offsets", COMMIT)
 
 # Silver: valid reviews without repeats. The clean table keeps the millisecond timestamp, which is part of its key.
 
@@ -54,9 +54,9 @@ REVIEWS_CLEAN = TableSpec(
     key=("user_id", "product_id", "timestamp"),
 )
 
-REVIEWS_ENRICHED = TableSpec(
+ENRICHED_EVENTS = TableSpec(
     "silver",
-    "reviews_enriched",
+    "enriched_events",
     {
         "event_id": "string",
         **_REVIEW_COLUMNS,
@@ -65,19 +65,37 @@ REVIEWS_ENRICHED = TableSpec(
         "review_day": "int",
         "day_of_week": "int",
         **_ORIGIN_COLUMNS,
-        "avg_product_rating": "double",
-        "total_reviews_product": "bigint",
     },
     key=("event_id",),
 )
 
+PRODUCT_STATS = TableSpec(
+    "silver",
+    "product_stats",
+    {"product_id": "string", "avg_product_rating": "double", "total_reviews_product": "bigint"},
+    key=("product_id",),
+)
+
+# The statistics are stored once per product, so that a new event does not rewrite all others of its product.
+REVIEWS_ENRICHED = ViewSpec(
+    "silver",
+    "reviews_enriched",
+    {**ENRICHED_EVENTS.columns, **PRODUCT_STATS.columns},
+    """
+    SELECT events.*, avg_product_rating, total_reviews_product
+    FROM {enriched_events} AS events LEFT JOIN {product_stats} AS stats ON events.product_id = stats.product_id
+    """,
+    (ENRICHED_EVENTS, PRODUCT_STATS),
+    key=ENRICHED_EVENTS.key,
+)
+
 REVIEWS_REJECTED = TableSpec("silver", "reviews_rejected", {**REVIEW, "file_name": "string", "reason": "string"})
 
 SENTIMENT_COUNTS = TableSpec(
     "silver", "sentiment_counts", {"category": "string", "sentiment": "string", "reviews": "bigint"}
 )
 
-REFRESH_PROGRESS = TableSpec("silver", "refresh_progress", {"loaded_until": "timestamp"})
+REFRESH_PROGRESS = TableSpec("silver", "refresh_progress", {"bronze_version": "bigint"})
 
 SILVER_CHECK_RESULTS = TableSpec("silver", "silver_check_results", _CHECK_RESULT_COLUMNS)
 SILVER_CHECK_FAILURES = TableSpec("silver", "silver_check_failures", _CHECK_FAILURE_COLUMNS)
@@ -105,8 +123,7 @@ FACT_REVIEWS = TableSpec(
         "event_datetime": "timestamp",
         **_ORIGIN_COLUMNS,
     },
-    _BY_CATEGORY,
-    key=("category", "year"),
+    partition_by=("category", "year"),
 )
 
 DIM_DATE = TableSpec(
@@ -176,6 +193,28 @@ DIM_CATEGORY = TableSpec(
 
 PRODUCT_TITLES = TableSpec("gold", "product_titles", TITLE)
 
+PRODUCT_FAMILIES = TableSpec(
+    "gold", "product_families", {"product_id": "string", "family_id": "string", "reviews": "bigint"}
+)
+
+HELD_REVIEWS = TableSpec("gold", "held_reviews", {**REVIEWS_CLEAN.columns, "reason": "string"})
+
+DASHBOARD_FIGURES = TableSpec(
+    "gold",
+    "dashboard_figures",
+    {
+        "all_categories": "boolean",
+        "category": "string",
+        "year": "int",
+        "sentiment": "string",
+        "report": "string",
+        "item": "string",
+        "value": "double",
+        "rank": "int",
+        "title": "string",
+    },
+)
+
 GOLD_CHECK_RESULTS = TableSpec("gold", "gold_check_results", _CHECK_RESULT_COLUMNS)
 GOLD_CHECK_FAILURES = TableSpec("gold", "gold_check_failures", _CHECK_FAILURE_COLUMNS)
 
@@ -260,4 +299,6 @@ LIVE_RATING_SHIFT = TableSpec(
 DIMENSIONS = (DIM_DATE, DIM_PRODUCT, DIM_USER, DIM_CATEGORY)
 STAR = (FACT_REVIEWS, *DIMENSIONS)
 
-BY_NAME = {spec.name: spec for spec in list(globals().values()) if isinstance(spec, TableSpec)}
+BY_NAME = {spec.name: spec for spec in list(globals().values()) if isinstance(spec, TableSpec | ViewSpec)}
+STORED = {name: spec for name, spec in BY_NAME.items() if isinstance(spec, TableSpec)}
+VIEWS = [spec for spec in BY_NAME.values() if isinstance(spec, ViewSpec)]

@@ -8,7 +8,7 @@ from starmill import tables
 from starmill.sources import files
 from starmill.sources.catalog import Catalog
 from starmill.sources.scratch import scratch_folder
-from starmill.sources.table import Table, TableSpec
+from starmill.sources.table import Table, TableSpec, ViewSpec
 
 
 class Warehouse:
@@ -21,6 +21,7 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.catalog = catalog
+        self._tables: dict[str, Table] = {}
         if catalog:
             catalog.create_namespaces(self.root)
 
@@ -42,11 +43,13 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The stored table, which need not exist yet."""
-        on_change = self.catalog.publish_table if self.catalog else None
-        return Table(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec, on_change)
+        folder = f"{self.root}/{spec.layer}/{spec.name}"
+        return self._tables.setdefault(folder, Table(self.spark, folder, spec, self.publish if self.catalog else None))
 
-    def read(self, spec: TableSpec) -> DataFrame:
+    def read(self, spec: TableSpec | ViewSpec) -> DataFrame:
         """A table's current rows. Fails if the table was never built, which must not pass for an empty one."""
+        if isinstance(spec, ViewSpec):
+            return self.spark.sql(spec.query, **{part.name: self.read(part) for part in spec.parts})
         table = self.table(spec)
         if not table.exists():
             raise LookupError(f"Table {spec.layer}.{spec.name} has not been built under {self.root}.")
@@ -54,4 +57,12 @@ class Warehouse:
 
     def stored_tables(self) -> list[Table]:
         """The tables that have been built."""
-        return [table for table in map(self.table, tables.BY_NAME.values()) if table.exists()]
+        return [table for table in map(self.table, tables.STORED.values()) if table.exists()]
+
+    def publish(self, table: Table) -> None:
+        """Update a table's SQL name, and that of any view which it completes."""
+        self.catalog.publish_table(table)
+        for view in (view for view in tables.VIEWS if table.spec in view.parts):
+            names = {part.name: self.catalog.name(part.layer, part.name) for part in view.parts}
+            if all(map(self.spark.catalog.tableExists, names.values())):
+                self.catalog.publish_view(view.layer, view.name, view.query.format(**names))

@@ -62,6 +62,18 @@ def test_report_takes_the_dashboard_filters(built, shown):
     assert shown("report", built.root, "top_products", "--sentiment", "positive") == [["1", "p1", "Kettle", "1"]]
 
 
+def test_the_consumer_leaves_no_lag_and_nothing_to_replay(built, data_dir, shown):
+    lag = shown("lag", built.root, "--topic-copy", data_dir)
+    assert lag == [["bronze-writer", "product-reviews", "0", "1", "0", "NULL"]]
+    assert shown("replay", built.root, "--topic-copy", data_dir) == []
+
+
+def test_the_gate_holds_nothing_back_from_clean_data(spark, built, shown):
+    assert shown("gate", built.root) == []
+    assert spark.table("gold.fact_reviews").count() == 2
+    assert rows(spark.table("silver.reviews_enriched"), "event_id", "total_reviews_product") == {("e1", 1): 1}
+
+
 def test_validate_and_audit_fill_the_quarantines(built, shown):
     assert shown("validate", built.root, built.file_landing) == [[f"{H}.jsonl", "2", "0", "1", "0", "1"]]
     assert rows(built.read(tables.QUARANTINED_LINES), "line_no", "line") == {(2, "cut sh"): 1}

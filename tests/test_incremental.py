@@ -6,11 +6,12 @@ from datetime import timedelta
 import pytest
 
 from starmill import tables
-from starmill.jobs import incremental, layers
+from starmill.jobs import compaction, incremental, layers
 from starmill.plans import gold, silver
 from starmill.sources.scratch import checkpointed
+from starmill.warehouse import Warehouse
 from tests import samples
-from tests.comparison import rows
+from tests.comparison import plan, rows, rows_scanned
 from tests.faults import crash
 from tests.samples import DAY, NOW, T0, E, H, review
 
@@ -64,23 +65,39 @@ def test_a_backfill_rewrites_only_restated_slices_and_removes_an_emptied_one(bui
     assert rows(facts, "year", "change") == {(2023, "updated"): 1, (2022, "unchanged"): 2, (2021, "unchanged"): 1}
 
 
-def test_an_edit_restates_the_product_that_the_event_left(spark, warehouse):
+def test_replaced_slices_are_not_even_scanned_after_five_backfills(spark):
+    warehouse = Warehouse.scratch(spark, with_catalog=True)
+    layers.rebuild_star(warehouse, [tables.FACT_REVIEWS], silver.clean_reviews(samples.bronze(spark, HISTORY)))
+    late = [review(user_id=f"late{day}", category=(E, None)[day % 2], timestamp=T0 - 400 * DAY) for day in range(5)]
+    for day in range(5):
+        layers.rebuild_clean(warehouse, samples.bronze(spark, HISTORY + late[: day + 1]))
+        incremental.backfill_facts(warehouse, samples.bronze(spark, [late[day]]))
+    for facts in (warehouse.read(tables.FACT_REVIEWS), spark.table(warehouse.catalog.name("gold", "fact_reviews"))):
+        assert rows_scanned(facts) == facts.count() == 9
+        assert "Join" not in plan(facts)
+
+
+def test_an_edit_restates_two_products_without_rewriting_their_events_even_after_a_crash(spark, warehouse):
     layers.rebuild_enriched(warehouse, samples.bronze(spark, HISTORY), NOW)
-    written = incremental.upsert_enriched(warehouse, samples.bronze(spark, [review("e2", "u2", "p1", 3.0)]), NOW)
-    expected = [("e1", 2.5, 2, "restated"), ("e2", 2.5, 2, "updated"), ("e3", 2.0, 1, "restated")]
-    assert rows(written, "event_id", *silver.PRODUCT_STATS, "change") == Counter(expected)
+    edit = samples.bronze(spark, [review("e2", "u2", "p1", 3.0)])
+    with crash("before", tables.ENRICHED_EVENTS):
+        incremental.upsert_enriched(warehouse, edit, NOW)
+    assert rows(incremental.upsert_enriched(warehouse, edit, NOW), "event_id", "change") == {("e2", "updated"): 1}
+    enriched = rows(warehouse.read(tables.REVIEWS_ENRICHED), "event_id", "avg_product_rating", "total_reviews_product")
+    assert enriched == Counter([("e1", 2.5, 2), ("e2", 2.5, 2), ("e3", 2.0, 1), ("e4", 5.0, 1)])
 
 
-def test_refreshes_with_a_crash_between_silver_and_gold_equal_a_rebuild(spark, warehouse):
+def test_refreshes_equal_a_rebuild_despite_a_crash_a_compaction_and_a_clock_that_goes_back(spark, warehouse):
     reviews, raw = samples.odd_inputs()["landed_reviews"], warehouse.table(tables.REVIEWS_RAW)
 
     def load_and_refresh(part: int) -> None:
-        raw.append(samples.bronze(spark, reviews[part::3], NOW + timedelta(milliseconds=part)).coalesce(1))
+        raw.append(samples.bronze(spark, reviews[part::3], NOW - timedelta(seconds=part)).coalesce(1))
         incremental.refresh(warehouse, NOW)
 
     load_and_refresh(0)
     with crash("before", tables.FACT_REVIEWS):
         load_and_refresh(1)
+    compaction.compact(raw, ["product_id"])
     load_and_refresh(2)
 
     clean = checkpointed(silver.clean_reviews(raw.read()))
@@ -89,6 +106,7 @@ def test_refreshes_with_a_crash_between_silver_and_gold_equal_a_rebuild(spark, w
     for name, expected in rebuilt.items():
         assert rows(warehouse.read(tables.BY_NAME[name])) == rows(expected), name
 
+    compaction.compact(raw, ["product_id"])
     writes = [table.live_writes() for table in warehouse.stored_tables()]
     incremental.refresh(warehouse, NOW)
     assert [table.live_writes() for table in warehouse.stored_tables()] == writes

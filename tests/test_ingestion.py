@@ -1,6 +1,7 @@
 """From the topic to landed files, and from those to Bronze. Broken lines and messages are made up for the tests."""
 
 import json
+import math
 import os
 import time
 from collections import Counter
@@ -10,9 +11,11 @@ from threading import Event
 import pytest
 
 from starmill import tables
+from starmill.jobs.repair import replay_lost_messages
+from starmill.jobs.run import failed_checks, run_stages
 from starmill.queries.ingestion import topic_publish
 from starmill.schemas import EVENT, MESSAGE, REVIEW
-from starmill.sources import landing, topic
+from starmill.sources import files, landing, topic
 from starmill.sources.inputs import stream_input
 from starmill.streaming.consumer import land_from_commits, land_topic
 from starmill.streaming.loader import load_bronze, load_bronze_monitored
@@ -28,7 +31,8 @@ def landed_offsets(warehouse, folder: str) -> list[int]:
 
 
 def test_published_messages_decode_to_the_same_values(spark, tmp_path):
-    records = [row for row in samples.odd_inputs()["landed_reviews"] if abs(row["rating"] or 0) < 10]
+    records = [row for row in samples.odd_inputs()["landed_reviews"] if not math.isnan(row["rating"] or 0)]
+    records.append(samples.review(user_id='"rating":"Infinity"', rating=-math.inf))
     published = topic_publish(spark, samples.write_inputs(tmp_path, landed_reviews=records)).collect()
 
     resolved = [row | {"product_id": row["asin"]} if row["product_id"] is None else row for row in records]
@@ -64,6 +68,45 @@ def test_a_landed_line_keeps_unknown_and_mistyped_fields(spark):
     assert json.loads(topic.with_landing_line(messages).first().line) == event | position
 
 
+def test_replacing_a_stale_position_leaves_all_other_members_verbatim(spark):
+    kept = r'''"n": 0.12345678901234567890123,"big":1e400, "in": [{"_kafka_topic": 1}, "\u00e9\",}"]'''
+    messages = samples.frame(spark, "topic_messages", [message(7, f'{{"_kafka_offset": [1, 2],{kept}}}')])
+    assert topic.with_landing_line(messages).first().line.startswith(f'{{{kept},"_kafka_topic":')
+
+
+def test_a_stopped_flush_is_completed_without_repeats_and_only_then_committed(spark, warehouse, tmp_path, monkeypatch):
+    commits, hand_over = warehouse.table(tables.CONSUMER_OFFSETS), files.hand_over
+    before = rows(commits.replace(samples.frame(spark, "consumer_offsets", [commit(1, 99), commit(0, 1, "auditor")])))
+    samples.add_input(tmp_path, "topic_messages", [*(message(n, line(), n % 2) for n in range(4)), message(8, None)])
+
+    def consume() -> None:
+        land_topic(warehouse, stream_input(spark, str(tmp_path), "topic_messages"), events_per_file=1)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(files, "hand_over", lambda *args: hand_over(*args) or 1 / 0)
+        consume()
+    assert len(landed_offsets(warehouse, warehouse.topic_landing)) == 1
+    with crash("before", tables.CONSUMER_OFFSETS):
+        consume()
+    assert rows(commits.read()) == before
+    consume()
+    assert landed_offsets(warehouse, warehouse.topic_landing) == [0, 1, 2, 3]
+    assert rows(commits.read(), "msg_partition", "next_offset") == Counter([(0, 9), (1, 99), (0, 1)])
+
+
+def test_lost_messages_are_replayed_once_despite_a_crash(spark, warehouse):
+    warehouse.table(tables.CONSUMER_OFFSETS).replace(samples.frame(spark, "consumer_offsets", [commit(0, 3)]))
+    arrived = line("e0", _kafka_topic=topic.REVIEW_TOPIC, _kafka_partition=0, _kafka_offset=0)
+    land(warehouse.file_landing, "a.jsonl", arrived)
+    sent = [message(0, line("e0")), message(1, line("e1")), message(2, "["), message(3, line()), message(0, line(), 1)]
+    messages = samples.frame(spark, "topic_messages", sent)
+    load_bronze(warehouse)
+    with crash("before", tables.REVIEWS_RAW):
+        replay_lost_messages(warehouse, messages)
+    assert replay_lost_messages(warehouse, messages).isEmpty()
+    assert rows(warehouse.read(tables.REVIEWS_RAW), "event_id", "_kafka_offset") == {("e0", 0): 1, ("e1", 1): 1}
+
+
 def test_a_following_consumer_flushes_on_time_and_at_shutdown(spark, warehouse, tmp_path):
     samples.add_input(tmp_path, "topic_messages", [message(0, line())])
     messages, stop = stream_input(spark, str(tmp_path), "topic_messages"), Event()
@@ -100,8 +143,8 @@ def test_stopping_lets_the_batch_under_way_finish(spark, tmp_path):
 def test_bronze_ignores_what_a_failed_landing_task_left_behind(spark, warehouse, tmp_path):
     load_bronze(warehouse)
     samples.add_input(tmp_path, "topic_messages", [message(0, line("landed"))])
+    land(f"{warehouse.topic_landing}_staging/0/failed", "part-00000-of-a-lost-task.txt", line("left behind"))
     land_topic(warehouse, stream_input(spark, str(tmp_path), "topic_messages"))
-    land(warehouse.topic_landing, "part-00000-of-a-lost-task.txt", line("left behind"))
     load_bronze(warehouse)
     assert rows(warehouse.read(tables.REVIEWS_RAW), "event_id") == {("landed",): 1}
 
@@ -136,14 +179,16 @@ def test_a_mistyped_field_is_null_and_spares_the_others(spark, tmp_path):
 
 
 def test_restored_files_read_back_with_their_names_line_numbers_and_sizes(spark, large_tables, tmp_path):
-    files = {"big 100%+é=.jsonl": [f"é{n}" for n in range(300)], "_small": ["", "x"]}
-    numbered = [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts, start=1)]
+    texts_of = {"big 100%+é=.jsonl": [f"é{n}" for n in range(300)], "_small": ["", "x"]}
+    texts_of |= {"": ["y"], "a._COPYING_": ["z"]}
+    numbered = [(name, n, text) for name, texts in texts_of.items() for n, text in enumerate(texts, start=1)]
     archive = [{"file_name": name, "line_no": 10 * n, "line": text, "landed_at": NOW} for name, n, text in numbered]
     landing.restore_files(samples.frame(spark, "landing_lines", archive[::-1]), str(tmp_path))
 
     assert rows(landing.read_lines(spark, str(tmp_path)).drop("landed_at")) == Counter(numbered)
-    sizes = {name: sum(len(text.encode()) + 1 for text in texts) for name, texts in files.items()}
-    assert dict(landing.inventory(spark, str(tmp_path)).collect()) == sizes
+    sizes = {name: sum(len(text.encode()) + 1 for text in texts) for name, texts in texts_of.items()}
+    land(str(tmp_path), "no bytes.jsonl")
+    assert dict(landing.inventory(spark, str(tmp_path)).collect()) == sizes | {"no bytes.jsonl": 0}
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
@@ -164,6 +209,23 @@ def test_each_file_is_loaded_once_despite_a_crash(warehouse, moment):
     assert rows(warehouse.read(tables.REVIEWS_RAW), "event_id", "category") == {("e1", E): 2, (None, E): 1}
 
 
+def test_folders_added_or_left_out_between_runs_load_exactly_once(warehouse, tmp_path):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    for folder in (warehouse.file_landing, first, second):
+        land(folder, "a.jsonl", line(folder))
+    for folders in ([first], [second], [f"{second}/", first]):
+        load_bronze(warehouse, folders)
+    assert rows(warehouse.read(tables.REVIEWS_RAW), "event_id") == Counter(zip([warehouse.file_landing, first, second]))
+
+
+def test_a_category_too_long_for_a_folder_reaches_gold_and_fails_its_check(warehouse):
+    land(warehouse.file_landing, "a.jsonl", line(category="x" * 300), line("e2", "u2"))
+    run_stages(warehouse)
+    assert rows(warehouse.read(tables.FACT_REVIEWS), "category") == {("x" * 300,): 1, (E,): 1}
+    failed = rows(failed_checks(warehouse), "table_name", "column_name", "check_name")
+    assert ("fact_reviews", "category", "accepted_values") in failed
+
+
 def test_a_file_with_an_old_modification_time_is_still_loaded(warehouse, tmp_path):
     land(str(tmp_path / "more"), "new.jsonl", line("new"))
     load_bronze(warehouse, [str(tmp_path / "more")])

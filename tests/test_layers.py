@@ -67,7 +67,8 @@ def test_an_invalid_copy_never_displaces_a_valid_one(spark):
 
 def test_enriched_reviews_keep_each_events_newest_version(bronze):
     enriched = silver.enriched_reviews(bronze, NOW)
-    assert rows(enriched, "event_id", "rating", "category", "day_of_week", *silver.PRODUCT_STATS) == Counter(
+    stats = ("avg_product_rating", "total_reviews_product")
+    assert rows(enriched, "event_id", "rating", "category", "day_of_week", *stats) == Counter(
         [
             ("e1", 5.0, E, 3, 3.63, 4),
             ("e2", 5.0, E, 3, 3.63, 4),

@@ -11,6 +11,8 @@ from starmill.jobs import audits
 from starmill.plans import gold, reports, silver
 from starmill.quality import checks, delivery, lines, profiles, reconcile
 from starmill.quality.suites import EVENT_EXPECTATIONS, GOLD_CHECKS, SILVER_CHECKS
+from starmill.queries.ingestion import topic_resume_from_commits
+from starmill.queries.quality import consumer_lag
 from tests import samples
 from tests.comparison import rows
 from tests.samples import NOW, commit, message, review
@@ -147,7 +149,16 @@ def test_delivery_audits(spark):
     assert rows(audit) == Counter([(0, 5, 1, 1, 2, 1, 2), (1, 1, 0, 0, 0, 0, 1)])
     assert rows(delivery.offset_gaps(landed).drop("topic")) == {(0, 3, 98, 96): 1}
     lag = delivery.consumer_lag(messages, commits).select("group_id", "pending", F.unix_seconds("oldest_pending"))
-    assert rows(lag) == Counter([("bronze-writer", 2, NOW.timestamp() - 50), ("auditor", 0, None)])
+    committed = [("bronze-writer", 2, NOW.timestamp() - 50), ("auditor", 0, None)]
+    uncommitted = [("bronze-writer", 1, NOW.timestamp()), ("auditor", 5, NOW.timestamp() - 50)]
+    assert rows(lag) == Counter(committed + uncommitted)
+
+
+@pytest.mark.parametrize("data", ["given", "odd"])
+def test_the_lag_is_what_a_resumed_consumer_reads(spark, data_dirs, data):
+    lag = consumer_lag(spark, data_dirs[data]).where("group_id = 'bronze-writer' AND topic = 'product-reviews'")
+    resumed = topic_resume_from_commits(spark, data_dirs[data])
+    assert rows(lag, "msg_partition", "pending") == rows(resumed, "msg_partition", "consumed")
 
 
 def test_landing_latency_leaves_out_what_it_cannot_measure(spark):
