@@ -30,7 +30,8 @@ _FURNITURE_WORDS = frozenset(
     """.split()
 )
 _ARTICLE_WORDS = frozenset({"article"})
-_MAIN_WORDS = frozenset({"content", "entry", "main", "post", "story"})
+_STORY_WORDS = _ARTICLE_WORDS | {"entry", "post", "story"}
+_MAIN_WORDS = _STORY_WORDS | {"content", "main"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -55,6 +56,7 @@ class Element:
     depth: int = 0
     block_depth: int = 0
     region: Region = Region.UNMARKED
+    called_furniture: bool = False
     in_link: bool = False
     in_content: bool = False
     unseen: bool = False
@@ -88,22 +90,19 @@ def _settle_regions(elements: list[Element]) -> None:
         element.parent.chars += element.chars
         element.parent.has_landmark |= element.has_landmark or element.tag in ("h1", "main")
     for element in rest:
-        if element.region == Region.FURNITURE:
-            share = element.chars / max(page.chars, 1)
-            if (element.has_landmark and share > 0.5) or (element.tag == "form" and share > 0.9):
-                element.region = Region.UNMARKED
-        element.region = max(element.region, element.parent.region)
+        share = element.chars / max(page.chars, 1)
+        holds_body = element.has_landmark and (share > 0.5 or element.tag == "article")
+        holds_body |= element.tag == "main" or (element.tag == "form" and share > 0.9)
+        own = Region.FURNITURE if element.called_furniture and not holds_body else element.region
+        element.region = max(own, element.parent.region)
 
 
-def _own_region(tag: str, attributes: dict[str, str | None], in_content: bool) -> Region:
-    if tag in ("html", "body"):
-        return Region.UNMARKED
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")) if attributes else ""
-    words = {tag, *(word.lower() for word in _NAME_WORD.findall(names))}
-    # Within an article, a header holds the headline.
-    if words & _FURNITURE_WORDS or ("header" in words and not in_content):
-        return Region.FURNITURE
-    return Region.ARTICLE if words & _ARTICLE_WORDS else Region.MAIN if words & _MAIN_WORDS else Region.UNMARKED
+def _name_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """What an element is called. The classes of the whole page describe its layout instead."""
+    if not attributes or tag in ("html", "body"):
+        return {tag}
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+    return {tag, *(word.lower() for word in _NAME_WORD.findall(names))}
 
 
 class _BlockParser(HTMLParser):
@@ -125,7 +124,8 @@ class _BlockParser(HTMLParser):
         if tag in _VOID:
             return
         parent, depth, attributes = self._open[-1], len(self._open), dict(attrs)
-        region = _own_region(tag, attributes, parent.in_content)
+        words = _name_words(tag, attributes)
+        region = Region.ARTICLE if words & _ARTICLE_WORDS else Region.MAIN if words & _MAIN_WORDS else Region.UNMARKED
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         element = Element(
             tag,
@@ -134,8 +134,10 @@ class _BlockParser(HTMLParser):
             depth=depth,
             block_depth=depth if tag in _BLOCKS else parent.block_depth,
             region=region,
+            # Within an article, a header holds the headline.
+            called_furniture=bool(words & _FURNITURE_WORDS) or ("header" in words and not parent.in_content),
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
-            in_content=parent.in_content or region == Region.ARTICLE or tag == "main",
+            in_content=parent.in_content or tag == "main" or bool(words & _STORY_WORDS),
             unseen=parent.unseen or tag in _UNSEEN or bool(hidden),
         )
         self.elements.append(element)

@@ -70,12 +70,14 @@ class BlockClassifier:
         return dict(zip(("text", "n_chars", "n_blocks", "n_content_blocks"), zip(*rows, strict=True), strict=True))
 
     def _gains(self, blocks: Sequence[Block]) -> list[int]:
-        gains = []
+        # Where the markup around the headline says what is the article, it also speaks against all outside it.
+        around_headlines = (REGION_ODDS[block.element.region] for block in blocks if block.element.tag == "h1")
+        gains, expected = [], max([0, *around_headlines])
         for block, features in zip(blocks, _features(blocks), strict=True):
             odds = sum(weight * feature for weight, feature in zip(self.weights, features, strict=True))
             marked = REGION_ODDS[block.element.region]
             # A list of links gains nothing from standing inside the article.
-            marked = min(marked, marked * (1 - block.link_share))
+            marked = marked * (1 - block.link_share) if marked >= expected else marked - expected
             gains.append(round(_UNITS_PER_NAT * (max(-_MAX_FEATURE_ODDS, min(odds, _MAX_FEATURE_ODDS)) + marked)))
         return gains
 

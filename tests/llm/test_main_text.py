@@ -23,6 +23,8 @@ LAYOUTS = {
         <aside><p>{OTHER}</p></aside><form><label>Your address</label><input></form><footer>{OTHER}</footer>""",
     "classes": f"""<body class="has-sidebar"><div class="page with-sidebar"><div id="cookieNotice">{OTHER}</div>
         <div class="post">{ARTICLE}<p style="display: none">{OTHER}</p></div><div class="side_widget">{OTHER}</div>""",
+    "article beside more text": f"""<div><p>{OTHER * 20}</p></div><article class="tag-social">{ARTICLE}</article>""",
+    "headline in a header": f"""<div class="post"><header>{ARTICLE.replace("</h1>", "</h1></header>")}</div>""",
     "bare divisions": f"""<div><ul>{LINKS}</ul></div><div><p>{OTHER}</p></div><div>{ARTICLE}</div>
         <div>{5 * f"<div><b>reader</b><p>{OTHER}</p></div>"}</div><div><div>&copy; Someone</div></div>""",
     "table in a form": f"<form><table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<tr><td>Imprint</table></form>",
