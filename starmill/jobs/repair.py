@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from starmill.quality.delivery import lost_messages
 from starmill.sources.landing import write_landing
+from starmill.sources.scratch import checkpointed
 from starmill.sources.topic import LANDING_GROUP, with_landing_line
 from starmill.streaming.loader import load_bronze
 from starmill.tables import CONSUMER_OFFSETS, REVIEWS_RAW
@@ -20,7 +21,9 @@ def replay_lost_messages(warehouse: Warehouse, messages: DataFrame, group: str =
     bronze = warehouse.table(REVIEWS_RAW)
     version = bronze.version()
     lost = lost_messages(messages, bronze.read(), warehouse.table(CONSUMER_OFFSETS).read(), group)
-    write_landing(with_landing_line(lost).where("line IS NOT NULL"), warehouse.file_landing)
+    lines = checkpointed(with_landing_line(lost).select("line").where("line IS NOT NULL"))
+    if lines.isEmpty():
+        return bronze.empty()
+    write_landing(lines, warehouse.file_landing)
     load_bronze(warehouse)
-    appended = bronze.appended_since(version)
-    return bronze.empty() if appended is None else appended
+    return bronze.appended_since(version)

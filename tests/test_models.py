@@ -60,6 +60,16 @@ def test_rating_prediction_beats_the_mean(spark, data_dirs, data):
         assert np.linalg.norm(truth - predicted) <= 0.95 * np.linalg.norm(truth - earlier_mean)
 
 
+def test_further_sweeps_barely_change_the_held_out_error(spark, data_dirs, monkeypatch):
+    errors = []
+    for sweeps in (models.PREDICTION_SWEEPS, 8):
+        monkeypatch.setattr(models, "PREDICTION_SWEEPS", sweeps)
+        found = models.rating_prediction(spark, data_dirs["given"]).collect()
+        truth, predicted = np.array([row[3:] for row in found]).T
+        errors.append(np.linalg.norm(truth - predicted))
+    assert errors[0] == pytest.approx(errors[1], rel=0.002)
+
+
 def recommended_lists(found: list, reviewed: dict[str, set]) -> dict[str, list]:
     """Each user's products in order, after checking that the list is full, new to the user and well ordered."""
     by_user, catalogue = defaultdict(list), set().union(*reviewed.values())

@@ -11,6 +11,7 @@ from starmill.operators import changes, cleaning, joins, ranking
 from starmill.operators.components import connected_components
 from starmill.operators.dedupe import greatest_per_key
 from starmill.operators.gaps import find_gaps
+from starmill.plans import audiences
 from tests.comparison import components, plan, rows
 
 
@@ -49,6 +50,21 @@ def test_lookup_skewed_keeps_every_row_and_spreads_the_hot_key(spark, large_tabl
     assert max(Counter(row[2] for row in found).values()) < 1000
 
 
+def test_a_heavy_user_who_reviewed_no_leader_is_spread_too(spark, large_tables, monkeypatch):
+    heavy = spark.range(joins.HOT_KEY_ROWS).selectExpr("'heavy' AS user_id", "string(id) AS product_id")
+    reviews = heavy.union(spark.range(5).selectExpr("string(id)", "'leader'"))
+    linked = []
+
+    def recording(*args, **options):
+        linked.append(joins.lookup_skewed(*args, **options))
+        return linked[-1]
+
+    monkeypatch.setattr(audiences, "lookup_skewed", recording)
+    audiences.also_reviewed(reviews, leader_count=1)
+    tasks = Counter(row[0] for row in linked[0].select(F.spark_partition_id(), "leaders").collect())
+    assert max(tasks.values()) < 0.3 * joins.HOT_KEY_ROWS
+
+
 def test_lookup_skewed_is_exact_with_more_hot_keys_than_it_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
     table = spark.range(100).selectExpr("id", "id % 10 AS k")
