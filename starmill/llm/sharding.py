@@ -20,6 +20,8 @@ from starmill.sources import files
 VIRTUAL_SLOTS = 4096
 TOLERANCE = 0.01
 
+_COMPLETE = "/_complete"
+
 
 @dataclass(frozen=True)
 class SlotMap:
@@ -48,7 +50,7 @@ class SlotMaps:
 
     def read(self, version: int | None = None) -> SlotMap | None:
         """The given or else the newest complete version; None if there is none yet."""
-        version = version or max(self._versions("/_SUCCESS"), default=None)
+        version = version or max(self._versions(_COMPLETE), default=None)
         if version is None:
             return None
         stored = sorted(self.spark.read.parquet(f"{self.folder}/version={version}").collect())
@@ -86,6 +88,7 @@ class SlotMaps:
         edited = SlotMap(max(self._versions(), default=0) + 1, shards, shard_of)
         stored = edited.to_frame(self.spark).withColumn("shards", F.lit(shards))
         stored.write.parquet(f"{self.folder}/version={edited.version}")
+        files.make_folder(self.spark, f"{self.folder}/version={edited.version}{_COMPLETE}")
         return edited
 
     def _versions(self, marker: str = "") -> list[int]:

@@ -8,8 +8,15 @@ from hypothesis import strategies as st
 
 from starmill.llm.repetition import RepetitionRules, drop_repetitive, measure_repetition, suffix_array
 from tests.comparison import plan
-from tests.llm.corpus import ODD_TEXTS, WORD, Prose, assert_clashing_columns_kept, by_id, documents
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    WORD,
+    Prose,
+    assert_clashing_columns_kept,
+    by_id,
+    documents,
+    with_clashing_columns,
+)
 
 
 def repeated_positions(words: list[str], length: int) -> set[int]:
