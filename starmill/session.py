@@ -44,4 +44,6 @@ def _single_machine_defaults(spark: SparkSession) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         # At the usual 4 MB, the tiny files of rare categories would fill most tasks and leave a few with all rows.
         "spark.sql.files.openCostInBytes": "128k",
+        # Listing a local folder is far quicker than starting a task for it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     }

@@ -47,7 +47,7 @@ class Catalog:
         if upserts := [write for write in writes if write.kind == "upsert"]:
             keys = self._external(table, "keys", {key: columns[key] for key in spec.key}, upserts)
         names = ", ".join(f"`{name}`" for name in table.columns())
-        self.publish_view(spec.layer, spec.name, f"SELECT {names} FROM ({table.current_rows_sql(writes, rows, keys)})")
+        self.publish_view(spec.layer, spec.name, f"SELECT {names} FROM {table.current_rows_sql(writes, rows, keys)}")
 
     def _external(self, table: Table, part: str, columns: Schema, writes: list[Write]) -> str:
         """Add those of the writes that are new to an external table, and return a subquery for all of them."""

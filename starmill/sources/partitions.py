@@ -48,17 +48,17 @@ def laid_out(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def whole_values_sql(layout: Layout, rows: str, columns: Sequence[str], folders: Iterable[str]) -> str:
-    """SQL for the `columns` of the stored `rows` as they were given.
+    """An SQL relation with the `columns` of the stored `rows` as they were given.
 
     The shared folders, if there are any, are read apart, so that filters still prune all the others.
     """
     texts = _text_columns(layout)
-    plain = f"SELECT {', '.join(f'`{name}`' for name in columns)} FROM {rows}"
     if not texts or not any(f"={_UNFIT}" in folder for folder in folders):
-        return plain
+        return rows
+    plain = f"SELECT {', '.join(f'`{name}`' for name in columns)} FROM {rows}"
     shared = " OR ".join(f"{name} <=> '{_UNFIT}'" for name in texts)
     whole = (f"coalesce(_whole_{name}, {name})" if name in texts else f"`{name}`" for name in columns)
-    return f"{plain} WHERE NOT ({shared}) UNION ALL SELECT {', '.join(whole)} FROM {rows} WHERE {shared}"
+    return f"({plain} WHERE NOT ({shared}) UNION ALL SELECT {', '.join(whole)} FROM {rows} WHERE {shared})"
 
 
 def values_of(folder: str, depth: int) -> dict[str, str | None]:

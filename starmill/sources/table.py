@@ -13,7 +13,7 @@ one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
@@ -166,7 +166,7 @@ class Table:
         return writes and self._current_rows(writes).drop("change", "_write")
 
     def current_rows_sql(self, writes: Sequence[Write], rows: str, keys: str) -> str:
-        """SQL for those of the writes' stored `rows` that no later one replaces, by its slices or by its `keys`."""
+        """An SQL relation of the writes' stored `rows` that no later one replaces, by its slices or its `keys`."""
         newest = {name: write.name for write in writes if write.kind == "slices" for name in self._slices_of(write)}
         if newest:
             # A condition on partition columns alone, so superseded files are not even listed for the scan.
@@ -180,8 +180,8 @@ class Table:
         key_bytes = sum(self._summary(self.folder_of("keys", write)).size_bytes for write in upserts)
         hint = "/*+ BROADCAST(k) */" if key_bytes <= MAX_BROADCAST_KEY_BYTES else ""
         return (
-            f"SELECT {hint} r.* FROM ({rows}) AS r LEFT ANTI JOIN {keys} AS k ON {same_key} AND r._write < k._write "
-            "WHERE NOT r.change <=> 'deleted'"
+            f"(SELECT {hint} r.* FROM {rows} AS r LEFT ANTI JOIN {keys} AS k ON {same_key} AND r._write < k._write "
+            "WHERE NOT r.change <=> 'deleted')"
         )
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -279,8 +279,7 @@ class Table:
             writer.partitionBy(*self.spec.partition_by).parquet(self.folder_of("rows", write))
         own = [earlier or write]
         scan = self._scan("rows", own, self.file_columns())
-        stored = self.spark.sql(self._whole_values_sql(own, "{rows}"), rows=scan)
-        stored = stored.drop("_write") if with_change else stored.drop("change", "_write")
+        stored = self._select(columns, self._whole_values_sql(own, "{rows}"), rows=scan)
         if not earlier:
             before_completing(stored)
             if batch:
@@ -295,7 +294,12 @@ class Table:
         parts = {"rows": self._scan("rows", writes, columns)}
         if upserts:
             parts["keys"] = self._scan("keys", upserts, {column: columns[column] for column in self.spec.key})
-        return self.spark.sql(self.current_rows_sql(writes, "{rows}", "{keys}"), **parts)
+        names = [*self.columns(), *CHANGE_COLUMN, "_write"]
+        return self._select(names, self.current_rows_sql(writes, "{rows}", "{keys}"), **parts)
+
+    def _select(self, names: Iterable[str], relation: str, **parts: DataFrame) -> DataFrame:
+        rows = parts["rows"] if relation == "{rows}" else self.spark.sql(relation, **parts)
+        return rows.selectExpr(*(f"`{name}`" for name in names))
 
     def _whole_values_sql(self, writes: Sequence[Write], rows: str) -> str:
         folders = (folder for write in writes for folder in self.partition_folders(write))

@@ -1,6 +1,7 @@
 """The session, the data folders and the warehouses that tests share."""
 
 import os
+import sys
 from collections.abc import Iterator
 
 import pytest
@@ -10,6 +11,11 @@ from starmill.session import build_session
 from starmill.warehouse import Warehouse
 from tests import samples
 
+# Tests run many short queries, for which the JVM's optimising compiler costs more than it saves, and write many small
+# files, for each of which Hadoop starts a process.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+
 
 class DataFolders(dict):
     """Finds the given tables under `TEST_DATA_DIR`, and skips only the tests that ask for them if it is not set."""
@@ -26,11 +32,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Tests run many short queries, for which the JVM's optimising compiler costs more than it saves, and
-            # write many small files, for each of which Hadoop starts a process.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
-            ),
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "4",
