@@ -88,17 +88,21 @@ def fit_toxicity(
 
         *without_fold, lexicon = learn_lexicons(sample, FOLDS)
         folds = (_with_features(sample.where(F.col("fold") == fold), without_fold[fold]) for fold in range(FOLDS))
-        featured = functools.reduce(DataFrame.union, folds).select("fold", "toxic", "features", F.xxhash64("text"))
-        ordered = featured.toDF("fold", "toxic", "features", "draw").orderBy("draw")
-        training = calibrating = store(ordered.coalesce(-(-rows // _TRAINING_ROWS_PER_TASK)))
+        featured = functools.reduce(DataFrame.union, folds).withColumn("draw", F.xxhash64("text"))
+        # Boosting runs a job for every level of every tree, so the sample is put in few tasks, in a fixed order.
+        together = featured.drop("text").repartition(-(-rows // _TRAINING_ROWS_PER_TASK), "draw")
+        training = calibrating = store(together.sortWithinPartitions("draw"))
         # With so few labels that a part would lack a class, all rows have to serve both purposes.
         if len({(fold == 0, toxic) for fold, toxic in counts}) == 4:
             training, calibrating = training.where("fold != 0"), training.where("fold = 0")
 
         booster = GBTClassifier(labelCol="toxic", maxIter=trees, maxDepth=depth, maxBins=64, stepSize=0.2, seed=0)
         boosted = booster.setMinWeightFractionPerNode(0.002).fit(training)
-        isotonic = IsotonicRegression(featuresCol="uncalibrated", labelCol="toxic", predictionCol="calibrated")
-        return ToxicityModel(base_rate, lexicon, boosted, isotonic.fit(_uncalibrated(boosted, calibrating)))
+        # Most texts tie at one score, so ties are pooled before they would meet in one task.
+        by_score = _uncalibrated(boosted, calibrating).groupBy("uncalibrated")
+        pooled = by_score.agg(F.avg("toxic").alias("label"), F.count("*").alias("texts"))
+        isotonic = IsotonicRegression(featuresCol="uncalibrated", weightCol="texts", predictionCol="calibrated")
+        return ToxicityModel(base_rate, lexicon, boosted, isotonic.fit(pooled))
 
 
 def dense_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
