@@ -97,7 +97,8 @@ def stream_consumer_commits(spark: SparkSession, data_dir: str) -> DataFrame:
         land_topic(warehouse, stream_input(spark, arrived, "topic_messages"))
         landed = read_landing(spark, warehouse.topic_landing, PROVENANCE)
         progress = consumer_progress(messages, landed, warehouse.table(CONSUMER_OFFSETS).read())
-        reports.append(progress.select(F.lit(run_no).alias("run_no"), "*"))
+        # Stored at once, as Spark would take two scans of one folder for the same, whatever they had listed.
+        reports.append(checkpointed(progress.select(F.lit(run_no).alias("run_no"), "*")))
     return union_all(reports)
 
 
