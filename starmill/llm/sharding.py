@@ -33,8 +33,8 @@ class SlotMap:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """A row of `virtual_slot` and `shard` for every slot."""
-        shard_of = F.from_json(F.lit(json.dumps(self.shard_of)), "array<int>")
-        return spark.range(1, numPartitions=1).select(F.posexplode(shard_of).alias("virtual_slot", "shard"))
+        entries = F.posexplode(_numbers(self.shard_of)).alias("virtual_slot", "shard")
+        return spark.range(1, numPartitions=1).select(entries)
 
     def moved_since(self, earlier: "SlotMap") -> list[int]:
         """The slots whose records are in another shard than they were."""
@@ -109,20 +109,18 @@ def virtual_slot(key: str, slots: int) -> Column:
 def assign_shards(records: DataFrame, slot_map: SlotMap, *, key: str = "doc_id") -> DataFrame:
     """Add each record's `virtual_slot`, `shard` and `position`, which counts from 0 in its shard without a gap.
 
-    A shard is ordered by slot and then by key, nulls first. Records are numbered within their slots, so the work is
-    spread over thousands of groups and not over a few shards. Every row gets a position of its own, also a repeated
-    one; rows with equal keys are ordered by their content. Texts of any length, or null, are carried along unread.
-    The added columns replace any of the same names, and no rows give no rows.
+    A shard is ordered by slot and then by a hash of the whole record, however the input is partitioned. Records are
+    numbered in thousands of stripes and not in a few shards, so even a key with a third of all rows is spread out.
+    Every row gets a position of its own, also a repeated one or one with a null key. Texts of any length, or null,
+    are carried along. The added columns replace any of the same names, and no rows give no rows.
     """
-    slot = virtual_slot(key, len(slot_map.shard_of))
-    slotted = wrap(records, virtual_slot=slot, key=F.col(key))
-    shards = F.broadcast(slot_map.to_frame(records.sparkSession))
-    counts = slotted.groupBy("virtual_slot").count().join(shards, "virtual_slot")
-    through_slot = F.sum("count").over(Window.partitionBy("shard").orderBy("virtual_slot"))
-    starts = counts.select("virtual_slot", "shard", (through_slot - F.col("count")).alias("start"))
-
-    in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("key", F.xxhash64(F.to_json("own"))))
-    placed = slotted.withColumn("number", in_slot).join(F.broadcast(starts), "virtual_slot")
+    striped, stripe = _in_stripes(records, slot_map, key), ["virtual_slot", "stripe"]
+    through_stripe = F.sum("count").over(Window.partitionBy("shard").orderBy(*stripe))
+    counts = striped.groupBy("shard", *stripe).count()
+    starts = counts.select(*stripe, (through_stripe - F.col("count")).alias("start"))
+
+    in_stripe = F.row_number().over(Window.partitionBy(*stripe).orderBy("draw", "key"))
+    placed = striped.withColumn("number", in_stripe).join(F.broadcast(starts), stripe)
     position = F.col("start") + F.col("number") - 1
     return unwrap(placed, virtual_slot=F.col("virtual_slot"), shard=F.col("shard"), position=position)
 
@@ -130,12 +128,35 @@ def assign_shards(records: DataFrame, slot_map: SlotMap, *, key: str = "doc_id")
 def write_shards(records: DataFrame, slot_map: SlotMap, folder: str, *, key: str = "doc_id") -> None:
     """Write the records as Parquet to `folder/shard=N`, with their `virtual_slot`. The folder must be new.
 
-    Each task takes a range of slots, so that many tasks share a shard and a slot's records lie in one file.
+    Each task takes a range of stripes, so that many tasks share a shard. Read in the order of their names, a shard's
+    files give its records in the order of their positions.
+    """
+    striped, stripe = _in_stripes(records, slot_map, key), ["shard", "virtual_slot", "stripe"]
+    ordered = striped.repartitionByRange(*stripe).sortWithinPartitions(*stripe, "draw", "key")
+    laid_out = unwrap(ordered, virtual_slot=F.col("virtual_slot"), shard=F.col("shard"))
+    laid_out.write.partitionBy("shard").parquet(folder)
+
+
+def _in_stripes(records: DataFrame, slot_map: SlotMap, key: str) -> DataFrame:
+    """The wrapped records with their slot, shard, hash (`draw`) and `stripe`, which is a range of a slot's hashes.
+
+    A slot is one stripe unless it has several times the mean number of rows, so there are at most twice as many
+    stripes as slots. They divide the work and have no bearing on the order.
     """
-    slot = virtual_slot(key, len(slot_map.shard_of))
-    shard = F.get(F.from_json(F.lit(json.dumps(slot_map.shard_of)), "array<int>"), slot)
-    laid_out = records.withColumns({"virtual_slot": slot, "shard": shard}).repartitionByRange("shard", "virtual_slot")
-    laid_out.sortWithinPartitions("shard", "virtual_slot", key).write.partitionBy("shard").parquet(folder)
+    slots = len(slot_map.shard_of)
+    slotted = wrap(records, virtual_slot=virtual_slot(key, slots), key=F.col(key))
+    counts = dict(slotted.groupBy("virtual_slot").count().collect())
+    mean = sum(counts.values()) // slots + 1
+    stripes = [max(counts.get(slot, 0) // mean, 1) for slot in range(slots)]
+
+    drawn = slotted.withColumn("draw", F.xxhash64(F.to_json("own")))
+    stripe = F.floor(F.shiftrightunsigned("draw", 24) / 2.0**40 * F.get(_numbers(stripes), "virtual_slot"))
+    return drawn.withColumns({"shard": F.get(_numbers(slot_map.shard_of), "virtual_slot"), "stripe": stripe})
+
+
+def _numbers(values: Sequence[int]) -> Column:
+    """A constant array, sent to Spark as one literal instead of thousands."""
+    return F.from_json(F.lit(json.dumps(values)), "array<int>")
 
 
 def _balance(weights: Mapping[int, int], earlier: Sequence[int], shards: int, tolerance: float) -> dict[int, int]:

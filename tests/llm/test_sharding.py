@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +64,25 @@ def test_positions_are_gapless_with_nulls_repeats_and_a_very_long_text(spark, ma
     assert rows(spark.read.parquet(str(tmp_path / "shards")), *columns) == rows(placed, *columns)
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_key_with_a_third_of_all_rows_is_numbered_and_written_by_many_tasks(spark, maps, tmp_path, hot_key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))
+    table = session.range(12_000).select("id", key.alias("doc_id"))
+    slot_map = maps.rebalance(table, 3, size=F.lit(1), slots=512)
+    placed = assign_shards(table, slot_map).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in placed).values()) < 12_000 / 8
+
+    write_shards(table, slot_map, str(tmp_path / "shards"))
+    for shard in range(3):
+        expected = sorted((row.position, row.id) for row in placed if row.shard == shard)
+        parts = [pq.read_table(file) for file in sorted((tmp_path / "shards").glob(f"shard={shard}/*.parquet"))]
+        assert list(enumerate(number for part in parts for number in part["id"].to_pylist())) == expected
+        assert max(map(len, parts)) < 12_000 / 8
+
+
 def test_extra_columns_no_rows_and_no_python(spark, maps):
     slot_map = maps.rebalance(records(spark, 0), 16, size=line_size("text"))
     assert Counter(slot_map.shard_of) == dict.fromkeys(range(16), 256)
