@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmill.llm import arrays
 from starmill.llm.batches import CHUNK_BYTES, Columns, map_batches
 from starmill.llm.tokens import Vocabulary
-from starmill.operators.joins import lookup_skewed
+from starmill.operators.joins import broadcast_if_small, join_null_safe, lookup_skewed
 from starmill.sources.scratch import checkpointed
 
 SEGMENT_TURNS = 1024
@@ -64,17 +64,20 @@ def format_preferences(
     """
     sides = zip(_SIDES, (chosen, rejected), strict=True)
     turns = functools.reduce(DataFrame.union, (_turns(rows, side, id_column, segment_turns) for side, rows in sides))
-    # The forks ride along as rows without a turn, which spares the texts a second shuffle for a join.
-    together = turns.unionByName(_forks(turns, template), allowMissingColumns=True).groupBy("id", "segment")
+    # The forks of long pairs ride along as rows without a turn, which spares the texts a second shuffle for a join.
+    together = turns.unionByName(_long_forks(turns, template), allowMissingColumns=True).groupBy("id", "segment")
     gathered = (F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "text"))) for side in _SIDES)
     segments = together.agg(F.min("fork"), F.min("usable"), *map(F.sort_array, gathered))
     segments = segments.toDF("id", "segment", "fork", "usable", *_SIDES)
+    forked = segments.withColumn("fork", F.least("fork", F.array_min(F.zip_with(*_SIDES, _unshared_turn))))
 
     def is_common(turn: Column) -> Column:
         return F.col("fork").isNull() | (turn["turn"] < F.col("fork"))
 
     parts = {side: F.filter(side, lambda turn: ~is_common(turn)) for side in _SIDES}
-    split = segments.withColumns({"prompt": F.filter("chosen", is_common), **parts})
+    split = forked.withColumns({"prompt": F.filter("chosen", is_common), **parts})
+    answered = (F.array_contains(f"{side}.role", template.trained_role) for side in _SIDES)
+    split = split.withColumn("usable", F.coalesce("usable", F.least(*answered)))
     schema = [
         f"id {turns.dtypes[0][1]}, segment long, usable boolean, prompt_turns int",
         *(f"{part} string, {part}_ids array<int>" for part in _PARTS),
@@ -91,9 +94,15 @@ def _turns(rows: DataFrame, side: str, id_column: str, segment_turns: int) -> Da
     return turns.withColumn("segment", F.expr(f"turn div {segment_turns}"))
 
 
-def _forks(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For every segment, its pair's first turn that the sides do not share, and whether the pair is usable."""
-    by_content = turns.groupBy("id", "segment", "turn", "role", F.unhex(F.md5("text")))
+def _unshared_turn(chosen: Column, rejected: Column) -> Column:
+    return F.when(~chosen.eqNullSafe(rejected), F.least(chosen["turn"], rejected["turn"]))
+
+
+def _long_forks(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For each segment of the pairs that have several: the pair's first unshared turn, and whether it is usable."""
+    long_pairs = broadcast_if_small(checkpointed(turns.where("segment != 0").select("id").distinct()))
+    digests = join_null_safe(turns.withColumn("text", F.unhex(F.md5("text"))), long_pairs, ["id"])
+    by_content = digests.groupBy("id", "segment", "turn", "role", "text")
     sided = by_content.agg(*(F.bool_or(F.col("side") == side).alias(side) for side in _SIDES))
     unshared = F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("turn"))).alias("fork")
     answers = (F.when(F.col(side) & (F.col("role") == template.trained_role), F.col("turn")) for side in _SIDES)
