@@ -4,9 +4,15 @@ Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the i
 the columns that they were given. The operators' docstrings say what becomes of nulls, ties and repeated rows.
 """
 
+import uuid
+from argparse import ArgumentParser
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.functions.measures import total
 from starmill.llm.boilerplate import drop_boilerplate_lines
 from starmill.llm.columns import unwrap, wrap
 from starmill.llm.decontamination import drop_contaminated
@@ -15,7 +21,10 @@ from starmill.llm.packing import pack_mixture
 from starmill.llm.queries import END_OF_DOCUMENT, PACKING_VOCABULARY, read_table
 from starmill.llm.repetition import drop_repetitive
 from starmill.llm.tokens import Vocabulary
-from starmill.sources.scratch import checkpointed
+from starmill.operators.frames import union_all
+from starmill.session import build_session
+from starmill.sources import files
+from starmill.sources.scratch import checkpointed, workspace
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +70,59 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to shared storage and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to `documents`. Each result is written as Parquet to shared storage and read from there.
+
+    A stage's input is freed once its result is stored, so at most two copies of the corpus lie there at a time.
+    """
+    docs, (*filters, (_, last)) = read_table(spark, sf_dir, "documents"), STAGES
+    with ExitStack() as earlier:
+        for _, stage in filters:
+            with ExitStack() as current:
+                docs = current.enter_context(workspace(spark))(stage(spark, docs, sf_dir))
+                earlier.close()
+                earlier.push(current.pop_all())
+        return checkpointed(last(spark, docs, sf_dir))
+
+
+def build(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep every stage's result under `output_dir`, and return the input and all results by name.
+
+    A stage that is complete there is read instead of run, so a job that was stopped resumes at the stage that it was
+    in. Each attempt has a folder of its own. Other input needs another `output_dir`.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    results = {"input": docs}
+    for name, stage in STAGES:
+        markers = f"{output_dir}/{name}/*/_complete"
+        if not files.glob(spark, markers):
+            attempt = f"{output_dir}/{name}/attempt-{uuid.uuid4().hex[:8]}"
+            stage(spark, docs, data_dir).write.parquet(attempt)
+            files.make_folder(spark, f"{attempt}/_complete")
+        docs = results[name] = spark.read.parquet(files.glob(spark, markers)[0].removesuffix("/_complete"))
+    return results
+
+
+def retention(results: Mapping[str, DataFrame]) -> DataFrame:
+    """For each of the results of `build`, in order, the `documents` left and their `characters` or packed `tokens`."""
+
+    def measured(step: int, name: str, rows: DataFrame) -> DataFrame:
+        if "text" in rows.columns:
+            sizes = F.count("*").alias("documents"), total(F.length("text")).alias("characters")
+        else:
+            sizes = F.count_if(F.col("start") == 0).alias("documents"), total("length").alias("tokens")
+        return rows.agg(F.lit(step).alias("step"), F.lit(name).alias("stage"), *sizes)
+
+    return union_all(measured(step, *result) for step, result in enumerate(results.items())).orderBy("step")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build or resume a corpus, and show what each stage left."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="gets a folder for each stage")
+    args = parser.parse_args(argv)
+    retention(build(build_session(), args.data_dir, args.output_dir)).show()
+
+
+if __name__ == "__main__":
+    main()
