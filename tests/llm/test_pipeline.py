@@ -7,8 +7,10 @@ import pytest
 
 import corpus_pipeline
 from starmill.llm.queries import TABLES
+from starmill.sources import files
 from starmill.sources.scratch import checkpointed
 from tests.comparison import rows
+from tests.faults import lose_executor_data, losing_executor_data
 from tests.llm.corpus import ODD_TEXTS, Prose, assert_clashing_columns_kept, with_clashing_columns
 
 PROSE = Prose(7)
@@ -61,3 +63,49 @@ def test_a_stage_takes_nulls_repeats_long_texts_extra_columns_and_no_rows(spark,
     assert result.dtypes == docs.dtypes and result.count() == kept and rows(result) <= rows(docs)
     assert_clashing_columns_kept(result)
     assert stage(spark, table(spark, []), data_dir).collect() == []
+
+
+def test_a_run_frees_each_input_once_the_next_result_is_stored(spark, data_dir, monkeypatch):
+    table(spark, ["one"]).write.parquet(f"{data_dir}/documents.parquet")
+    inputs, present = [], []
+
+    def note(spark, docs, sf_dir):
+        inputs.append(docs.inputFiles()[0])
+        present.append([files.exists(spark, path) for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", 4 * [("note", note)])
+    assert note(spark, corpus_pipeline.run(spark, data_dir), data_dir).count() == 1
+    assert present[2:] == [[True, *[False] * freed, True] for freed in (1, 2, 3)]
+
+
+def test_a_stopped_build_resumes_at_the_stage_that_failed(spark, data_dir, monkeypatch):
+    table(spark, ["one two", "three", None]).write.parquet(f"{data_dir}/documents.parquet")
+    calls, folders = [], [data_dir, f"{data_dir}/built"]
+
+    def with_text(spark, docs, sf_dir):
+        calls.append(docs)
+        return docs.where("text IS NOT NULL")
+
+    def failing(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id < 0, 'planted crash') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("with_text", with_text), ("packing", failing)])
+    with pytest.raises(Exception, match="planted crash"):
+        corpus_pipeline.main(folders)
+    corpus_pipeline.STAGES[1] = ("packing", corpus_pipeline.pack)
+    left = corpus_pipeline.retention(corpus_pipeline.build(spark, *folders)).collect()
+    assert left == [(0, "input", 3, 12, None), (1, "with_text", 2, 12, None), (2, "packing", 2, None, 5)]
+    assert len(calls) == 1
+
+
+def test_the_shuffling_stages_give_the_same_pieces_when_executors_lose_their_data(spark, data_dir, large_tables):
+    prose = Prose(11)
+    texts = [prose.text(200) for _ in range(30)]
+    with losing_executor_data(spark, every_seconds=3):
+        docs = table(spark, texts + [prose.edited(text, 1) for text in texts])
+        kept = checkpointed(corpus_pipeline.remove_near_duplicates(spark, docs, data_dir))
+        pieces = corpus_pipeline.pack(spark, kept, data_dir)
+    first = rows(pieces)
+    lose_executor_data(spark)
+    assert first == rows(pieces) == rows(corpus_pipeline.pack(spark, table(spark, texts), data_dir))

@@ -1,6 +1,7 @@
 """Preference pairs by hand. All chat turns here are made up for the tests."""
 
 import os
+import random
 
 import pytest
 from tokenizers import Tokenizer
@@ -69,5 +70,17 @@ def test_segments_of_a_very_long_conversation_join_up_to_the_whole(spark):
     assert sum(whole.chosen_mask) > 100_000
 
 
+@pytest.mark.parametrize("segment_turns", [3, 100])
+def test_prompts_equal_brute_force_where_short_and_long_pairs_mix(spark, segment_turns):
+    pick = random.Random(2)
+    pairs = [[pick.choices("ab", [6, 1], k=pick.randint(1, 7)) for _ in range(2)] for _ in range(200)]
+    sides = ([turn for number, pair in enumerate(pairs) for turn in chat(number, *pair[side])] for side in range(2))
+    found = formatted(spark, *sides, segment_turns=segment_turns)
+    for number, pair in enumerate(pairs):
+        shared, own = len(os.path.commonprefix(pair)), [row for row in found if row.conv_id == number]
+        assert sum(row.prompt_turns for row in own) == shared
+        assert {row.usable for row in own} == {all(any(n % 2 for n in range(shared, len(side))) for side in pair)}
+
+
 def test_no_rows(spark):
     assert formatted(spark, [], []) == []
