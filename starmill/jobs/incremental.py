@@ -28,6 +28,7 @@ from starmill.tables import (
     DIM_USER,
     ENRICHED_EVENTS,
     FACT_REVIEWS,
+    HELD_REVIEWS,
     PRODUCT_STATS,
     REFRESH_PROGRESS,
     REVIEWS_CLEAN,
@@ -36,26 +37,37 @@ from starmill.tables import (
 from starmill.warehouse import Warehouse
 
 
-def refresh(warehouse: Warehouse, now: datetime | None = None) -> None:
-    """Apply the writes to Bronze since the last refresh or full rebuild. They are told by number, not by any clock."""
+def refresh(warehouse: Warehouse, now: datetime | None = None, *, silver_only: bool = False) -> None:
+    """Apply the writes to Bronze since the last refresh or full rebuild. They are told by number, not by any clock.
+
+    A Gold that the gate maintains needs `silver_only`. Refreshing it is refused, as that would let the held reviews
+    into the slices and members that the batch touches, and into no others.
+    """
     bronze = warehouse.table(REVIEWS_RAW)
     progress, version = warehouse.table(REFRESH_PROGRESS).read().first(), bronze.version()
+    if progress and not silver_only and (progress.silver_only or _gate_runs(warehouse) > (progress.gate_runs or 0)):
+        raise ValueError("Gold is kept by the gate. Run through the gate again, or rebuild Silver and Gold without it.")
     batch = bronze.appended_since(progress.bronze_version) if progress else warehouse.read(REVIEWS_RAW)
     if batch is not None:
-        apply_batch(warehouse, batch, now)
-        record_applied(warehouse, version)
+        apply_batch(warehouse, batch, now, silver_only=silver_only)
+        record_applied(warehouse, version, silver_only=silver_only)
 
 
-def record_applied(warehouse: Warehouse, bronze_version: int) -> None:
-    """Note that Silver and Gold now cover Bronze up to this version."""
-    warehouse.table(REFRESH_PROGRESS).replace(warehouse.spark.sql(f"SELECT {bronze_version:d} AS bronze_version"))
+def record_applied(warehouse: Warehouse, bronze_version: int, *, silver_only: bool = False) -> None:
+    """Note that Silver, and unless `silver_only` also Gold, now cover Bronze up to this version."""
+    progress = warehouse.spark.sql("SELECT ?, ?, ?", [bronze_version, silver_only, _gate_runs(warehouse)])
+    warehouse.table(REFRESH_PROGRESS).replace(progress.toDF(*REFRESH_PROGRESS.columns))
 
 
-def apply_batch(warehouse: Warehouse, batch: DataFrame, now: datetime | None = None) -> None:
-    """Bring both Silver tables and the whole star schema up to date."""
+def apply_batch(
+    warehouse: Warehouse, batch: DataFrame, now: datetime | None = None, *, silver_only: bool = False
+) -> None:
+    """Bring both Silver tables, and unless `silver_only` the whole star schema, up to date."""
 
     def clean_branch() -> None:
         merge_clean(warehouse, batch)
+        if silver_only:
+            return
         by_batch = (backfill_facts, extend_dim_date, refresh_dim_product, refresh_dim_user)
         # Any batch touches nearly every category, and distinct counts do not add up, so that dimension is rebuilt.
         categories = partial(warehouse.table(DIM_CATEGORY).replace, gold.dim_category(warehouse.read(REVIEWS_CLEAN)))
@@ -146,6 +158,10 @@ def backfill_facts(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     return report.withColumn("restated", F.col("rows_added") + F.col("rows_removed") > 0)
 
 
+def _gate_runs(warehouse: Warehouse) -> int:
+    return warehouse.table(HELD_REVIEWS).version()
+
+
 def _refresh_dimension(warehouse: Warehouse, spec: TableSpec, member: str, batch: DataFrame) -> DataFrame:
     table, touched = warehouse.table(spec), silver.valid_reviews(batch)
     # Both sides pass the same filter, so a member that it lets through by chance is found to be unchanged.

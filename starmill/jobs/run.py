@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from starmill import tables
 from starmill.concurrency import concurrently
-from starmill.jobs import audits, incremental, layers, views
+from starmill.jobs import audits, gate, incremental, layers, views
 from starmill.operators.frames import union_all
 from starmill.quality.reconcile import table_summary
 from starmill.streaming.consumer import land_topic
@@ -28,15 +28,17 @@ def run_stages(
     messages: DataFrame | None = None,
     landing_folders: Sequence[str] = (),
     incrementally: bool = False,
+    gated: bool = False,
     now: datetime | None = None,
-) -> None:
-    """Run the chosen stages in their natural order.
+) -> bool:
+    """Run the chosen stages in their natural order, and return whether the run reached the last of them.
 
     Stages meet only in stored files and tables, so any of them can be run alone or again after a failure. `land`
     needs a stream of `messages` and the last two a warehouse with a catalog; each is skipped without.
-    `incrementally` applies only Bronze's new rows to Silver and Gold, which then go together.
+    `incrementally` applies only Bronze's new rows to Silver and Gold, which then go together. With `gated`, the gold
+    stage is `gate.publish_checked_star`, and the run ends there if that publishes nothing.
     """
-    chosen, modelling = set(stages), {"silver", "gold"}
+    chosen, modelling, gating = set(stages), {"silver", "gold"}, gated and "gold" in stages
     if unknown := chosen - set(STAGES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}.")
     if incrementally and not modelling <= chosen:
@@ -49,15 +51,19 @@ def run_stages(
         log.info("Loading new files into Bronze.")
         load_bronze(warehouse, landing_folders)
     if incrementally:
-        log.info("Applying Bronze's new rows to Silver and Gold.")
-        incremental.refresh(warehouse, now)
+        log.info("Applying Bronze's new rows.")
+        incremental.refresh(warehouse, now, silver_only=gating)
         chosen -= modelling
-    _rebuild_and_check(warehouse, chosen, now)
+    _rebuild_and_check(warehouse, chosen, now, silver_only=gating)
+    if gating and not gate.publish_checked_star(warehouse):
+        log.warning("A Gold check failed, so readers keep the earlier tables.")
+        return False
     if "views" in chosen and warehouse.catalog:
         log.info("Published the views %s.", ", ".join(views.publish_views(warehouse)))
     if "selections" in chosen and warehouse.catalog:
         log.info("Storing the dashboards' figures for every selection.")
         views.publish_selections(warehouse)
+    return True
 
 
 def summary(warehouse: Warehouse) -> DataFrame:
@@ -75,14 +81,14 @@ def _check_results(warehouse: Warehouse) -> DataFrame:
     return union_all(warehouse.read(suite.results) for suite in audits.SUITES.values())
 
 
-def _rebuild_and_check(warehouse: Warehouse, stages: set[str], now: datetime | None) -> None:
+def _rebuild_and_check(warehouse: Warehouse, stages: set[str], now: datetime | None, *, silver_only: bool) -> None:
     bronze_version = warehouse.table(tables.REVIEWS_RAW).version()
     bronze = warehouse.read(tables.REVIEWS_RAW) if "silver" in stages else None
 
     def gold_branch() -> None:
-        if "gold" in stages:
+        if "gold" in stages and not silver_only:
             layers.rebuild_star(warehouse)
-        if "checks" in stages:
+        if "checks" in stages and not silver_only:
             audits.store_check_results(warehouse, "gold")
 
     def clean_branch() -> None:
@@ -98,4 +104,4 @@ def _rebuild_and_check(warehouse: Warehouse, stages: set[str], now: datetime | N
     # Gold reads only the clean table and the Silver checks only the enriched one, so neither waits for the other.
     concurrently(warehouse.spark, clean_branch if "silver" in stages else gold_branch, enriched_branch)
     if {"silver", "gold"} <= stages:
-        incremental.record_applied(warehouse, bronze_version)
+        incremental.record_applied(warehouse, bronze_version, silver_only=silver_only)

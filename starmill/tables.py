@@ -95,7 +95,10 @@ SENTIMENT_COUNTS = TableSpec(
     "silver", "sentiment_counts", {"category": "string", "sentiment": "string", "reviews": "bigint"}
 )
 
-REFRESH_PROGRESS = TableSpec("silver", "refresh_progress", {"bronze_version": "bigint"})
+# How far Bronze has been applied, whether Gold was left out, and how often the gate had run by then.
+REFRESH_PROGRESS = TableSpec(
+    "silver", "refresh_progress", {"bronze_version": "bigint", "silver_only": "boolean", "gate_runs": "bigint"}
+)
 
 SILVER_CHECK_RESULTS = TableSpec("silver", "silver_check_results", _CHECK_RESULT_COLUMNS)
 SILVER_CHECK_FAILURES = TableSpec("silver", "silver_check_failures", _CHECK_FAILURE_COLUMNS)
