@@ -9,6 +9,10 @@ others.
 Documents may be cut anywhere, so what a queue has given after any number of rounds has a closed form. Each task can
 therefore start from the very deficits that one sequential pass would have carried up to its documents, and the result
 is the same however the data is partitioned.
+
+That form needs the sizes of all queues in every task, and there may be millions of sources. The small ones therefore
+take their turns in a second deficit round-robin, whose totals stay in a DataFrame, and whose output is one queue of the
+first. Each source has a quantum and a deficit of its own in one of the two.
 """
 
 import functools
@@ -17,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmill.llm import arrays
@@ -96,9 +100,10 @@ def pack_mixture(
     """One row for each piece of a document in a window. Every token of every row lies in exactly one piece.
 
     A document is its text's ids and then `end_id`. `proportions` gives sources their share of a window; the others
-    divide the rest by their sizes, so that by default all queues run out together. The named and the `max_queues`
-    largest other sources have a queue each, and all remaining ones share another. A larger `packet` cuts documents
-    less often, at the price of proportions that hold only over several windows.
+    divide the rest by their sizes, so that by default all queues run out together. Every source is held to its
+    share: the named and the `max_queues` largest others by the first round-robin, and all remaining ones by the second,
+    which also shuffles their pieces. A larger `packet` cuts documents less often, at the price of proportions that hold
+    only over several windows, as do shares of less than a token.
 
     A piece has its document's `doc_id`, `source` and `doc_tokens`; its `start` and `length` in the document; its
     `sequence_id` and `offset` in that window; and its `ids` as little-endian unsigned 32-bit numbers.
@@ -116,9 +121,16 @@ def pack_mixture(
     encode = functools.partial(_encode, vocabulary, end_id, stored_type)
     tokenized = checkpointed(annotate(own, F.col("text"), encode, "doc_tokens long, ids binary").drop("text"))
 
-    queue, sizes, shares = _queues(tokenized, proportions or {}, max_queues)
-    queued, stretch_starts = _in_stretches(tokenized.withColumn("queue", queue), sizes)
-    cut = functools.partial(_cut, Schedule(sizes, shares * window, window, packet), stretch_starts, stored_type)
+    queue, shared, sizes, shares = _queues(tokenized, proportions or {}, max_queues)
+    schedule = Schedule(sizes, shares * window, window, packet)
+    whole = {"start": F.lit(0), "length": F.col("doc_tokens"), "turn": F.col("draw"), "position": F.lit(0)}
+    parts = tokenized.withColumns({**whole, "queue": queue, "progress": _fraction("draw")}).drop("draw")
+    if shared < len(sizes):
+        rounds = float(sizes[shared] / schedule.quanta[shared])
+        visits = _interleaved(tokenized.where(queue == shared), rounds, packet, seed, stored_type)
+        parts = parts.where(queue != shared).unionByName(visits.withColumn("queue", F.lit(shared)))
+    queued, stretch_starts = _in_stretches(parts, sizes)
+    cut = functools.partial(_cut, schedule, stretch_starts, stored_type)
     pieces = "source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
     return map_batches(queued, cut, f"doc_id {own.dtypes[0][1]}, {pieces}")
 
@@ -152,8 +164,8 @@ def _encode(vocabulary: Vocabulary, end_id: int, stored_type: np.dtype, texts: p
 
 def _queues(
     tokenized: DataFrame, proportions: Mapping[str | None, float], max_queues: int
-) -> tuple[Column, np.ndarray, np.ndarray]:
-    """The number of a document's queue, and each queue's tokens and share."""
+) -> tuple[Column, int, np.ndarray, np.ndarray]:
+    """The number of a document's queue, the number kept for the small sources, and each queue's tokens and share."""
 
     def number_among(names: list[str | None]) -> Column:
         matches = (F.when(F.col("source").eqNullSafe(name), number) for number, name in enumerate(names))
@@ -170,26 +182,82 @@ def _queues(
     queues += [(rest, rest * per_token)] if rest else []
     if per_token < 0 or any(share <= 0 for _, share in queues):
         raise ValueError("Proportions must be positive, sum to at most 1, and leave room for any source not named.")
-    shares = np.array([share for _, share in queues])
-    return number_among(list(sizes)), np.array([size for size, _ in queues], np.int64), shares / shares.sum()
+    tokens, shares = np.array([size for size, _ in queues], np.int64), np.array([share for _, share in queues])
+    return number_among(list(sizes)), len(sizes), tokens, shares / shares.sum()
+
+
+def _fraction(hashed: Column | str) -> Column:
+    return F.shiftrightunsigned(hashed, 24) / 2.0**40
+
 
+def _sum_before(tokens: str, order: WindowSpec) -> Column:
+    return F.sum(tokens).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col(tokens)
 
-def _in_stretches(tokenized: DataFrame, sizes: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """Each document's `stretch` of its queue and the tokens `before` it there; and where each stretch starts.
 
-    The stretches are ranges of the random order, a few for each shuffle partition, so a large queue has many.
+def _interleaved(tokenized: DataFrame, rounds: float, packet: int, seed: int, stored_type: np.dtype) -> DataFrame:
+    """The documents cut into the visits of a deficit round-robin that empties all their sources in so many rounds.
+
+    A part has its round as `turn`, and its document's `position` among the tokens of its source. Deficits start at a
+    random share of a packet, or else equal sources with a quantum below a packet would all pay in the same round.
+    """
+    stripes = int(tokenized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # As a struct, the key also joins for the null source.
+    striped = tokenized.withColumn("stripe", F.struct("source", F.floor(_fraction("draw") * stripes).alias("number")))
+    sums = striped.groupBy("stripe").agg(F.sum("doc_tokens").alias("sum"))
+    of_source = Window.partitionBy("stripe.source")
+    totals = sums.select(
+        "stripe",
+        _sum_before("sum", of_source.orderBy("stripe.number")).alias("stripe_start"),
+        F.sum("sum").over(of_source).alias("source_tokens"),
+    )
+    in_stripe = Window.partitionBy("stripe").orderBy(_fraction("draw"), "draw", "doc_id")
+    position = (F.col("stripe_start") + _sum_before("doc_tokens", in_stripe)).alias("position")
+    phase = _fraction(F.xxhash64("source", F.lit(seed))).alias("phase")
+    placed = striped.join(totals, "stripe").select("doc_id", "source", "source_tokens", position, phase, "ids")
+
+    visit = functools.partial(_visits, rounds, packet, stored_type)
+    parts = "source string, doc_tokens long, start long, length long, turn long, position long, ids binary"
+    visits = checkpointed(map_batches(placed, visit, f"doc_id {placed.dtypes[0][1]}, {parts}"))
+    return visits.withColumn("progress", F.col("turn") / (rounds + 1))
+
+
+def _visits(rounds: float, packet: int, stored_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for documents in (batch[chunk] for batch in batches for chunk in chunks(batch["ids"])):
+        ids, bounds = arrays.from_binary(documents["ids"], stored_type)
+        lengths = np.diff(bounds)
+        owner, start = arrays.owners(lengths), arrays.ranges(0, lengths)
+        position, size, phase = (documents[name].to_numpy()[owner] for name in ("position", "source_tokens", "phase"))
+        paid = (position + start) // packet * packet
+        turn = ((paid + phase * np.minimum(packet, size - paid)) / size * rounds).astype(np.int64)
+        firsts = np.flatnonzero(arrays.changes(owner, turn))
+        part_bounds = np.append(firsts, len(ids))
+        yield {
+            **{name: documents[name].take(owner[firsts]) for name in ("doc_id", "source", "position")},
+            "doc_tokens": lengths[owner[firsts]],
+            "start": start[firsts],
+            "length": np.diff(part_bounds),
+            "turn": turn[firsts],
+            "ids": arrays.to_binary(ids, part_bounds),
+        }
+
+
+def _in_stretches(parts: DataFrame, sizes: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Each part's `stretch` of its queue and the tokens `before` it there; and where each stretch starts.
+
+    A part is a whole document, or what one visit takes of it. The stretches are ranges of the parts' `progress` through
+    their queue, a few for each shuffle partition, so a large queue has many.
     """
-    wanted = _STRETCHES_PER_PARTITION * int(tokenized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = _STRETCHES_PER_PARTITION * int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = np.ceil(wanted * (sizes / sizes.sum())).astype(np.int64)
     first, count = (F.get(F.lit([*values.tolist(), 0]), "queue") for values in (arrays.bounds_of(counts), counts))
-    split = tokenized.withColumn("stretch", first + F.floor(F.shiftrightunsigned("draw", 24) / 2.0**40 * count))
+    split = parts.withColumn("stretch", first + F.floor(F.col("progress") * count))
 
-    sums, tokens = split.groupBy("stretch").sum("doc_tokens").toArrow(), np.zeros(counts.sum(), np.int64)
+    sums, tokens = split.groupBy("stretch").sum("length").toArrow(), np.zeros(counts.sum(), np.int64)
     tokens[sums[0].to_numpy()] = sums[1].to_numpy()
     starts = np.cumsum(tokens) - tokens - np.repeat(np.cumsum(sizes) - sizes, counts)
-    so_far = Window.partitionBy("stretch").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    before = (F.sum("doc_tokens").over(so_far) - F.col("doc_tokens")).alias("before")
-    return split.select("doc_id", "source", "queue", "stretch", before, "ids"), starts
+    in_stretch = Window.partitionBy("stretch").orderBy("turn", "source", "position", "doc_id")
+    before = _sum_before("length", in_stretch).alias("before")
+    return split.select("doc_id", "source", "doc_tokens", "start", "queue", "stretch", before, "ids"), starts
 
 
 def _cut(
@@ -219,8 +287,8 @@ def _pieces(
     return {
         "doc_id": documents["doc_id"].take(document),
         "source": documents["source"].take(document),
-        "doc_tokens": lengths[document],
-        "start": np.maximum(lead, 0),
+        "doc_tokens": documents["doc_tokens"].take(document),
+        "start": documents["start"].to_numpy()[document] + np.maximum(lead, 0),
         "length": np.diff(piece_bounds),
         "sequence_id": windows[run],
         "offset": run_offsets[run] + np.maximum(-lead, 0),

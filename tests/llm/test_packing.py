@@ -118,6 +118,56 @@ def test_windows_hold_the_target_proportions_however_the_rows_are_partitioned(sp
     assert np.abs(mixes[len(with_all) + 3 :][:20, 1:].mean(axis=0) - [0, 66.7, 33.3]).max() < 2
 
 
+def surplus_tokens(pieces, window: int) -> np.ndarray:
+    """For each full window and each source, its tokens there beyond its share of the corpus."""
+    lengths = pieces.select("sequence_id", "source", "length").fillna("").toPandas()
+    mixes = lengths.pivot_table("length", "sequence_id", "source", "sum", fill_value=0).to_numpy()
+    assert (mixes[:-1].sum(axis=1) == window).all()
+    return mixes[:-1] - window * mixes.sum(axis=0) / mixes.sum()
+
+
+def test_each_of_hundreds_of_sources_keeps_its_share_of_every_window(spark, large_tables):
+    prose, sources = Prose(), [None, *(f"host{number}" for number in range(299))]
+    table = [(number, sources[number % 300], prose.text(80)) for number in range(900)]
+    pieces = pack_mixture(spark.createDataFrame(table, DOCUMENTS), Vocabulary(WORDS), end_id=1)
+    surplus = surplus_tokens(pieces, 2048)
+    # A share is about 7 tokens, and a window's end may put off one visit.
+    assert np.abs(surplus).max() < 10
+    assert np.abs(surplus.cumsum(axis=0)).max() < 10
+    assert np.abs(surplus).mean() < 1
+
+
+def test_sources_with_less_than_a_token_per_window_do_not_crowd_out_the_others(spark):
+    table = [(number, f"small{number}", "the the the") for number in range(2000)]
+    table += [(-number, f"large{number}", " ".join(["the"] * 399)) for number in range(1, 21)]
+    documents = spark.createDataFrame(table, DOCUMENTS)
+    surplus = surplus_tokens(pack_mixture(documents, Vocabulary(WORDS), end_id=1, window=400, max_queues=2), 400)
+    # A large source's share is 10 tokens.
+    assert np.abs(surplus.cumsum(axis=0)).max() <= 11
+
+
+@pytest.mark.parametrize("packet", [1, 16])
+def test_small_sources_keep_their_order_and_repeated_rows_however_they_are_partitioned(spark, large_tables, packet):
+    prose = Prose()
+    table = [(number or None, f"host{number % 30}", prose.text(number)) for number in range(120)]
+    documents = spark.createDataFrame(table + table[:40], DOCUMENTS)
+    options = {"end_id": 1, "window": 128, "packet": packet, "proportions": {"host1": 0.3}}
+    pieces = pack_mixture(documents.repartition(7), Vocabulary(WORDS), max_queues=0, **options)
+    assert rows(pieces) == rows(pack_mixture(documents.coalesce(1), Vocabulary(WORDS), max_queues=0, **options))
+
+    def streams(packed) -> dict[str, bytes]:
+        found, filled = defaultdict(bytes), 0
+        for piece in packed.orderBy("sequence_id", "offset").collect():
+            assert (piece.sequence_id, piece.offset) == divmod(filled, 128)
+            found[piece.source] += piece.ids
+            filled += piece.length
+        return found
+
+    assert streams(pieces).keys() == {source for _, source, _ in table}
+    alone = pack_mixture(documents.where("source = 'host0'"), Vocabulary(WORDS), end_id=1, window=128, max_queues=0)
+    assert streams(pieces)["host0"] == streams(alone)["host0"]
+
+
 def test_repeated_rows_null_ids_no_rows_and_impossible_proportions(spark):
     def pack(table: list[tuple], **options):
         return pack_mixture(spark.createDataFrame(table, DOCUMENTS), Vocabulary(WORDS), end_id=1, **options)
