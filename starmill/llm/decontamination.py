@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +37,10 @@ class LeakRules:
 
     A document leaks an item if it has `min_lcs` of the words of one of its passages in order, or
     `min_lcs_with_answer` of them and the answer. An item without an answer has its last `closing_words` as one. An
-    item of fewer than `min_item_words` is no evidence of anything, and is ignored. Two passages are checked if their
-    cosine in a space of `rank` dimensions reaches `min_cosine` times the lowest that a verbatim copy could have.
+    item of fewer than `min_item_words` is no evidence by itself: it is searched together with its answer, and takes
+    `min_lcs` of its own words and the answer. If both together are still that short, it is ignored. Two passages are
+    checked if their cosine in a space of `rank` dimensions reaches `min_cosine` times the lowest that a verbatim copy
+    could have.
     """
 
     min_lcs: float = 0.75
@@ -81,7 +84,8 @@ def find_leaks(
     idf, passages = inverse_frequencies(texts)
     for block in range(blocks):
         some = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).toArrow()
-        some = some.filter(Passages(some["text"]).words.counts >= rules.min_item_words)
+        words = Passages(some["text"]).words.counts + Passages(some["answer"]).words.counts
+        some = some.filter(words >= rules.min_item_words)
         if len(some):
             index = _ItemIndex(some.sort_by([(name, "ascending") for name in items.columns]), idf, rules)
             index.fit(texts, passages)
@@ -115,7 +119,16 @@ class _ItemIndex:
 
     def __init__(self, items: pa.Table, idf: np.ndarray, rules: LeakRules):
         self._rules, self._ids = rules, items["item_id"].to_pylist()
-        self._items, given = Passages(items["text"], _STRIDE), Passages(items["answer"])
+        own_words = Passages(items["text"]).words.counts
+        self._short = own_words < rules.min_item_words
+        with_answer = pc.binary_join_element_wise(items["text"], items["answer"], pa.scalar(" ", items["text"].type))
+        searched = pc.if_else(self._short, with_answer, items["text"])
+        self._items, given = Passages(searched, _STRIDE), Passages(items["answer"])
+        # Of a short item, the LCS covers only its own words, or a long answer would pass for a leak by itself.
+        owner = self._items.owner
+        own_only = (self._short & (own_words > 0))[owner]
+        self._lcs_starts = np.where(own_only, self._items.words.bounds[owner], self._items.start)
+        self._lcs_lengths = np.where(own_only, np.minimum(own_words, PASSAGE_WORDS)[owner], self._items.length)
         self._tf_idf = TfIdf.over_terms_of(self._items, idf)
         texts, answers = (np.split(part.hashes, part.words.bounds[1:-1]) for part in (self._items, given))
         pairs = zip(texts, answers, strict=True)
@@ -143,8 +156,8 @@ class _ItemIndex:
             ratios = self._lcs_ratios(passages, found[some], asked[some])
             for number in np.flatnonzero(ratios >= min(self._rules.min_lcs, self._rules.min_lcs_with_answer)):
                 passage, item = found[some][number], self._items.owner[asked[some][number]]
-                answered = self._has_answer(passages, passage, item)
-                if answered or ratios[number] >= self._rules.min_lcs:
+                answered, close = self._has_answer(passages, passage, item), ratios[number] >= self._rules.min_lcs
+                if (answered and close) if self._short[item] else (answered or close):
                     key, entry = (passages.owner[passage], item), (ratios[number], cosines[some][number], answered)
                     best[key] = max(best.get(key, ()), (*entry, -passage))
 
@@ -168,11 +181,11 @@ class _ItemIndex:
 
     def _lcs_ratios(self, passages: Passages, found: np.ndarray, asked: np.ndarray) -> np.ndarray:
         """The largest share of each asked passage that one stretch around the found passage has in order."""
-        lengths, owners, bounds = self._items.length[asked], passages.owner[found], passages.words.bounds
+        lengths, owners, bounds = self._lcs_lengths[asked], passages.owner[found], passages.words.bounds
         stretch = np.arange(int(_STRETCH * PASSAGE_WORDS) + _STRETCH_STEP)
         places = np.arange(0, 2 * PASSAGE_WORDS, _STRETCH_STEP)[:, None] + stretch
         around = passages.start[found, None] - PASSAGE_WORDS + np.arange(places.max() + 1)
-        own = self._items.hashes.take(self._items.start[asked, None] + np.arange(PASSAGE_WORDS), mode="clip")
+        own = self._items.hashes.take(self._lcs_starts[asked, None] + np.arange(PASSAGE_WORDS), mode="clip")
 
         equal = passages.hashes.take(around, mode="clip")[:, :, None] == own[:, None, :]
         matches = np.packbits(equal.ravel(), bitorder="little").view("<u4").reshape(around.shape)

@@ -89,6 +89,45 @@ def test_a_loose_paraphrase_counts_only_beside_the_answer(spark):
     ]
 
 
+def test_a_short_question_counts_beside_its_answer_and_neither_counts_alone(spark):
+    # Made-up quiz items.
+    prose, long_answer = Prose(), Prose(7).text(70)
+    quiz = [
+        (0, "Which river flows through Velmora?", "Ostrin"),
+        (1, "Define quarling.", "Sorting dried reeds by their length"),
+        (2, "Recite Tarvik's oath.", long_answer),
+        (3, "Who founded Brindlemark?", "Ansa Korr"),
+        (4, "Where does the Selvane rise?", None),
+    ]
+    items = spark.createDataFrame(quiz, "item_id long, text string, solution string")
+    cases = {
+        "Which river flows through Velmora? Ostrin.": [0],
+        f"Question: which river flows through Velmora? {prose.text(25)} Answer: the Ostrin": [0],
+        "Which river runs through Velmora? The Ostrin.": [0],
+        "Define quarling: sorting dried reeds by their length.": [1],
+        f"Recite Tarvik's oath. {long_answer}": [2],
+        "Which river flows through Velmora?": [],
+        f"Which river flows through Velmora? {prose.text(500)} Ostrin.": [],
+        "The Ostrin is a river that flows through meadows.": [],
+        "Sorting dried reeds by their length.": [],
+        long_answer: [],
+        "Who founded Brindlemark? Ansa Korr.": [],
+        "Where does the Selvane rise?": [],
+    }
+    texts = [*cases, *(f"{prose.text(lead)} {text} {prose.text(40)}" for lead in range(40, 56) for text in cases)]
+    assert leaked_items(find_leaks(documents(spark, texts), items, answer="solution")) == [*cases.values()] * 17
+
+
+def test_short_items_are_all_found_among_many_long_ones(spark):
+    prose = Prose(3)
+    quiz = [(n, prose.text(1 + n % 5), prose.text(5 - n % 5 + n % 3)) for n in range(150)]
+    quiz += [(n, prose.text(40), prose.text(3)) for n in range(150, 300)]
+    items = spark.createDataFrame(quiz, "item_id long, text string, solution string")
+    texts = [f"{prose.text(n)} {question}? Answer: {answer}. {prose.text(30)}" for n, question, answer in quiz]
+    found = leaked_items(find_leaks(documents(spark, texts), items, answer="solution"))
+    assert [number for number, leaks in enumerate(found) if number not in leaks] == []
+
+
 def test_odd_rows_ties_blocks_and_a_leak_in_most_documents_or_at_the_end_of_a_long_one(spark):
     prose = Prose(5)
     common, rare = prose.text(20), prose.text(32)
