@@ -4,16 +4,20 @@ A rule holds when enough users reviewed its two products a few steps apart (supp
 part of the first product's users (confidence). A user's score for a product is the confidence of all rules that lead
 there from their own products. Best-sellers also score their share of all reviews, which fills every list. The work
 is linear in the reviews: no step pairs all of a user's products or scores the whole catalogue per user.
+
+Spark sizes a task by what it reads, but a user or review turns into many candidates. Steps that multiply rows
+therefore get their number of tasks from the rows that they will make, so more reviews mean more tasks, not larger ones.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.concurrency import concurrently
+from starmill.functions.measures import total
 from starmill.operators.frames import union_all
-from starmill.operators.joins import HOT_KEY_ROWS, lookup_skewed
+from starmill.operators.joins import HOT_KEY_ROWS, join_null_safe, lookup_skewed
 from starmill.operators.ranking import top_per_group, with_position
 from starmill.sources.scratch import checkpointed
 
@@ -22,28 +26,30 @@ MIN_SUPPORT, MIN_CONFIDENCE = 2, 0.05
 # Confidence is lowered where it rests on few users, as small counts are mostly chance.
 _DISCOUNT, _DAMPING = 0.75, 5
 _PAGE_SIZE = 4
+ROWS_PER_TASK = 500_000
 
 
 def recommend(reviews: DataFrame, k: int = 10) -> DataFrame:
     """For every user, the `k` best products that they have not reviewed, or all of those if there are fewer."""
+    spark = reviews.sparkSession
     history = checkpointed(reviews.groupBy("user_id", "product_id").agg(F.min("timestamp").alias("timestamp")))
-    users = history.groupBy("user_id").agg(F.count("*").alias("products"))
     audiences = history.groupBy("product_id").agg(F.count("*").alias("users"))
-    pairs, ranked, size = concurrently(
-        history.sparkSession,
+    pairs, ranked, users, size = concurrently(
+        spark,
         lambda: checkpointed(neighbour_pairs(history).where(F.col("support") >= MIN_SUPPORT)),
         lambda: with_position(audiences, [F.desc("users"), "product_id"]),
+        lambda: checkpointed(history.groupBy("user_id").agg(F.count("*").alias("products"))),
         history.count,
     )
+    rules = checkpointed(_rules_per_product(pairs, ranked.drop("position")))
+    rule_rows = rules.agg(total(F.col("users") * F.size("rules"))).first()[0]
+    best_seller_rows = size + users.count() * (k + _PAGE_SIZE - 1)
+    shares = ranked.withColumn("score", F.col("users") / max(size, 1))
     candidates = [
-        _by_rules(history, pairs, ranked.drop("position")),
-        _best_sellers(users, ranked.withColumn("score", F.col("users") / max(size, 1)), k),
-        history.select("user_id", "product_id", F.lit(-math.inf).alias("score")),
+        _by_rules(history, rules, _task_count(spark, size + rule_rows)),
+        _best_sellers(users, shares, k, _task_count(spark, best_seller_rows)),
     ]
-    # Rounding keeps the order of summation from deciding between equal scores.
-    score = (F.rint(F.sum("score") * 1e12) / 1e12).alias("score")
-    unreviewed = union_all(candidates).groupBy("user_id", "product_id").agg(score).where("score >= 0")
-    best = top_per_group(unreviewed, ["user_id"], [F.desc("score"), "product_id"], k)
+    best = _best_per_user(union_all(candidates), users, k, _task_count(spark, rule_rows + best_seller_rows + size))
     return best.select("user_id", "rank", "product_id", "score")
 
 
@@ -56,6 +62,7 @@ def neighbour_pairs(history: DataFrame, block_rows: int = HOT_KEY_ROWS) -> DataF
     placed = with_position(history, ["user_id", "timestamp", "product_id"])
     own_block, first_block = (F.expr(f"greatest(position - {lead}, 0) div {block_rows}") for lead in (0, RULE_STEPS))
     blocks = placed.withColumn("block", F.explode(F.sequence(first_block, own_block)))
+    blocks = blocks.repartition(_task_count(history.sparkSession, history.count() * RULE_STEPS), "block")
     in_order = Window.partitionBy("block").orderBy("position")
     following = (F.lead(F.struct("user_id", "product_id"), step).over(in_order) for step in range(1, RULE_STEPS + 1))
     steps = blocks.withColumn("following", F.array(*following)).where(F.col("block") == own_block)
@@ -64,8 +71,8 @@ def neighbour_pairs(history: DataFrame, block_rows: int = HOT_KEY_ROWS) -> DataF
     return steps.groupBy(low.alias("low"), high.alias("high")).agg(F.count("*").alias("support"))
 
 
-def _by_rules(history: DataFrame, pairs: DataFrame, audiences: DataFrame) -> DataFrame:
-    """A candidate for each rule of each product that a user reviewed."""
+def _rules_per_product(pairs: DataFrame, audiences: DataFrame) -> DataFrame:
+    """Every product with its number of `users` and the `rules` that start from it."""
     both_ways = pairs.selectExpr("stack(2, low, high, high, low) AS (product_id, leads_to)", "support")
     sized = lookup_skewed(both_ways, audiences, ["product_id"], weight=F.col("users"), spread_by=["leads_to"])
     confidence = (F.col("support") - _DISCOUNT) / (F.col("users") + _DAMPING)
@@ -73,24 +80,49 @@ def _by_rules(history: DataFrame, pairs: DataFrame, audiences: DataFrame) -> Dat
     rules = sized.where(confidence >= MIN_CONFIDENCE).select("product_id", rule.alias("rule"))
     # Each user supports 2 * RULE_STEPS of a product's pairs at most, so it has under that / MIN_CONFIDENCE rules.
     listed = [F.max("users").alias("users"), F.collect_list("rule").alias("rules")]
-    per_product = union_all([audiences, rules]).groupBy("product_id").agg(*listed)
-    applied = lookup_skewed(history, per_product, ["product_id"], weight=F.col("users"), spread_by=["user_id"])
-    return applied.select("user_id", F.inline("rules"))
+    return union_all([audiences, rules]).groupBy("product_id").agg(*listed)
 
 
-def _best_sellers(users: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
+def _by_rules(history: DataFrame, rules: DataFrame, tasks: int) -> DataFrame:
+    """For each product that a user reviewed, a candidate per rule, and one that bars the product itself."""
+    applied = lookup_skewed(history, rules, ["product_id"], weight=F.col("users"), spread_by=["user_id"], tasks=tasks)
+    reviewed = F.struct("product_id", F.lit(-math.inf).alias("score"))
+    return applied.select("user_id", F.inline(F.array_append("rules", reviewed)))
+
+
+def _best_sellers(users: DataFrame, ranked: DataFrame, k: int, tasks: int) -> DataFrame:
     """For a user with n products, the pages of the ranking that hold its first n + k, so `k` of them are new."""
     pages = ranked.groupBy(F.floor(F.col("position") / _PAGE_SIZE).alias("page")).agg(
         F.collect_list(F.struct("product_id", "score")).alias("entries")
     )
     strands = users.withColumn("strand", F.explode(F.sequence(F.lit(0), _strand_count() - 1)))
     own_pages = F.sequence("strand", F.floor((F.col("products") + k - 1) / _PAGE_SIZE), _strand_count())
-    wanted = strands.repartition("user_id", "strand").select("user_id", F.explode(own_pages).alias("page"))
+    wanted = strands.repartition(tasks, "user_id", "strand").select("user_id", F.explode(own_pages).alias("page"))
     # The earlier a page, the more users want it.
-    filled = lookup_skewed(wanted, pages, ["page"], weight=1 / (F.col("page") + 1), spread_by=["user_id"], hot_from=0)
+    demand = 1 / (F.col("page") + 1)
+    filled = lookup_skewed(wanted, pages, ["page"], weight=demand, spread_by=["user_id"], hot_from=0, tasks=tasks)
     return filled.select("user_id", F.inline("entries"))
 
 
+def _best_per_user(candidates: DataFrame, users: DataFrame, k: int, tasks: int) -> DataFrame:
+    """Each user's `k` products with the highest sums of scores, found within each strand and then across them."""
+    # At most one row for every `HOT_KEY_ROWS` reviews.
+    long_histories = F.broadcast(users.where(_strand_count() > 1))
+    strand = F.coalesce(F.pmod(F.hash("product_id"), _strand_count()), F.lit(0)).alias("strand")
+    dealt = join_null_safe(candidates, long_histories, ["user_id"], "left").select(*candidates.columns, strand)
+    # Rounding keeps the order of summation from deciding between equal scores.
+    score = (F.rint(F.sum("score") * 1e12) / 1e12).alias("score")
+    summed = dealt.repartition(tasks, "user_id", "strand").groupBy("user_id", "strand", "product_id").agg(score)
+    order = [F.desc("score"), "product_id"]
+    leaders = top_per_group(summed.where("score >= 0"), ["user_id", "strand"], order, k)
+    return top_per_group(leaders.select(*candidates.columns).repartition(tasks, "user_id"), ["user_id"], order, k)
+
+
+def _task_count(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to use every core, and for each to get no more than about `ROWS_PER_TASK` of the rows."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
+
 def _strand_count() -> Column:
-    """The pages of a very long history are dealt into this many strands, so that no task has to take them all."""
+    """A very long history's pages and candidates are dealt into this many strands, so no task takes them all."""
     return F.ceil(F.col("products") / HOT_KEY_ROWS)

@@ -5,9 +5,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starmill.models import biases, recommendations, themes
 from starmill.models.texts import words
+from starmill.operators.frames import union_all
 from starmill.queries import layers_sql as sql
 from starmill.queries import models
 from tests import samples
@@ -120,6 +122,33 @@ def test_a_user_who_reviewed_nearly_everything_gets_the_rest(spark, monkeypatch)
     assert recommended_lists(found.collect(), reviewed)["hot"] == ["x", "y", "z"]
 
 
+def test_more_users_do_not_put_more_candidates_in_one_task(spark, monkeypatch):
+    unions = []
+
+    def recording(frames):
+        unions.append(union_all(frames))
+        return unions[-1]
+
+    monkeypatch.setattr(recommendations, "union_all", recording)
+    monkeypatch.setattr(recommendations, "ROWS_PER_TASK", 2000)
+    reviews = spark.range(6000).selectExpr("id div 3 AS user_id", "id % 900 AS product_id", "id AS timestamp")
+    found = recommendations.recommend(reviews)
+    for step in (unions[-1], found):
+        tasks = Counter(row[0] for row in step.select(F.spark_partition_id()).collect())
+        assert tasks.total() >= 20_000 and max(tasks.values()) < 3000
+
+
+def test_recommendations_do_not_depend_on_strands_and_tasks(spark, large_tables, monkeypatch):
+    sizes = {None: 30, "long": 45} | {f"u{n}": 2 + n % 9 for n in range(40)}
+    history = [(user, f"p{(3 * n + at) % 70}", at) for n, user in enumerate(sizes) for at in range(sizes[user])]
+    reviews = spark.createDataFrame(history, "user_id string, product_id string, timestamp bigint")
+    expected = rows(recommendations.recommend(reviews))
+    assert expected.total() == 10 * len(sizes)
+    monkeypatch.setattr(recommendations, "HOT_KEY_ROWS", 8)
+    monkeypatch.setattr(recommendations, "ROWS_PER_TASK", 150)
+    assert rows(recommendations.recommend(reviews)) == expected
+
+
 def test_words_cover_any_script_and_skip_markup(spark):
     written = [("Très BON<br />x2&amp;y", "Отлично 壊れ😀"), (None, "a < b, so-so"), ("(A)", "b,\nso-so.")]
     texts = spark.createDataFrame(written, ["title", "text"])

@@ -74,6 +74,18 @@ def test_lookup_skewed_is_exact_with_more_hot_keys_than_it_broadcasts(spark, mon
     assert rows(joined, "id", "count") == Counter((n, 10) for n in range(100))
 
 
+@pytest.mark.parametrize("hot_from", [1, 100])
+def test_lookup_skewed_runs_in_the_given_number_of_tasks_and_matches_null_keys(spark, hot_from):
+    table = spark.range(1000).selectExpr("id", "nullif(id % 100, 0) AS k")
+    lookup = table.groupBy("k").agg(F.count("*").alias("count"), F.min("id").alias("first"))
+    joined = joins.lookup_skewed(
+        table, lookup, ["k"], weight=F.col("count"), spread_by=["id"], hot_from=hot_from, tasks=7
+    )
+    found = joined.select("id", "first", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == [(n, n % 100) for n in range(1000)]
+    assert {row[2] for row in found} == set(range(7))
+
+
 @pytest.mark.parametrize(("words", "most_keys"), [(joins.FILTER_WORDS, 105), (4, 1000)])
 def test_narrow_to_keeps_whole_keys_and_never_loses_a_wanted_one(spark, words, most_keys):
     table = spark.range(3000).selectExpr("nullif(id % 1000, 0) AS k")
